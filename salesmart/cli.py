@@ -1,0 +1,242 @@
+"""Load a marketplace's orders into a lake and a star schema, keep them in order, report on them."""
+
+from __future__ import annotations
+
+import logging
+import os
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from salesmart.catalog import ready_made_queries
+from salesmart.landing import delivery
+from salesmart.plans import upkeep
+from salesmart.plans.load import build_warehouse
+from salesmart.plans.nightly import backfill, run_nightly
+from salesmart.plans.publish import Releases, star_schema
+from salesmart.quality.reconcile import compare_tables
+from salesmart.schemas import ORDER_CHANGES, PRODUCTS, REVIEWS, SCHEMAS, SELLER_CHANGES
+from salesmart.session import build_session
+from salesmart.sources.csv_files import read_delivery, read_whole_files, write_csv
+from salesmart.sources.database import Database
+from salesmart.sources.lake import Lake
+from salesmart.sources.tables import ParquetSource
+from salesmart.sources.warehouse import Warehouse
+
+PASSWORD_VARIABLE = "SALESMART_DB_PASSWORD"
+SHOWN_ROWS = 50
+
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
+
+
+def _table_setting(text: str) -> tuple[str, str]:
+    table, _, value = text.partition("=")
+    if table not in SCHEMAS or not value:
+        raise ArgumentTypeError(f"expected TABLE=VALUE with one of {', '.join(SCHEMAS)}")
+    return table, value
+
+
+# The arguments that commands are put together from.
+_ARGUMENTS = {
+    "source": {
+        "--source": dict(required=True, help="folder of NAME.parquet tables, or a jdbc: address"),
+        "--user": dict(help=f"database user; the password is read from ${PASSWORD_VARIABLE}"),
+        "--jdbc-class": dict(help="class that implements the database's JDBC protocol"),
+        "--connections": dict(type=int, default=8, help="most connections per table"),
+        "--table": dict(
+            type=_table_setting,
+            action="append",
+            default=[],
+            metavar="TABLE=NAME",
+            help="the database's own name for a table",
+        ),
+    },
+    "lake": {"--lake": dict(required=True, help="folder of the lake")},
+    "warehouse": {
+        "--warehouse": dict(required=True, help="folder for the warehouse's files"),
+        "--database": dict(default="default", help="catalog database of the warehouse"),
+    },
+    "date": {"--date": dict(type=date.fromisoformat, help="day to load; today by default")},
+    "range": {
+        "--first": dict(type=date.fromisoformat, required=True, help="first day to load"),
+        "--last": dict(type=date.fromisoformat, required=True, help="last day to load"),
+    },
+    "month": {"--month": dict(required=True, help="purchase month as yyyy-MM")},
+    "releases": {"--releases": dict(required=True, help="folder of the published star schema")},
+    "files": {
+        "files": dict(type=_table_setting, nargs="+", metavar="TABLE=PATH", help="CSV files")
+    },
+    "quarantine": {
+        "--quarantine": dict(required=True, help="folder for rejected records"),
+        "--complete-products-only": dict(action="store_true", help="reject products with gaps"),
+    },
+    "cleaning": {
+        "path": dict(help="product CSV files"),
+        "--export": dict(required=True, help="folder for the cleaned files"),
+    },
+    "query": {
+        "name": dict(help="see the list command"),
+        "--tables": dict(required=True, help="folder of NAME.parquet tables"),
+    },
+    "output": {"--output": dict(help="new folder for the whole result, instead of showing it")},
+}
+_COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
+
+
+def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
+    def register(function: Command) -> Command:
+        _COMMANDS[name] = function, arguments
+        return function
+
+    return register
+
+
+def _source(spark: SparkSession, args: Namespace) -> Database | ParquetSource:
+    if not args.source.startswith("jdbc:"):
+        return ParquetSource(spark, args.source)
+    password = os.environ.get(PASSWORD_VARIABLE)
+    return Database(
+        spark, args.source, args.user, password, args.jdbc_class, dict(args.table), args.connections
+    )
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.database)
+
+
+@_command("nightly", "source", "lake", "warehouse", "date")
+def _nightly(spark: SparkSession, args: Namespace) -> None:
+    """Load one day into lake and warehouse; a first run loads everything."""
+    run_date = args.date or date.today()
+    run_nightly(_source(spark, args), Lake(spark, args.lake), _warehouse(spark, args), run_date)
+
+
+@_command("backfill", "source", "lake", "warehouse", "range", "output")
+def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Catch up a range of missed days."""
+    lake = Lake(spark, args.lake)
+    return backfill(_source(spark, args), lake, _warehouse(spark, args), args.first, args.last)
+
+
+@_command("rebuild", "lake", "warehouse")
+def _rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Replace the star schema with one built from the whole lake."""
+    build_warehouse(Lake(spark, args.lake), _warehouse(spark, args))
+
+
+@_command("restate", "lake", "warehouse", "month")
+def _restate(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild one month of the sales fact without copies of rows."""
+    upkeep.restate_month(Lake(spark, args.lake), _warehouse(spark, args), args.month)
+
+
+@_command("merge-orders", "source", "lake", "output")
+def _merge_orders(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply the orders' change log to the lake."""
+    changes = _source(spark, args).read(ORDER_CHANGES)
+    return upkeep.merge_order_changes(Lake(spark, args.lake), changes)
+
+
+@_command("merge-sellers", "source", "warehouse")
+def _merge_sellers(spark: SparkSession, args: Namespace) -> None:
+    """Apply the sellers' change log to the seller dimension."""
+    upkeep.merge_seller_changes(_warehouse(spark, args), _source(spark, args).read(SELLER_CHANGES))
+
+
+@_command("catch-up-reviews", "source", "lake", "output")
+def _catch_up_reviews(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Land the reviews that were written after their order's day was loaded."""
+    return upkeep.catch_up_reviews(Lake(spark, args.lake), _source(spark, args).read(REVIEWS))
+
+
+@_command("compact", "lake", "output")
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rewrite the lake without copies of rows and in fewer files."""
+    return upkeep.compact_lake(Lake(spark, args.lake))
+
+
+@_command("reconcile", "source", "lake", "output")
+def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the rows that the lake lacks or has too often."""
+    return compare_tables(_source(spark, args).snapshot(), Lake(spark, args.lake).snapshot())
+
+
+@_command("publish", "lake", "releases")
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Build, audit and release the five star tables together."""
+    Releases(spark, args.releases).publish(star_schema(Lake(spark, args.lake).snapshot()))
+
+
+@_command("roll-back", "releases")
+def _roll_back(spark: SparkSession, args: Namespace) -> None:
+    """Return to the release before the published one."""
+    Releases(spark, args.releases).roll_back()
+
+
+@_command("validate-csv", "files", "output")
+def _validate_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the records of each CSV file that a load would reject."""
+    return delivery.validate_files(read_whole_files(spark, dict(args.files)))
+
+
+@_command("load-csv", "files", "source", "quarantine")
+def _load_csv(spark: SparkSession, args: Namespace) -> None:
+    """Append CSV files to the source tables, and set bad records aside."""
+    paths = dict(args.files)
+    delivery.load_delivery(
+        read_delivery(spark, paths),
+        _source(spark, args),
+        args.quarantine,
+        tables=paths,
+        complete_products_only=args.complete_products_only,
+    )
+
+
+@_command("clean-products", "cleaning")
+def _clean_products(spark: SparkSession, args: Namespace) -> None:
+    """Write the complete records of product CSV files to a new export, and print its path."""
+    files = read_whole_files(spark, {PRODUCTS: args.path})
+    print(write_csv(delivery.complete_products(files), args.export))
+
+
+@_command("query", "query", "output")
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made query on a folder of Parquet tables."""
+    queries = ready_made_queries()
+    if args.name not in queries:
+        raise SystemExit(f"There is no query {args.name!r}; the list command names them")
+    return queries[args.name](spark, args.tables)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="salesmart", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    commands.add_parser("list", help="Name and describe the ready-made queries.")
+    for name, (function, groups) in _COMMANDS.items():
+        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        for group in groups:
+            for argument, options in _ARGUMENTS[group].items():
+                command.add_argument(argument, **options)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or in a new one."""
+    args = _parser().parse_args(argv)
+    if args.command == "list":
+        for name, query in ready_made_queries().items():
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
+        return
+
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("salesmart").setLevel(logging.INFO)
+    # A warehouse needs a catalog that outlives the session.
+    spark = spark or build_session(hive="warehouse" in args)
+    function, _ = _COMMANDS[args.command]
+    result = function(spark, args)
+    if result is not None and args.output:
+        result.write.parquet(args.output)
+    elif result is not None:
+        result.show(SHOWN_ROWS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.landing import delivery
-from salesmart.operators.joins import with_key_in
+from salesmart.operators.rows import union_all
 from salesmart.plans.ingest import ingest_snapshot
 from salesmart.plans.load import build_warehouse
 from salesmart.quality.profile import profile_columns
@@ -23,18 +23,14 @@ def load_source_csv(spark: SparkSession, folder: str) -> DataFrame:
     [files] = read_tables(spark, folder, CSV_FILES)
     source, rejected = _load(files)
     profile = profile_columns({name: source.read(name) for name in SOURCE_SCHEMAS})
-    rejects = rejected.groupBy("table_name").count()
-    return (
-        with_key_in(profile, files, "table_name")
-        .join(rejects, "table_name", "left")
-        .select(
-            "table_name",
-            "column_name",
-            F.col("row_count").alias("loaded_rows"),
-            F.coalesce("count", F.lit(0)).alias("rejected_rows"),
-            "null_values",
-            "distinct_values",
-        )
+    delivered = union_all([files, rejected]).groupBy("table_name")
+    return profile.join(delivered.agg(F.count("reason").alias("rejects")), "table_name").select(
+        "table_name",
+        "column_name",
+        F.col("row_count").alias("loaded_rows"),
+        F.col("rejects").alias("rejected_rows"),
+        "null_values",
+        "distinct_values",
     )
 
 

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.defaults import CUTOFF, HORIZON
 from salesmart.models import anomalies, demand, depots, recommendations, reviews, shipping, weights
 from salesmart.period import Period
 from salesmart.schemas import (
@@ -20,9 +21,6 @@ from salesmart.schemas import (
 )
 from salesmart.sources.tables import read_tables
 
-CUTOFF = date(2024, 9, 1)
-HORIZON = Period(date(2024, 12, 4), date(2024, 12, 31))
-
 
 def delivery_days_model(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """Predicted and actual days to delivery of the orders from the cutoff on."""

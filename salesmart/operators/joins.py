@@ -6,12 +6,29 @@ otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators import Keys, key_list
+from salesmart.operators.rows import union_all
 
 ROWS_PER_TILE = 256
+HOT_KEY_ROWS = 100_000
+# How often a key of that many rows is expected to be seen by the check for hot keys.
+_SIGHTINGS = 50
+
+
+def has_hot_key(frames: Iterable[DataFrame], key: str) -> bool:
+    """Whether some non-null key has about ``HOT_KEY_ROWS`` rows or more in the frames together.
+
+    It reads the key column and shuffles next to nothing. The answer is an estimate, fit only for
+    choosing between two plans that give the same rows.
+    """
+    keys = union_all(rows.select(key) for rows in frames).dropna()
+    sightings = keys.sample(min(_SIGHTINGS / HOT_KEY_ROWS, 1.0), seed=0).groupBy(key).count()
+    return not sightings.where(F.col("count") >= _SIGHTINGS).isEmpty()
 
 
 def skew_join(
@@ -63,6 +80,17 @@ def new_rows(
     return without_key_in(batch, known, on, match_nulls=match_nulls)
 
 
+def padded(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
+    """The rows, plus one that is null but for its key for each key of ``wanted`` that has none.
+
+    An inner join of ``wanted`` to the result equals a left join to the rows, except for null keys.
+    Unlike the left join, it can be split when the hot key is on the right.
+    """
+    keys = key_list(on)
+    needed, covered = (frame.select(keys).distinct() for frame in (wanted, rows))
+    return rows.unionByName(needed.join(covered, keys, "left_anti"), allowMissingColumns=True)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Keys, spread_by: str, size: str | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.defaults import RUN_DATE, RUN_MONTH
 from salesmart.functions.dates import month_key
 from salesmart.functions.money import money_sum
 from salesmart.operators.joins import skew_join
@@ -27,9 +28,6 @@ from salesmart.star.dimensions import DIM_SELLER, seller_dimension
 from salesmart.star.facts import sales_facts
 from salesmart.workspace import materialize
 
-RUN_DATE = date(2024, 11, 29)
-RUN_MONTH = "2024-11"
-
 
 def etl_first_run(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Run the nightly job with no lake and no warehouse, and return the stored sales fact."""
@@ -57,6 +55,13 @@ def lake_period_slice(spark: SparkSession, folder: str, period: str = RUN_MONTH)
     return summaries.key_counts(ParquetSource(spark, folder).slice(Period.parse(period)))
 
 
+def lake_day_slice(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Fill a lake, and count by table and key what a daily load would read from it."""
+    lake, day = Lake.scratch(spark), Period.day(run_date)
+    ingest(ParquetSource(spark, folder), lake, day)
+    return summaries.key_counts(lake.slice(day))
+
+
 def dim_seller_merge_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Store the seller dimension, merge the change log into it, and return the stored table."""
     sellers, changes = read_tables(spark, folder, SELLERS, SELLER_CHANGES)

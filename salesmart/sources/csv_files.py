@@ -17,11 +17,12 @@ from salesmart.files import VersionedFolder
 from salesmart.operators.rows import union_all
 from salesmart.schemas import columns_of
 
-# Spark's defaults would trim text, rewrite carriage returns and treat a backslash as an escape.
+# Spark's defaults would trim text, rewrite carriage returns, and take backslash and NUL for escapes.
 DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -46,15 +47,22 @@ def write_csv(rows: DataFrame, folder: str) -> str:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, *, multi_line: bool = True, **options: str
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    *,
+    multi_line: bool = True,
+    **options: str,
 ) -> DataFrame:
     """Read CSV files strictly: the first record that does not fit the schema fails the job.
 
-    Spark can divide a large file among tasks only without ``multi_line``, so turn it off for
-    tables that have no free text. ``options`` override the dialect, such as ``nullValue``.
+    Without a schema, names come from the header and types from an extra pass over all values; that
+    turns a zip prefix into a number, so pass the schema of a known table. Spark can divide a large
+    file among tasks only without ``multi_line``, so turn it off for tables that have no free text.
+    ``options`` override the dialect, such as ``nullValue`` or ``escape``.
     """
     options = {**DIALECT, "mode": "FAILFAST", "multiLine": multi_line, **options}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.options(**options).csv(path, schema, inferSchema=schema is None)
 
 
 def read_records(reader: DataFrameReader | DataStreamReader, path: str, table: str) -> DataFrame:
@@ -85,6 +93,18 @@ def read_delivery(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     return union_all(read_records(spark.read, path, table) for table, path in paths.items())
 
 
+def read_whole_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """A delivery on disk as a table with one row per file. Each file must fit in a task's memory."""
+    return union_all(
+        spark.read.text(path, wholetext=True).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.lit(table).alias("table_name"),
+            F.col("value").alias("content"),
+        )
+        for table, path in paths.items()
+    )
+
+
 def split_files(files: DataFrame, *, keep_header: bool = False) -> DataFrame:
     """The records of a delivery held in a table, one whole file in each row's ``content``.
 

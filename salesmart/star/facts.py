@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import day_key, days_between
 from salesmart.functions.money import cents_or_null, from_cents, money_sum
-from salesmart.operators.joins import skew_join, with_key_in
-from salesmart.operators.rows import merge_by_id, union_all
+from salesmart.operators.joins import has_hot_key, padded, skew_join, with_key_in
+from salesmart.operators.rows import merge_by_id
 from salesmart.operators.slicing import Tables
 from salesmart.schemas import (
     CUSTOMERS,
@@ -31,20 +31,30 @@ def sales_facts(tables: Tables) -> DataFrame:
     order needs neither a payment nor a review. Sums over this table therefore overstate sales: add
     up ``item_facts`` instead. ``date_id`` is the purchase time and ``total_amount`` one payment.
 
-    Every join is an inner join with shuffles of its own, so Spark can split a hot key in any of the
-    seven tables. The items, by far the largest, join the rest only once.
+    The four tables that share the order id are shuffled by it once and joined in a single stage.
+    Spark cannot split a hot order there, so if there is one, each join gets shuffles of its own.
     """
     orders = tables[ORDERS].select("order_id", "customer_id", F.col(PURCHASED).alias("date_id"))
-    payments = at_least_one_per_order(tables[PAYMENTS].select("order_id", "payment_value"), orders)
-    reviews = at_least_one_per_order(tables[REVIEWS].select("order_id"), orders)
+    payments = tables[PAYMENTS].select("order_id", "payment_value")
+    reviews = tables[REVIEWS].select("order_id")
     placed = orders.join(tables[CUSTOMERS].select("customer_id"), "customer_id")
-    settled = skew_join(placed, reviews, "order_id").join(payments, "order_id")
     sold = (
         tables[ITEMS]
         .join(tables[SELLERS].select("seller_id"), "seller_id")
         .join(tables[PRODUCTS].select("product_id"), "product_id")
     )
-    return skew_join(sold, settled, "order_id").select(
+
+    if has_hot_key([orders, tables[ITEMS], payments, reviews], "order_id"):
+        reviewed = skew_join(placed, padded(reviews, orders, "order_id"), "order_id")
+        paid = reviewed.join(padded(payments, orders, "order_id"), "order_id")
+        facts = skew_join(sold, paid, "order_id")
+    else:
+        facts = (
+            sold.join(placed, "order_id")
+            .join(payments, "order_id", "left")
+            .join(reviews, "order_id", "left")
+        )
+    return facts.select(
         "date_id",
         "order_id",
         "product_id",
@@ -56,15 +66,6 @@ def sales_facts(tables: Tables) -> DataFrame:
     )
 
 
-def at_least_one_per_order(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    """The rows, plus one that is null but for its ``order_id`` for each order that has none.
-
-    An inner join to the result equals a left join to the rows, but can be split on both sides.
-    """
-    ordered, covered = (frame.select("order_id").distinct() for frame in (orders, rows))
-    return union_all([rows, ordered.join(covered, "order_id", "left_anti")])
-
-
 def item_facts(
     orders: DataFrame,
     items: DataFrame,

@@ -6,15 +6,19 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, TimestampNTZType
 
-from salesmart.schemas import SCHEMAS
+from salesmart.schemas import ITEMS, LAKE_KEYS, ORDERS, PRODUCTS, PURCHASED, SCHEMAS, SELLERS
 
 _DUCKDB_TYPES = {
     "VARCHAR": "string",
@@ -47,10 +51,37 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping] = ()
     return spark.createDataFrame(arrow_table(struct, rows), struct)
 
 
+def write_tables(folder: Path, rows: Mapping[str, Iterable[tuple]]) -> str:
+    """Write all tables to a folder, those without given rows as empty ones."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """A frame like the given one whose tasks raise an error."""
+    return rows.where(F.raise_error(F.lit("made to fail")).isNull())
+
+
+def local_files(rows: DataFrame) -> list[Path]:
+    """The files that a frame reads."""
+    return [Path(urlparse(file).path) for file in rows.inputFiles()]
+
+
+def slice_rows(tables: Mapping[str, list[Row]], first: date, last: date) -> dict[str, list[Row]]:
+    """The orders of a range of days and their related rows, by brute force."""
+    dated = [order for order in tables[ORDERS] if order[PURCHASED]]
+    found = {ORDERS: [order for order in dated if first <= order[PURCHASED].date() <= last]}
+    for name, key in list(LAKE_KEYS.items())[1:]:
+        wanted = {row[key] for row in found[ITEMS if name in (SELLERS, PRODUCTS) else ORDERS]}
+        found[name] = [row for row in tables[name] if row[key] in wanted - {None}]
+    return found
+
+
 def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:
     """Rows as a multiset, optionally of some columns only."""
     if isinstance(rows, DataFrame):
-        rows = rows.select(*(columns or rows.columns)).collect()
+        rows = (rows.select(*columns) if columns else rows).collect()
     return Counter(tuple(row) for row in rows)
 
 
