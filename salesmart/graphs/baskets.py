@@ -72,7 +72,7 @@ class Baskets:
         return counted.withColumn("shared", F.col("ordinary") + shared_giants())
 
     def meeting_masks(self, least_giants: int = 1) -> DataFrame:
-        """Each ``mask_a`` and ``mask_b`` in use, in both orders, that share at least so many bits."""
+        """Each ``mask_a`` and ``mask_b`` in use, in both orders, with so many bits in common."""
         masks = self.products.select("mask").distinct()
         masks = masks.select("mask", F.explode(self.bits_of("mask")).alias("giant"))
         first, second = (masks.withColumnRenamed("mask", f"mask_{end}") for end in "ab")

@@ -1 +1 @@
-"""Predictions and scores. Each model learns from the past only, and is applied to what came after."""
+"""Predictions, estimates and scores that are learned from the marketplace's own data."""

@@ -65,7 +65,8 @@ def _ranked_suggestions(histories: OrderedGroups) -> DataFrame:
     """Each ``cue`` and suggested ``product_id``, with its ``strength`` and its ``place`` from 0."""
     owned = histories.rows
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    popular = buyers.withColumn("strength", F.col("buyers") / overall(owned, F.count_distinct(BUYER)))
+    everyone = overall(owned, F.count_distinct(BUYER))
+    popular = buyers.withColumn("strength", F.col("buyers") / everyone)
 
     steps = histories.with_previous("cue", F.col("product_id")).rows.dropna(subset="cue")
     both_ways = F.stack(F.lit(2), "cue", "product_id", "product_id", "cue")

@@ -62,7 +62,9 @@ def discover_topics(
     only words too rare or too common to tell themes apart.
     """
     commented = reviews.dropna(how="all", subset=COMMENT).distinct()
-    texts = commented.select("review_id", "order_id", "review_score", words(*COMMENT).alias("words"))
+    texts = commented.select(
+        "review_id", "order_id", "review_score", words(*COMMENT).alias("words")
+    )
     texts = materialize(texts.where(F.array_size("words") > 0))
     vocabulary = _vocabulary(texts, vocabulary_size)
     if not vocabulary:

@@ -38,7 +38,9 @@ def impute_weights(products: DataFrame) -> DataFrame:
     categories = materialize(rows.groupBy(CATEGORY).agg(*sums, *counts).fillna(0))
     statistics = categories.columns[1:]
     catalogue = overall(categories, F.struct(*(F.sum(name).alias(name) for name in statistics)))
-    peers = categories.select(CATEGORY, F.struct(*statistics).alias("peers"), catalogue.alias("all"))
+    peers = categories.select(
+        CATEGORY, F.struct(*statistics).alias("peers"), catalogue.alias("all")
+    )
 
     stretch = sum(F.coalesce(F.log(side) - _typical(side), F.lit(0)) for side in _SIDES)
     estimated = F.exp(F.coalesce(_typical(_WEIGHT), F.lit(0)) + stretch)

@@ -9,13 +9,13 @@ from __future__ import annotations
 import logging
 
 from salesmart.operators.joins import new_rows, with_key_in
-from salesmart.operators.slicing import first_day_rows
+from salesmart.operators.slicing import first_day_rows, order_slice
 from salesmart.period import Period
-from salesmart.schemas import CUSTOMERS, ORDERS
+from salesmart.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PURCHASED, REVIEWS
 from salesmart.sources.tables import Source
 from salesmart.sources.warehouse import FACT_SALES, Warehouse
 from salesmart.star.dimensions import DIMENSIONS
-from salesmart.star.facts import sales_facts
+from salesmart.star.facts import FACT_INPUTS, sales_facts
 from salesmart.workspace import concurrently, materialize, tidy
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,10 @@ def load_period(lake: Source, warehouse: Warehouse, period: Period) -> None:
     Stored rows never change, so a repeated load adds nothing. The outcome is that of loading the
     period's days one after another.
     """
-    batch = lake.slice(period, stored=True)
+    tables = dict(lake.narrowed(period))
+    for name in (ORDERS, ITEMS, PAYMENTS, REVIEWS):
+        tables[name] = tables[name].select(*FACT_INPUTS[name])
+    batch = order_slice(tables, period.contains(PURCHASED), stored=True)
     if batch[ORDERS].isEmpty():
         log.info("No orders from %s through %s; nothing to load", period.first, period.last)
         return

@@ -26,6 +26,7 @@ from salesmart.sources.tables import ParquetSource, read_tables
 from salesmart.sources.warehouse import FACT_SALES, Warehouse
 from salesmart.star.dimensions import DIM_SELLER, seller_dimension
 from salesmart.star.facts import sales_facts
+from salesmart.star.history import with_change_time
 from salesmart.workspace import materialize
 
 
@@ -66,7 +67,7 @@ def dim_seller_merge_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Store the seller dimension, merge the change log into it, and return the stored table."""
     sellers, changes = read_tables(spark, folder, SELLERS, SELLER_CHANGES)
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace(DIM_SELLER, seller_dimension(sellers))
+    warehouse.replace(DIM_SELLER, with_change_time(seller_dimension(sellers)))
     upkeep.merge_seller_changes(warehouse, changes)
     return warehouse.read(DIM_SELLER)
 

@@ -41,7 +41,8 @@ def daily_volumes(orders: DataFrame, lookback_days: int = 28, tolerance: float =
     )
     days = every_day(counted, "run_date").join(counted, "run_date", "left").fillna(0)
     seen_later = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(lookback_days))))
-    own, earlier = (F.when(age, F.col("order_rows")) for age in (F.col("age") == 0, F.col("age") > 0))
+    own = F.when(F.col("age") == 0, F.col("order_rows"))
+    earlier = F.when(F.col("age") > 0, F.col("order_rows"))
     volumes = (
         seen_later.groupBy(F.date_add("run_date", "age").alias("run_date"))
         .agg(

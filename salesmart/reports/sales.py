@@ -40,10 +40,11 @@ def sales_rollup(
         F.quarter(PURCHASED).alias("quarter"),
         "customer_state",
     )
-    sums = [F.sum(name).alias(name) for name in ("items", "price", "freight")]
+    per_item = {"items": F.lit(1), "price": cents("price"), "freight": cents("freight_value")}
+    sums = [F.sum(name).alias(name) for name in per_item]
     order_categories = (
         with_category(items, products)
-        .withColumns({"items": F.lit(1), "price": cents("price"), "freight": cents("freight_value")})
+        .withColumns(per_item)
         .groupBy("order_id", CATEGORY)
         .agg(*sums)
     )

@@ -17,7 +17,7 @@ from salesmart.files import VersionedFolder
 from salesmart.operators.rows import union_all
 from salesmart.schemas import columns_of
 
-# Spark's defaults would trim text, rewrite carriage returns, and take backslash and NUL for escapes.
+# Spark's defaults would trim text, rewrite line ends, and take backslash and NUL for escapes.
 DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -94,7 +94,7 @@ def read_delivery(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
 
 def read_whole_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """A delivery on disk as a table with one row per file. Each file must fit in a task's memory."""
+    """A delivery on disk as a table with one row per file, each of which must fit in memory."""
     return union_all(
         spark.read.text(path, wholetext=True).select(
             F.col("_metadata.file_path").alias("file_name"),

@@ -65,7 +65,7 @@ class Lake(Source):
         else:
             self._write(name, rows, path, "append")
 
-    def _narrowed(self, period: Period) -> Tables:
+    def narrowed(self, period: Period) -> Tables:
         others = {name: self.read(name) for name in LAKE_TABLES if name != ORDERS}
         return {ORDERS: self.orders_of_months(period.touches(MONTH)), **others}
 

@@ -55,7 +55,7 @@ def lake_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lake_append(spark: SparkSession, folder: str) -> DataFrame:
-    """A lake's orders after two appends, which drop no copies: the orders and their logged states."""
+    """A lake's orders after two appends, which keep all copies: the orders, and their log."""
     lake = Lake.scratch(spark)
     for rows in read_tables(spark, folder, ORDERS, ORDER_CHANGES):
         lake.append(ORDERS, rows)

@@ -28,9 +28,9 @@ class Source(ABC):
 
         A period without orders gives seven empty tables that keep their schemas.
         """
-        return order_slice(self._narrowed(period), period.contains(PURCHASED), stored=stored)
+        return order_slice(self.narrowed(period), period.contains(PURCHASED), stored=stored)
 
-    def _narrowed(self, period: Period) -> Tables:
+    def narrowed(self, period: Period) -> Tables:
         """The seven tables, less any rows outside the slice that the source can skip by itself."""
         return self.snapshot()
 

@@ -80,11 +80,11 @@ class Warehouse:
         self.spark.catalog.refreshTable(table)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if it is absent."""
+        """Add rows to a table, creating it if it is absent. Columns that they lack become null."""
         if not self.has(name):
             self.replace(name, rows)
             return
-        rows = rows.select(self.read(name).columns)
+        rows = rows.to(self.read(name).schema)
         arranged = by_month(rows, _MONTHLY[name]) if name in _MONTHLY else rows
         arranged.write.insertInto(self.table_name(name))
 

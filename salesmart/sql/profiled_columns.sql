@@ -16,7 +16,8 @@ SELECT table_name, column_name,
     count(cells.table_name) AS row_count,
     count(cells.table_name) - count(cell) AS null_values,
     count(DISTINCT cell) AS distinct_values,
-    if(kind = 'text', count(*) FILTER (regexp_full_match(cell, '[ \t\r\n]*')), NULL) AS blank_values,
+    if(kind = 'text', count(*) FILTER (regexp_full_match(cell, '[ \t\r\n]*')), NULL)
+        AS blank_values,
     max(length(if(kind = 'text', cell, NULL)))::INT AS max_length,
     min(if(kind IN ('int', 'double'), cell, NULL)::DOUBLE) AS min_number,
     max(if(kind IN ('int', 'double'), cell, NULL)::DOUBLE) AS max_number,

@@ -23,6 +23,17 @@ from salesmart.schemas import (
 )
 from salesmart.star.conformed import last_scores
 
+# What the sales fact reads of each table. Jobs that store its inputs first store no more than this.
+FACT_INPUTS = {
+    ORDERS: ("order_id", "customer_id", PURCHASED),
+    ITEMS: ("order_id", "product_id", "seller_id", "price", "freight_value"),
+    PAYMENTS: ("order_id", "payment_value"),
+    REVIEWS: ("order_id",),
+    CUSTOMERS: ("customer_id",),
+    SELLERS: ("seller_id",),
+    PRODUCTS: ("product_id",),
+}
+
 
 def sales_facts(tables: Tables) -> DataFrame:
     """One row per combination of an order row with its item, payment and review rows.
@@ -34,17 +45,12 @@ def sales_facts(tables: Tables) -> DataFrame:
     The four tables that share the order id are shuffled by it once and joined in a single stage.
     Spark cannot split a hot order there, so if there is one, each join gets shuffles of its own.
     """
-    orders = tables[ORDERS].select("order_id", "customer_id", F.col(PURCHASED).alias("date_id"))
-    payments = tables[PAYMENTS].select("order_id", "payment_value")
-    reviews = tables[REVIEWS].select("order_id")
-    placed = orders.join(tables[CUSTOMERS].select("customer_id"), "customer_id")
-    sold = (
-        tables[ITEMS]
-        .join(tables[SELLERS].select("seller_id"), "seller_id")
-        .join(tables[PRODUCTS].select("product_id"), "product_id")
-    )
+    tables = {name: tables[name].select(*columns) for name, columns in FACT_INPUTS.items()}
+    orders, items, payments, reviews = (tables[name] for name in (ORDERS, ITEMS, PAYMENTS, REVIEWS))
+    placed = orders.join(tables[CUSTOMERS], "customer_id")
+    sold = items.join(tables[SELLERS], "seller_id").join(tables[PRODUCTS], "product_id")
 
-    if has_hot_key([orders, tables[ITEMS], payments, reviews], "order_id"):
+    if has_hot_key([orders, items, payments, reviews], "order_id"):
         reviewed = skew_join(placed, padded(reviews, orders, "order_id"), "order_id")
         paid = reviewed.join(padded(payments, orders, "order_id"), "order_id")
         facts = skew_join(sold, paid, "order_id")
@@ -55,7 +61,7 @@ def sales_facts(tables: Tables) -> DataFrame:
             .join(reviews, "order_id", "left")
         )
     return facts.select(
-        "date_id",
+        F.col(PURCHASED).alias("date_id"),
         "order_id",
         "product_id",
         "customer_id",

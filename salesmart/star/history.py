@@ -12,14 +12,20 @@ from salesmart.operators.rows import latest_changes, merge_by_id, union_all
 ADDRESS = ("seller_zip_code_prefix", "seller_city", "seller_state")
 
 
+def with_change_time(dimension: DataFrame) -> DataFrame:
+    """The seller dimension with a ``last_changed_at`` column, null until a first change."""
+    if "last_changed_at" in dimension.columns:
+        return dimension
+    return dimension.withColumn("last_changed_at", F.lit(None).cast("timestamp_ntz"))
+
+
 def with_newest_addresses(dimension: DataFrame, changes: DataFrame) -> DataFrame:
     """The seller dimension after each seller's latest change has replaced all its rows.
 
     ``last_changed_at`` records that change. A change older than the one already recorded is
-    ignored, so a log may be applied in parts and in any order.
+    ignored, so a late part of the log does not undo a newer one.
     """
-    if "last_changed_at" not in dimension.columns:
-        dimension = dimension.withColumn("last_changed_at", F.lit(None).cast("timestamp_ntz"))
+    dimension = with_change_time(dimension)
     applied = dimension.groupBy("seller_id").agg(F.max("last_changed_at").alias("applied_at"))
     newest = (
         skew_join(latest_changes(changes, "seller_id"), applied, "seller_id", "left")

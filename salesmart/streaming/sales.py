@@ -24,10 +24,10 @@ from salesmart.schemas import (
 from salesmart.sources.tables import Source
 from salesmart.sources.warehouse import FACT_SALES
 from salesmart.star.conformed import dated_orders, with_customer
-from salesmart.star.facts import sales_facts
+from salesmart.star.facts import FACT_INPUTS, sales_facts
 from salesmart.streaming.job import StreamJob
 from salesmart.streaming.tables import AppendTable, UpsertTable
-from salesmart.workspace import materialize
+from salesmart.workspace import concurrently, materialize
 
 
 class SalesFactStream(StreamJob):
@@ -53,11 +53,16 @@ class SalesFactStream(StreamJob):
         return self._start(items)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        tables = {ITEMS: self._settled(batch)}
-        for name in (ORDERS, PAYMENTS, REVIEWS, SELLERS, PRODUCTS):
-            tables[name] = with_key_in(self.source.read(name), tables[ITEMS], LAKE_KEYS[name])
-        tables[ORDERS] = materialize(tables[ORDERS].select("order_id", "customer_id", PURCHASED))
-        tables[CUSTOMERS] = with_key_in(self.source.read(CUSTOMERS), tables[ORDERS], "customer_id")
+        tables = {ITEMS: self._settled(batch.select(*FACT_INPUTS[ITEMS]))}
+
+        def linked(name: str, parent: str = ITEMS) -> DataFrame:
+            rows = self.source.read(name).select(*FACT_INPUTS[name])
+            return with_key_in(rows, tables[parent], LAKE_KEYS[name])
+
+        read_twice = (ORDERS, PAYMENTS, REVIEWS)
+        tables |= concurrently(self.spark, lambda name: materialize(linked(name)), read_twice)
+        tables |= {name: linked(name) for name in (SELLERS, PRODUCTS)}
+        tables[CUSTOMERS] = linked(CUSTOMERS, parent=ORDERS)
         self.facts.write(batch_id, sales_facts(tables))
 
 

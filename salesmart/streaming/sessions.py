@@ -21,7 +21,7 @@ _ORIGIN = datetime(2000, 1, 1)
 
 
 def shopping_sessions(purchases: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Group each buyer's purchases into sessions, in which none is more than ``gap`` after the last.
+    """Group each buyer's purchases into sessions, which end at a pause of more than ``gap``.
 
     Time is cut into slots as long as the gap, within which no session can end. The window that
     finds the breaks sees one row per slot, so the calendar bounds it however busy a buyer is.

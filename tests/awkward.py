@@ -103,7 +103,8 @@ class _Maker:
     def order(self, hot_share: float = 0.0) -> tuple:
         bought = self.moment()
         ids = self.key("o", 150, hot_share), self.key("c", 40, 1 / 3)
-        return *ids, self.pick(_STATUSES), self.pick([bought]), *(self.after(bought) for _ in "1234")
+        later_steps = [self.after(bought) for _ in range(4)]
+        return *ids, self.pick(_STATUSES), self.pick([bought]), *later_steps
 
     def item(self) -> tuple:
         return (

@@ -31,7 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         settings={
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.driver.extraJavaOptions": " ".join(java_options),
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.session.timeZone": "America/Havana",
             "spark.sql.shuffle.partitions": "8",

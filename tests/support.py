@@ -128,7 +128,7 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
 def final_plan(rows: DataFrame) -> str:
     """Run a query, and return the physical plan that adaptive execution ended with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -131,7 +131,8 @@ def test_schema_inference_takes_the_widest_value(spark):
 def test_an_export_loses_nothing_but_empty_text(spark, tmp_path_factory, pairs):
     texts = [*pairs, *zip(TEXTS, reversed(TEXTS), strict=True)]
     times = at("2024-03-10 00:30"), at("1500-01-01 00:00:00.000001")
-    rows = [(a, b, -1, b, a, *times) for a, b in texts] + [(None,) * 7, tuple(columns_of(REVIEWS)[:2])]
+    rows = [(a, b, -1, b, a, *times) for a, b in texts]
+    rows += [(None,) * 7, tuple(columns_of(REVIEWS)[:2])]
     reviews = frame(spark, REVIEWS, rows)
     path = write_csv(reviews, str(tmp_path_factory.mktemp("export")))
     expected = bag([None if value == "" else value for value in row] for row in reviews.collect())

@@ -4,9 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.expected import expected_sql
-from salesmart.graphs import baskets as basket_module
 from salesmart.graphs import products, queries
-from salesmart.graphs.baskets import Baskets
+from salesmart.graphs.baskets import MASK_BITS, Baskets
 from salesmart.graphs.categories import frequent_category_sets
 from salesmart.schemas import ITEMS, PRODUCTS
 from salesmart.sources.tables import read_tables
@@ -17,7 +16,7 @@ from tests.support import assert_matches_sql, bag, frame
 def mixed_baskets(spark, awkward_tables):
     """Baskets of which the larger are treated as giants, so that both ways of counting meet."""
     baskets = Baskets.of(*read_tables(spark, awkward_tables, ITEMS), giant_size=3)
-    assert 10 < baskets.giants <= basket_module.MASK_BITS and not baskets.members.isEmpty()
+    assert 10 < baskets.giants <= MASK_BITS and not baskets.members.isEmpty()
     return baskets
 
 
@@ -47,9 +46,11 @@ def test_two_orders_of_the_whole_catalogue_are_never_paired_up(spark):
     )
     baskets = Baskets.of(items)
     assert products.bought_together(baskets).isEmpty()
-    assert bag(products.product_families(baskets), "family_id", "family_size") == {("0", size): size}
+    families = products.product_families(baskets)
+    assert bag(families, "family_id", "family_size") == {("0", size): size}
     ranks = products.copurchase_rank(baskets, iterations=2)
-    assert bag(ranks.select("neighbours", F.round(F.col("score") * size, 6))) == {(size - 1, 1): size}
+    relative_score = F.round(F.col("score") * size, 6)
+    assert bag(ranks.select("neighbours", relative_score)) == {(size - 1, 1): size}
 
 
 def test_an_order_with_very_many_categories_is_not_expanded(spark):

@@ -25,7 +25,7 @@ from salesmart.schemas import (
     SHIPPED,
 )
 from salesmart.sources.tables import read_tables
-from tests.support import assert_same_rows, at, bag, duck, frame
+from tests.support import at, bag, duck, frame
 
 LATER_ORDERS = "SELECT order_id FROM merged_orders WHERE order_purchase_timestamp >= '2024-09-01'"
 
@@ -99,7 +99,7 @@ def test_sentiment_ignores_case_and_form_and_takes_unseen_words(spark):
     past = [(f"{n}", "o", n, None, "pésimo" if n < 3 else "bom", "2024-01-01") for n in range(6)]
     texts = {"composed": "pésimo", "other": "PÉSIMO", "unseen": "zzz", "digits": "123"}
     later = [(name, "o", 5, None, text, "2024-09-01") for name, text in texts.items()]
-    scored = reviews.predict_sentiment(frame(spark, REVIEWS, past + later + later), CUTOFF).collect()
+    scored = reviews.predict_sentiment(frame(spark, REVIEWS, past + 2 * later), CUTOFF).collect()
     chances = {row.review_id: row.negative_probability for row in scored}
     assert len(scored) == 3
     assert 1 >= chances["composed"] == chances["other"] > chances["unseen"] > 0
@@ -107,7 +107,8 @@ def test_sentiment_ignores_case_and_form_and_takes_unseen_words(spark):
 
 def test_topics_recover_planted_themes(spark):
     random = np.random.default_rng(4)
-    themes = {name: [name + letter for letter in "abcdefghijklmnop"] for name in ("box", "late", "fit")}
+    endings = "abcdefghijklmnop"
+    themes = {name: [name + ending for ending in endings] for name in ("box", "late", "fit")}
     rows = [
         (f"{name}{n}", name, 3, None, " ".join(random.choice(vocabulary, 6)))
         for name, vocabulary in themes.items()
@@ -148,7 +149,7 @@ def test_recommendations_beat_the_best_sellers(spark, large_tables):
         WHERE product_id IS NOT NULL AND order_purchase_timestamp {} '2024-09-01' GROUP BY ALL
     """
     owned, later = (dict(exact(large_tables, purchases.format(side))) for side in ("<", ">="))
-    best_sellers = list(pd.Series(sum(owned.values(), [])).value_counts().index)
+    best_sellers = list(pd.Series(owned).explode().value_counts().index)
     rows = queries.product_recommendations(spark, large_tables).toPandas()
     picks = rows.groupby("customer_unique_id").product_id.agg(set).to_dict()
 

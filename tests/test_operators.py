@@ -49,7 +49,8 @@ def test_repeated_keys_do_not_multiply_a_key_filter(left, right):
 
 def test_inner_join_to_padded_rows_is_a_left_join(left, right):
     keyed = left.dropna()
-    assert bag(keyed.join(joins.padded(right, keyed, "k"), "k")) == bag(keyed.join(right, "k", "left"))
+    partners = joins.padded(right, keyed, "k")
+    assert bag(keyed.join(partners, "k")) == bag(keyed.join(right, "k", "left"))
 
 
 def test_tiled_join_spreads_one_key_over_all_tasks(spark):
@@ -68,7 +69,7 @@ def test_merge_keeps_the_least_known_value_of_each_column(spark):
 
 
 def test_latest_change_goes_by_time_and_then_by_position(spark):
-    log = [(3, "2024-01-01", "a", "late"), (1, "2024-01-02", "a", "x"), (2, "2024-01-02", "a", None)]
+    log = [(3, "2024-01-01", "a", "w"), (1, "2024-01-02", "a", "x"), (2, "2024-01-02", "a", None)]
     changes = frame(spark, "change_id long, changed_at timestamp_ntz, id string, v string", log)
     assert bag(latest_changes(changes, "id"), "change_id", "v") == bag([(2, None)])
 

@@ -24,8 +24,8 @@ def exact(folder, statement):
 def test_distinct_buyers_of_every_period(spark, folder):
     truth = defaultdict(set)
     for _, buyer, time in exact(folder, "FROM orders_with_buyer"):
-        periods = {"day": f"{time:%F}", "month": f"{time:%Y-%m}", "year": f"{time:%Y}", "all": "all"}
-        for period in periods.items():
+        periods = {"day": f"{time:%F}", "month": f"{time:%Y-%m}", "year": f"{time:%Y}"}
+        for period in [*periods.items(), ("all", "all")]:
             truth[period].add(buyer)
     rows = queries.approx_distinct_buyers(spark, folder).collect()
     assert bag(row[:2] for row in rows) == bag(truth)
@@ -81,7 +81,8 @@ def test_price_quantiles_are_real_prices_of_nearly_the_right_rank(spark, folder)
     rows = queries.approx_price_quantiles(spark, folder).collect()
     assert bag(row[:2] for row in rows) == bag((c, p) for c in prices for p in items.PERCENTILES)
     for category, percentile, count, price in rows:
-        first, last = bisect_left(prices[category], price) + 1, bisect_right(prices[category], price)
+        first = bisect_left(prices[category], price) + 1
+        last = bisect_right(prices[category], price)
         slack = count / 1_000 + 1
         assert count == len(prices[category]) and first <= last
         assert first - slack <= count * percentile / 100 <= last + slack

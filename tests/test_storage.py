@@ -86,7 +86,7 @@ def test_replacing_a_managed_table_keeps_its_rows_under_another_name(spark, tmp_
     spark.range(3).write.saveAsTable("inherited.numbers")
     warehouse = Warehouse(spark, str(tmp_path), "inherited")
     warehouse.replace("numbers", spark.range(1).withColumn("more", F.lit(1)))
-    sizes = [spark.table(f"inherited.{t.name}").count() for t in spark.catalog.listTables("inherited")]
+    sizes = [warehouse.read(t.name).count() for t in spark.catalog.listTables("inherited")]
     assert (warehouse.read("numbers").count(), sorted(sizes)) == (1, [1, 3])
 
 

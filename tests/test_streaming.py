@@ -1,4 +1,4 @@
-"""Streaming jobs through late rows, restarts, and batches that fail after writing and are replayed."""
+"""Streaming jobs through late rows, restarts, and batches that are replayed after a failure."""
 
 from __future__ import annotations
 
@@ -87,7 +87,11 @@ def test_a_replayed_batch_supersedes_its_first_try(spark, tmp_path):
 def test_upserts_survive_compaction_and_a_replay_of_it(spark, tmp_path):
     schema = "k string, v int"
     table = UpsertTable(spark, str(tmp_path), schema, key=["k"], compact_every=2)
-    batches = [[("a", 1), ("a", 2), ("b", 1), (None, 1)], [("a", 3), (None, 2)], [("b", 4), ("b", 5)]]
+    batches = [
+        [("a", 1), ("a", 2), ("b", 1), (None, 1)],
+        [("a", 3), (None, 2)],
+        [("b", 4), ("b", 5)],
+    ]
     for batch_id in (0, 1, 2, 2):
         table.write(batch_id, frame(spark, schema, batches[batch_id]))
 

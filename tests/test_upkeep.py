@@ -1,7 +1,6 @@
 """Merges, catch-ups, compaction, restatement and publishing."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from salesmart.plans import upkeep
 from salesmart.plans.publish import STAR_TABLES, ReleaseRefused, Releases, star_schema
@@ -35,7 +34,7 @@ def star(source):
 
 def test_merging_order_changes_again_keeps_everything(spark):
     lake = Lake.scratch(spark)
-    stored = [("moved", "c", "created"), ("same", "c", "shipped"), ("same", "c", "shipped"), (None,)]
+    stored = [("moved", "c", "created"), *[("same", "c", "shipped")] * 2, (None,)]
     lake.append(ORDERS, frame(spark, ORDERS, stored))
     log = [
         (2, "2024-01-01", "moved", "c", "approved"),
@@ -54,14 +53,15 @@ def test_merging_order_changes_again_keeps_everything(spark):
     )
 
 
-def test_an_older_part_of_the_seller_log_does_not_undo_a_newer(spark):
+def test_neither_an_older_change_nor_a_daily_load_undoes_a_seller_merge(spark):
     warehouse = Warehouse.scratch(spark)
     warehouse.replace(DIM_SELLER, frame(spark, SELLERS, [("s", "1"), ("s", "2"), ("t", "3")]))
     for change in [(2, "2024-02-01", "s", "newer"), (1, "2024-01-01", "s", "older")]:
         upkeep.merge_seller_changes(warehouse, frame(spark, SELLER_CHANGES, [change]))
+    warehouse.insert_new(DIM_SELLER, frame(spark, SELLERS, [("s", "4"), ("u", "5")]), "seller_id")
     columns = "seller_id", "seller_zip_code_prefix", "last_changed_at"
     assert bag(warehouse.read(DIM_SELLER), *columns) == bag(
-        [("s", "newer", at("2024-02-01")), ("t", "3", None)]
+        [("s", "newer", at("2024-02-01")), ("t", "3", None), ("u", "5", None)]
     )
 
 
