@@ -17,13 +17,14 @@ from salesmart.plans.load import build_warehouse
 from salesmart.plans.nightly import backfill, run_nightly
 from salesmart.plans.publish import Releases, star_schema
 from salesmart.quality.reconcile import compare_tables
-from salesmart.schemas import ORDER_CHANGES, PRODUCTS, REVIEWS, SCHEMAS, SELLER_CHANGES
+from salesmart.schemas import LAKE_TABLES, ORDER_CHANGES, PRODUCTS, REVIEWS, SCHEMAS, SELLER_CHANGES
 from salesmart.session import build_session
 from salesmart.sources.csv_files import read_delivery, read_whole_files, write_csv
 from salesmart.sources.database import Database
 from salesmart.sources.lake import Lake
 from salesmart.sources.tables import ParquetSource
 from salesmart.sources.warehouse import Warehouse
+from salesmart.workspace import tidy
 
 PASSWORD_VARIABLE = "SALESMART_DB_PASSWORD"
 SHOWN_ROWS = 50
@@ -58,7 +59,10 @@ _ARGUMENTS = {
         "--warehouse": dict(required=True, help="folder for the warehouse's files"),
         "--database": dict(default="default", help="catalog database of the warehouse"),
     },
-    "date": {"--date": dict(type=date.fromisoformat, help="day to load; today by default")},
+    "date": {
+        "--date": dict(type=date.fromisoformat, help="day to load; today by default"),
+        "--lookback-days": dict(type=int, default=0, help="earlier days to search for late orders"),
+    },
     "range": {
         "--first": dict(type=date.fromisoformat, required=True, help="first day to load"),
         "--last": dict(type=date.fromisoformat, required=True, help="last day to load"),
@@ -109,8 +113,8 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 @_command("nightly", "source", "lake", "warehouse", "date")
 def _nightly(spark: SparkSession, args: Namespace) -> None:
     """Load one day into lake and warehouse; a first run loads everything."""
-    run_date = args.date or date.today()
-    run_nightly(_source(spark, args), Lake(spark, args.lake), _warehouse(spark, args), run_date)
+    stores = _source(spark, args), Lake(spark, args.lake), _warehouse(spark, args)
+    run_nightly(*stores, args.date, lookback_days=args.lookback_days)
 
 
 @_command("backfill", "source", "lake", "warehouse", "range", "output")
@@ -157,6 +161,15 @@ def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     return upkeep.compact_lake(Lake(spark, args.lake))
 
 
+@_command("superseded", "lake")
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the lake's folders that merges and compaction have replaced, for a retention policy."""
+    lake = Lake(spark, args.lake)
+    for name in LAKE_TABLES:
+        for path in lake.folder(name).superseded():
+            print(path)
+
+
 @_command("reconcile", "source", "lake", "output")
 def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the rows that the lake lacks or has too often."""
@@ -219,6 +232,8 @@ def _parser() -> ArgumentParser:
         for group in groups:
             for argument, options in _ARGUMENTS[group].items():
                 command.add_argument(argument, **options)
+        # Read before the session starts, which may take a run started at 23:59 past midnight.
+        command.set_defaults(date=date.today())
     return parser
 
 
@@ -235,8 +250,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     # A warehouse needs a catalog that outlives the session.
     spark = spark or build_session(hive="warehouse" in args)
     function, _ = _COMMANDS[args.command]
-    result = function(spark, args)
-    if result is not None and args.output:
-        result.write.parquet(args.output)
-    elif result is not None:
-        result.show(SHOWN_ROWS)
+    with tidy(spark):
+        result = function(spark, args)
+        if result is not None and args.output:
+            result.write.parquet(args.output)
+        elif result is not None:
+            result.show(SHOWN_ROWS)

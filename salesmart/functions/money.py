@@ -7,8 +7,9 @@ from salesmart.functions import ColumnOrName, as_column
 
 
 def cents_or_null(amount: ColumnOrName) -> Column:
-    """An amount rounded to the nearest cent; null stays null."""
-    return F.round(as_column(amount) * 100).cast("bigint")
+    """An amount rounded to the nearest cent, halves away from zero; null stays null."""
+    # Spark's round takes every double through its decimal text, which costs more than summing it.
+    return (as_column(amount) * 100 + F.signum(amount) * 0.5).cast("bigint")
 
 
 def cents(amount: ColumnOrName) -> Column:

@@ -37,8 +37,7 @@ def parsed(text: Column, kind: str) -> Column:
     """Text as a value of a column type, or null if it is not written as one."""
     if kind == "string":
         return text
-    digits = F.substring_index(text, ".", 1) if kind == "int" else text
-    value = digits.try_cast(kind)
+    value = _converted(text, kind)
     if kind == "double":
         value = F.when(F.abs(value) < float("inf"), value)
     return F.when(has_form(text, _FORMS[kind]), value)
@@ -78,7 +77,7 @@ def accepted_rows(checked: DataFrame, table: str) -> DataFrame:
     values = []
     for position, column in enumerate(SOURCE_SCHEMAS[table]):
         text = F.get("fields", position)
-        value = F.when(~text.isin(*NULL_MARKS), parsed(text, column.dataType.simpleString()))
+        value = F.when(~text.isin(*NULL_MARKS), _converted(text, column.dataType.simpleString()))
         values.append(value.alias(column.name))
     return checked.where((F.col("table_name") == table) & F.col("reason").isNull()).select(values)
 
@@ -87,3 +86,8 @@ def rejected_records(checked: DataFrame) -> DataFrame:
     """The rejected records, with what it takes to find and mend them."""
     rejected = checked.where(F.col("reason").isNotNull())
     return rejected.select("file_name", "table_name", "record", "reason", "bad_column")
+
+
+def _converted(text: Column, kind: str) -> Column:
+    digits = F.substring_index(text, ".", 1) if kind == "int" else text
+    return digits.try_cast(kind)

@@ -1,0 +1,68 @@
+"""Match a batch against a table that is far larger, without shuffling that table.
+
+Spark broadcasts the keys of a small batch, and so filters the table while it scans it. For a larger
+batch it would shuffle the whole table, and a nightly load would sort all of history every night.
+Here such a batch's keys become a Bloom filter of bounded size, which drops most of the table during
+the scan. The exact join sees only what is left.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from salesmart.operators import Keys, key_list
+from salesmart.operators.joins import with_key_in, without_key_in
+from salesmart.operators.sizes import broadcast_limit, estimated_bytes, is_small
+
+# The filter is a table of at most this many 64-bit words. That lets 3% of the other rows through
+# for 60 million keys, and more for more keys, but never drops a row that matches.
+MAX_FILTER_WORDS = 2**23
+_KEY_BYTES_PER_WORD = 64
+# The places in a key's hash that each choose one of its bits in its word.
+_BIT_CHOICES = (46, 52, 58)
+
+
+def related_rows(
+    table: DataFrame, batch: DataFrame, on: Keys, *, match_nulls: bool = False
+) -> DataFrame:
+    """The rows of a table whose key occurs in the batch, each as often as before."""
+    return with_key_in(prefiltered(table, batch, on), batch, on, match_nulls=match_nulls)
+
+
+def new_rows(
+    batch: DataFrame, table: DataFrame, on: Keys, *, match_nulls: bool = False
+) -> DataFrame:
+    """The rows of a batch whose key the table lacks, each as often as before."""
+    known = table.select(key_list(on))
+    if not is_small(known):
+        known = related_rows(known, batch, on, match_nulls=match_nulls)
+    return without_key_in(batch, known, on, match_nulls=match_nulls)
+
+
+def prefiltered(table: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
+    """A table to join with the batch: all rows whose key the batch has, and some of the others.
+
+    No filter is built if the keys themselves can be broadcast, if the session forbids broadcasts,
+    or if the two sides' keys differ in type and so in their hashes.
+    """
+    keys, theirs = batch.select(key_list(on)), table.select(key_list(on))
+    if is_small(keys) or broadcast_limit(keys) < 0 or keys.dtypes != theirs.dtypes:
+        return table
+    words = min(estimated_bytes(keys) // _KEY_BYTES_PER_WORD + 1, MAX_FILTER_WORDS)
+    digest = F.xxhash64(*keys.columns)
+    word, bits = F.pmod(digest, words), _bits_of(digest)
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return table.join(F.broadcast(bloom), may_match, "left_semi")
+
+
+def _bits_of(digest: Column) -> Column:
+    places = ((F.shiftrightunsigned(digest, choice) % 64).cast("int") for choice in _BIT_CHOICES)
+    one = F.lit(1).cast("bigint")
+    return reduce(
+        lambda bits, bit: bits.bitwiseOR(bit),
+        (F.call_function("shiftleft", one, place) for place in places),
+    )

@@ -6,29 +6,13 @@ otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators import Keys, key_list
-from salesmart.operators.rows import union_all
+from salesmart.operators.sizes import is_small
 
 ROWS_PER_TILE = 256
-HOT_KEY_ROWS = 100_000
-# How often a key of that many rows is expected to be seen by the check for hot keys.
-_SIGHTINGS = 50
-
-
-def has_hot_key(frames: Iterable[DataFrame], key: str) -> bool:
-    """Whether some non-null key has about ``HOT_KEY_ROWS`` rows or more in the frames together.
-
-    It reads the key column and shuffles next to nothing. The answer is an estimate, fit only for
-    choosing between two plans that give the same rows.
-    """
-    keys = union_all(rows.select(key) for rows in frames).dropna()
-    sightings = keys.sample(min(_SIGHTINGS / HOT_KEY_ROWS, 1.0), seed=0).groupBy(key).count()
-    return not sightings.where(F.col("count") >= _SIGHTINGS).isEmpty()
 
 
 def skew_join(
@@ -56,28 +40,14 @@ def with_key_in(
     rows: DataFrame, other: DataFrame, on: Keys, *, match_nulls: bool = False
 ) -> DataFrame:
     """The rows whose key occurs in ``other``, each as often as before."""
-    keys = other.select(key_list(on)).distinct()
-    return skew_join(rows, keys, on, "left_semi", match_nulls=match_nulls)
+    return skew_join(rows, _keys_of(other, on), on, "left_semi", match_nulls=match_nulls)
 
 
 def without_key_in(
     rows: DataFrame, other: DataFrame, on: Keys, *, match_nulls: bool = False
 ) -> DataFrame:
     """The rows whose key does not occur in ``other``, each as often as before."""
-    keys = other.select(key_list(on)).distinct()
-    return skew_join(rows, keys, on, "left_anti", match_nulls=match_nulls)
-
-
-def new_rows(
-    batch: DataFrame, stored: DataFrame, on: Keys, *, match_nulls: bool = False
-) -> DataFrame:
-    """The rows of a batch whose key a much larger stored table lacks.
-
-    An anti join cannot broadcast its left side, so it would shuffle every stored key. Cutting the
-    table down to the batch's keys first lets Spark filter it during the scan instead.
-    """
-    known = with_key_in(stored.select(key_list(on)), batch, on, match_nulls=match_nulls)
-    return without_key_in(batch, known, on, match_nulls=match_nulls)
+    return skew_join(rows, _keys_of(other, on), on, "left_anti", match_nulls=match_nulls)
 
 
 def padded(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
@@ -113,3 +83,8 @@ def tiled_join(
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted, copied = (side.repartition(tasks, *keys, "_tile") for side in (salted, copied))
     return salted.hint("merge").join(copied, [*keys, "_tile"]).drop("_tile")
+
+
+def _keys_of(rows: DataFrame, on: Keys) -> DataFrame:
+    keys = rows.select(key_list(on))
+    return keys if is_small(keys) else keys.distinct()

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.defaults import RUN_DATE
-from salesmart.operators.joins import new_rows, padded, skew_join, with_key_in
+from salesmart.operators.batches import new_rows
+from salesmart.operators.joins import padded, skew_join, with_key_in
 from salesmart.operators.rows import drop_incomplete, union_all
 from salesmart.operators.slicing import RELATED_TABLES
 from salesmart.period import Period

@@ -43,6 +43,16 @@ def latest_changes(changes: DataFrame, by: Keys) -> DataFrame:
     return per_key.select(*keys, "_latest.*").select(changes.columns)
 
 
+def distinct_except(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """One copy of each row that equals none of ``others``, where null equals null.
+
+    Spark's ``subtract`` is a join, which shuffles every copy of a row. This is one aggregate.
+    """
+    both = union_all([rows, others.select(*rows.columns, F.lit(True).alias("_other"))])
+    seen = both.groupBy(rows.columns).agg(F.count("_other").alias("_others"))
+    return seen.where(F.col("_others") == 0).drop("_others")
+
+
 def drop_incomplete(rows: DataFrame) -> DataFrame:
     """The rows without a null or NaN in any column. Empty text is a value."""
     return rows.dropna(how="any")

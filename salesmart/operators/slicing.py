@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import day_of
-from salesmart.operators.joins import skew_join, with_key_in
+from salesmart.operators.batches import related_rows
+from salesmart.operators.joins import skew_join
+from salesmart.operators.sizes import gathered
 from salesmart.schemas import (
     CUSTOMERS,
     ITEMS,
@@ -34,22 +36,22 @@ RELATED_TABLES = {
 def order_slice(tables: Tables, condition: Column, *, stored: bool = False) -> Tables:
     """The orders that meet a condition, and the rows of the other six tables linked to them.
 
-    Ids match exactly and nulls link nothing. Repeated rows stay, but never multiply. With
-    ``stored``, each table is read once and kept in the shared folder, for jobs that use the slice
-    several times or whose source may change meanwhile.
+    Ids match exactly and nulls link nothing. Repeated rows stay, but never multiply. The orders and
+    their items are read once and kept in the shared folder, as they select the other tables' rows.
+    With ``stored`` those are kept too, for jobs that use them twice or whose source may change.
     """
 
-    def keep(rows: DataFrame) -> DataFrame:
-        return materialize(rows.hint("rebalance")) if stored else rows
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        return materialize(gathered(rows)) if stored or name in RELATED_TABLES else rows
 
     def follow(parent: DataFrame, names: tuple[str, ...]) -> Tables:
         return concurrently(
             parent.sparkSession,
-            lambda name: keep(with_key_in(tables[name], parent, LAKE_KEYS[name])),
+            lambda name: keep(name, related_rows(tables[name], parent, LAKE_KEYS[name])),
             names,
         )
 
-    found = {ORDERS: keep(tables[ORDERS].where(condition))}
+    found = {ORDERS: keep(ORDERS, tables[ORDERS].where(condition))}
     for parent, names in RELATED_TABLES.items():
         found.update(follow(found[parent], names))
     return found

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import logging
 
-from salesmart.operators.joins import new_rows, without_key_in
+from salesmart.operators.batches import new_rows
+from salesmart.operators.joins import without_key_in
 from salesmart.operators.slicing import first_day_rows
 from salesmart.period import Period
 from salesmart.schemas import LAKE_KEYS, LAKE_TABLES, ORDERS

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import logging
 
-from salesmart.operators.joins import new_rows, with_key_in
+from salesmart.operators.batches import new_rows
+from salesmart.operators.joins import with_key_in
 from salesmart.operators.slicing import first_day_rows, order_slice
 from salesmart.period import Period
 from salesmart.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PURCHASED, REVIEWS

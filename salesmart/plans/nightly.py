@@ -6,27 +6,32 @@ from what it finds stored, so the cure for any failure is to run the same date a
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import day_of
-from salesmart.functions.money import cents, from_cents
 from salesmart.operators.rows import union_all
 from salesmart.period import Period
 from salesmart.plans.ingest import ingest
 from salesmart.plans.load import load
-from salesmart.schemas import MONTH, ORDERS, PURCHASED
+from salesmart.schemas import ORDERS, PURCHASED
 from salesmart.sources.lake import Lake
 from salesmart.sources.tables import Source
 from salesmart.sources.warehouse import FACT_SALES, Warehouse
 from salesmart.workspace import materialize
 
 
-def run_nightly(source: Source, lake: Lake, warehouse: Warehouse, run_date: date) -> None:
-    """Bring one day from the source through the lake into the warehouse; a first run brings all."""
-    _run(source, lake, warehouse, Period.day(run_date))
+def run_nightly(
+    source: Source, lake: Lake, warehouse: Warehouse, run_date: date, *, lookback_days: int = 0
+) -> None:
+    """Bring one day from the source through the lake into the warehouse; a first run brings all.
+
+    An order that reaches the source after its own night is missed, unless a later run looks back
+    far enough. Looking back reads more of the source, but adds nothing that is already stored.
+    """
+    _run(source, lake, warehouse, Period(run_date - timedelta(days=lookback_days), run_date))
 
 
 def backfill(
@@ -44,7 +49,7 @@ def backfill(
         "run_date",
         (after["orders"] - before["orders"]).alias("orders_added"),
         (after["facts"] - before["facts"]).alias("facts_added"),
-        from_cents(after["cents"] - before["cents"]).alias("sales_amount"),
+        (after["sales"] - before["sales"]).cast("double").alias("sales_amount"),
     )
 
 
@@ -55,18 +60,18 @@ def _run(source: Source, lake: Lake, warehouse: Warehouse, period: Period) -> No
 
 def _daily_totals(lake: Lake, warehouse: Warehouse, period: Period) -> DataFrame:
     """What the lake and the fact table hold, right now, for each day of a period."""
-    measures = ("orders", "facts", "cents")
+    measures = ("orders", "facts", "sales")
     days = F.explode(F.sequence(F.lit(period.first), F.lit(period.last))).alias("run_date")
     parts = [lake.spark.range(1).select(days, *(F.lit(0).alias(name) for name in measures))]
     if lake.has(ORDERS):
-        orders = lake.orders_of_months(period.touches(MONTH)).where(period.contains(PURCHASED))
+        orders = lake.orders_of_period(period)
         parts.append(orders.select(day_of(PURCHASED).alias("run_date"), F.lit(1).alias("orders")))
     if warehouse.has(FACT_SALES):
         parts.append(
             warehouse.read_period(FACT_SALES, period).select(
                 day_of("date_id").alias("run_date"),
                 F.lit(1).alias("facts"),
-                cents("sales_amount").alias("cents"),
+                F.col("sales_amount").cast("decimal(27,9)").alias("sales"),
             )
         )
     totals = [F.sum(name).alias(name) for name in measures]

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import days_between, month_key
-from salesmart.operators.joins import skew_join, with_key_in, without_key_in
-from salesmart.operators.rows import latest_changes, union_all
+from salesmart.operators.batches import prefiltered, related_rows
+from salesmart.operators.joins import skew_join, without_key_in
+from salesmart.operators.rows import distinct_except, latest_changes, union_all
 from salesmart.period import Period
 from salesmart.schemas import LAKE_TABLES, MONTH, ORDERS, PURCHASED, REVIEWS, columns_of
 from salesmart.sources.lake import Lake
@@ -37,7 +38,7 @@ def merge_order_changes(lake: Lake, changes: DataFrame) -> DataFrame:
         for name, rows in (("old", stored), ("new", newest))
     )
     replaced = (
-        skew_join(old, new, "order_id")
+        skew_join(prefiltered(old, new, "order_id"), new, "order_id")
         .groupBy("order_id")
         .agg(F.every(F.col("old").eqNullSafe(F.col("new"))).alias("same"))
     )
@@ -59,12 +60,9 @@ def catch_up_reviews(lake: Lake, reviews: DataFrame) -> DataFrame:
     Returns the appended reviews, with the ``days_after_purchase`` on which each was answered.
     """
     columns = columns_of(REVIEWS)
-    unseen = without_key_in(
-        reviews.select(columns).distinct(), lake.read(REVIEWS), columns, match_nulls=True
-    )
-    unseen = materialize(unseen)
+    unseen = materialize(distinct_except(reviews.select(columns), lake.read(REVIEWS)))
     purchases = (
-        with_key_in(lake.read(ORDERS), unseen, "order_id")
+        related_rows(lake.read(ORDERS), unseen, "order_id")
         .groupBy("order_id")
         .agg(F.min(PURCHASED).alias(PURCHASED))
     )

@@ -67,30 +67,40 @@ _KINDS = {
 def profile_columns(tables: Tables) -> DataFrame:
     """One row per column: its nulls, its exact number of distinct values, and its extremes.
 
-    Each table is read once. The values of all columns are counted in a single shuffle, and every
-    measure is taken from those counts.
+    Each table is read once. The values of all columns are counted in a single shuffle, in which a
+    number stands for the column, and every measure is taken from those counts.
     """
+    columns, cells = [], []
+    for table, rows in tables.items():
+        cells.append(_cells(rows, first_number=len(columns)))
+        columns += [(table, name, kind == "string") for name, kind in rows.dtypes]
+    table_names, column_names, are_text = (F.lit(list(part)) for part in zip(*columns, strict=True))
+    # A weightless null for each column keeps the columns of an empty table in the result.
+    numbers = cells[0].sparkSession.range(0, len(columns), numPartitions=1).toDF("column")
     values = (
-        union_all(_cells(name, rows) for name, rows in tables.items())
-        .groupBy("table_name", "column_name", "is_text", *_KINDS)
+        union_all([*cells, numbers.withColumn("copies", F.lit(0))])
+        .groupBy("column", *_KINDS)
         .agg(F.sum("copies").alias("copies"))
     )
+    number = F.col("column").cast("int")
     is_null = F.col("text").isNull() & F.col("number").isNull() & F.col("time").isNull()
     is_blank = F.btrim("text", F.lit(" \t\r\n")) == ""
     return (
-        values.groupBy("table_name", "column_name", "is_text")
+        values.groupBy("column")
         .agg(
+            F.get(table_names, number).alias("table_name"),
+            F.get(column_names, number).alias("column_name"),
             F.sum("copies").alias("row_count"),
             _rows_where(is_null, "copies").alias("null_values"),
             F.count_if(~is_null).alias("distinct_values"),
-            F.when(F.col("is_text"), _rows_where(is_blank, "copies")).alias("blank_values"),
+            F.when(F.get(are_text, number), _rows_where(is_blank, "copies")).alias("blank_values"),
             F.max(F.length("text")).alias("max_length"),
             F.min("number").alias("min_number"),
             F.max("number").alias("max_number"),
             F.min("time").alias("min_time"),
             F.max("time").alias("max_time"),
         )
-        .drop("is_text")
+        .drop("column")
     )
 
 
@@ -155,19 +165,15 @@ def _rows_where(condition: Column, copies: str) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col(copies))), F.lit(0))
 
 
-def _cells(name: str, rows: DataFrame) -> DataFrame:
-    """One row per value of a table, plus a weightless null per column so that none goes missing."""
+def _cells(rows: DataFrame, first_number: int) -> DataFrame:
+    """One row per value of a table, with its ``column`` number and the value under its kind."""
     cells = []
-    for column, column_type in rows.dtypes:
+    for number, (column, column_type) in enumerate(rows.dtypes, start=first_number):
         if not any(column_type in types for types in _KINDS.values()):
-            raise TypeError(f"Cannot profile {name}.{column} of type {column_type}")
+            raise TypeError(f"Cannot profile {column} of type {column_type}")
         slots = ", ".join(
             f"CAST({f'`{column}`' if column_type in types else 'NULL'} AS {types[0]}) AS {kind}"
             for kind, types in _KINDS.items()
         )
-        is_text = column_type in _KINDS["text"]
-        cells.append(f"struct('{column}' AS column_name, {is_text} AS is_text, {slots})")
-    placeholder = rows.sparkSession.range(0, 1, numPartitions=1).select(F.lit(0).alias("copies"))
-    return union_all([rows.withColumn("copies", F.lit(1)), placeholder]).select(
-        F.lit(name).alias("table_name"), "copies", F.expr(f"inline(array({', '.join(cells)}))")
-    )
+        cells.append(f"struct({number} AS column, {slots})")
+    return rows.selectExpr(f"inline(array({', '.join(cells)}))", "1 AS copies")

@@ -14,13 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Where a day's keys are too many to broadcast, a Bloom filter of at most 128 MB still keeps
-    # most of the lake out of the shuffle.
-    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "8GB",
-    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "200000000",
-    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "200000000",
-    "spark.sql.optimizer.runtime.bloomFilter.numBits": "1073741824",
-    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": "1073741824",
+    # A join whose smaller side turns out to have only small partitions is hashed, not sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Streams never drop a row for being late, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from salesmart.files import VersionedFolder
 from salesmart.operators.rows import union_all
+from salesmart.operators.sizes import spread
 from salesmart.schemas import columns_of
 
 # Spark's defaults would trim text, rewrite line ends, and take backslash and NUL for escapes.
@@ -119,7 +120,7 @@ def split_files(files: DataFrame, *, keep_header: bool = False) -> DataFrame:
     if not keep_header:
         lines = lines.where(F.col("position") > 0)
     # Behind a generator, the fields are split once, not again in each filter that looks at them.
-    return lines.withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
+    return spread(lines).withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
 
 
 def _fields(record: Column) -> Column:

@@ -52,6 +52,10 @@ class Lake(Source):
         """The orders in the folders whose ``purchase_month`` meets a condition."""
         return self._scan(ORDERS).where(condition).drop(MONTH)
 
+    def orders_of_period(self, period: Period) -> DataFrame:
+        """The orders purchased in a period, read from the folders of its months alone."""
+        return self.orders_of_months(period.touches(MONTH)).where(period.contains(PURCHASED))
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make rows the whole content of a table. They may be derived from its present content."""
         with self.folder(name).new_version() as path:
@@ -67,7 +71,7 @@ class Lake(Source):
 
     def narrowed(self, period: Period) -> Tables:
         others = {name: self.read(name) for name in LAKE_TABLES if name != ORDERS}
-        return {ORDERS: self.orders_of_months(period.touches(MONTH)), **others}
+        return {ORDERS: self.orders_of_period(period), **others}
 
     def _scan(self, name: str) -> DataFrame:
         schema = StructType(list(SCHEMAS[name]))

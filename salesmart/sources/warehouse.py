@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.files import qualified
-from salesmart.operators.joins import new_rows
+from salesmart.operators.batches import new_rows
 from salesmart.period import Period
 from salesmart.schemas import MONTH
 from salesmart.sources.lake import by_month
@@ -26,7 +26,8 @@ class Warehouse:
     """The tables of one catalog database, with their files under ``root``.
 
     Tables are external. Replacing one writes new files first and only then points the catalog at
-    them, so a failed job leaves the earlier table readable, and no file is ever removed.
+    them, so a failed job leaves the earlier table readable, and no file is ever removed. Tables
+    that another job created are read and appended to as they are, partitioned or not.
     """
 
     spark: SparkSession
@@ -53,8 +54,8 @@ class Warehouse:
 
     def read_period(self, name: str, period: Period) -> DataFrame:
         """A period's rows of a monthly table, read from the partitions of its months alone."""
-        table = self.spark.table(self.table_name(name))
-        return table.where(period.touches(MONTH) & period.contains(_MONTHLY[name])).drop(MONTH)
+        rows = self.spark.table(self.table_name(name)).where(period.contains(_MONTHLY[name]))
+        return rows.where(period.touches(MONTH)).drop(MONTH) if self._has_months(name) else rows
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Create a table, or replace its content. The rows may be derived from that content."""
@@ -71,6 +72,8 @@ class Warehouse:
 
     def replace_month(self, name: str, month: str, rows: DataFrame) -> None:
         """Make rows the content of one ``yyyy-MM`` partition, and touch no other."""
+        if not self._has_months(name):
+            raise ValueError(f"{name} is not partitioned by month; rebuild it first")
         table, location = self.table_name(name), self._new_location(name)
         rows.hint("rebalance").sortWithinPartitions(_MONTHLY[name]).write.parquet(location)
         partition = f"PARTITION ({MONTH} = {{month}})"
@@ -85,7 +88,7 @@ class Warehouse:
             self.replace(name, rows)
             return
         rows = rows.to(self.read(name).schema)
-        arranged = by_month(rows, _MONTHLY[name]) if name in _MONTHLY else rows
+        arranged = by_month(rows, _MONTHLY[name]) if self._has_months(name) else rows
         arranged.write.insertInto(self.table_name(name))
 
     def insert_new(
@@ -100,6 +103,9 @@ class Warehouse:
             rows = new_rows(rows, self.read(name), key, match_nulls=match_nulls)
         self.append(name, rows)
 
+    def _has_months(self, name: str) -> bool:
+        return name in _MONTHLY and MONTH in self.spark.table(self.table_name(name)).columns
+
     def _stage(self, name: str, rows: DataFrame, location: str) -> str:
         """Write a complete table under a name that no reader uses, and return that name."""
         self.spark.sql(

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import day_key, days_between
 from salesmart.functions.money import cents_or_null, from_cents, money_sum
-from salesmart.operators.joins import has_hot_key, padded, skew_join, with_key_in
+from salesmart.operators.joins import padded, skew_join, with_key_in
 from salesmart.operators.rows import merge_by_id
+from salesmart.operators.sizes import has_hot_key
 from salesmart.operators.slicing import Tables
 from salesmart.schemas import (
     CUSTOMERS,

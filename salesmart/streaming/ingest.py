@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.dates import day_of, days_between, month_key, wall_clock
 from salesmart.landing.records import accepted_rows, check_records, rejected_records
-from salesmart.operators.joins import new_rows
+from salesmart.operators.batches import new_rows
 from salesmart.operators.rows import union_all
 from salesmart.schemas import MONTH, ORDERS, PURCHASED, SCHEMAS
 from salesmart.sources.lake import Lake

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.dates import wall_clock
+from salesmart.operators.batches import prefiltered
 from salesmart.operators.joins import skew_join, without_key_in
 from salesmart.operators.rows import union_all
 from salesmart.schemas import PURCHASED
@@ -51,9 +52,11 @@ class ReviewMatch(StreamJob):
         rows = self._settled(batch)
         orders = rows.dropna(subset=PURCHASED).select("order_id", PURCHASED)
         reviews = rows.dropna(subset=_ANSWERED).drop(PURCHASED)
+        earlier_orders = prefiltered(self.orders.read(before=batch_id), reviews, "order_id")
+        earlier_reviews = prefiltered(self.reviews.read(before=batch_id), orders, "order_id")
         pairs = [
-            self._pair(orders, union_all([self.reviews.read(before=batch_id), reviews])),
-            self._pair(self.orders.read(before=batch_id), reviews),
+            self._pair(orders, union_all([earlier_reviews, reviews])),
+            self._pair(earlier_orders, reviews),
         ]
         # The pairs go first, so that a reader never takes a reviewed order for an unreviewed one.
         self.pairs.write(batch_id, union_all(pairs))

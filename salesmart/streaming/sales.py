@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.dates import hour_start
 from salesmart.functions.money import cents, from_cents
-from salesmart.operators.joins import with_key_in
+from salesmart.operators.batches import related_rows
 from salesmart.operators.rows import union_all
 from salesmart.schemas import (
     CUSTOMERS,
@@ -57,7 +57,7 @@ class SalesFactStream(StreamJob):
 
         def linked(name: str, parent: str = ITEMS) -> DataFrame:
             rows = self.source.read(name).select(*FACT_INPUTS[name])
-            return with_key_in(rows, tables[parent], LAKE_KEYS[name])
+            return related_rows(rows, tables[parent], LAKE_KEYS[name])
 
         read_twice = (ORDERS, PAYMENTS, REVIEWS)
         tables |= concurrently(self.spark, lambda name: materialize(linked(name)), read_twice)
@@ -69,12 +69,17 @@ class SalesFactStream(StreamJob):
 class HourlySales(StreamJob):
     """Keeps ``totals`` of items, orders and sales by purchase hour and customer state.
 
-    An order is counted when its first item arrives. So the state is one small row per order and per
-    total, and no total holds a set of order ids.
+    ``source`` has the orders and customers, and is read anew for every batch. An order is counted
+    when its first item arrives and is then noted in ``counted``, so no total holds a set of ids.
+    A batch is summed by order before it meets any table, so a bulk order joins as one row.
     """
 
-    def __init__(self, spark: SparkSession, root: str, interval: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, source: Source, interval: str | None = None
+    ) -> None:
         super().__init__(spark, root, interval)
+        self.source = source
+        self.counted = AppendTable(spark, f"{root}/counted", "order_id string")
         self.totals = UpsertTable(
             spark,
             f"{root}/totals",
@@ -83,24 +88,39 @@ class HourlySales(StreamJob):
             key=["hour_start", "customer_state"],
         )
 
-    def start(self, items: DataFrame, orders: DataFrame, customers: DataFrame) -> StreamingQuery:
-        """Start or resume on a stream of items, whose orders and customers are already stored."""
-        placed = with_customer(dated_orders(orders), customers, "customer_state").select(
-            "order_id", hour_start(PURCHASED).alias("hour_start"), "customer_state"
-        )
-        sold = items.select("order_id", cents("price").alias("cents"))
-        first_seen = items.select("order_id").dropna().dropDuplicates()
+    def start(self, items: DataFrame) -> StreamingQuery:
+        """Start or resume on a stream of items."""
+        return self._start(items.select("order_id", "price"))
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        sold = self._sales_by_order(batch, batch_id)
+        customers = related_rows(self.source.read(CUSTOMERS), sold, "customer_id")
+        gains = with_customer(sold, customers, "customer_state")
+        earlier = self.totals.read(before=batch_id).withColumn("cents", cents("sales_amount"))
         totals = (
-            union_all([sold, first_seen])
-            .join(materialize(placed), "order_id")
+            union_all([earlier, gains])
             .groupBy(*self.totals.key)
             .agg(
-                F.count("cents").alias("items"),
-                F.count_if(F.isnull("cents")).alias("orders"),
+                F.sum("items").alias("items"),
+                F.sum("orders").alias("orders"),
                 from_cents(F.sum("cents")).alias("sales_amount"),
+                F.count("order_id").alias("gains"),
+            )
+        )
+        self.counted.write(batch_id, sold.where(F.col("orders") > 0))
+        self.totals.write(batch_id, totals.where(F.col("gains") > 0))
+
+    def _sales_by_order(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """What each dated order in a batch adds to the ``items``, ``cents`` and ``orders``."""
+        measures = F.count("*").alias("items"), F.sum(cents("price")).alias("cents")
+        sold = self._settled(batch.groupBy("order_id").agg(*measures))
+        orders = dated_orders(related_rows(self.source.read(ORDERS), sold, "order_id"))
+        counted = related_rows(self.counted.read(before=batch_id), sold, "order_id")
+        placed = sold.join(orders, "order_id").join(
+            counted.withColumn("orders", F.lit(0)), "order_id", "left"
+        )
+        return materialize(
+            placed.fillna({"orders": 1}).select(
+                *sold.columns, "orders", "customer_id", hour_start(PURCHASED).alias("hour_start")
             )
         )
-        return self._start(totals, "update")
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.write(batch_id, batch)

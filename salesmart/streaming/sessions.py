@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.dates import seconds_between, wall_clock
-from salesmart.operators.joins import skew_join, with_key_in
+from salesmart.operators.batches import related_rows
+from salesmart.operators.joins import skew_join
 from salesmart.operators.rows import merge_by_id
-from salesmart.schemas import BUYER, PURCHASED
+from salesmart.schemas import BUYER, CUSTOMERS, PURCHASED
+from salesmart.sources.tables import Source
 from salesmart.streaming.job import StreamJob
 from salesmart.streaming.tables import AppendTable, UpsertTable
 from salesmart.workspace import materialize
@@ -47,16 +49,19 @@ class BuyerSessions(StreamJob):
     """Keeps ``sessions`` current, open ones included, as orders arrive.
 
     Each batch works out anew the sessions of the buyers in it, so a late order can join two.
+    ``source`` has the customers, and is read anew for every batch.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
+        source: Source,
         gap: timedelta = SESSION_GAP,
         interval: str | None = None,
     ) -> None:
         super().__init__(spark, root, interval)
+        self.source = source
         self.gap = gap
         self.purchases = AppendTable(
             spark,
@@ -71,14 +76,14 @@ class BuyerSessions(StreamJob):
             key=[BUYER],
         )
 
-    def start(self, orders: DataFrame, customers: DataFrame) -> StreamingQuery:
-        """Start or resume on a stream of orders, whose customers are already stored."""
-        buyers = materialize(merge_by_id(customers).select("customer_id", BUYER))
-        purchases = orders.join(buyers, "customer_id").select(BUYER, "order_id", PURCHASED)
-        return self._start(purchases.dropna())
+    def start(self, orders: DataFrame) -> StreamingQuery:
+        """Start or resume on a stream of orders."""
+        return self._start(orders.select("order_id", "customer_id", PURCHASED).dropna())
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._settled(batch.distinct())
-        self.purchases.write(batch_id, arrived)
-        histories = with_key_in(self.purchases.read(), arrived, BUYER)
+        orders = self._settled(batch.distinct())
+        accounts = self.source.read(CUSTOMERS).select("customer_id", BUYER).dropna()
+        buyers = materialize(merge_by_id(related_rows(accounts, orders, "customer_id")))
+        self.purchases.write(batch_id, skew_join(orders, buyers, "customer_id"))
+        histories = related_rows(self.purchases.read(), buyers, BUYER)
         self.sessions.write(batch_id, shopping_sessions(histories, self.gap))

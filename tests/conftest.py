@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from salesmart.session import build_session
 from tests.awkward import awkward_rows
-from tests.support import write_tables
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,7 +32,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.driver.extraJavaOptions": " ".join(java_options),
             "spark.driver.memory": "3g",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.session.timeZone": "America/Havana",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -45,6 +47,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def nothing_is_small(spark: SparkSession) -> Iterator[None]:
+    """Make jobs take the plans that they keep for tables too large to broadcast."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

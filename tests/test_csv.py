@@ -64,7 +64,8 @@ def test_splitting_undoes_the_standard_csv_writer(spark, records):
     content = io.StringIO()
     csv.writer(content, lineterminator="\n").writerows([["header"], *records])
     files = frame(spark, CSV_FILES, [("file.csv", REVIEWS, content.getvalue())])
-    assert [row.fields for row in split_files(files).collect()] == records
+    found = {row.position: row.fields for row in split_files(files).collect()}
+    assert found == dict(enumerate(records, start=1))
 
 
 def test_a_field_may_be_very_long(spark):

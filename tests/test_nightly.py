@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -148,6 +149,17 @@ def test_a_day_is_loaded_once_however_often_it_runs(source, source_rows, started
         model.check_warehouse(warehouse)
 
 
+def test_looking_back_finds_the_orders_of_missed_nights(
+    source, source_rows, started, nothing_is_small
+):
+    lake, warehouse, model = started
+    run_nightly(source, lake, warehouse, DAY, lookback_days=1)
+    for day in (DAY - timedelta(days=1), DAY):
+        model.run(source_rows, day)
+    model.check_lake(lake)
+    model.check_warehouse(warehouse)
+
+
 def test_an_empty_day_writes_nothing(source, started):
     lake, warehouse, _ = started
 
@@ -201,7 +213,7 @@ def test_a_backfill_ends_like_nightly_runs_in_date_order(source, source_rows, st
         orders, facts = len(model.lake[ORDERS]), len(model.warehouse[FACT_SALES])
         model.run(source_rows, day)
         added = model.warehouse[FACT_SALES][facts:]
-        sales = sum(round((fact[5] or 0) * 100) for fact in added) / 100
+        sales = float(sum(Decimal(str(fact[5] or 0)) for fact in added))
         expected[day, len(model.lake[ORDERS]) - orders, len(added), sales] += 1
 
     assert bag(backfill(source, lake, warehouse, days[0], days[-1])) == expected

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from salesmart.operators import joins
+from salesmart.operators import batches, joins
 from salesmart.operators.components import connected_components
 from salesmart.operators.ordered import OrderedGroups, as_of, exact_medians
-from salesmart.operators.rows import drop_incomplete, latest_changes, merge_by_id
+from salesmart.operators.rows import distinct_except, drop_incomplete, latest_changes, merge_by_id
 from tests.support import bag, frame, settings
 
 
@@ -37,9 +37,28 @@ def test_skew_join_equals_a_plain_join(left, right, how):
     assert bag(joins.skew_join(left, right, "k", how)) == bag(left.join(right, "k", how))
 
 
-def test_null_matches_null_only_on_request(left, right):
-    assert bag(joins.new_rows(left, right, "k"), "a") == bag([(2,), (3,), (4,)])
-    assert bag(joins.new_rows(left, right, "k", match_nulls=True), "a") == bag([(2,), (3,)])
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "1", "-1"])
+def test_null_matches_null_only_on_request(spark, left, right, broadcast_limit):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert bag(batches.new_rows(left, right, "k"), "a") == bag([(2,), (3,), (4,)])
+        assert bag(batches.new_rows(left, right, "k", match_nulls=True), "a") == bag([(2,), (3,)])
+
+
+def test_a_prefilter_loses_no_row_whose_key_has_another_type(spark, nothing_is_small):
+    batch = frame(spark, "id int", [(3,), (7,)])
+    assert bag(batches.related_rows(spark.range(10), batch, "id")) == bag(batch)
+
+
+def test_an_overfull_prefilter_still_gives_exact_rows(spark, nothing_is_small, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_FILTER_WORDS", 4)
+    table, batch = spark.range(3_000), spark.range(0, 6_000, 3)
+    assert bag(batches.related_rows(table, batch, "id")) == bag(zip(range(0, 3_000, 3)))
+    assert bag(batches.new_rows(batch, table, "id")) == bag(zip(range(3_000, 6_000, 3)))
+
+
+def test_distinct_except_equals_subtract(left):
+    others = left.where("a > 2")
+    assert bag(distinct_except(left, others)) == bag(left.subtract(others))
 
 
 def test_repeated_keys_do_not_multiply_a_key_filter(left, right):
@@ -102,8 +121,8 @@ def test_ordered_groups_equal_a_window(spark, many_blocks, by):
 
 def test_a_hot_group_is_cut_into_many_blocks(spark, many_blocks):
     rows = spark.range(8_000).withColumn("g", F.lit("hot"))
-    sizes = bag(OrderedGroups.of(rows, "g", "id").blocks.drop("id"))
-    assert max(sizes.values()) < 2_000
+    blocks = bag(OrderedGroups.of(rows, "g", "id").blocks.drop("id"))
+    assert max(blocks.values()) < 2_000
 
 
 def test_as_of_takes_the_state_at_or_before_each_row(spark, many_blocks):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.expected import expected_sql
-from salesmart.operators import joins
+from salesmart.operators import batches, joins, sizes
 from salesmart.operators.rows import merge_by_id
 from salesmart.period import Period
 from salesmart.reports.queries import top_products_per_category
@@ -24,7 +24,7 @@ ROWS = 60_000
 @pytest.fixture
 def scaled_down_cluster(spark, monkeypatch):
     """Thresholds so low that these rows are treated as billions would be."""
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5_000)
+    monkeypatch.setattr(sizes, "HOT_KEY_ROWS", 5_000)
     scaled = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
@@ -77,8 +77,10 @@ def test_the_sales_fact_splits_a_hot_key(spark, scaled_down_cluster, table, key)
     assert largest_task_share(facts) < 0.2
 
 
-def test_the_plan_for_hot_orders_gives_the_same_facts(spark, awkward_tables, monkeypatch):
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
+def test_the_plan_for_hot_orders_gives_the_same_facts(
+    spark, awkward_tables, nothing_is_small, monkeypatch
+):
+    monkeypatch.setattr(sizes, "HOT_KEY_ROWS", 50)
     facts = fact_sales(spark, awkward_tables)
     assert_matches_sql(facts, expected_sql(fact_sales), awkward_tables)
     assert "LeftOuter" not in final_plan(facts)
@@ -95,7 +97,7 @@ def test_a_day_is_read_from_one_month_with_its_range_pushed_down(spark, small_ta
     source, lake = ParquetSource(spark, small_tables), Lake.scratch(spark)
     concurrently(spark, lambda name: lake.append(name, source.read(name)), LAKE_TABLES)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = final_plan(lake.slice(Period.parse("2024-11-29"))[ORDERS])
+        plan = final_plan(lake.narrowed(Period.parse("2024-11-29"))[ORDERS])
     assert re.search(r"PartitionFilters: \[.*purchase_month#\d+ <= 2024-11", plan)
     assert f"LessThan({PURCHASED},2024-11-30T00:00)" in plan
 
@@ -104,10 +106,20 @@ def test_finding_new_keys_does_not_shuffle_the_stored_table(spark, large_tables)
     stored = ParquetSource(spark, large_tables).read(ITEMS)
     batch = materialize(stored.limit(10))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
-        plan = final_plan(joins.new_rows(batch, stored, "order_id"))
+        plan = final_plan(batches.new_rows(batch, stored, "order_id"))
     assert re.search(r"BroadcastHashJoin .* LeftSemi", plan)
 
 
+def test_a_batch_too_large_to_broadcast_keeps_the_table_out_of_the_shuffle(
+    spark, large_tables, nothing_is_small
+):
+    source = ParquetSource(spark, large_tables)
+    day = source.slice(Period.parse("2024-11-29"))
+    passed = batches.prefiltered(source.read(ITEMS), day[ORDERS], "order_id")
+    assert "SortMergeJoin" not in final_plan(passed)
+    assert 0 <= passed.count() - day[ITEMS].count() < 0.03 * source.read(ITEMS).count()
+
+
 def test_top_products_are_cut_before_the_shuffle(spark, small_tables):
     plan = final_plan(top_products_per_category(spark, small_tables))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

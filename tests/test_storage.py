@@ -90,6 +90,19 @@ def test_replacing_a_managed_table_keeps_its_rows_under_another_name(spark, tmp_
     assert (warehouse.read("numbers").count(), sorted(sizes)) == (1, [1, 3])
 
 
+def test_an_inherited_fact_table_without_months_is_appended_to(spark, tmp_path):
+    schema = "date_id timestamp_ntz, order_id string"
+    spark.sql(f"CREATE DATABASE unpartitioned LOCATION '{tmp_path}'")
+    frame(spark, schema, [("2024-01-05", "a")]).write.saveAsTable(f"unpartitioned.{FACT_SALES}")
+    warehouse = Warehouse(spark, str(tmp_path), "unpartitioned")
+    february = frame(spark, schema, [("2024-02-05", "b")])
+    warehouse.append(FACT_SALES, february)
+    assert bag(warehouse.read(FACT_SALES), "order_id") == bag("ab")
+    assert bag(warehouse.read_period(FACT_SALES, Period.parse("2024-02"))) == bag(february)
+    with pytest.raises(ValueError, match="rebuild"):
+        warehouse.replace_month(FACT_SALES, "2024-02", february)
+
+
 def test_insert_new_never_updates(spark):
     warehouse, schema = Warehouse.scratch(spark), "id string, city string"
     warehouse.insert_new("places", frame(spark, schema, [("a", "old"), (None, "x")]), "id")

@@ -20,7 +20,7 @@ from salesmart.schemas import (
     columns_of,
 )
 from salesmart.sources.lake import Lake
-from salesmart.sources.tables import ParquetSource
+from salesmart.sources.tables import FrameSource, ParquetSource
 from salesmart.star.facts import sales_facts
 from salesmart.streaming.ingest import CsvLanding, LateOrderDiversion, OrderLanding
 from salesmart.streaming.job import csv_arrivals, parquet_arrivals
@@ -141,16 +141,17 @@ def test_streamed_facts_equal_the_batch_fact(spark, awkward_tables, tmp_path):
 def test_an_order_split_over_batches_counts_once_in_its_hour(spark, tmp_path):
     times = {"a": "2024-03-10 00:10", "b": "2024-03-10 00:59", "undated": None}
     orders = [(name, "c", "", time) for name, time in times.items()]
-    stored = (
-        frame(spark, ORDERS, [*orders, ("stranger", "?", "", "2020-01-01 05:00")]),
-        frame(spark, CUSTOMERS, [{"customer_id": "c", "customer_state": "AV"}]),
-    )
-    inbox, job = Inbox(spark, tmp_path, ITEMS), HourlySales(spark, str(tmp_path))
+    stored = {
+        ORDERS: frame(spark, ORDERS, [*orders, ("stranger", "?", "", "2020-01-01 05:00")]),
+        CUSTOMERS: frame(spark, CUSTOMERS, [{"customer_id": "c", "customer_state": "AV"}]),
+    }
+    inbox = Inbox(spark, tmp_path, ITEMS)
+    job = HourlySales(spark, str(tmp_path), FrameSource(stored))
     inbox.deliver({"order_id": name, "price": 0.1} for name in ("a", "a", "undated", None))
-    run(job, inbox.stream(), *stored)
+    run(job, inbox.stream())
     assert bag(job.totals.read()) == bag([(at("2024-03-10"), "AV", 2, 1, 0.2)])
     inbox.deliver([{"order_id": "a", "price": 0.1}, {"order_id": "b"}, {"order_id": "stranger"}])
-    run_with_replay(job, inbox.stream(), *stored)
+    run_with_replay(job, inbox.stream())
     assert bag(job.totals.read()) == bag(
         [(at("2024-03-10"), "AV", 4, 2, 0.3), (at("2020-01-01 05:00"), None, 1, 1, 0)]
     )
@@ -222,16 +223,17 @@ def test_a_late_order_joins_two_sessions(spark, tmp_path):
         return buyer, at(f"2024-03-10 {start}"), at(f"2024-03-10 {end}"), orders
 
     customers = frame(spark, CUSTOMERS, [("c", "ann"), ("d", "ann"), ("d", "bo"), ("e", "bo")])
-    inbox, job = Inbox(spark, tmp_path, ORDERS), BuyerSessions(spark, str(tmp_path))
+    inbox = Inbox(spark, tmp_path, ORDERS)
+    job = BuyerSessions(spark, str(tmp_path), FrameSource({CUSTOMERS: customers}))
     apart = [session("ann", "01:40:01", "01:40:01", 1), session("bo", "00:20", "00:20", 1)]
     inbox.deliver([order("a", "c", "00:10"), order("a", "d", "01:10"), order("x", "?", "00:40")])
     inbox.deliver([order("b", "c", "01:40:01"), order("z", "e", "00:20")])
-    run(job, inbox.stream(), customers)
+    run(job, inbox.stream())
     assert bag(job.sessions.read()) == bag(
         [session("ann", "00:10", "00:10", 1), session("ann", "01:10", "01:10", 1), *apart]
     )
     inbox.deliver([order("late", "c", "00:40"), order("a", "c", "00:10")])
-    run_with_replay(job, inbox.stream(), customers)
+    run_with_replay(job, inbox.stream())
     assert bag(job.sessions.read()) == bag([session("ann", "00:10", "01:10", 2), *apart])
 
 
