@@ -48,15 +48,11 @@ def estimate(training: DataFrame, target: Column, rows: DataFrame) -> DataFrame:
     return regression.fit(examples).transform(rows)
 
 
-def chance(
-    training: DataFrame, outcome: Column, rows: DataFrame, *, standardize: bool = True
-) -> DataFrame:
+def chance(training: DataFrame, outcome: Column, rows: DataFrame) -> DataFrame:
     """Add the ``chance`` of an outcome by logistic regression; even odds without training rows."""
     examples = training.select("features", outcome.cast("double").alias("label")).dropna()
     if examples.isEmpty():
         return rows.withColumn("chance", F.lit(0.5))
-    regression = LogisticRegression(
-        family="binomial", regParam=_RIDGE, tol=1e-4, standardization=standardize
-    )
+    regression = LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-4)
     scored = regression.fit(examples).transform(rows)
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("chance"))

@@ -79,4 +79,4 @@ def _ranked_suggestions(histories: OrderedGroups) -> DataFrame:
         "cue", "product_id", "strength", (-F.col("strength")).alias("weakness")
     )
     ordered = OrderedGroups.of(suggestions, "cue", ["weakness", "product_id"])
-    return materialize(ordered.with_totals_before(place=F.lit(1)).rows.drop("weakness"))
+    return materialize(ordered.with_position("place").rows.drop("weakness"))

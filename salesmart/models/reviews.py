@@ -5,27 +5,33 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import wall_clock
 from salesmart.functions.text import words
-from salesmart.models.linear import chance
+from salesmart.operators.joins import skew_join
+from salesmart.operators.rows import overall
 from salesmart.schemas import COMMENT
 from salesmart.star.conformed import LOW_SCORE
 from salesmart.workspace import materialize
 
 _CLEAR_SCORES = (1, 2, 4, 5)
+# A word's own record counts for half once it is in this many reviews; until then the average leads.
+_PRIOR_REVIEWS = 5
+# Evidence is summed as whole millionths, so that equal texts get exactly equal sums.
+_SCALE = 1_000_000
 _TERMS_PER_TOPIC = 8
 
 
 def predict_sentiment(reviews: DataFrame, cutoff: date) -> DataFrame:
     """The probability that each commented review from the cutoff on is negative, from its words.
 
-    Reviews with the middle score are left out. A text is the set of its hashed words, scaled to
-    length 1 so that a long text is no surer than a short one for its length alone.
+    This is naive Bayes: each distinct word of a text moves the odds by how much more often than
+    usual the earlier reviews with that word were negative. The model is a table of word counts, so
+    it takes one pass and any size of vocabulary. Reviews with the middle score are left out.
     """
     created = F.col("review_creation_date")
     clear = reviews.where(
@@ -34,17 +40,37 @@ def predict_sentiment(reviews: DataFrame, cutoff: date) -> DataFrame:
         & F.col("review_comment_message").rlike(r"\p{L}")
     )
     texts = clear.distinct().select(
+        F.monotonically_increasing_id().alias("text_id"),
         "review_id",
         "order_id",
         (F.col("review_score") <= LOW_SCORE).alias("is_negative"),
         (created < wall_clock(cutoff)).alias("is_example"),
         F.array_distinct(words(*COMMENT)).alias("words"),
     )
-    hashed = HashingTF(inputCol="words", outputCol="hashed").transform(materialize(texts))
-    rows = Normalizer(inputCol="hashed", outputCol="features").transform(hashed)
-    examples, later = rows.where("is_example"), rows.where(~F.col("is_example"))
-    return chance(examples, F.col("is_negative"), later, standardize=False).select(
-        "review_id", "order_id", "is_negative", F.col("chance").alias("negative_probability")
+    texts = materialize(texts)
+    examples, later = texts.where("is_example"), texts.where(~F.col("is_example"))
+
+    negative, seen = F.count_if("is_negative"), F.count("*")
+    usual = overall(examples, (negative + 1) / (seen + 2))
+    share = (F.col("negative") + _PRIOR_REVIEWS * F.col("usual")) / (F.col("seen") + _PRIOR_REVIEWS)
+    evidence = ((_log_odds(share) - _log_odds(F.col("usual"))) * _SCALE).cast("bigint")
+    lexicon = (
+        examples.withColumn("word", F.explode("words"))
+        .groupBy("word")
+        .agg(negative.alias("negative"), seen.alias("seen"))
+        .withColumn("usual", usual)
+        .select("word", evidence.alias("evidence"))
+    )
+
+    uses = later.withColumn("word", F.explode_outer("words"))
+    log_odds = _log_odds(F.col("usual")) + F.coalesce("evidence", F.lit(0)) / _SCALE
+    probability = (1 / (1 + F.exp(-log_odds))).alias("negative_probability")
+    return (
+        skew_join(uses, lexicon, "word", "left")
+        .groupBy("text_id", "review_id", "order_id", "is_negative")
+        .agg(F.sum("evidence").alias("evidence"))
+        .withColumn("usual", usual)
+        .select("review_id", "order_id", "is_negative", probability)
     )
 
 
@@ -99,6 +125,10 @@ def discover_topics(
     )
 
 
+def _log_odds(share: Column) -> Column:
+    return F.log(share / (1 - share))
+
+
 def _vocabulary(texts: DataFrame, size: int) -> list[str]:
     """The commonest words that occur in at least five reviews, but in at most a fifth of them."""
     uses = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()

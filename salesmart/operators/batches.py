@@ -36,9 +36,13 @@ def new_rows(
     batch: DataFrame, table: DataFrame, on: Keys, *, match_nulls: bool = False
 ) -> DataFrame:
     """The rows of a batch whose key the table lacks, each as often as before."""
-    known = table.select(key_list(on))
+    wanted, known = (rows.select(key_list(on)) for rows in (batch, table))
+    # An anti join cannot broadcast its left side, so a large table is first cut down to the batch.
     if not is_small(known):
-        known = related_rows(known, batch, on, match_nulls=match_nulls)
+        if is_small(wanted):
+            known = with_key_in(known, wanted, on, match_nulls=match_nulls)
+        else:
+            known = prefiltered(known, wanted, on)
     return without_key_in(batch, known, on, match_nulls=match_nulls)
 
 

@@ -46,21 +46,41 @@ class OrderedGroups:
         """Store the rows that meet a condition, in their blocks, as the start of further steps."""
         return replace(self, blocks=materialize(self.blocks.where(condition)))
 
-    def with_totals_before(self, **values: Column) -> OrderedGroups:
-        """Add each value's sum over the earlier rows of the group, 0 for the first row."""
-
-        def before_block(earlier: WindowSpec) -> Column:
-            return F.struct(*(F.sum(name).over(earlier).alias(name) for name in values))
-
-        totals = [F.sum(value).alias(name) for name, value in values.items()]
-        rows = self._with_carried(totals, before_block, F.asc)
-        earlier = self._earlier_in_block(F.asc)
-        sums = {
-            name: F.coalesce(F.sum(value).over(earlier), F.lit(0))
-            + F.coalesce(F.col(_CARRIED)[name], F.lit(0))
-            for name, value in values.items()
-        }
-        return replace(self, blocks=rows.withColumns(sums).drop(_CARRIED))
+    def with_totals(self, **values: Column) -> OrderedGroups:
+        """Add a struct per value, of its sums ``before`` the row and over ``all`` the group."""
+
+        def sums(value: Column, earlier: WindowSpec) -> dict[str, Column]:
+            whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            return {"before": F.sum(value).over(earlier), "all": F.sum(value).over(whole)}
+
+        def from_other_blocks(earlier: WindowSpec) -> Column:
+            carried = []
+            for name in values:
+                before, whole = sums(F.col(name), earlier).values()
+                others = whole - F.col(name)
+                carried.append(F.struct(before.alias("before"), others.alias("all")).alias(name))
+            return F.struct(*carried)
+
+        summary = [F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in values.items()]
+        rows = self._with_carried(summary, from_other_blocks, F.asc)
+        for name, value in values.items():
+            parts = [
+                (_or_zero(own) + _or_zero(F.col(_CARRIED)[name][part])).alias(part)
+                for part, own in sums(value, self._earlier_in_block(F.asc)).items()
+            ]
+            rows = rows.withColumn(name, F.struct(*parts))
+        return replace(self, blocks=rows.drop(_CARRIED))
+
+    def with_position(self, name: str) -> OrderedGroups:
+        """Number the rows of each group from 0."""
+        numbered = self.with_totals(**{name: F.lit(1)}).blocks
+        return replace(self, blocks=numbered.withColumn(name, F.col(name)["before"]))
+
+    def with_greatest_before(self, name: str, value: Column) -> OrderedGroups:
+        """Add the greatest value among the earlier rows of the group."""
+        rows = self._with_carried([F.max(value).alias(name)], F.max(name).over, F.asc)
+        greatest = F.greatest(F.max(value).over(self._earlier_in_block(F.asc)), F.col(_CARRIED))
+        return replace(self, blocks=rows.withColumn(name, greatest).drop(_CARRIED))
 
     def with_previous(self, name: str, value: Column) -> OrderedGroups:
         """Add the nearest non-null value among the earlier rows of the group."""
@@ -77,11 +97,8 @@ class OrderedGroups:
         direction: Callable[[str], Column],
         at_edge: Callable[[Column, Column], Column],
     ) -> OrderedGroups:
-        def before_block(earlier: WindowSpec) -> Column:
-            return F.last("_edge", ignorenulls=True).over(earlier)
-
         edge = at_edge(value, F.when(value.isNotNull(), F.struct(*self.order))).alias("_edge")
-        rows = self._with_carried([edge], before_block, direction)
+        rows = self._with_carried([edge], F.last("_edge", ignorenulls=True).over, direction)
         in_block = F.last(value, ignorenulls=True).over(self._earlier_in_block(direction))
         rows = rows.withColumn(name, F.coalesce(in_block, F.col(_CARRIED)))
         return replace(self, blocks=rows.drop(_CARRIED))
@@ -93,33 +110,33 @@ class OrderedGroups:
     def _with_carried(
         self,
         summary: list[Column],
-        before_block: Callable[[WindowSpec], Column],
+        from_other_blocks: Callable[[WindowSpec], Column],
         direction: Callable[[str], Column],
     ) -> DataFrame:
-        """Attach what a group carries into a block from its other blocks.
+        """Attach what a group carries into a block, computed over the summaries of its blocks.
 
-        At most one group crosses each block boundary, so fewer rows are attached than there are
-        blocks, and that is what makes the broadcast safe.
+        Only groups in several blocks carry anything. At most one group crosses each boundary, so at
+        most two rows per block are attached, and that is what makes the broadcast safe.
         """
-        along = Window.partitionBy(*self.by).orderBy(direction(_BLOCK))
+        keys, group = [*self.by, _BLOCK], Window.partitionBy(*self.by)
+        earlier = group.orderBy(direction(_BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            self.blocks.groupBy(*self.by, _BLOCK)
+            self.blocks.groupBy(keys)
             .agg(*summary)
-            .withColumn(_CARRIED, before_block(along.rowsBetween(Window.unboundedPreceding, -1)))
-            .withColumn("_continues", F.row_number().over(along) > 1)
-            .where("_continues")
-            .select(*self.by, _BLOCK, _CARRIED)
+            .withColumn(_CARRIED, from_other_blocks(earlier))
+            .withColumn("_is_split", F.count("*").over(group) > 1)
+            .where("_is_split")
+            .select(*keys, _CARRIED)
         )
-        keys = [*self.by, _BLOCK]
         return skew_join(self.blocks, F.broadcast(carried), keys, "left", match_nulls=True)
 
 
 def as_of(rows: DataFrame, states: DataFrame, by: Keys, time: str, value: str) -> DataFrame:
     """Give each row the ``value`` of its key's latest state at or before its time.
 
-    Both frames have at most one row per key and time, and states have no null key, time or value;
-    wrap a value that may be null in a struct. The two are merged in time order, so the work is
-    linear however many rows and states one key has.
+    Both frames have at most one row per key and time. A state without a time holds from the start.
+    States have no null key or value; wrap a value that may be null in a struct. The two are merged
+    in time order, so the work is linear however many rows and states one key has.
     """
     timeline = union_all(
         [
@@ -138,14 +155,14 @@ def exact_medians(rows: DataFrame, by: Keys, value: str) -> DataFrame:
     """
     keys = key_list(by)
     histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    ordered = OrderedGroups.of(histogram, keys, value)
-    sizes = ordered.rows.groupBy(keys).agg(F.sum("_copies").alias("count"))
-    ranked = ordered.with_totals_before(_below=F.col("_copies")).rows
-    below, through = F.col("_below"), F.col("_below") + F.col("_copies")
-    middle = F.col("count").between(2 * below, 2 * through)
+    ranked = OrderedGroups.of(histogram, keys, value).with_totals(_rows=F.col("_copies")).rows
+    below, count = F.col("_rows.before"), F.col("_rows.all")
     return (
-        skew_join(ranked, sizes, keys, match_nulls=True)
-        .where(middle)
+        ranked.where(count.between(2 * below, 2 * (below + F.col("_copies"))))
         .groupBy(keys)
-        .agg(F.avg(value).alias("median"), F.max("count").alias("count"))
+        .agg(F.avg(value).alias("median"), F.max(count).alias("count"))
     )
+
+
+def _or_zero(value: Column) -> Column:
+    return F.coalesce(value, F.lit(0))

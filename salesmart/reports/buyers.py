@@ -36,11 +36,9 @@ def rfm_scores(
     scores = {"last_day": "recency_score", "orders": "frequency_score", "cents": "spend_score"}
     histogram = buyers.unpivot([], list(scores), "measure", "value").groupBy("measure", "value")
     ranked = OrderedGroups.of(histogram.count(), "measure", "value")
-    graded = materialize(
-        ranked.with_totals_before(worse=F.col("count"))
-        .rows.withColumn("buyers", overall(buyers, F.count("*")))
-        .withColumn("score", F.expr(f"int(1 + {grades} * worse div buyers)"))
-    )
+    grade = F.expr(f"int(1 + {grades} * buyers.before div buyers.all)").alias("score")
+    graded = ranked.with_totals(buyers=F.col("count")).rows.select("measure", "value", grade)
+    graded = materialize(graded)
 
     scored = buyers
     for measure, score in scores.items():

@@ -67,9 +67,9 @@ def allocate_payments(items: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
     queue = OrderedGroups.of(shares, "order_id", ["largest_first", "seller_id"])
-    spare = queue.rows.groupBy("order_id").agg((F.max("paid") - F.sum("whole")).alias("spare"))
-    placed = skew_join(queue.with_totals_before(ahead=F.lit(1)).rows, spare, "order_id")
-    allocated = F.col("whole") + (F.col("ahead") < F.col("spare")).cast("bigint")
+    placed = queue.with_totals(sellers=F.lit(1), given=F.col("whole")).rows
+    spare = F.col("paid") - F.col("given.all")
+    allocated = F.col("whole") + (F.col("sellers.before") < spare).cast("bigint")
     return placed.select("order_id", "seller_id", "due_cents", allocated.alias("allocated_cents"))
 
 

@@ -137,15 +137,14 @@ def abc_classes(items: DataFrame) -> DataFrame:
         .withColumn("best_first", -F.col("cents"))
     )
     ranking = OrderedGroups.of(sales, [], ["best_first", "product_id"])
-    ranked = ranking.with_totals_before(products_ahead=F.lit(1), cents_ahead=F.col("cents")).rows
-    ranked = ranked.withColumn("total", overall(ranking.rows, F.sum("cents")))
-    ahead, total = (F.col(name).cast("decimal(19,0)") for name in ("cents_ahead", "total"))
+    ranked = ranking.with_totals(products=F.lit(1), sales=F.col("cents")).rows
+    ahead, total = (F.col(name).cast("decimal(19,0)") for name in ("sales.before", "sales.all"))
     classes = [F.when(ahead * 100 < total * limit, name) for name, limit in ABC_LIMITS.items()]
     return ranked.select(
         "product_id",
         from_cents("cents").alias("sales_amount"),
-        (F.col("products_ahead") + 1).alias("sales_rank"),
-        ((F.col("cents_ahead") + F.col("cents")) / F.col("total")).alias("cumulative_share"),
+        (F.col("products.before") + 1).alias("sales_rank"),
+        ((F.col("sales.before") + F.col("cents")) / F.col("sales.all")).alias("cumulative_share"),
         F.coalesce(*classes, F.lit("C")).alias("abc_class"),
     )
 

@@ -63,7 +63,7 @@ def category_overlap(
         .groupBy(CATEGORY)
         .agg(_sketch_of_buyers().alias("sketch"))
     )
-    numbered = OrderedGroups.of(sketches, [], CATEGORY).with_totals_before(number=F.lit(1))
+    numbered = OrderedGroups.of(sketches, [], CATEGORY).with_position("number")
     numbered = materialize(numbered.rows.select("number", CATEGORY, "sketch"))
     first, second = (numbered.toDF(end, f"category_{end}", f"sketch_{end}") for end in "ab")
 

@@ -49,7 +49,7 @@ def seller_history(sellers: DataFrame, changes: DataFrame) -> DataFrame:
         OrderedGroups.of(states, "seller_id", "valid_from")
         .with_previous("earlier_address", F.col("address"))
         .keep(~F.col("address").eqNullSafe(F.col("earlier_address")))
-        .with_totals_before(earlier_versions=F.lit(1))
+        .with_position("earlier_versions")
         .with_next("valid_to", F.col("valid_from"))
     )
     return versions.rows.select(

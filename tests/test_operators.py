@@ -105,19 +105,24 @@ def test_ordered_groups_equal_a_window(spark, many_blocks, by):
     data = [(random.choice(groups), n, random.choice(values)) for n in range(400)]
     rows, value = frame(spark, "g string, n int, v int", data), F.col("v")
 
-    ordered = OrderedGroups.of(rows, by, "n").with_totals_before(total=value)
+    ordered = OrderedGroups.of(rows, by, "n").with_totals(total=value)
     ordered = ordered.with_previous("previous", value).with_next("next", value)
 
-    window = Window.partitionBy(*by).orderBy("n")
+    whole = Window.partitionBy(*by)
+    window = whole.orderBy("n")
     before = window.rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.select(
         "*",
-        F.coalesce(F.sum(value).over(before), F.lit(0)),
+        F.struct(*(F.coalesce(F.sum(value).over(part), F.lit(0)) for part in (before, whole))),
         F.last(value, True).over(before),
         F.first(value, True).over(window.rowsBetween(1, Window.unboundedFollowing)),
     )
     assert bag(ordered.rows) == bag(expected)
 
+    ordered = OrderedGroups.of(rows, by, "n").with_position("at").with_greatest_before("top", value)
+    expected = rows.select("*", F.row_number().over(window) - 1, F.max(value).over(before))
+    assert bag(ordered.rows) == bag(expected)
+
 
 def test_a_hot_group_is_cut_into_many_blocks(spark, many_blocks):
     rows = spark.range(8_000).withColumn("g", F.lit("hot"))
