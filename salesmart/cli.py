@@ -15,7 +15,7 @@ from salesmart.landing import delivery
 from salesmart.plans import upkeep
 from salesmart.plans.load import build_warehouse
 from salesmart.plans.nightly import backfill, run_nightly
-from salesmart.plans.publish import Releases, star_schema
+from salesmart.plans.publish import Releases
 from salesmart.quality.reconcile import compare_tables
 from salesmart.schemas import LAKE_TABLES, ORDER_CHANGES, PRODUCTS, REVIEWS, SCHEMAS, SELLER_CHANGES
 from salesmart.session import build_session
@@ -24,6 +24,7 @@ from salesmart.sources.database import Database
 from salesmart.sources.lake import Lake
 from salesmart.sources.tables import ParquetSource
 from salesmart.sources.warehouse import Warehouse
+from salesmart.star.schema import star_schema
 from salesmart.workspace import tidy
 
 PASSWORD_VARIABLE = "SALESMART_DB_PASSWORD"

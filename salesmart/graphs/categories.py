@@ -8,6 +8,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.sizes import shuffle_tasks
 from salesmart.schemas import CATEGORY
 from salesmart.star.conformed import with_category
 from salesmart.workspace import materialize
@@ -30,10 +31,8 @@ def frequent_category_sets(
     )
     total = max(baskets.count(), 1)
     needed = max(least_baskets, math.ceil(total / one_in))
-    miner = FPGrowth(
-        minSupport=min((needed - 0.5) / total, 1.0),
-        numPartitions=int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-    )
+    support = min((needed - 0.5) / total, 1.0)
+    miner = FPGrowth(minSupport=support, numPartitions=shuffle_tasks(baskets))
     frequent = miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed)
     return frequent.select(
         F.array_join(F.array_sort("items"), "|").alias("categories"),

@@ -17,6 +17,9 @@ from salesmart.workspace import materialize
 
 # Added to a product's buyers, so that one buyer of a rare product does not make a certainty.
 _PRIOR_BUYERS = 20
+# A cue's suggestions are looked up in pages of this many, and the pages listed in runs.
+_PAGE = 16
+_RUN = 4_096
 
 
 def recommend_products(
@@ -45,11 +48,7 @@ def recommend_products(
 
     depths = owned.groupBy(BUYER).agg((F.count("*") + picks).alias("depth"))
     cues = union_all([skew_join(owned.toDF(BUYER, "cue"), depths, BUYER), depths])
-    lengths = suggestions.groupBy("cue").agg(F.count("*").alias("length"))
-    wanted = skew_join(cues, lengths, "cue", match_nulls=True).select(
-        BUYER, "cue", F.explode(F.sequence(F.lit(0), F.least("depth", "length") - 1)).alias("place")
-    )
-    offered = skew_join(wanted, suggestions, ["cue", "place"], match_nulls=True)
+    offered = _first_suggestions(cues, suggestions)
     candidates = (
         union_all([offered, owned.withColumn("is_owned", F.lit(True))])
         .groupBy(BUYER, "product_id")
@@ -61,6 +60,20 @@ def recommend_products(
     return ranked.where(F.col("pick_rank") <= picks).select(BUYER, "pick_rank", "product_id")
 
 
+def _first_suggestions(cues: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """Each row of ``cues`` with the suggestions of its cue, down to its ``depth``."""
+    lengths = suggestions.groupBy("cue").agg(F.count("*").alias("length"))
+    last_page, run = F.floor((F.least("depth", "length") - 1) / _PAGE), F.col("run")
+    wanted = (
+        skew_join(cues, lengths, "cue", match_nulls=True)
+        .withColumn("run", F.explode(F.sequence(F.lit(0), last_page, F.lit(_RUN))))
+        .withColumn("page", F.explode(F.sequence(run, F.least(run + _RUN - 1, last_page))))
+    )
+    pages = suggestions.withColumn("page", F.floor(F.col("place") / _PAGE))
+    found = skew_join(wanted, pages, ["cue", "page"], match_nulls=True)
+    return found.where(F.col("place") < F.col("depth"))
+
+
 def _ranked_suggestions(histories: OrderedGroups) -> DataFrame:
     """Each ``cue`` and suggested ``product_id``, with its ``strength`` and its ``place`` from 0."""
     owned = histories.rows

@@ -14,6 +14,7 @@ from salesmart.functions.dates import wall_clock
 from salesmart.functions.text import words
 from salesmart.operators.joins import skew_join
 from salesmart.operators.rows import overall
+from salesmart.operators.sizes import shuffle_tasks
 from salesmart.schemas import COMMENT
 from salesmart.star.conformed import LOW_SCORE
 from salesmart.workspace import materialize
@@ -24,6 +25,7 @@ _PRIOR_REVIEWS = 5
 # Evidence is summed as whole millionths, so that equal texts get exactly equal sums.
 _SCALE = 1_000_000
 _TERMS_PER_TOPIC = 8
+_LEAST_REVIEWS_PER_STEP = 4_000
 
 
 def predict_sentiment(reviews: DataFrame, cutoff: date) -> DataFrame:
@@ -92,16 +94,18 @@ def discover_topics(
         "review_id", "order_id", "review_score", words(*COMMENT).alias("words")
     )
     texts = materialize(texts.where(F.array_size("words") > 0))
-    vocabulary = _vocabulary(texts, vocabulary_size)
+    count = texts.count()
+    vocabulary = _vocabulary(texts, count, vocabulary_size)
     if not vocabulary:
         kinds = {"topic": "int", "topic_share": "double", "topic_terms": "string"}
         return texts.drop("words").withColumns({n: F.lit(None).cast(k) for n, k in kinds.items()})
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    tasks = int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counted = counter.transform(texts.repartition(tasks))
+    counted = counter.transform(texts.repartition(shuffle_tasks(texts)))
+    # Training steps take mini-batches, which together are at least as large as all reviews.
+    batch_share = min(max(_LEAST_REVIEWS_PER_STEP / count, 1 / iterations), 1.0)
     allocation = LDA(
-        k=topics, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0
+        k=topics, maxIter=iterations, seed=seed, subsamplingRate=batch_share, learningOffset=1.0
     )
     model = allocation.fit(counted)
     terms = {
@@ -129,8 +133,8 @@ def _log_odds(share: Column) -> Column:
     return F.log(share / (1 - share))
 
 
-def _vocabulary(texts: DataFrame, size: int) -> list[str]:
+def _vocabulary(texts: DataFrame, count: int, size: int) -> list[str]:
     """The commonest words that occur in at least five reviews, but in at most a fifth of them."""
     uses = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = uses.where(F.col("count").between(5, texts.count() / 5))
+    telling = uses.where(F.col("count").between(5, count / 5))
     return [row.word for row in telling.orderBy(F.desc("count"), "word").take(size)]

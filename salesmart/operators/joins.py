@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators import Keys, key_list
-from salesmart.operators.sizes import is_small
+from salesmart.operators.sizes import is_small, shuffle_tasks
 
 ROWS_PER_TILE = 256
 
@@ -80,7 +80,7 @@ def tiled_join(
     salted = left.withColumn("_tile", F.pmod(F.xxhash64(spread_by), tiles)).drop(size)
     copied = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop(size)
     # A stated number of partitions keeps Spark from merging tiles because their input is small.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(left)
     salted, copied = (side.repartition(tasks, *keys, "_tile") for side in (salted, copied))
     return salted.hint("merge").join(copied, [*keys, "_tile"]).drop("_tile")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import Keys, key_list
 from salesmart.operators.joins import skew_join
-from salesmart.operators.rows import union_all
+from salesmart.operators.rows import total, union_all
 from salesmart.workspace import materialize
 
 _BLOCK = "_block"
@@ -61,7 +61,7 @@ class OrderedGroups:
                 carried.append(F.struct(before.alias("before"), others.alias("all")).alias(name))
             return F.struct(*carried)
 
-        summary = [F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in values.items()]
+        summary = [total(value).alias(name) for name, value in values.items()]
         rows = self._with_carried(summary, from_other_blocks, F.asc)
         for name, value in values.items():
             parts = [

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions import ColumnOrName, as_column
 from salesmart.operators import Keys, key_list
 
 
@@ -24,6 +25,12 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
     return rows.select(aggregate).scalar()
 
 
+def total(value: ColumnOrName, where: Column | None = None) -> Column:
+    """Aggregate: a value's sum over all rows or those that meet a condition, and 0 without any."""
+    counted = as_column(value) if where is None else F.when(where, as_column(value))
+    return F.coalesce(F.sum(counted), F.lit(0))
+
+
 def merge_by_id(rows: DataFrame) -> DataFrame:
     """One row per non-null id, the first column, with the least known value of each other column.
 

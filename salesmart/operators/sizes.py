@@ -24,6 +24,11 @@ def broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks among which a frame's session divides a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark would broadcast a frame, so that nothing is gained by shrinking it first."""
     return estimated_bytes(rows) <= broadcast_limit(rows)

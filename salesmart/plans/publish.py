@@ -4,39 +4,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.files import VersionedFolder
-from salesmart.operators.joins import without_key_in
-from salesmart.operators.rows import union_all
 from salesmart.operators.slicing import Tables
+from salesmart.quality.links import audit_star_joins
 from salesmart.sources.warehouse import FACT_SALES
-from salesmart.star.dimensions import DIMENSIONS
-from salesmart.star.facts import sales_facts
+from salesmart.star.schema import STAR_TABLES
 from salesmart.workspace import concurrently
 
-STAR_TABLES = (*DIMENSIONS, FACT_SALES)
-
-# For each dimension, the fact's column and the dimension's column that it must be found in.
-_FACT_LINKS = {
-    "dim_customer": ("customer_id", "customer_id"),
-    "dim_product": ("product_id", "product_id"),
-    "dim_seller": ("seller_id", "seller_id"),
-    "dim_date": ("date_id", "full_date"),
-}
-
 
 class ReleaseRefused(Exception):
     """A release failed its audit, and readers still see the one before it."""
 
 
-def star_schema(tables: Tables) -> Tables:
-    """The four dimensions and the sales fact of the seven source tables."""
-    dimensions = {name: d.build(tables[d.source_table]) for name, d in DIMENSIONS.items()}
-    return {**dimensions, FACT_SALES: sales_facts(tables)}
-
-
 @dataclass(frozen=True)
 class Releases:
     """Successive copies of the star schema under ``root``, of which readers see exactly one.
@@ -87,10 +69,5 @@ class Releases:
 
 
 def _broken_links(star: Tables) -> list[str]:
-    def missing_keys(name: str, fact_column: str, column: str) -> DataFrame:
-        used = star[FACT_SALES].select(F.col(fact_column).alias(column)).dropna().distinct()
-        return without_key_in(used, star[name], column).select(F.lit(name).alias("dimension"))
-
-    missing = union_all(missing_keys(name, *link) for name, link in _FACT_LINKS.items())
-    per_dimension = missing.groupBy("dimension").count().collect()
-    return [f"{name} lacks {keys} keys of {FACT_SALES}" for name, keys in sorted(per_dimension)]
+    broken = audit_star_joins(star).where(F.col("unmatched_facts") > 0).collect()
+    return sorted(f"{row.dimension} lacks the key of {row.unmatched_facts} facts" for row in broken)

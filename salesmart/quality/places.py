@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import place_key
@@ -39,3 +39,45 @@ def conform_city_names(
         F.min_by("city", F.struct(-F.col("row_count"), "city")).alias("canonical_city")
     )
     return skew_join(spellings, canonical, ["state", "city_key"], match_nulls=True)
+
+
+def find_misspellings(spellings: DataFrame, times_as_common: int = 10) -> DataFrame:
+    """The conformed city names that are one slip away from a far more common one in their state.
+
+    A slip is a letter added, lost or changed, or two neighbours swapped. Names are never compared
+    in pairs: each lists the patterns that a slip leaves intact, and each pattern keeps only its
+    most common name. ``meant_key`` is the most common name that a rare one shares a pattern with.
+    """
+    names = spellings.groupBy("state", "city_key").agg(F.sum("row_count").alias("row_count"))
+    places = F.explode(F.sequence(F.lit(0), F.length("city_key")))
+    patterns = names.withColumn("place", places).withColumn(
+        "pattern", F.explode(_slip_patterns(F.col("city_key"), F.col("place")))
+    )
+    shared = ["state", "place", "pattern"]
+    by_frequency = F.struct((-F.col("row_count")).alias("rarity"), "city_key")
+    leaders = patterns.groupBy(shared).agg(F.min(by_frequency).alias("meant"))
+    return (
+        skew_join(patterns, leaders, shared, match_nulls=True)
+        .where(-F.col("meant.rarity") >= times_as_common * F.col("row_count"))
+        .groupBy(names.columns)
+        .agg(
+            F.min("meant")["city_key"].alias("meant_key"),
+            (-F.min("meant")["rarity"]).alias("meant_rows"),
+        )
+    )
+
+
+def _slip_patterns(name: Column, place: Column) -> Column:
+    """A name with any letter added at a place, any letter there, or its next two in either order.
+
+    Keys hold no punctuation, so the marks stand for nothing else. The patterns are hashed, so that
+    a long name does not travel once for each of its letters.
+    """
+    first, second = (F.substring(name, place + step, 1) for step in (1, 2))
+    either_order = F.concat(F.least(first, second), F.lit("/"), F.greatest(first, second))
+    return F.array(
+        *(
+            F.xxhash64(F.concat(F.left(name, place), mark, F.substr(name, place + replaced + 1)))
+            for replaced, mark in enumerate([F.lit("?"), F.lit("?"), either_order])
+        )
+    )

@@ -1,18 +1,15 @@
-"""Profiles of the source's columns, keys and links."""
+"""Profiles of the source's columns and keys."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.rows import union_all
+from salesmart.operators.rows import total, union_all
 from salesmart.operators.slicing import Tables
 from salesmart.schemas import (
     CATEGORY,
     CUSTOMERS,
-    GEOLOCATION,
     ITEMS,
     ORDERS,
     PAYMENTS,
@@ -34,28 +31,6 @@ ASSUMED_KEYS = {
     TRANSLATIONS: (CATEGORY,),
 }
 
-
-class Link(NamedTuple):
-    """A column whose values are meant to occur in a column of another table."""
-
-    child_table: str
-    child_column: str
-    parent_table: str
-    parent_column: str
-
-
-LINKS = (
-    Link(ITEMS, "order_id", ORDERS, "order_id"),
-    Link(PAYMENTS, "order_id", ORDERS, "order_id"),
-    Link(REVIEWS, "order_id", ORDERS, "order_id"),
-    Link(ORDERS, "customer_id", CUSTOMERS, "customer_id"),
-    Link(ITEMS, "product_id", PRODUCTS, "product_id"),
-    Link(ITEMS, "seller_id", SELLERS, "seller_id"),
-    Link(PRODUCTS, CATEGORY, TRANSLATIONS, CATEGORY),
-    Link(CUSTOMERS, "customer_zip_code_prefix", GEOLOCATION, "geolocation_zip_code_prefix"),
-    Link(SELLERS, "seller_zip_code_prefix", GEOLOCATION, "geolocation_zip_code_prefix"),
-)
-
 # The three kinds of value in a profile, each with the column types that it holds.
 _KINDS = {
     "text": ("string",),
@@ -91,9 +66,9 @@ def profile_columns(tables: Tables) -> DataFrame:
             F.get(table_names, number).alias("table_name"),
             F.get(column_names, number).alias("column_name"),
             F.sum("copies").alias("row_count"),
-            _rows_where(is_null, "copies").alias("null_values"),
+            total("copies", is_null).alias("null_values"),
             F.count_if(~is_null).alias("distinct_values"),
-            F.when(F.get(are_text, number), _rows_where(is_blank, "copies")).alias("blank_values"),
+            F.when(F.get(are_text, number), total("copies", is_blank)).alias("blank_values"),
             F.max(F.length("text")).alias("max_length"),
             F.min("number").alias("min_number"),
             F.max("number").alias("max_number"),
@@ -114,57 +89,19 @@ def audit_keys(tables: Tables) -> DataFrame:
             F.sum("copies").alias("copies"), F.count("*").alias("variants")
         )
         known = F.least(F.lit(True), *(F.col(column).isNotNull() for column in key))
-        every_row = F.lit(True)
         return keys.agg(
             F.lit(name).alias("table_name"),
-            _rows_where(every_row, "copies").alias("row_count"),
-            _rows_where(~known, "copies").alias("null_key_rows"),
+            total("copies").alias("row_count"),
+            total("copies", ~known).alias("null_key_rows"),
             F.count_if(known).alias("distinct_keys"),
             F.count_if(known & (F.col("copies") > 1)).alias("repeated_keys"),
             F.count_if(known & (F.col("variants") > 1)).alias("conflicting_keys"),
-            (_rows_where(every_row, "copies") - _rows_where(every_row, "variants")).alias(
-                "surplus_copies"
-            ),
+            total(F.col("copies") - F.col("variants")).alias("surplus_copies"),
         )
 
     return union_all(audit(name, tables[name]) for name in ASSUMED_KEYS)
 
 
-def audit_links(tables: Tables) -> DataFrame:
-    """One row per link: child rows that lead nowhere, and parent values that nothing leads to.
-
-    Both ends are counted by value in one aggregate, so there is no join for a hot value to skew.
-    """
-
-    def audit(link: Link) -> DataFrame:
-        child = tables[link.child_table].select(
-            F.col(link.child_column).alias("value"), F.lit(1).alias("uses"), F.lit(0).alias("known")
-        )
-        parent = tables[link.parent_table].select(link.parent_column, F.lit(0), F.lit(1)).dropna()
-        values = (
-            child.union(parent)
-            .groupBy("value")
-            .agg(F.sum("uses").alias("uses"), F.max("known").alias("known"))
-        )
-        is_orphan = F.col("value").isNotNull() & (F.col("known") == 0)
-        return values.agg(
-            F.lit(link.child_table).alias("child_table"),
-            F.lit(link.parent_table).alias("parent_table"),
-            _rows_where(F.lit(True), "uses").alias("child_rows"),
-            _rows_where(F.col("value").isNull(), "uses").alias("null_rows"),
-            _rows_where(is_orphan, "uses").alias("orphan_rows"),
-            F.count_if(is_orphan).alias("orphan_values"),
-            F.count_if(F.col("uses") == 0).alias("unused_parent_values"),
-        )
-
-    return union_all(audit(link) for link in LINKS)
-
-
-def _rows_where(condition: Column, copies: str) -> Column:
-    """Aggregate: the rows that meet a condition, where each stands for ``copies`` rows."""
-    return F.coalesce(F.sum(F.when(condition, F.col(copies))), F.lit(0))
-
-
 def _cells(rows: DataFrame, first_number: int) -> DataFrame:
     """One row per value of a table, with its ``column`` number and the value under its kind."""
     cells = []

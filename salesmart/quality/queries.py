@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators.slicing import Tables
-from salesmart.quality import orders, places, profile, reconcile
+from salesmart.quality import drift, links, orders, places, profile, reconcile
 from salesmart.schemas import (
     CUSTOMERS,
     GEOLOCATION,
     ITEMS,
+    ORDER_CHANGES,
     ORDERS,
     PAYMENTS,
     PRODUCTS,
@@ -15,7 +16,9 @@ from salesmart.schemas import (
     SOURCE_SCHEMAS,
 )
 from salesmart.sources.tables import ParquetSource, read_tables
-from salesmart.workspace import new_folder
+from salesmart.sources.warehouse import FACT_SALES
+from salesmart.star.schema import FACT_LINKS, star_schema
+from salesmart.workspace import materialize, new_folder
 
 
 def source_column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +33,19 @@ def source_key_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_link_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Orphan rows and unused parents for every link between the source tables."""
-    return profile.audit_links(_source_tables(spark, folder))
+    return links.audit_links(_source_tables(spark, folder))
+
+
+def source_link_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The references that lead nowhere only because of how they are written."""
+    return links.link_repairs(_source_tables(spark, folder))
+
+
+def star_join_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many facts a join to each dimension would lose or multiply."""
+    star = star_schema(ParquetSource(spark, folder).snapshot())
+    keys = materialize(star[FACT_SALES].select([column for column, _ in FACT_LINKS.values()]))
+    return links.audit_star_joins({**star, FACT_SALES: keys})
 
 
 def fact_dropped_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,5 +82,21 @@ def city_name_conformance(spark: SparkSession, folder: str) -> DataFrame:
     return places.conform_city_names(*read_tables(spark, folder, CUSTOMERS, SELLERS, GEOLOCATION))
 
 
+def city_misspellings(spark: SparkSession, folder: str) -> DataFrame:
+    """The rare city names that are probably a slip for a common one."""
+    return places.find_misspellings(city_name_conformance(spark, folder))
+
+
+def value_drift_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """How far statuses, states, payment terms and categories shift from month to month."""
+    tables = read_tables(spark, folder, ORDERS, ITEMS, PAYMENTS, CUSTOMERS, PRODUCTS)
+    return drift.value_drift(*tables)
+
+
+def change_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How late order changes reach their log, to choose a lookback or a grace period by."""
+    return drift.arrival_delays(*read_tables(spark, folder, ORDER_CHANGES))
+
+
 def _source_tables(spark: SparkSession, folder: str) -> Tables:
     return dict(zip(SOURCE_SCHEMAS, read_tables(spark, folder, *SOURCE_SCHEMAS), strict=True))

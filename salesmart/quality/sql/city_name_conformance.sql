@@ -1,12 +1,3 @@
-WITH pooled(state, city) AS (
-    SELECT customer_state, customer_city FROM customers
-    UNION ALL SELECT seller_state, seller_city FROM sellers
-    UNION ALL SELECT geolocation_state, geolocation_city FROM geolocation
-), spellings AS (
-    SELECT upper(trim(state, ' ')) AS state, city, count(*) AS row_count,
-        trim(regexp_replace(lower(strip_accents(city)), '[^\pL\p{Nd}]+', ' ', 'g')) AS city_key
-    FROM pooled GROUP BY ALL
-)
 SELECT *,
     first(city) OVER (PARTITION BY state, city_key ORDER BY row_count DESC, city) AS canonical_city
-FROM spellings WHERE city_key <> ''
+FROM city_spellings

@@ -1,25 +1,7 @@
-WITH child(child_table, parent_table, link) AS (
-    SELECT 'order_items', 'shop_orders', order_id FROM order_items
-    UNION ALL SELECT 'order_payments', 'shop_orders', order_id FROM order_payments
-    UNION ALL SELECT 'order_reviews', 'shop_orders', order_id FROM order_reviews
-    UNION ALL SELECT 'shop_orders', 'customers', customer_id FROM shop_orders
-    UNION ALL SELECT 'order_items', 'products', product_id FROM order_items
-    UNION ALL SELECT 'order_items', 'sellers', seller_id FROM order_items
-    UNION ALL SELECT 'products', 'category_translation', product_category_name FROM products
-    UNION ALL SELECT 'customers', 'geolocation', customer_zip_code_prefix FROM customers
-    UNION ALL SELECT 'sellers', 'geolocation', seller_zip_code_prefix FROM sellers
-), parent(name, known) AS (
-    SELECT 'shop_orders', order_id FROM shop_orders
-    UNION SELECT 'customers', customer_id FROM customers
-    UNION SELECT 'products', product_id FROM products
-    UNION SELECT 'sellers', seller_id FROM sellers
-    UNION SELECT 'category_translation', product_category_name FROM category_translation
-    UNION SELECT 'geolocation', geolocation_zip_code_prefix FROM geolocation
-)
 SELECT child_table, parent_table, count(*) AS child_rows, count(*) - count(link) AS null_rows,
     count(link) - count(known) AS orphan_rows,
     count(DISTINCT link) - count(DISTINCT known) AS orphan_values,
-    (SELECT count(p.known) FROM parent p WHERE p.name = parent_table) - count(DISTINCT known)
-        AS unused_parent_values
-FROM child LEFT JOIN parent ON name = parent_table AND known = link
+    (SELECT count(p.known) FROM referable_values p WHERE p.name = parent_table)
+        - count(DISTINCT known) AS unused_parent_values
+FROM source_references LEFT JOIN referable_values ON name = parent_table AND known = link
 GROUP BY child_table, parent_table

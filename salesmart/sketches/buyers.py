@@ -6,13 +6,15 @@ outcome depends neither on the order of the rows nor on their repeats.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import day_of, month_key
 from salesmart.operators.joins import skew_join
-from salesmart.operators.ordered import OrderedGroups
 from salesmart.operators.rows import merge_by_id
+from salesmart.operators.sizes import shuffle_tasks
 from salesmart.schemas import BUYER, CATEGORY, PURCHASED
 from salesmart.star.conformed import buyer_orders, with_category, with_customer
 from salesmart.workspace import materialize
@@ -57,24 +59,24 @@ def category_overlap(
     after that, the work is one comparison of two sketches for each row of the result.
     """
     buyers = with_customer(merge_by_id(orders), customers, BUYER).select("order_id", BUYER)
-    sketches = (
+    sketches = materialize(
         skew_join(with_category(items, products, "inner"), buyers, "order_id")
         .dropna(subset=[BUYER, CATEGORY])
         .groupBy(CATEGORY)
         .agg(_sketch_of_buyers().alias("sketch"))
     )
-    numbered = OrderedGroups.of(sketches, [], CATEGORY).with_position("number")
-    numbered = materialize(numbered.rows.select("number", CATEGORY, "sketch"))
-    first, second = (numbered.toDF(end, f"category_{end}", f"sketch_{end}") for end in "ab")
-
-    lesser_numbers = F.when(F.col("b") > 0, F.sequence(F.lit(0), F.col("b") - 1))
-    tasks = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = second.select("b", F.explode(lesser_numbers).alias("a")).repartition(tasks)
-    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))
-    both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    # The result is cut into a square of tiles, so a sketch travels once per tile, not once per row.
+    tasks = shuffle_tasks(sketches)
+    side = math.isqrt(tasks) + 1
+    own, each = F.pmod(F.hash(CATEGORY), side), F.explode(F.lit(list(range(side))))
+    first = sketches.select(CATEGORY, "sketch", own, each).toDF("category_a", "a", "x", "y")
+    second = sketches.select(CATEGORY, "sketch", each, own).toDF("category_b", "b", "x", "y")
+    pairs = first.repartition(tasks, "x", "y").join(second, ["x", "y"])
+
+    either = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_BITS))
+    both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return (
-        pairs.join(first, "a")
-        .join(second, "b")
+        pairs.where(F.col("category_a") < F.col("category_b"))
         .select("category_a", "category_b", either.alias("either_buyers"), both.alias("both"))
         .withColumn("shared_buyers", F.least("both", "either_buyers"))
         .drop("both")

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import day_key
 from salesmart.operators.joins import skew_join, without_key_in
-from salesmart.operators.ordered import OrderedGroups
+from salesmart.operators.ordered import OrderedGroups, as_of
 from salesmart.operators.rows import latest_changes, merge_by_id, union_all
+from salesmart.schemas import PURCHASED
+from salesmart.star.conformed import with_purchase_time
+from salesmart.workspace import materialize
 
 ADDRESS = ("seller_zip_code_prefix", "seller_city", "seller_state")
 
@@ -60,3 +64,25 @@ def seller_history(sellers: DataFrame, changes: DataFrame) -> DataFrame:
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
+
+
+def versioned_item_facts(orders: DataFrame, items: DataFrame, history: DataFrame) -> DataFrame:
+    """One row per item of a dated order, with the ``seller_version`` that held at its purchase.
+
+    Reports then join to ``seller_history`` on id and version, instead of on a range of times. The
+    version is null where the seller had none yet.
+    """
+    moment = ["seller_id", PURCHASED]
+    sold = materialize(with_purchase_time(items.drop("shipping_limit_date"), orders))
+    versions = history.select("seller_id", F.col("valid_from").alias(PURCHASED), "version")
+    held = as_of(sold.select(moment).distinct(), versions, *moment, "version")
+    return skew_join(sold, held, moment, "left").select(
+        day_key(PURCHASED).alias("date_id"),
+        "order_id",
+        "order_item_id",
+        "product_id",
+        "seller_id",
+        F.col("version").alias("seller_version"),
+        F.col("price").alias("sales_amount"),
+        "freight_value",
+    )

@@ -73,3 +73,9 @@ def dim_geography(spark: SparkSession, folder: str) -> DataFrame:
 def dim_seller_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every address a seller has had, with the period in which it held."""
     return history.seller_history(*read_tables(spark, folder, SELLERS, SELLER_CHANGES))
+
+
+def fact_items_by_seller_version(spark: SparkSession, folder: str) -> DataFrame:
+    """An item fact that names the version of its seller's address at the time of purchase."""
+    sales = read_tables(spark, folder, ORDERS, ITEMS)
+    return history.versioned_item_facts(*sales, dim_seller_history(spark, folder))

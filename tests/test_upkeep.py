@@ -3,7 +3,7 @@
 import pytest
 
 from salesmart.plans import upkeep
-from salesmart.plans.publish import STAR_TABLES, ReleaseRefused, Releases, star_schema
+from salesmart.plans.publish import ReleaseRefused, Releases
 from salesmart.quality.reconcile import compare_tables
 from salesmart.schemas import (
     ITEMS,
@@ -18,6 +18,7 @@ from salesmart.sources.lake import Lake
 from salesmart.sources.tables import ParquetSource
 from salesmart.sources.warehouse import FACT_SALES, Warehouse
 from salesmart.star.dimensions import DIM_SELLER
+from salesmart.star.schema import STAR_TABLES, star_schema
 from salesmart.workspace import concurrently, materialize
 from tests.support import at, bag, failing, frame, local_files
 
