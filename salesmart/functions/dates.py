@@ -16,6 +16,7 @@ from salesmart.functions import ColumnOrName, as_column
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 _SATURDAY = 5
+_EPOCH = date(1970, 1, 1)
 
 
 def wall_clock(moment: date) -> Column:
@@ -23,6 +24,17 @@ def wall_clock(moment: date) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def to_utc_instant(time: ColumnOrName) -> Column:
+    """The instant at which clocks in UTC show a wall-clock time."""
+    return F.timestamp_seconds((as_column(time) - wall_clock(_EPOCH)).cast("decimal(20,6)"))
+
+
+def from_utc_instant(instant: ColumnOrName) -> Column:
+    """The wall-clock time that clocks in UTC show at an instant."""
+    seconds = F.unix_micros(instant).cast("decimal(19,0)") / 1_000_000
+    return wall_clock(_EPOCH) + F.make_dt_interval(secs=seconds)
+
+
 def day_of(time: ColumnOrName) -> Column:
     """The calendar day of a time."""
     return as_column(time).cast("date")

@@ -19,6 +19,7 @@ from salesmart.workspace import materialize
 
 GIANT_SIZE = 128
 MASK_BITS = 63
+_ATTRIBUTES = ("node", "baskets", "mask", "link_weight")
 
 
 @dataclass(frozen=True)
@@ -26,9 +27,9 @@ class Baskets:
     """The baskets of a table of items.
 
     ``members`` has each ``order_id``, ``product_id`` and basket ``size`` of the ordinary baskets
-    with at least two products. ``products`` has every ``product_id`` with its number of
-    ``baskets``, its ``mask``, and its ``link_weight``: the other products in its baskets, counted
-    once per basket. ``count`` is the number of all baskets, and ``giants`` that of the bits in use.
+    with at least two products. ``products`` has every ``product_id`` with a ``node`` number, its
+    number of ``baskets``, its ``mask``, and its ``link_weight``: the other products in its baskets,
+    counted once per basket. ``count`` is the number of baskets, and ``giants`` that of bits in use.
     """
 
     members: DataFrame
@@ -53,22 +54,28 @@ class Baskets:
             F.bit_or(bit).alias("mask"),
             F.sum(F.col("size") - 1).alias("link_weight"),
         )
+        products = materialize(products.withColumn("node", F.monotonically_increasing_id()))
         ordinary = members.where((bit == 0) & (F.col("size") > 1))
         count = overall(members, F.count_distinct("order_id"))
-        return cls(ordinary, materialize(products), count, len(giants))
+        return cls(ordinary, products, count, len(giants))
 
     def ordinary_pairs(self, least_baskets: int = 1) -> DataFrame:
         """The pairs that share an ordinary basket, among products in at least so many baskets.
 
-        A pair has ``product``, ``baskets`` and ``mask`` with the suffixes ``_a`` and ``_b``, the
-        lesser id first. It shares ``ordinary`` baskets, and ``shared`` with the giants counted in.
+        A pair has its products' columns with the suffixes ``_a`` and ``_b``, the lesser id first.
+        It shares ``ordinary`` baskets, and ``shared`` with the giants counted in.
         """
         frequent = self.products.where(F.col("baskets") >= least_baskets)
         members = skew_join(self.members, frequent, "product_id")
         first, second = (members.select("order_id", "size", *side(end)) for end in "ab")
         pairs = tiled_join(first, second, "order_id", spread_by="product_a", size="size")
-        pairs = pairs.where(F.col("product_a") < F.col("product_b")).drop("order_id")
-        counted = pairs.groupBy(pairs.columns).agg(F.count("*").alias("ordinary"))
+        ends = ["product_a", "product_b"]
+        attributes = [F.max(name).alias(name) for name in pairs.drop("order_id", *ends).columns]
+        counted = (
+            pairs.where(F.col("product_a") < F.col("product_b"))
+            .groupBy(ends)
+            .agg(F.count("*").alias("ordinary"), *attributes)
+        )
         return counted.withColumn("shared", F.col("ordinary") + shared_giants())
 
     def meeting_masks(self, least_giants: int = 1) -> DataFrame:
@@ -87,8 +94,8 @@ class Baskets:
 
 def side(end: str) -> list[Column]:
     """A product's columns as one end, ``a`` or ``b``, of a pair."""
-    names = {"product_id": "product", "baskets": "baskets", "mask": "mask"}
-    return [F.col(column).alias(f"{name}_{end}") for column, name in names.items()]
+    attributes = [F.col(name).alias(f"{name}_{end}") for name in _ATTRIBUTES]
+    return [F.col("product_id").alias(f"product_{end}"), *attributes]
 
 
 def shared_giants() -> Column:

@@ -47,7 +47,7 @@ def product_families(baskets: Baskets, least_baskets: int = 2, one_in: int = 20)
         # A product that giants alone link to any product of a mask is also linked to the rarest
         # one, so links to the rarest connect the same families.
         rarest = baskets.products.groupBy("mask").agg(
-            F.min(F.struct("baskets", "product_id")).alias("rarest")
+            F.min(F.struct("baskets", "product_id", "node", "link_weight")).alias("rarest")
         )
         hubs = rarest.select("mask", "rarest.*")
         pairs = union_all([pairs, _giant_pairs(baskets, hubs, least_baskets)])
@@ -75,21 +75,22 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
     start = 1 / max(linked.count(), 1)
     links = materialize(_directed_links(baskets))
     in_giants = linked.select(
-        "product_id", "link_weight", F.explode(baskets.bits_of("mask")).alias("giant")
+        "node", "link_weight", F.explode(baskets.bits_of("mask")).alias("giant")
     )
 
-    scores = linked.select("product_id", F.lit(start).alias("score"))
+    scores = linked.select("node", F.lit(start).alias("score"))
     for iteration in range(1, iterations + 1):
-        flows = skew_join(links, scores, "product_id").select(
-            F.col("target").alias("product_id"), (F.col("score") * F.col("share")).alias("flow")
+        flows = skew_join(links, scores, "node").select(
+            F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("flow")
         )
         if baskets.giants:
             flows = union_all([flows, _pooled_flows(in_giants, scores)])
         score = (1 - damping) * start + damping * F.sum("flow")
-        scores = flows.groupBy("product_id").agg(score.alias("score"))
+        scores = flows.groupBy("node").agg(score.alias("score"))
         if baskets.giants or iteration % _ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
-    return _neighbour_counts(baskets, links).join(scores, "product_id")
+    ranked = linked.join(_neighbour_counts(baskets, links), "node").join(scores, "node")
+    return ranked.select("product_id", "neighbours", "score")
 
 
 def _giant_pairs(baskets: Baskets, partners: DataFrame, least_giants: int) -> DataFrame:
@@ -104,31 +105,30 @@ def _giant_pairs(baskets: Baskets, partners: DataFrame, least_giants: int) -> Da
 def _directed_links(baskets: Baskets) -> DataFrame:
     """Each ordinary pair both ways, with the ``share`` of its score that a product sends along."""
     ways = [
-        F.struct(F.col(source).alias("product_id"), F.col(target).alias("target"))
-        for source, target in (("product_a", "product_b"), ("product_b", "product_a"))
+        F.struct(
+            F.col(f"node_{source}").alias("node"),
+            F.col(f"node_{target}").alias("target"),
+            (F.col("ordinary") / F.col(f"link_weight_{source}")).alias("share"),
+        )
+        for source, target in ("ab", "ba")
     ]
-    links = baskets.ordinary_pairs().select(F.inline(F.array(*ways)), "ordinary", "shared")
-    return skew_join(links, baskets.products, "product_id").select(
-        "product_id",
-        "target",
-        (F.col("ordinary") / F.col("link_weight")).alias("share"),
-        (F.col("shared") > F.col("ordinary")).alias("shares_giant"),
-    )
+    shares_giant = (F.col("shared") > F.col("ordinary")).alias("shares_giant")
+    return baskets.ordinary_pairs().select(F.inline(F.array(*ways)), shares_giant)
 
 
 def _pooled_flows(in_giants: DataFrame, scores: DataFrame) -> DataFrame:
-    payments = skew_join(in_giants, scores, "product_id").withColumn(
+    payments = skew_join(in_giants, scores, "node").withColumn(
         "paid", F.col("score") / F.col("link_weight")
     )
     pools = payments.groupBy("giant").agg(F.sum("paid").alias("pool"))
     # There are no more pools than bits in a mask.
     return payments.join(F.broadcast(pools), "giant").select(
-        "product_id", (F.col("pool") - F.col("paid")).alias("flow")
+        "node", (F.col("pool") - F.col("paid")).alias("flow")
     )
 
 
 def _neighbour_counts(baskets: Baskets, links: DataFrame) -> DataFrame:
-    found = links.where(~F.col("shares_giant")).select("product_id", F.lit(1).alias("count"))
+    found = links.where(~F.col("shares_giant")).select("node", F.lit(1).alias("count"))
     if baskets.giants:
         per_mask = baskets.products.groupBy(F.col("mask").alias("mask_b")).count()
         others = (
@@ -137,4 +137,4 @@ def _neighbour_counts(baskets: Baskets, links: DataFrame) -> DataFrame:
             .agg((F.sum("count") - 1).alias("count"))
         )
         found = union_all([found, skew_join(baskets.products, others, "mask")])
-    return found.groupBy("product_id").agg(F.sum("count").alias("neighbours"))
+    return found.groupBy("node").agg(F.sum("count").alias("neighbours"))

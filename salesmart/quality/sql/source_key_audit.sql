@@ -13,6 +13,8 @@ WITH keyed(table_name, row_key, whole) AS (
     SELECT table_name, list_count(row_key) = len(row_key) AS is_known, count(*) AS n,
         count(DISTINCT whole) AS variants
     FROM keyed GROUP BY table_name, row_key
+    UNION ALL
+    SELECT DISTINCT table_name, false, 0, 0 FROM declared_columns WHERE table_name <> 'geolocation'
 )
 SELECT table_name, sum(n)::BIGINT AS row_count,
     sum(if(is_known, 0, n))::BIGINT AS null_key_rows,

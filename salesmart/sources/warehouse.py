@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from salesmart.files import qualified
+from salesmart.functions.dates import from_utc_instant, to_utc_instant
 from salesmart.operators.batches import new_rows
 from salesmart.period import Period
 from salesmart.schemas import MONTH
@@ -28,11 +30,16 @@ class Warehouse:
     Tables are external. Replacing one writes new files first and only then points the catalog at
     them, so a failed job leaves the earlier table readable, and no file is ever removed. Tables
     that another job created are read and appended to as they are, partitioned or not.
+
+    Spark registers a table with wall-clock times in a form that only Spark reads. With
+    ``hive_compatible`` times are stored as instants in UTC instead. ``read`` always gives
+    wall-clock times.
     """
 
     spark: SparkSession
     root: str
     database: str = "default"
+    hive_compatible: bool = False
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -49,18 +56,20 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A table by name, with the columns it was written with."""
-        table = self.spark.table(self.table_name(name))
-        return table.drop(MONTH) if name in _MONTHLY else table
+        return self._scan(name).drop(MONTH) if name in _MONTHLY else self._scan(name)
 
     def read_period(self, name: str, period: Period) -> DataFrame:
         """A period's rows of a monthly table, read from the partitions of its months alone."""
-        rows = self.spark.table(self.table_name(name)).where(period.contains(_MONTHLY[name]))
-        return rows.where(period.touches(MONTH)).drop(MONTH) if self._has_months(name) else rows
+        rows = self._scan(name).where(period.contains(_MONTHLY[name]))
+        return rows.where(period.touches(MONTH)).drop(MONTH) if MONTH in rows.columns else rows
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Create a table, or replace its content. The rows may be derived from that content."""
         table, location = self.table_name(name), self._new_location(name)
-        if name not in _MONTHLY and self.has(name) and self.read(name).dtypes == rows.dtypes:
+        rows = _arranged(name, rows)
+        if self.hive_compatible:
+            rows = _converted(rows, "timestamp_ntz", to_utc_instant)
+        if name not in _MONTHLY and self.has(name) and self._stored(name).dtypes == rows.dtypes:
             rows.write.parquet(location)
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {{path}}", path=location)
         else:
@@ -72,10 +81,10 @@ class Warehouse:
 
     def replace_month(self, name: str, month: str, rows: DataFrame) -> None:
         """Make rows the content of one ``yyyy-MM`` partition, and touch no other."""
-        if not self._has_months(name):
+        if MONTH not in self._stored(name).columns:
             raise ValueError(f"{name} is not partitioned by month; rebuild it first")
         table, location = self.table_name(name), self._new_location(name)
-        rows.hint("rebalance").sortWithinPartitions(_MONTHLY[name]).write.parquet(location)
+        self._fitted(name, rows).drop(MONTH).write.parquet(location)
         partition = f"PARTITION ({MONTH} = {{month}})"
         for change in (f"ADD IF NOT EXISTS {partition}", f"{partition} SET"):
             statement = f"ALTER TABLE {table} {change} LOCATION {{path}}"
@@ -84,12 +93,10 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if it is absent. Columns that they lack become null."""
-        if not self.has(name):
+        if self.has(name):
+            self._fitted(name, rows).write.insertInto(self.table_name(name))
+        else:
             self.replace(name, rows)
-            return
-        rows = rows.to(self.read(name).schema)
-        arranged = by_month(rows, _MONTHLY[name]) if self._has_months(name) else rows
-        arranged.write.insertInto(self.table_name(name))
 
     def insert_new(
         self, name: str, rows: DataFrame, key: str, *, match_nulls: bool = False
@@ -103,8 +110,18 @@ class Warehouse:
             rows = new_rows(rows, self.read(name), key, match_nulls=match_nulls)
         self.append(name, rows)
 
-    def _has_months(self, name: str) -> bool:
-        return name in _MONTHLY and MONTH in self.spark.table(self.table_name(name)).columns
+    def _stored(self, name: str) -> DataFrame:
+        return self.spark.table(self.table_name(name))
+
+    def _scan(self, name: str) -> DataFrame:
+        return _converted(self._stored(name), "timestamp", from_utc_instant)
+
+    def _fitted(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows with the columns and types of a stored table."""
+        stored, rows = self._stored(name), _arranged(name, rows)
+        if "timestamp" in dict(stored.dtypes).values():
+            rows = _converted(rows, "timestamp_ntz", to_utc_instant)
+        return rows.to(stored.schema)
 
     def _stage(self, name: str, rows: DataFrame, location: str) -> str:
         """Write a complete table under a name that no reader uses, and return that name."""
@@ -113,11 +130,8 @@ class Warehouse:
             path=qualified(self.spark, self.root),
         )
         staged = self.table_name(f"{name}_staged_{uuid.uuid4().hex}")
-        if name in _MONTHLY:
-            writer = by_month(rows, _MONTHLY[name]).write.partitionBy(MONTH)
-        else:
-            writer = rows.write
-        writer.saveAsTable(staged, format="parquet", path=location)
+        partitions = MONTH if name in _MONTHLY else None
+        rows.write.saveAsTable(staged, format="parquet", partitionBy=partitions, path=location)
         return staged
 
     def _retire(self, name: str) -> None:
@@ -133,6 +147,14 @@ class Warehouse:
         return qualified(self.spark, f"{self.root}/{name}-{uuid.uuid4().hex}")
 
 
+def _arranged(name: str, rows: DataFrame) -> DataFrame:
+    return by_month(rows, _MONTHLY[name]) if name in _MONTHLY else rows
+
+
+def _converted(rows: DataFrame, kind: str, convert: Callable[[str], Column]) -> DataFrame:
+    return rows.withColumns({name: convert(name) for name, found in rows.dtypes if found == kind})
+
+
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"\w+", name, re.ASCII):
         raise ValueError(f"{name!r} may hold only letters, digits and underscores")

@@ -17,30 +17,37 @@ from salesmart.operators.batches import related_rows
 from salesmart.operators.joins import skew_join
 
 _BATCH = "_batch"
-_FOLDER = re.compile(r"(batch|through)-(\d{12})")
+_FOLDER = re.compile(r"batches-(\d+)-(\d+)")
 
 
 @dataclass(frozen=True)
 class AppendTable:
     """All rows of all batches, in a folder per batch. A replayed batch supersedes its first try.
 
-    Every ``compact_every`` batches, if that is set, the table is rewritten into a single folder
-    that stands for all batches through that one.
+    Every ``compact_every`` folders are rewritten as one that stands for them all, and so again with
+    those. A read therefore opens few folders, and a row is rewritten few times.
     """
 
     spark: SparkSession
     root: str
     schema: str
-    compact_every: int | None = None
+    compact_every: int = 32
+
+    def __post_init__(self) -> None:
+        if self.compact_every < 2:
+            raise ValueError(f"Cannot compact {self.compact_every} folders into one")
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch's rows. They become visible together."""
         rows = rows.withColumn(_BATCH, F.lit(batch_id)).to(self._stored_schema)
-        self._write_folder("batch", batch_id, rows)
-        if self.compact_every and batch_id and batch_id % self.compact_every == 0:
+        self._store(batch_id, batch_id, rows)
+        span = 1
+        while batch_id and batch_id % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        if span > 1:
             # Only batches before this one are sure not to be replayed.
-            settled = self._current(self._scan(before=batch_id))
-            self._write_folder("through", batch_id - 1, settled.hint("rebalance"))
+            settled = self._current(self._scan(before=batch_id, since=batch_id - span))
+            self._store(batch_id - span, batch_id - 1, settled.hint("rebalance"))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a batch, which is what a replay has to see."""
@@ -53,22 +60,23 @@ class AppendTable:
     def _stored_schema(self) -> StructType:
         return StructType.fromDDL(f"{self.schema}, {_BATCH} bigint")
 
-    def _write_folder(self, kind: str, batch_id: int, rows: DataFrame) -> None:
-        folder = VersionedFolder(self.spark, f"{self.root}/{kind}-{batch_id:012d}")
-        with folder.new_version() as path:
+    def _folder(self, first: int, last: int) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.root}/batches-{first:09d}-{last:09d}")
+
+    def _store(self, first: int, last: int, rows: DataFrame) -> None:
+        with self._folder(first, last).new_version() as path:
             rows.write.parquet(path)
 
-    def _scan(self, before: int | None) -> DataFrame:
-        folders = filter(None, map(_FOLDER.fullmatch, children(self.spark, self.root)))
+    def _scan(self, before: int | None, since: int = 0) -> DataFrame:
+        """Read a range of batches from the widest complete folders, working back from its end."""
+        names = filter(None, map(_FOLDER.fullmatch, children(self.spark, self.root)))
+        spans = [(int(name[1]), int(name[2])) for name in names]
         paths = []
-        for folder in sorted(folders, key=lambda match: match.group(2, 1), reverse=True):
-            kind, batch_id = folder.groups()
-            if before is not None and int(batch_id) >= before:
-                continue
-            if path := VersionedFolder(self.spark, f"{self.root}/{folder.string}").current():
+        for first, last in sorted(spans, key=lambda span: (-span[1], span[0])):
+            is_wanted = first >= since and (before is None or last < before)
+            if is_wanted and (path := self._folder(first, last).current()):
                 paths.append(path)
-                if kind == "through":
-                    break
+                before = first
         return self.spark.read.schema(self._stored_schema).parquet(*paths)
 
 
@@ -80,7 +88,6 @@ class UpsertTable(AppendTable):
     """
 
     key: Sequence[str]
-    compact_every: int | None = 50
 
     def find(self, condition: Column, before: int | None = None) -> DataFrame:
         """The current rows that meet a selective condition, without shuffling the other keys."""

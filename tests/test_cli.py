@@ -4,9 +4,11 @@ import pytest
 
 from salesmart.catalog import ready_made_queries
 from salesmart.cli import main
+from salesmart.cli.streams import STREAMS
 from salesmart.schemas import (
     CUSTOMERS,
     ITEMS,
+    ORDER_CHANGES,
     ORDERS,
     PAYMENTS,
     PRODUCTS,
@@ -14,7 +16,8 @@ from salesmart.schemas import (
     SELLERS,
     columns_of,
 )
-from tests.support import bag
+from salesmart.streaming.status import OrderStatus
+from tests.support import bag, frame
 
 
 def test_csv_files_reach_the_warehouse_night_by_night(spark, tmp_path):
@@ -44,6 +47,30 @@ def test_csv_files_reach_the_warehouse_night_by_night(spark, tmp_path):
     assert bag(report, "missing_rows", "surplus_rows") == {(0, 0): 7}
 
 
+def test_a_stream_leaves_its_table_under_its_root(spark, tmp_path):
+    inbox, root = str(tmp_path / "inbox"), str(tmp_path / "statuses")
+    frame(spark, ORDER_CHANGES, [(1, "2024-01-01", "o", "c", "created")]).write.parquet(inbox)
+    main(["stream-statuses", "--inbox", inbox, "--root", root], spark)
+    statuses = OrderStatus(spark, root).statuses.read()
+    assert bag(statuses, "order_id", "order_status") == bag([("o", "created")])
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_without_an_interval_ends_when_its_inbox_is_done(spark, tmp_path, name):
+    inbox, root = tmp_path / "inbox", tmp_path / "root"
+    inbox.mkdir()
+    given = {
+        "stream": ["--inbox", inbox, "--root", root],
+        "lake": ["--lake", tmp_path / "lake"],
+        "source": ["--source", tmp_path / "source"],
+        "csv_table": [ITEMS],
+        "reviews": ["--review-inbox", inbox],
+    }
+    arguments = [str(part) for group in STREAMS[name].groups for part in given.get(group, [])]
+    main([name, *arguments], spark)
+    assert (root / "progress").exists() and not spark.streams.active
+
+
 def test_a_query_is_shown(spark, awkward_tables, capsys):
     main(["query", "dim_seller", "--tables", awkward_tables], spark)
     assert "seller_zip_code_prefix" in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """Versioned folders, the shared folder, the lake and the warehouse."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -103,6 +104,19 @@ def test_an_inherited_fact_table_without_months_is_appended_to(spark, tmp_path):
         warehouse.replace_month(FACT_SALES, "2024-02", february)
 
 
+def test_times_for_hive_are_stored_in_utc_and_read_back_unshifted(spark):
+    times = ["2024-03-10 00:30:00.000001", "2024-04-01 00:00", "9999-12-31 23:59:59.999999", None]
+    facts = frame(spark, "date_id timestamp_ntz, order_id string", zip(times))
+    warehouse = replace(Warehouse.scratch(spark), hive_compatible=True)
+    for _ in range(2):
+        warehouse.append(FACT_SALES, facts)
+    assert bag(warehouse.read(FACT_SALES)) == bag(facts) + bag(facts)
+
+    warehouse.replace_month(FACT_SALES, "2024-04", facts.where("month(date_id) = 4"))
+    april = spark.table(warehouse.table_name(FACT_SALES)).where("purchase_month = '2024-04'")
+    assert bag(april.select(F.unix_seconds("date_id"))) == bag([(1_711_929_600,)])
+
+
 def test_insert_new_never_updates(spark):
     warehouse, schema = Warehouse.scratch(spark), "id string, city string"
     warehouse.insert_new("places", frame(spark, schema, [("a", "old"), (None, "x")]), "id")

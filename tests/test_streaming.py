@@ -84,6 +84,15 @@ def test_a_replayed_batch_supersedes_its_first_try(spark, tmp_path):
     assert (bag(table.read()), bag(table.read(before=1))) == (bag("ac"), bag("a"))
 
 
+def test_many_batches_are_read_from_few_folders(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint", compact_every=2)
+    for batch_id in range(7):
+        table.write(batch_id, spark.range(batch_id, batch_id + 1, numPartitions=1))
+    assert bag(table.read()) == bag(zip(range(7)))
+    assert bag(table.read(before=3)) == bag(zip(range(3)))
+    assert len({file.parent for file in local_files(table.read())}) == 3
+
+
 def test_upserts_survive_compaction_and_a_replay_of_it(spark, tmp_path):
     schema = "k string, v int"
     table = UpsertTable(spark, str(tmp_path), schema, key=["k"], compact_every=2)
