@@ -57,16 +57,15 @@ _GROUPS = {
     "month": {"--month": dict(required=True, help="purchase month as yyyy-MM")},
     "releases": {"--releases": dict(required=True, help="folder of the published star schema")},
     "files": {
-        "files": dict(type=_table_setting, nargs="+", metavar="TABLE=PATH", help="CSV files")
+        "files": dict(type=_table_setting, nargs="+", metavar="TABLE=PATH", help="CSV files"),
+        "--single-line": dict(action="store_true", help="no field spans lines, so split files"),
     },
     "quarantine": {
         "--quarantine": dict(required=True, help="folder for rejected records"),
         "--complete-products-only": dict(action="store_true", help="reject products with gaps"),
     },
-    "cleaning": {
-        "path": dict(help="product CSV files"),
-        "--export": dict(required=True, help="folder for the cleaned files"),
-    },
+    "products": {"path": dict(help="product CSV files")},
+    "export": {"--export": dict(required=True, help="folder whose earlier export is replaced")},
     "query": {
         "name": dict(help="see the list command"),
         "--tables": dict(required=True, help="folder of NAME.parquet tables"),

@@ -15,7 +15,13 @@ from salesmart.plans.nightly import backfill, run_nightly
 from salesmart.plans.publish import Releases
 from salesmart.quality.reconcile import compare_tables
 from salesmart.schemas import LAKE_TABLES, ORDER_CHANGES, PRODUCTS, REVIEWS, SELLER_CHANGES
-from salesmart.sources.csv_files import read_delivery, read_whole_files, write_csv
+from salesmart.sources.csv_files import (
+    list_delivery,
+    read_delivery,
+    read_header,
+    read_records,
+    write_csv,
+)
 from salesmart.sources.lake import Lake
 from salesmart.star.schema import star_schema
 
@@ -104,7 +110,9 @@ def _roll_back(spark: SparkSession, args: Namespace) -> None:
 @JOBS.add("validate-csv", "files", "output")
 def _validate_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the records of each CSV file that a load would reject."""
-    return delivery.validate_files(read_whole_files(spark, dict(args.files)))
+    paths = dict(args.files)
+    records = read_delivery(spark, paths, multi_line=not args.single_line)
+    return delivery.validate_files(list_delivery(spark, paths), records)
 
 
 @JOBS.add("load-csv", "files", "source", "quarantine")
@@ -112,7 +120,7 @@ def _load_csv(spark: SparkSession, args: Namespace) -> None:
     """Append CSV files to the source tables, and set bad records aside."""
     paths = dict(args.files)
     delivery.load_delivery(
-        read_delivery(spark, paths),
+        read_delivery(spark, paths, multi_line=not args.single_line),
         source_of(spark, args),
         args.quarantine,
         tables=paths,
@@ -120,11 +128,17 @@ def _load_csv(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@JOBS.add("clean-products", "cleaning")
+@JOBS.add("clean-products", "products", "export")
 def _clean_products(spark: SparkSession, args: Namespace) -> None:
     """Write the complete records of product CSV files to a new export, and print its path."""
-    files = read_whole_files(spark, {PRODUCTS: args.path})
-    print(write_csv(delivery.complete_products(files), args.export))
+    records = read_records(spark.read, args.path, PRODUCTS, names=read_header(spark, args.path))
+    print(write_csv(delivery.complete_products(records), args.export))
+
+
+@JOBS.add("export-csv", "csv_table", "source", "export")
+def _export_csv(spark: SparkSession, args: Namespace) -> None:
+    """Write a source table as CSV files that load again without loss, and print their path."""
+    print(write_csv(source_of(spark, args).read(args.name), args.export))
 
 
 @JOBS.add("query", "query", "output")

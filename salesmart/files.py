@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -47,6 +48,18 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def append_options() -> dict[str, str]:
+    """Write options with which an append commits its own files only, and none before its end.
+
+    Hadoop stages every job's files under the same attempt number, so an append would also commit
+    what a killed application had staged in that folder, and a restart would double those rows.
+    """
+    return {
+        "mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**30)),
+        "mapreduce.fileoutputcommitter.algorithm.version": "1",
+    }
+
+
 @dataclass(frozen=True)
 class VersionedFolder:
     """A folder whose content is replaced by writing a new numbered subfolder beside the old.

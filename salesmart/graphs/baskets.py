@@ -80,7 +80,7 @@ class Baskets:
 
     def meeting_masks(self, least_giants: int = 1) -> DataFrame:
         """Each ``mask_a`` and ``mask_b`` in use, in both orders, with so many bits in common."""
-        masks = self.products.select("mask").distinct()
+        masks = self.products.where(F.bit_count("mask") >= least_giants).select("mask").distinct()
         masks = masks.select("mask", F.explode(self.bits_of("mask")).alias("giant"))
         first, second = (masks.withColumnRenamed("mask", f"mask_{end}") for end in "ab")
         met = tiled_join(first, second, "giant", spread_by="mask_a")

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.files import append_options
 from salesmart.landing.records import (
     BAD_VALUE,
     DECIMAL,
@@ -19,7 +20,7 @@ from salesmart.landing.records import (
     parsed,
     rejected_records,
 )
-from salesmart.operators.rows import drop_incomplete
+from salesmart.operators.rows import drop_incomplete, union_all
 from salesmart.schemas import PRODUCTS, SOURCE_SCHEMAS
 from salesmart.sources.csv_files import split_files
 from salesmart.sources.database import Database
@@ -53,17 +54,17 @@ def load_delivery(
     spark = records.sparkSession
     with tidy(spark):
         stored = materialize(checked, "table_name")
-        rejected_records(stored).hint("rebalance").write.mode("append").parquet(quarantine)
+        rejected = rejected_records(stored).hint("rebalance")
+        rejected.write.options(**append_options()).parquet(quarantine, "append")
         concurrently(spark, lambda name: target.append(name, accepted_rows(stored, name)), tables)
 
 
-def validate_files(files: DataFrame) -> DataFrame:
+def validate_files(files: DataFrame, records: DataFrame) -> DataFrame:
     """Count each file's records and the two kinds of rejects, without loading anything."""
-    lines = check_records(split_files(files, keep_header=True))
-    reason = F.when(F.col("position") > 0, F.coalesce("reason", F.lit("accepted"))).alias("outcome")
+    checked = check_records(records).withColumn("outcome", F.coalesce("reason", F.lit("accepted")))
     outcome = F.col("outcome")
     return (
-        lines.select("file_name", "table_name", reason)
+        union_all([files, checked])
         .groupBy("file_name", "table_name")
         .agg(
             F.count(outcome).alias("records"),
@@ -74,9 +75,9 @@ def validate_files(files: DataFrame) -> DataFrame:
     )
 
 
-def complete_products(files: DataFrame) -> DataFrame:
+def complete_products(records: DataFrame) -> DataFrame:
     """The product records that have a usable value in every column, found by its header name."""
-    records = _matching_header(split_files(files.where(F.col("table_name") == PRODUCTS)))
+    records = _matching_header(records.where(F.col("table_name") == PRODUCTS))
     values = []
     for column in SOURCE_SCHEMAS[PRODUCTS]:
         text = F.get("fields", (F.array_position("header", column.name) - 1).cast("int"))

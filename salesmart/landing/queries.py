@@ -52,14 +52,15 @@ def csv_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_products_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the complete product records to new CSV files, and return what those hold."""
-    products = delivery.complete_products(*read_tables(spark, folder, CSV_FILES))
+    products = delivery.complete_products(split_files(*read_tables(spark, folder, CSV_FILES)))
     path = write_csv(products, new_folder(spark, "products"))
     return read_csv(spark, path, SOURCE_SCHEMAS[PRODUCTS])
 
 
 def csv_file_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Say for every file how many of its records a load would reject."""
-    return delivery.validate_files(*read_tables(spark, folder, CSV_FILES))
+    [files] = read_tables(spark, folder, CSV_FILES)
+    return delivery.validate_files(files, split_files(files))
 
 
 def csv_infer_schema(spark: SparkSession, folder: str) -> DataFrame:

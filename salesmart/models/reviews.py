@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -108,10 +109,7 @@ def discover_topics(
         k=topics, maxIter=iterations, seed=seed, subsamplingRate=batch_share, learningOffset=1.0
     )
     model = allocation.fit(counted)
-    terms = {
-        row.topic: " ".join(vocabulary[index] for index in row.termIndices)
-        for row in model.describeTopics(_TERMS_PER_TOPIC).collect()
-    }
+    terms = _telling_terms(model.topicsMatrix().toArray(), vocabulary)
 
     share = F.nullif(F.array_max("shares"), F.lit(0.0))
     topic = F.array_position("shares", share).cast("int")
@@ -124,7 +122,7 @@ def discover_topics(
             "review_score",
             topic.alias("topic"),
             share.alias("topic_share"),
-            F.element_at(F.lit([terms[n] for n in range(topics)]), topic).alias("topic_terms"),
+            F.get(F.lit(terms), topic - 1).alias("topic_terms"),
         )
     )
 
@@ -138,3 +136,11 @@ def _vocabulary(texts: DataFrame, count: int, size: int) -> list[str]:
     uses = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
     telling = uses.where(F.col("count").between(5, count / 5))
     return [row.word for row in telling.orderBy(F.desc("count"), "word").take(size)]
+
+
+def _telling_terms(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
+    """For each column of a word-by-topic matrix, the words common there but not overall."""
+    in_topic = weights / weights.sum(axis=0)
+    everywhere = weights.sum(axis=1, keepdims=True) / weights.sum()
+    best = np.argsort(-in_topic * np.log(in_topic / everywhere), axis=0)[:_TERMS_PER_TOPIC]
+    return [" ".join(vocabulary[index] for index in indices) for indices in best.T]

@@ -9,12 +9,13 @@ from salesmart.functions.dates import days_between
 from salesmart.functions.text import words
 from salesmart.operators.rows import merge_by_id
 from salesmart.schemas import COMMENT, DELIVERED, PROMISED
-from salesmart.star.conformed import LOW_SCORE, last_scores, scored_reviews
+from salesmart.star.conformed import LOW_SCORE, last_score, scored_reviews
 
 
 def scores_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """The orders' latest scores by the days that delivery came after the promised day."""
-    scored = merge_by_id(orders).join(last_scores(reviews), "order_id")
+    scores = scored_reviews(reviews).groupBy("order_id").agg(last_score())
+    scored = merge_by_id(orders).join(scores, "order_id")
     return scored.groupBy(days_between(PROMISED, DELIVERED).alias("days_late")).agg(
         F.count("*").alias("orders"), *_score_measures("last_score")
     )

@@ -1,12 +1,13 @@
 """Reading and writing CSV: a header line, commas, LF line ends, and quotes doubled inside quotes.
 
-The readers give *records*, which are still text: ``file_name``, ``table_name``, the ``record`` as
-written and its ``fields`` without their quotes. ``salesmart.landing`` checks and types them.
+A delivery is read as *records*, which are still text: ``file_name``, ``table_name``, the column
+names as ``header``, the ``record`` as written and its ``fields`` without their quotes.
+``salesmart.landing`` checks and types them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -66,14 +67,22 @@ def read_csv(
     return spark.read.options(**options).csv(path, schema, inferSchema=schema is None)
 
 
-def read_records(reader: DataFrameReader | DataStreamReader, path: str, table: str) -> DataFrame:
+def read_records(
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    table: str,
+    *,
+    names: Sequence[str] | None = None,
+    multi_line: bool = True,
+) -> DataFrame:
     """The records of one table's CSV files, as a batch or as a stream. No file is held in memory.
 
-    A record with too few or too many fields has null ``fields``.
+    The fields stand for the table's columns in order, or for ``names``. A record with too few or
+    too many has null ``fields``. Without ``multi_line``, a large file is divided among tasks.
     """
-    names = columns_of(table)
+    names = list(names or columns_of(table))
     schema = StructType([StructField(name, StringType()) for name in [*names, _MISSHAPEN]])
-    options = {**DIALECT, "multiLine": "true", "columnNameOfCorruptRecord": _MISSHAPEN}
+    options = {**DIALECT, "multiLine": multi_line, "columnNameOfCorruptRecord": _MISSHAPEN}
     fields = F.array(*(F.coalesce(name, F.lit("")) for name in names))
     rewritten = F.array_join(F.transform(fields, _quoted_if_needed), ",")
     return (
@@ -81,36 +90,40 @@ def read_records(reader: DataFrameReader | DataStreamReader, path: str, table: s
         .options(**options)
         .csv(path)
         .select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.lit(table).alias("table_name"),
+            *_origin(table),
+            F.lit(names).alias("header"),
             F.coalesce(_MISSHAPEN, rewritten).alias("record"),
             F.when(F.col(_MISSHAPEN).isNull(), fields).alias("fields"),
         )
     )
 
 
-def read_delivery(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of CSV files that share one header line."""
+    return spark.read.options(**DIALECT).csv(path).columns
+
+
+def read_delivery(
+    spark: SparkSession, paths: Mapping[str, str], *, multi_line: bool = True
+) -> DataFrame:
     """The records of a delivery on disk, given a file, folder or pattern for each table."""
-    return union_all(read_records(spark.read, path, table) for table, path in paths.items())
+    return union_all(
+        read_records(spark.read, path, name, multi_line=multi_line) for name, path in paths.items()
+    )
 
 
-def read_whole_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """A delivery on disk as a table with one row per file, each of which must fit in memory."""
+def list_delivery(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """The ``file_name`` and ``table_name`` of each file of a delivery on disk."""
     return union_all(
-        spark.read.text(path, wholetext=True).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.lit(table).alias("table_name"),
-            F.col("value").alias("content"),
-        )
-        for table, path in paths.items()
+        spark.read.load(path, "binaryFile").select(_origin(name)) for name, path in paths.items()
     )
 
 
 def split_files(files: DataFrame, *, keep_header: bool = False) -> DataFrame:
     """The records of a delivery held in a table, one whole file in each row's ``content``.
 
-    Each record also has its file's ``header`` and its ``position``. The header line is position 0,
-    and is left out unless ``keep_header`` is set. Empty lines are no records.
+    Each record also has its ``position``. The header line is position 0, and is left out unless
+    ``keep_header`` is set. Empty lines are no records.
     """
     header = _fields(F.regexp_extract("content", _RECORD, 0))
     records = F.posexplode_outer(F.regexp_extract_all("content", F.lit(_RECORD), 0))
@@ -123,6 +136,10 @@ def split_files(files: DataFrame, *, keep_header: bool = False) -> DataFrame:
     return spread(lines).withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
 
 
+def _origin(table: str) -> list[Column]:
+    return [F.col("_metadata.file_path").alias("file_name"), F.lit(table).alias("table_name")]
+
+
 def _fields(record: Column) -> Column:
     found = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     has_quotes = record.contains('"')

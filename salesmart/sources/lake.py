@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from salesmart.files import VersionedFolder
+from salesmart.files import VersionedFolder, append_options
 from salesmart.functions.dates import month_key
 from salesmart.operators.slicing import Tables
 from salesmart.period import Period
@@ -59,7 +59,7 @@ class Lake(Source):
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make rows the whole content of a table. They may be derived from its present content."""
         with self.folder(name).new_version() as path:
-            self._write(name, rows, path, "errorifexists")
+            _writer(name, rows).parquet(path)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if it is absent."""
@@ -67,7 +67,7 @@ class Lake(Source):
         if path is None:
             self.replace(name, rows)
         else:
-            self._write(name, rows, path, "append")
+            _writer(name, rows).options(**append_options()).parquet(path, "append")
 
     def narrowed(self, period: Period) -> Tables:
         others = {name: self.read(name) for name in LAKE_TABLES if name != ORDERS}
@@ -79,13 +79,6 @@ class Lake(Source):
             schema.add(MONTH, "string")
         return self.spark.read.schema(schema).parquet(self.folder(name).require_current())
 
-    def _write(self, name: str, rows: DataFrame, path: str, mode: str) -> None:
-        rows = rows.select(columns_of(name))
-        if name == ORDERS:
-            by_month(rows, PURCHASED).write.parquet(path, mode, partitionBy=MONTH)
-        else:
-            rows.write.parquet(path, mode)
-
 
 def by_month(rows: DataFrame, time: str) -> DataFrame:
     """Add ``purchase_month`` and arrange rows for a write that is partitioned by it.
@@ -94,3 +87,8 @@ def by_month(rows: DataFrame, time: str) -> DataFrame:
     """
     monthly = rows.withColumn(MONTH, month_key(time))
     return monthly.hint("rebalance", MONTH).sortWithinPartitions(MONTH, time)
+
+
+def _writer(name: str, rows: DataFrame) -> DataFrameWriter:
+    rows = rows.select(columns_of(name))
+    return by_month(rows, PURCHASED).write.partitionBy(MONTH) if name == ORDERS else rows.write

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from salesmart.files import qualified
+from salesmart.files import append_options, qualified
 from salesmart.functions.dates import from_utc_instant, to_utc_instant
 from salesmart.operators.batches import new_rows
 from salesmart.period import Period
@@ -93,10 +93,15 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if it is absent. Columns that they lack become null."""
-        if self.has(name):
-            self._fitted(name, rows).write.insertInto(self.table_name(name))
-        else:
+        if not self.has(name):
             self.replace(name, rows)
+            return
+        # An insert takes its options from the table, not from the writer.
+        table = self.table_name(name)
+        options = ", ".join(f"'{key}' = '{value}'" for key, value in append_options().items())
+        self.spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES ({options})")
+        self.spark.catalog.refreshTable(table)
+        self._fitted(name, rows).write.insertInto(table)
 
     def insert_new(
         self, name: str, rows: DataFrame, key: str, *, match_nulls: bool = False

@@ -5,7 +5,7 @@ Each has one row per id, or joins only to such rows, so a repeated id never mult
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import skew_join
@@ -46,14 +46,13 @@ def buyer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def scored_reviews(reviews: DataFrame) -> DataFrame:
     """The reviews whose score lies on the scale from 1 to 5."""
-    return reviews.where(F.col("review_score").between(1, 5))
+    return reviews.where(_is_scored())
 
 
-def last_scores(reviews: DataFrame) -> DataFrame:
-    """Each order's ``last_score``. Undated answers are the oldest; ties go to the lower score."""
+def last_score() -> Column:
+    """Aggregate: the score of the latest scored review. Undated ones are oldest; ties go lower."""
     recency = F.struct("review_answer_timestamp", -F.col("review_score"))
-    latest = F.max_by("review_score", recency).alias("last_score")
-    return scored_reviews(reviews).groupBy("order_id").agg(latest)
+    return F.max_by("review_score", F.when(_is_scored(), recency)).alias("last_score")
 
 
 def zip_locations(geolocation: DataFrame) -> DataFrame:
@@ -80,3 +79,7 @@ def with_location(rows: DataFrame, locations: DataFrame, prefix: str, name: str)
     """Add the location of the zip prefix in column ``prefix`` as column ``name``, or null."""
     places = locations.select(F.col(ZIP_PREFIX).alias(prefix), F.col("location").alias(name))
     return skew_join(rows, places, prefix, "left")
+
+
+def _is_scored() -> Column:
+    return F.col("review_score").between(1, 5)

@@ -22,7 +22,7 @@ from salesmart.schemas import (
     REVIEWS,
     SELLERS,
 )
-from salesmart.star.conformed import last_scores
+from salesmart.star.conformed import last_score
 
 # What the sales fact reads of each table. Jobs that store its inputs first store no more than this.
 FACT_INPUTS = {
@@ -120,10 +120,10 @@ def order_facts(
     paid = payments.groupBy("order_id").agg(
         F.count("*").alias("payments"), money_sum("payment_value").alias("paid_amount")
     )
-    reviewed = reviews.groupBy("order_id").agg(F.count("*").alias("reviews"))
+    reviewed = reviews.groupBy("order_id").agg(F.count("*").alias("reviews"), last_score())
 
     facts = merge_by_id(orders)
-    for side in (sold, paid, reviewed, last_scores(reviews)):
+    for side in (sold, paid, reviewed):
         facts = facts.join(side, "order_id", "left")
     measures = ["items", "payments", "reviews", "sales_amount", "freight_value", "paid_amount"]
     return facts.fillna(0, measures).select(

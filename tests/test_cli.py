@@ -13,9 +13,12 @@ from salesmart.schemas import (
     PAYMENTS,
     PRODUCTS,
     REVIEWS,
+    SCHEMAS,
     SELLERS,
     columns_of,
 )
+from salesmart.sources.csv_files import read_csv
+from salesmart.sources.tables import ParquetSource
 from salesmart.streaming.status import OrderStatus
 from tests.support import bag, frame
 
@@ -47,6 +50,18 @@ def test_csv_files_reach_the_warehouse_night_by_night(spark, tmp_path):
     assert bag(report, "missing_rows", "surplus_rows") == {(0, 0): 7}
 
 
+def test_an_export_can_be_validated_and_cleaned(spark, small_tables, tmp_path, capsys):
+    main(["export-csv", PRODUCTS, "--source", small_tables, "--export", f"{tmp_path}/all"], spark)
+    exported = capsys.readouterr().out.strip()
+    main(["validate-csv", f"{PRODUCTS}={exported}", "--output", f"{tmp_path}/report"], spark)
+    assert bag(spark.read.parquet(f"{tmp_path}/report"), "is_clean") == bag([(True,)])
+
+    main(["clean-products", exported, "--export", f"{tmp_path}/complete"], spark)
+    cleaned = read_csv(spark, capsys.readouterr().out.strip(), SCHEMAS[PRODUCTS])
+    products = ParquetSource(spark, small_tables).read(PRODUCTS)
+    assert bag(cleaned) == bag(products.dropna().where("product_category_name <> ''"))
+
+
 def test_a_stream_leaves_its_table_under_its_root(spark, tmp_path):
     inbox, root = str(tmp_path / "inbox"), str(tmp_path / "statuses")
     frame(spark, ORDER_CHANGES, [(1, "2024-01-01", "o", "c", "created")]).write.parquet(inbox)

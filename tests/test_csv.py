@@ -13,15 +13,18 @@ from salesmart.landing import delivery
 from salesmart.landing.records import accepted_rows, check_records, parsed
 from salesmart.schemas import CSV_FILES, PAYMENTS, PRODUCTS, REVIEWS, SCHEMAS, columns_of
 from salesmart.sources.csv_files import (
+    list_delivery,
     read_csv,
     read_delivery,
-    read_whole_files,
+    read_header,
+    read_records,
     split_files,
     write_csv,
 )
 from salesmart.sources.tables import ParquetSource, read_tables
 from tests.awkward import TEXTS
 from tests.support import at, bag, frame
+from tests.support import settings as session_settings
 
 tricky_text = st.text(alphabet='a ,"\\\n\r\t#\x00é ﻿￿\U0001f600', max_size=8)
 few_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -89,7 +92,19 @@ def test_files_on_disk_give_the_same_records_as_files_in_a_table(spark, awkward_
 
     in_table = outcomes(split_files(files))
     assert outcomes(read_delivery(spark, paths)) == in_table
-    assert outcomes(split_files(read_whole_files(spark, paths))) == in_table
+
+    on_disk = delivery.validate_files(list_delivery(spark, paths), read_delivery(spark, paths))
+    named = on_disk.withColumn("file_name", F.substring_index("file_name", "/", -1))
+    assert bag(named) == bag(delivery.validate_files(files, split_files(files)))
+
+
+def test_a_file_without_line_breaks_in_its_fields_is_divided_among_tasks(spark, tmp_path):
+    lines = [",".join(columns_of(PAYMENTS)), *(f"o{n},1,voucher,1,2.5" for n in range(500)), "bad"]
+    (tmp_path / "payments.csv").write_text("\n".join(lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        records = read_delivery(spark, {PAYMENTS: str(tmp_path)}, multi_line=False)
+        assert bag(check_records(records), "reason") == {(None,): 500, ("wrong_field_count",): 1}
+        assert records.rdd.getNumPartitions() > 4
 
 
 def test_rejected_records_are_quarantined_with_text_and_reason(spark, tmp_path):
@@ -113,9 +128,10 @@ def test_rejected_records_are_quarantined_with_text_and_reason(spark, tmp_path):
 
 def test_cleaning_cleaned_products_drops_nothing(spark, tmp_path):
     lines = [" p ,\\N,1,2,3,40.0,5,6,7", "q,None,1,2,3,4,5,6,7", "r,toys,1,2,3,\\N,5,6,7"]
-    once = delivery.complete_products(delivered(spark, PRODUCTS, *lines))
+    once = delivery.complete_products(split_files(delivered(spark, PRODUCTS, *lines)))
     assert bag(once) == bag([(" p ", "\\N", 1, 2, 3, 40, 5, 6, 7)])
-    written = read_whole_files(spark, {PRODUCTS: write_csv(once, str(tmp_path))})
+    path = write_csv(once.select(sorted(once.columns)), str(tmp_path))
+    written = read_records(spark.read, path, PRODUCTS, names=read_header(spark, path))
     assert bag(delivery.complete_products(written)) == bag(once)
 
 

@@ -117,6 +117,7 @@ def test_topics_recover_planted_themes(spark):
     tagged = reviews.discover_topics(frame(spark, REVIEWS, rows), topics=5).toPandas()
 
     assert tagged[tagged.topic.isna()].review_id.tolist() == ["rare"]
+    assert tagged.topic_terms.isna().equals(tagged.topic.isna())
     table = pd.crosstab(tagged.topic, tagged.order_id)
     assert table.max(axis=1).sum() > 0.95 * 450
     named = [row.topic_terms.startswith(row.order_id) for row in tagged.dropna().itertuples()]

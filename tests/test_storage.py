@@ -82,6 +82,19 @@ def test_a_failed_replacement_leaves_the_earlier_rows(spark, store):
     assert bag(store.read(SELLERS), "seller_id") == bag([("a",)])
 
 
+@pytest.mark.parametrize("store", [Lake.scratch, Warehouse.scratch])
+def test_an_append_ignores_what_a_killed_application_left_uncommitted(spark, store):
+    store = store(spark)
+    store.append(SELLERS, frame(spark, SELLERS, [("a",)]).coalesce(1))
+    [file] = local_files(store.read(SELLERS))
+    finished_task = file.parent / "_temporary" / "0" / "task_202401010000_0001_m_000000"
+    finished_task.mkdir(parents=True)
+    (finished_task / "part-00000-left-over.parquet").write_bytes(file.read_bytes())
+
+    store.append(SELLERS, frame(spark, SELLERS, [("b",)]))
+    assert bag(store.read(SELLERS), "seller_id") == bag("ab")
+
+
 def test_replacing_a_managed_table_keeps_its_rows_under_another_name(spark, tmp_path):
     spark.sql(f"CREATE DATABASE inherited LOCATION '{tmp_path}'")
     spark.range(3).write.saveAsTable("inherited.numbers")
