@@ -25,36 +25,35 @@ _KEY_BYTES_PER_WORD = 64
 _BIT_CHOICES = (46, 52, 58)
 
 
-def related_rows(
-    table: DataFrame, batch: DataFrame, on: Keys, *, match_nulls: bool = False
-) -> DataFrame:
-    """The rows of a table whose key occurs in the batch, each as often as before."""
-    return with_key_in(prefiltered(table, batch, on), batch, on, match_nulls=match_nulls)
+def related_rows(table: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
+    """The rows of a table whose non-null key occurs in the batch, each as often as before."""
+    keys = batch.select(key_list(on))
+    return with_key_in(table if is_small(keys) else prefiltered(table, keys, on), keys, on)
 
 
 def new_rows(
     batch: DataFrame, table: DataFrame, on: Keys, *, match_nulls: bool = False
 ) -> DataFrame:
     """The rows of a batch whose key the table lacks, each as often as before."""
-    wanted, known = (rows.select(key_list(on)) for rows in (batch, table))
-    # An anti join cannot broadcast its left side, so a large table is first cut down to the batch.
-    if not is_small(known):
-        if is_small(wanted):
-            known = with_key_in(known, wanted, on, match_nulls=match_nulls)
-        else:
-            known = prefiltered(known, wanted, on)
+    known = prefiltered(table.select(key_list(on)), batch, on)
     return without_key_in(batch, known, on, match_nulls=match_nulls)
 
 
 def prefiltered(table: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
-    """A table to join with the batch: all rows whose key the batch has, and some of the others.
+    """A table to join with the batch: all rows of the batch's keys, and all rows of a few others.
 
-    No filter is built if the keys themselves can be broadcast, if the session forbids broadcasts,
-    or if the two sides' keys differ in type and so in their hashes.
+    A small table is left whole. So is a large one if the session forbids broadcasts, or if the two
+    sides' keys differ in type and so in their hashes.
     """
     keys, theirs = batch.select(key_list(on)), table.select(key_list(on))
-    if is_small(keys) or broadcast_limit(keys) < 0 or keys.dtypes != theirs.dtypes:
+    if is_small(table) or broadcast_limit(keys) < 0 or keys.dtypes != theirs.dtypes:
         return table
+    if is_small(keys):
+        return with_key_in(table, keys, on, match_nulls=True)
+    return _bloom_filtered(table, keys)
+
+
+def _bloom_filtered(table: DataFrame, keys: DataFrame) -> DataFrame:
     words = min(estimated_bytes(keys) // _KEY_BYTES_PER_WORD + 1, MAX_FILTER_WORDS)
     digest = F.xxhash64(*keys.columns)
     word, bits = F.pmod(digest, words), _bits_of(digest)

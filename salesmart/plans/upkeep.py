@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import days_between, month_key
-from salesmart.operators.batches import prefiltered, related_rows
+from salesmart.operators.batches import prefiltered
 from salesmart.operators.joins import skew_join, without_key_in
 from salesmart.operators.rows import distinct_except, latest_changes, union_all
 from salesmart.period import Period
@@ -62,7 +62,7 @@ def catch_up_reviews(lake: Lake, reviews: DataFrame) -> DataFrame:
     columns = columns_of(REVIEWS)
     unseen = materialize(distinct_except(reviews.select(columns), lake.read(REVIEWS)))
     purchases = (
-        related_rows(lake.read(ORDERS), unseen, "order_id")
+        prefiltered(lake.read(ORDERS).select("order_id", PURCHASED), unseen, "order_id")
         .groupBy("order_id")
         .agg(F.min(PURCHASED).alias(PURCHASED))
     )

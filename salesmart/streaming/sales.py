@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.dates import hour_start
 from salesmart.functions.money import cents, from_cents
-from salesmart.operators.batches import related_rows
+from salesmart.operators.batches import prefiltered
 from salesmart.operators.rows import union_all
+from salesmart.operators.sizes import is_small
 from salesmart.schemas import (
     CUSTOMERS,
     ITEMS,
@@ -33,7 +34,7 @@ from salesmart.workspace import concurrently, materialize
 class SalesFactStream(StreamJob):
     """Appends the sales facts of each arriving item; ``source`` has the other six tables.
 
-    Those are cut down to the batch's keys as they are scanned, so only the batch is shuffled.
+    Each is scanned once per batch and cut down to its keys, so little but the batch is shuffled.
     """
 
     def __init__(
@@ -57,11 +58,10 @@ class SalesFactStream(StreamJob):
 
         def linked(name: str, parent: str = ITEMS) -> DataFrame:
             rows = self.source.read(name).select(*FACT_INPUTS[name])
-            return related_rows(rows, tables[parent], LAKE_KEYS[name])
+            rows = prefiltered(rows, tables[parent], LAKE_KEYS[name])
+            return rows if is_small(rows) else materialize(rows)
 
-        read_twice = (ORDERS, PAYMENTS, REVIEWS)
-        tables |= concurrently(self.spark, lambda name: materialize(linked(name)), read_twice)
-        tables |= {name: linked(name) for name in (SELLERS, PRODUCTS)}
+        tables |= concurrently(self.spark, linked, (ORDERS, PAYMENTS, REVIEWS, SELLERS, PRODUCTS))
         tables[CUSTOMERS] = linked(CUSTOMERS, parent=ORDERS)
         self.facts.write(batch_id, sales_facts(tables))
 
@@ -94,8 +94,8 @@ class HourlySales(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         sold = self._sales_by_order(batch, batch_id)
-        customers = related_rows(self.source.read(CUSTOMERS), sold, "customer_id")
-        gains = with_customer(sold, customers, "customer_state")
+        customers = self.source.read(CUSTOMERS).select("customer_id", "customer_state")
+        gains = with_customer(sold, prefiltered(customers, sold, "customer_id"), "customer_state")
         earlier = self.totals.read(before=batch_id).withColumn("cents", cents("sales_amount"))
         totals = (
             union_all([earlier, gains])
@@ -114,13 +114,12 @@ class HourlySales(StreamJob):
         """What each dated order in a batch adds to the ``items``, ``cents`` and ``orders``."""
         measures = F.count("*").alias("items"), F.sum(cents("price")).alias("cents")
         sold = self._settled(batch.groupBy("order_id").agg(*measures))
-        orders = dated_orders(related_rows(self.source.read(ORDERS), sold, "order_id"))
-        counted = related_rows(self.counted.read(before=batch_id), sold, "order_id")
-        placed = sold.join(orders, "order_id").join(
-            counted.withColumn("orders", F.lit(0)), "order_id", "left"
-        )
+        orders = self.source.read(ORDERS).select("order_id", "customer_id", PURCHASED)
+        counted = self.counted.read(before=batch_id).withColumn("orders", F.lit(0))
         return materialize(
-            placed.fillna({"orders": 1}).select(
-                *sold.columns, "orders", "customer_id", hour_start(PURCHASED).alias("hour_start")
-            )
+            sold.join(dated_orders(prefiltered(orders, sold, "order_id")), "order_id")
+            .join(prefiltered(counted, sold, "order_id"), "order_id", "left")
+            .fillna({"orders": 1})
+            .withColumn("hour_start", hour_start(PURCHASED))
+            .drop(PURCHASED)
         )

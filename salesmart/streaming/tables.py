@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from salesmart.files import VersionedFolder, children
 from salesmart.functions.dates import wall_clock
-from salesmart.operators.batches import related_rows
+from salesmart.operators.batches import prefiltered
 from salesmart.operators.joins import skew_join
 
 _BATCH = "_batch"
@@ -92,7 +92,7 @@ class UpsertTable(AppendTable):
     def find(self, condition: Column, before: int | None = None) -> DataFrame:
         """The current rows that meet a selective condition, without shuffling the other keys."""
         rows = self._scan(before)
-        versions = related_rows(rows, rows.where(condition), self.key, match_nulls=True)
+        versions = prefiltered(rows, rows.where(condition), self.key)
         return self._current(versions).where(condition).drop(_BATCH)
 
     def _current(self, rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The command line, from CSV files to a published star schema."""
 
+from pathlib import Path
+
 import pytest
 
 from salesmart.catalog import ready_made_queries
@@ -95,6 +97,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()
     assert [line.split(": ")[0] for line in lines] == list(ready_made_queries())
+    documented = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert [name for name in ready_made_queries() if f"`{name}`" not in documented] == []
 
 
 @pytest.mark.parametrize(
