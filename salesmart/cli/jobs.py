@@ -13,8 +13,8 @@ from salesmart.plans import upkeep
 from salesmart.plans.load import build_warehouse
 from salesmart.plans.nightly import backfill, run_nightly
 from salesmart.plans.publish import Releases
-from salesmart.quality.reconcile import compare_tables
-from salesmart.schemas import LAKE_TABLES, ORDER_CHANGES, PRODUCTS, REVIEWS, SELLER_CHANGES
+from salesmart.quality.reconcile import compare_tables, missed_orders
+from salesmart.schemas import LAKE_TABLES, ORDER_CHANGES, ORDERS, PRODUCTS, REVIEWS, SELLER_CHANGES
 from salesmart.sources.csv_files import (
     list_delivery,
     read_delivery,
@@ -42,6 +42,12 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     return backfill(source_of(spark, args), lake, warehouse_of(spark, args), args.first, args.last)
 
 
+@JOBS.add("missed-days", "source", "lake", "output")
+def _missed_days(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Name the purchase days with orders that the lake lacks."""
+    return missed_orders(source_of(spark, args).read(ORDERS), Lake(spark, args.lake).read(ORDERS))
+
+
 @JOBS.add("rebuild", "lake", "warehouse")
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Replace the star schema with one built from the whole lake."""

@@ -77,6 +77,11 @@ def daily_volume_monitor(spark: SparkSession, folder: str) -> DataFrame:
     return orders.daily_volumes(*read_tables(spark, folder, ORDERS))
 
 
+def missed_order_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The purchase days on which the change log has orders that the orders table lacks."""
+    return reconcile.missed_orders(*read_tables(spark, folder, ORDER_CHANGES, ORDERS))
+
+
 def city_name_conformance(spark: SparkSession, folder: str) -> DataFrame:
     """Every spelling of a city with the name to use for it."""
     return places.conform_city_names(*read_tables(spark, folder, CUSTOMERS, SELLERS, GEOLOCATION))

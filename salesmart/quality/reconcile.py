@@ -5,11 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import day_of
 from salesmart.functions.money import cents, from_cents
 from salesmart.operators.joins import skew_join
 from salesmart.operators.rows import union_all
 from salesmart.operators.slicing import Tables
-from salesmart.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
+from salesmart.schemas import (
+    CUSTOMERS,
+    ITEMS,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    PURCHASED,
+    REVIEWS,
+    SELLERS,
+)
 
 
 def compare_tables(source: Tables, lake: Tables) -> DataFrame:
@@ -37,6 +47,33 @@ def compare_tables(source: Tables, lake: Tables) -> DataFrame:
     return union_all(compare(name) for name in source).fillna(0)
 
 
+def missed_orders(known: DataFrame, landed: DataFrame) -> DataFrame:
+    """The purchase days with known orders whose id has not landed, which are the days to backfill.
+
+    An order counts on its earliest purchase day. No backfill finds those whose day is null.
+    """
+    sightings = [
+        known.select("order_id", PURCHASED, F.lit(False).alias("has_landed")),
+        landed.select("order_id", F.lit(True).alias("has_landed")),
+    ]
+    orders = (
+        union_all(sightings)
+        .dropna(subset="order_id")
+        .groupBy("order_id")
+        .agg(
+            day_of(F.min(PURCHASED)).alias("purchase_date"),
+            F.bool_or(~F.col("has_landed")).alias("is_known"),
+            F.bool_or("has_landed").alias("has_landed"),
+        )
+    )
+    return (
+        orders.where("is_known")
+        .groupBy("purchase_date")
+        .agg(F.count("*").alias("orders"), F.count_if(~F.col("has_landed")).alias("missed"))
+        .where(F.col("missed") > 0)
+    )
+
+
 def lost_items(
     orders: DataFrame,
     items: DataFrame,

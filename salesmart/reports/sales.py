@@ -42,23 +42,20 @@ def sales_rollup(
     )
     per_item = {"items": F.lit(1), "price": cents("price"), "freight": cents("freight_value")}
     sums = [F.sum(name).alias(name) for name in per_item]
-    order_categories = (
-        with_category(items, products)
-        .withColumns(per_item)
-        .groupBy("order_id", CATEGORY)
-        .agg(*sums)
-    )
-    whole_orders = order_categories.groupBy("order_id").agg(*sums)
-
-    measures = [*sums, F.count("*").alias("orders")]
-    details = skew_join(order_categories, placed, "order_id").groupBy(*groups, CATEGORY)
-    subtotals = skew_join(whole_orders, placed, "order_id").rollup(*groups)
-    level = len(groups) - F.bit_count(F.grouping_id())
-    levels = [
-        details.agg(*measures, F.lit(len(groups) + 1).alias("level")),
-        subtotals.agg(*measures, level.alias("level")),
-    ]
-    return union_all(levels).select(
+    sold = skew_join(with_category(items, products), placed, "order_id").withColumns(per_item)
+    whole, part = ["order_id", *groups], ["order_id", *groups, CATEGORY]
+    cells = (
+        sold.groupingSets([whole, part], *part)
+        .agg(*sums, (F.grouping(CATEGORY) == 1).alias("is_whole"))
+        .groupBy(*groups, CATEGORY, "is_whole")
+        .agg(*sums, F.count("*").alias("orders"))
+    )
+
+    subtotals, detail = list(range(len(groups) + 1)), [len(groups) + 1]
+    levels = F.when(F.col("is_whole"), F.lit(subtotals)).otherwise(F.lit(detail))
+    shown = [F.when(F.col("level") > n, F.col(name)).alias(name) for n, name in enumerate(groups)]
+    totals = cells.withColumn("level", F.explode(levels)).groupBy("level", *shown, CATEGORY)
+    return totals.agg(*sums, F.sum("orders").alias("orders")).select(
         "level",
         *groups,
         CATEGORY,

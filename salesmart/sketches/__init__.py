@@ -1 +1,11 @@
-"""Estimates from summaries of bounded size, for questions whose exact answer costs a shuffle."""
+"""Estimates from summaries of bounded size, for questions whose exact answer costs too much."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_MERGE_GROUPS = 256
+
+
+def merge_group() -> Column:
+    """A key by which to merge summaries first, so that no task merges one from every other task."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import day_of, month_key
@@ -16,6 +16,7 @@ from salesmart.operators.joins import skew_join
 from salesmart.operators.rows import merge_by_id
 from salesmart.operators.sizes import shuffle_tasks
 from salesmart.schemas import BUYER, CATEGORY, PURCHASED
+from salesmart.sketches import merge_group
 from salesmart.star.conformed import buyer_orders, with_category, with_customer
 from salesmart.workspace import materialize
 
@@ -26,8 +27,8 @@ SKETCH_BITS = 14
 
 def daily_buyer_sketches(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One ``sketch`` of the buyers of each purchase ``day``."""
-    days = buyer_orders(orders, customers).groupBy(day_of(PURCHASED).alias("day"))
-    return days.agg(_sketch_of_buyers().alias("sketch"))
+    purchases = buyer_orders(orders, customers).withColumn("day", day_of(PURCHASED))
+    return _buyer_sketches(purchases, "day")
 
 
 def buyers_by_period(sketches: DataFrame) -> DataFrame:
@@ -59,12 +60,9 @@ def category_overlap(
     after that, the work is one comparison of two sketches for each row of the result.
     """
     buyers = with_customer(merge_by_id(orders), customers, BUYER).select("order_id", BUYER)
-    sketches = materialize(
-        skew_join(with_category(items, products, "inner"), buyers, "order_id")
-        .dropna(subset=[BUYER, CATEGORY])
-        .groupBy(CATEGORY)
-        .agg(_sketch_of_buyers().alias("sketch"))
-    )
+    purchases = skew_join(with_category(items, products, "inner"), buyers, "order_id")
+    sketches = materialize(_buyer_sketches(purchases.dropna(subset=[BUYER, CATEGORY]), CATEGORY))
+
     # The result is cut into a square of tiles, so a sketch travels once per tile, not once per row.
     tasks = shuffle_tasks(sketches)
     side = math.isqrt(tasks) + 1
@@ -83,6 +81,8 @@ def category_overlap(
     )
 
 
-def _sketch_of_buyers() -> Column:
+def _buyer_sketches(purchases: DataFrame, by: str) -> DataFrame:
     # Hashed first, because a sketch skips empty text, which is an id like any other.
-    return F.theta_sketch_agg(F.xxhash64(BUYER), SKETCH_BITS)
+    sketch = F.theta_sketch_agg(F.xxhash64(BUYER), SKETCH_BITS).alias("sketch")
+    parts = purchases.select(by, BUYER, merge_group()).groupBy(by, "merge_group").agg(sketch)
+    return parts.groupBy(by).agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.schemas import CATEGORY
+from salesmart.sketches import merge_group
 from salesmart.star.conformed import with_category
 
 PERCENTILES = (1, 25, 50, 75, 90, 99)
-# Summaries are merged in this many groups first, so that no task merges one from every other task.
-_MERGE_GROUPS = 256
 
 
 def price_quantiles(
@@ -44,7 +43,7 @@ def heavy_hitters(items: DataFrame, one_in: int = 500) -> DataFrame:
     """
     tracked = 20 * one_in
     ids = items.select(
-        (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"),
+        merge_group(),
         F.col("seller_id").alias("seller"),
         F.col("product_id").alias("product"),
     ).unpivot("merge_group", ["seller", "product"], "kind", "entity_id")

@@ -1,5 +1,6 @@
 """The command line, from CSV files to a published star schema."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -51,6 +52,10 @@ def test_csv_files_reach_the_warehouse_night_by_night(spark, tmp_path):
     report = spark.read.parquet(str(tmp_path / "report"))
     assert bag(report, "missing_rows", "surplus_rows") == {(0, 0): 7}
 
+    load_csv(3, {ORDERS: "late,c,,2024-01-01 18:00:00,,,,"})
+    run("missed-days", *source, *lake, "--output", tmp_path / "missed")
+    assert bag(spark.read.parquet(str(tmp_path / "missed"))) == bag([(date(2024, 1, 1), 2, 1)])
+
 
 def test_an_export_can_be_validated_and_cleaned(spark, small_tables, tmp_path, capsys):
     main(["export-csv", PRODUCTS, "--source", small_tables, "--export", f"{tmp_path}/all"], spark)
