@@ -4,6 +4,8 @@ Spark broadcasts the keys of a small batch, and so filters the table while it sc
 batch it would shuffle the whole table, and a nightly load would sort all of history every night.
 Here such a batch's keys become a Bloom filter of bounded size, which drops most of the table during
 the scan. The exact join sees only what is left.
+
+A batch is read more than once, so store it first if it is costly to compute or may change.
 """
 
 from __future__ import annotations

@@ -82,6 +82,10 @@ def test_amounts_round_to_cents_before_they_are_summed(spark):
     assert evaluate(spark, "double", amounts, money.money_sum) == [0.29]
 
 
+def test_half_a_cent_rounds_away_from_zero(spark):
+    assert evaluate(spark, "double", [0.125, -0.125, 19.99], money.cents) == [13, -13, 1_999]
+
+
 def test_labels_ignore_case_and_outer_spaces(spark):
     labels = evaluate(spark, "string", [" Bank Slip ", "", " ", None], text.label)
     assert labels == ["bank slip", "unknown", "unknown", "unknown"]
