@@ -108,7 +108,7 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], np.diff(bounds)
 
 
-def binaries_of(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+def binaries_of(data: np.ndarray | bytes, sizes: np.ndarray) -> pa.Array:
     """Cut bytes into values of the given sizes; the inverse of ``bytes_of``."""
     buffers = [None, pa.py_buffer(offsets_of(sizes)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)

@@ -5,40 +5,130 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import lines, simhash, urls
+from salesmart.llm.bpe import Tokenizer
+from salesmart.llm.decontamination import find_contamination
+from salesmart.llm.html_examples import example_pages
+from salesmart.llm.html_extraction import extract_main_text, train_extractor
+from salesmart.llm.kernel_quality import score_quality
+from salesmart.llm.language_model import score_language
+from salesmart.llm.lines import remove_repeated_lines
+from salesmart.llm.personal_data import KINDS, find_personal_data
+from salesmart.llm.quality_rules import NgramModel, apply_quality_rules
+from salesmart.llm.simhash import near_duplicate_groups
 from salesmart.llm.tables import read_table, read_texts
+from salesmart.llm.urls import ALLOW, BLOCK, judge_urls
 
 # The sample crawl's policy, as host, path and verdict.
 URL_RULES = (
-    ("com", "/", urls.ALLOW),
-    ("example.com", "/en/", urls.BLOCK),
-    ("www.example.com", "/en/", urls.ALLOW),
-    ("net", "/es/", urls.BLOCK),
-    ("net", "/fr/", urls.BLOCK),
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
 )
+MIN_QUALITY_SCORE = 0.3
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint in hex, and the least id in its group of near copies."""
-    groups = simhash.near_duplicate_groups(read_texts(spark, folder, "documents"))
+    groups = near_duplicate_groups(read_texts(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the runs of lines that came earlier, and those runs as start:end."""
-    cleaned = lines.remove_repeated_lines(read_table(spark, folder, "documents"))
+    cleaned = remove_repeated_lines(read_table(spark, folder, "documents"))
     runs = _listed(F.col("removed_runs"), "start", "end").alias("removed_runs")
     return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines", runs)
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, and whether it is kept."""
+    model = NgramModel.fit(*(read_table(spark, folder, name) for name in ("documents", "labels")))
+    judged = apply_quality_rules(read_texts(spark, folder, "documents"), model)
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "probability")
+
+
+def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of the ids and of their decoded bytes."""
+    tokenizer = Tokenizer.load()
+    decoded = tokenizer.decode(tokenizer.encode(read_texts(spark, folder, "documents")))
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return decoded.select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words lie in benchmark passages, and from which items."""
+    docs, benchmark = read_texts(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("bigint").alias("n_hit"),
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability by words and by bytes, learnt from four fifths of all."""
+    scored = score_language(read_texts(spark, folder, "documents"), ~_in_fifth(1))
+    held_out = (~F.col("training")).alias("held_out")
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return scored.select("doc_id", held_out, *counts, "base_score", "score", "bits_per_byte")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and a digest of each document's plain identifiers, and all spans as kind:start:end."""
+    found = find_personal_data(read_texts(spark, folder, "documents"))
+    plain = F.filter("spans", lambda span: ~span["disguised"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda span: span["kind"] == kind)).cast("bigint")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(_listed(plain, "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed(F.col("spans"), "kind", "start", "end").alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good, learnt from the labels of four fifths of all."""
+    labels = read_table(spark, folder, "labels").where(~_in_fifth(0))
+    scored = score_quality(read_texts(spark, folder, "documents"), labels)
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
+    held_out = _in_fifth(0).alias("held_out")
+    return scored.select("doc_id", held_out, "score", predicted, "ridge_score")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's host and path, the longest of ``URL_RULES`` that fits, and the verdict."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
     rules = spark.tvf.inline(listed).toDF("host", "path", "verdict")
-    judged = urls.judge_urls(read_table(spark, folder, "pages"), rules)
+    judged = judge_urls(read_table(spark, folder, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's article as plain text, with one block on each line."""
+    tree = train_extractor(example_pages(spark))
+    extracted = extract_main_text(read_texts(spark, folder, "pages"), tree)
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def _in_fifth(remainder: int) -> Column:
+    """Whether a document is in one of five fixed parts of the corpus; one without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(remainder)
+
+
 def _listed(structs: Column, *fields: str) -> Column:
     def joined(struct: Column) -> Column:
         return F.concat_ws(":", *(struct[field] for field in fields))

@@ -84,7 +84,7 @@ def _path_key() -> Column:
 
 
 def _stacks(prefixes: DataFrame) -> DataFrame:
-    """The ``stack`` of items, outermost first, from each ``key`` at which an interval starts or ends.
+    """The ``stack`` of items, outermost first, after each ``key`` that starts or ends an interval.
 
     A start pushes and an end pops, so a running sum gives the stack's height, and each level up to
     that height holds the item last pushed to it. The byte 0xFF is in no text, and so ends an
