@@ -1,9 +1,9 @@
 """Exact counts of the baskets that two products share, without pairing up giant baskets.
 
 A basket is the set of products in one order. Pairing its products costs the square of its size,
-which one order holding much of the catalogue would make hopeless. So each of the largest baskets
-gets a bit, and each product a ``mask`` of those that hold it. What two products share there is then
-the bit count of their masks, and products with the same mask can be treated as one.
+which one order holding much of the catalogue would make hopeless. But products that lie in exactly
+the same giant baskets are alike as far as those go. They form a *cohort*, and the giants are
+counted once per pair of cohorts. There may be any number of giants.
 """
 
 from __future__ import annotations
@@ -13,91 +13,87 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import skew_join, tiled_join
+from salesmart.operators.joins import skew_join, tiled_join, with_key_in
 from salesmart.operators.rows import overall
 from salesmart.workspace import materialize
 
 GIANT_SIZE = 128
-MASK_BITS = 63
-_ATTRIBUTES = ("node", "baskets", "mask", "link_weight")
+COHORTS = ["cohort_a", "cohort_b"]
 
 
 @dataclass(frozen=True)
 class Baskets:
     """The baskets of a table of items.
 
-    ``members`` has each ``order_id``, ``product_id`` and basket ``size`` of the ordinary baskets
-    with at least two products. ``products`` has every ``product_id`` with a ``node`` number, its
-    number of ``baskets``, its ``mask``, and its ``link_weight``: the other products in its baskets,
-    counted once per basket. ``count`` is the number of baskets, and ``giants`` that of bits in use.
+    ``members`` has each ``order_id``, ``product_id`` and basket ``size`` of the baskets with at
+    least two products, and whether the basket ``is_giant``. ``products`` has every ``product_id``
+    with its number of ``baskets``, its ``cohort``, and its ``link_weight``: the other products in
+    its baskets, counted once per basket. ``count`` is the number of baskets.
     """
 
     members: DataFrame
     products: DataFrame
     count: Column
-    giants: int
 
     @classmethod
     def of(cls, items: DataFrame, giant_size: int = GIANT_SIZE) -> Baskets:
-        """Find the baskets. Large ones beyond the bits of a mask are paired up, in tiles."""
+        """Find the baskets. A cohort is known by 128 bits of hash of its giants, in any order."""
         contents = items.select("order_id", "product_id").dropna().distinct()
         sizes = contents.groupBy("order_id").agg(F.count("*").alias("size"))
         members = materialize(skew_join(contents, sizes, "order_id"))
+        members = members.withColumn("is_giant", F.col("size") >= giant_size)
 
-        large = members.where(F.col("size") >= giant_size).select("order_id", "size").distinct()
-        giants = [row.order_id for row in large.orderBy(F.desc("size"), "order_id").take(MASK_BITS)]
-        bits = [F.when(F.col("order_id") == giant, 1 << bit) for bit, giant in enumerate(giants)]
-        bit = F.coalesce(*bits, F.lit(0)).cast("bigint")
-
+        hashes = (F.when(F.col("is_giant"), F.xxhash64(F.lit(half), "order_id")) for half in (0, 1))
         products = members.groupBy("product_id").agg(
             F.count("*").alias("baskets"),
-            F.bit_or(bit).alias("mask"),
+            F.concat_ws("/", *(F.hex(F.bit_xor(half)) for half in hashes)).alias("cohort"),
             F.sum(F.col("size") - 1).alias("link_weight"),
         )
-        products = materialize(products.withColumn("node", F.monotonically_increasing_id()))
-        ordinary = members.where((bit == 0) & (F.col("size") > 1))
         count = overall(members, F.count_distinct("order_id"))
-        return cls(ordinary, products, count, len(giants))
-
-    def ordinary_pairs(self, least_baskets: int = 1) -> DataFrame:
-        """The pairs that share an ordinary basket, among products in at least so many baskets.
+        return cls(members.where(F.col("size") > 1), materialize(products), count)
 
-        A pair has its products' columns with the suffixes ``_a`` and ``_b``, the lesser id first.
-        It shares ``ordinary`` baskets, and ``shared`` with the giants counted in.
-        """
+    def overlaps(self, least_baskets: int = 1) -> Overlaps:
+        """What the products in at least so many baskets share; others are not paired."""
         frequent = self.products.where(F.col("baskets") >= least_baskets)
         members = skew_join(self.members, frequent, "product_id")
-        first, second = (members.select("order_id", "size", *side(end)) for end in "ab")
+
+        cohorts = members.where("is_giant").select("order_id", "cohort").distinct()
+        first, second = (cohorts.toDF("order_id", end) for end in COHORTS)
+        met = tiled_join(first, second, "order_id", spread_by="cohort_a")
+        meetings = materialize(met.groupBy(COHORTS).agg(F.count("*").alias("giants")))
+
+        ordinary = members.where(~F.col("is_giant"))
+        first, second = (ordinary.select("order_id", "size", *side(end)) for end in "ab")
         pairs = tiled_join(first, second, "order_id", spread_by="product_a", size="size")
-        ends = ["product_a", "product_b"]
-        attributes = [F.max(name).alias(name) for name in pairs.drop("order_id", *ends).columns]
-        counted = (
-            pairs.where(F.col("product_a") < F.col("product_b"))
-            .groupBy(ends)
-            .agg(F.count("*").alias("ordinary"), *attributes)
-        )
-        return counted.withColumn("shared", F.col("ordinary") + shared_giants())
+        pairs = pairs.where(F.col("product_a") < F.col("product_b")).drop("order_id")
+        pairs = skew_join(pairs.groupBy(pairs.columns).count(), meetings, COHORTS, "left")
+        pairs = pairs.fillna({"giants": 0}).withColumn("shared", F.col("count") + F.col("giants"))
+        return Overlaps(frequent, pairs.drop("count"), meetings)
 
-    def meeting_masks(self, least_giants: int = 1) -> DataFrame:
-        """Each ``mask_a`` and ``mask_b`` in use, in both orders, with so many bits in common."""
-        masks = self.products.where(F.bit_count("mask") >= least_giants).select("mask").distinct()
-        masks = masks.select("mask", F.explode(self.bits_of("mask")).alias("giant"))
-        first, second = (masks.withColumnRenamed("mask", f"mask_{end}") for end in "ab")
-        met = tiled_join(first, second, "giant", spread_by="mask_a")
-        return met.where(shared_giants() >= least_giants).select("mask_a", "mask_b").distinct()
 
-    def bits_of(self, mask: str) -> Column:
-        """The numbers of the giant baskets in a mask."""
-        numbers = F.lit(list(range(self.giants))).cast("array<int>")
-        return F.filter(numbers, lambda bit: F.bit_get(mask, bit) == 1)
+@dataclass(frozen=True)
+class Overlaps:
+    """The baskets that some ``products`` share.
+
+    ``pairs`` has those that share an ordinary basket, with their columns suffixed ``_a`` and ``_b``
+    and the lesser id first. They have ``shared`` baskets in common, ``giants`` of them giant.
+    ``meetings`` has the ``giants`` of each two cohorts that have any, in both orders.
+    """
+
+    products: DataFrame
+    pairs: DataFrame
+    meetings: DataFrame
+
+    def giant_pairs(self, partners: DataFrame, least_giants: int) -> DataFrame:
+        """Pair each product with the ``partners`` with which it has so many giants ``shared``."""
+        close = self.meetings.where(F.col("giants") >= least_giants)
+        first = materialize(skew_join(self.products.select(side("a")), close, "cohort_a"))
+        second = with_key_in(partners.select(side("b")), close, "cohort_b")
+        pairs = tiled_join(first, second, "cohort_b", spread_by="product_a")
+        return pairs.withColumn("shared", F.col("giants"))
 
 
 def side(end: str) -> list[Column]:
     """A product's columns as one end, ``a`` or ``b``, of a pair."""
-    attributes = [F.col(name).alias(f"{name}_{end}") for name in _ATTRIBUTES]
+    attributes = [F.col(name).alias(f"{name}_{end}") for name in ("baskets", "cohort")]
     return [F.col("product_id").alias(f"product_{end}"), *attributes]
-
-
-def shared_giants() -> Column:
-    """The number of giant baskets that hold both ends of a pair."""
-    return F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))).cast("bigint")

@@ -5,25 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.graphs.baskets import Baskets, shared_giants, side
+from salesmart.graphs.baskets import Baskets
 from salesmart.operators.components import connected_components, relabel
-from salesmart.operators.joins import skew_join, tiled_join
+from salesmart.operators.joins import skew_join
 from salesmart.operators.rows import union_all
 from salesmart.workspace import materialize
 
-_ITERATIONS_PER_WRITE = 5
+_ITERATIONS_PER_WRITE = 2
 
 
 def bought_together(baskets: Baskets, least_baskets: int = 3) -> DataFrame:
     """The pairs of products that share at least so many baskets, with confidence and lift."""
-    ends = ["product_a", "product_b", "baskets_a", "baskets_b"]
-    pairs = baskets.ordinary_pairs(least_baskets).where(F.col("shared") >= least_baskets)
-    if baskets.giants >= least_baskets:
-        in_giants = _giant_pairs(baskets, baskets.products, least_baskets)
-        in_giants = in_giants.where(F.col("product_a") < F.col("product_b"))
-        pairs = union_all([pairs, in_giants]).groupBy(ends).agg(F.max("shared").alias("shared"))
-
+    overlaps = baskets.overlaps(least_baskets)
     shared, first, second = F.col("shared"), F.col("baskets_a"), F.col("baskets_b")
+    pairs = (
+        union_all([overlaps.pairs, overlaps.giant_pairs(overlaps.products, least_baskets)])
+        .where((shared >= least_baskets) & (F.col("product_a") < F.col("product_b")))
+        .groupBy("product_a", "product_b", first, second)
+        .agg(F.max(shared).alias("shared"))
+    )
     return pairs.select(
         "product_a",
         "product_b",
@@ -42,15 +42,12 @@ def product_families(baskets: Baskets, least_baskets: int = 2, one_in: int = 20)
     Two products are linked if they share ``least_baskets`` baskets, and these are at least one in
     ``one_in`` of the baskets that hold either.
     """
-    pairs = baskets.ordinary_pairs(least_baskets)
-    if baskets.giants >= least_baskets:
-        # A product that giants alone link to any product of a mask is also linked to the rarest
-        # one, so links to the rarest connect the same families.
-        rarest = baskets.products.groupBy("mask").agg(
-            F.min(F.struct("baskets", "product_id", "node", "link_weight")).alias("rarest")
-        )
-        hubs = rarest.select("mask", "rarest.*")
-        pairs = union_all([pairs, _giant_pairs(baskets, hubs, least_baskets)])
+    overlaps = baskets.overlaps(least_baskets)
+    # A product that giants alone link to any product of a cohort is also linked to the rarest one,
+    # so links to the rarest connect the same families.
+    rarest = F.min(F.struct("baskets", "product_id")).alias("rarest")
+    hubs = overlaps.products.groupBy("cohort").agg(rarest).select("cohort", "rarest.*")
+    pairs = union_all([overlaps.pairs, overlaps.giant_pairs(hubs, least_baskets)])
 
     shared = F.col("shared")
     either = F.col("baskets_a") + F.col("baskets_b") - shared
@@ -68,73 +65,43 @@ def product_families(baskets: Baskets, least_baskets: int = 2, one_in: int = 20)
 def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank ``score`` and the ``neighbours`` of every product that shares a basket.
 
-    A link weighs as many baskets as hold both its products. A giant basket is not expanded into
-    links: its products pay into one pool, and each receives the pool less its own payment.
+    A link weighs as many baskets as hold both its products. No basket is expanded into links: its
+    products pay into one pool and each receives that pool, so an iteration is linear in the items.
     """
-    linked = baskets.products.where(F.col("link_weight") > 0)
-    start = 1 / max(linked.count(), 1)
-    links = materialize(_directed_links(baskets))
-    in_giants = linked.select(
-        "node", "link_weight", F.explode(baskets.bits_of("mask")).alias("giant")
-    )
+    linked = baskets.products.where(F.col("link_weight") > 0).select("product_id", "link_weight")
+    start, stakes = 1 / max(linked.count(), 1), materialize(_stakes(baskets.members, linked))
 
-    scores = linked.select("node", F.lit(start).alias("score"))
+    scores = linked.select("product_id", F.lit(start).alias("score"))
+    paid = F.sum(F.col("score") / F.col("link_weight")).alias("paid")
+    score = ((1 - damping) * start + damping * F.sum(F.col("paid") * F.col("times"))).alias("score")
     for iteration in range(1, iterations + 1):
-        flows = skew_join(links, scores, "node").select(
-            F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("flow")
-        )
-        if baskets.giants:
-            flows = union_all([flows, _pooled_flows(in_giants, scores)])
-        score = (1 - damping) * start + damping * F.sum("flow")
-        scores = flows.groupBy("node").agg(score.alias("score"))
-        if baskets.giants or iteration % _ITERATIONS_PER_WRITE == 0:
+        pools = skew_join(stakes, scores, "product_id").groupBy("pool").agg(paid)
+        scores = skew_join(stakes, pools, "pool").groupBy("product_id").agg(score)
+        if iteration % _ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
-    ranked = linked.join(_neighbour_counts(baskets, links), "node").join(scores, "node")
-    return ranked.select("product_id", "neighbours", "score")
+    return _neighbour_counts(baskets).join(scores, "product_id")
 
 
-def _giant_pairs(baskets: Baskets, partners: DataFrame, least_giants: int) -> DataFrame:
-    """Pair each product with those ``partners`` with which it shares so many giant baskets."""
-    first = skew_join(
-        baskets.products.select(side("a")), baskets.meeting_masks(least_giants), "mask_a"
-    )
-    pairs = tiled_join(materialize(first), partners.select(side("b")), "mask_b", "product_a")
-    return pairs.withColumn("shared", shared_giants())
-
-
-def _directed_links(baskets: Baskets) -> DataFrame:
-    """Each ordinary pair both ways, with the ``share`` of its score that a product sends along."""
-    ways = [
-        F.struct(
-            F.col(f"node_{source}").alias("node"),
-            F.col(f"node_{target}").alias("target"),
-            (F.col("ordinary") / F.col(f"link_weight_{source}")).alias("share"),
-        )
-        for source, target in ("ab", "ba")
-    ]
-    shares_giant = (F.col("shared") > F.col("ordinary")).alias("shares_giant")
-    return baskets.ordinary_pairs().select(F.inline(F.array(*ways)), shares_giant)
-
-
-def _pooled_flows(in_giants: DataFrame, scores: DataFrame) -> DataFrame:
-    payments = skew_join(in_giants, scores, "node").withColumn(
-        "paid", F.col("score") / F.col("link_weight")
-    )
-    pools = payments.groupBy("giant").agg(F.sum("paid").alias("pool"))
-    # There are no more pools than bits in a mask.
-    return payments.join(F.broadcast(pools), "giant").select(
-        "node", (F.col("pool") - F.col("paid")).alias("flow")
-    )
-
+def _stakes(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """Each ``pool`` that a product pays into, and how many ``times`` it receives that pool.
 
-def _neighbour_counts(baskets: Baskets, links: DataFrame) -> DataFrame:
-    found = links.where(~F.col("shares_giant")).select("node", F.lit(1).alias("count"))
-    if baskets.giants:
-        per_mask = baskets.products.groupBy(F.col("mask").alias("mask_b")).count()
-        others = (
-            skew_join(baskets.meeting_masks(), per_mask, "mask_b")
-            .groupBy(F.col("mask_a").alias("mask"))
-            .agg((F.sum("count") - 1).alias("count"))
-        )
-        found = union_all([found, skew_join(baskets.products, others, "mask")])
-    return found.groupBy("node").agg(F.sum("count").alias("neighbours"))
+    A product's own payment comes back with each of its baskets. A private pool, which it receives
+    minus that many times, takes them away again.
+    """
+    shared = members.select("product_id", F.concat(F.lit("order "), "order_id"), F.lit(1))
+    own = members.groupBy("product_id", F.concat(F.lit("own "), "product_id")).agg(-F.count("*"))
+    return skew_join(shared.union(own).toDF("product_id", "pool", "times"), linked, "product_id")
+
+
+def _neighbour_counts(baskets: Baskets) -> DataFrame:
+    overlaps = baskets.overlaps()
+    ends = F.explode(F.array("product_a", "product_b")).alias("product_id")
+    ordinary = overlaps.pairs.where(F.col("giants") == 0).select(ends, F.lit(1).alias("count"))
+    sizes = baskets.products.groupBy(F.col("cohort").alias("cohort_b")).count()
+    in_giants = (
+        skew_join(overlaps.meetings, sizes, "cohort_b")
+        .groupBy(F.col("cohort_a").alias("cohort"))
+        .agg((F.sum("count") - 1).alias("count"))
+    )
+    found = union_all([ordinary, skew_join(baskets.products, in_giants, "cohort")])
+    return found.groupBy("product_id").agg(F.sum("count").alias("neighbours"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.expected import expected_sql
 from salesmart.graphs import products, queries
-from salesmart.graphs.baskets import MASK_BITS, Baskets
+from salesmart.graphs.baskets import Baskets
 from salesmart.graphs.categories import frequent_category_sets
 from salesmart.schemas import ITEMS, PRODUCTS
 from salesmart.sources.tables import read_tables
@@ -16,7 +16,8 @@ from tests.support import assert_matches_sql, bag, frame
 def mixed_baskets(spark, awkward_tables):
     """Baskets of which the larger are treated as giants, so that both ways of counting meet."""
     baskets = Baskets.of(*read_tables(spark, awkward_tables, ITEMS), giant_size=3)
-    assert 10 < baskets.giants <= MASK_BITS and not baskets.members.isEmpty()
+    kinds = bag(baskets.members.select("order_id", "is_giant").distinct(), "is_giant")
+    assert kinds[(True,)] > 10 and kinds[(False,)] > 0
     return baskets
 
 
@@ -32,12 +33,22 @@ def test_giants_give_the_same_result_as_pairs(mixed_baskets, awkward_tables, ana
     assert_matches_sql(analysis(mixed_baskets), expected_sql(query), awkward_tables)
 
 
-def test_more_large_baskets_than_bits(spark):
+def test_giants_that_differ_share_their_common_products(spark):
     items = [(f"o{n}", "1", product) for n in range(70) for product in ("a", "b", f"p{n}")]
     baskets = Baskets.of(frame(spark, ITEMS, items), giant_size=3)
     assert bag(products.bought_together(baskets)) == bag([("a", "b", 70, 70, 70, 1, 1, 1)])
 
 
+@pytest.mark.parametrize("count", [1, 300])
+def test_any_number_of_large_baskets_takes_the_same_path(spark, count):
+    items = spark.range(count * 1_000).select(
+        F.floor(F.col("id") / 1_000).cast("string").alias("order_id"),
+        (F.col("id") % 1_000).cast("string").alias("product_id"),
+    )
+    overlaps = Baskets.of(items).overlaps()
+    assert overlaps.pairs.isEmpty() and bag(overlaps.meetings, "giants") == {(count,): 1}
+
+
 def test_two_orders_of_the_whole_catalogue_are_never_paired_up(spark):
     size = 100_000
     items = spark.range(2 * size).select(
