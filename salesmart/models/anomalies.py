@@ -27,7 +27,8 @@ SIGNALS = {
 }
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
-_LEAST_SALES_FOR_LIST_PRICE = 3
+# A product's own median price counts for half once it has this many sales.
+_PRICE_PRIOR_SALES = 2
 
 
 def score_unusual_orders(
@@ -111,15 +112,16 @@ def _order_signals(
 
 
 def _with_list_price(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the product's median price, or its category's if it has sold too rarely to have one."""
+    """Add the product's median price, drawn towards its category's the less often it has sold."""
     medians = items.groupBy("product_id").agg(
         _median("price").alias("median"), F.count("price").alias("sales")
     )
     medians = materialize(with_category(medians, products))
     typical = medians.groupBy(CATEGORY).agg(_median("median").alias("typical"))
-    own = F.when(F.col("sales") >= _LEAST_SALES_FOR_LIST_PRICE, F.col("median"))
+    trust = F.col("sales") ** 2 / (F.col("sales") ** 2 + _PRICE_PRIOR_SALES**2)
+    blended = F.sinh(trust * F.asinh("median") + (1 - trust) * F.asinh("typical"))
     prices = skew_join(medians, typical, CATEGORY, match_nulls=True).select(
-        "product_id", F.coalesce(own, "typical").alias("list_price")
+        "product_id", F.coalesce(blended, "typical").alias("list_price")
     )
     return skew_join(items, prices, "product_id", "left")
 

@@ -16,40 +16,44 @@ from salesmart.workspace import materialize
 # the weeks around it.
 _UNUSUAL_FACTOR = 2
 _WEEKS_AROUND = 4
-# A slope is only believed once it rests on this many days.
-_LEAST_DAYS_FOR_TREND = 56
+# A slope counts for half once it rests on this many days, and ever more fully with more.
+_TREND_PRIOR_DAYS = 21
 
 
 def forecast_demand(
-    orders: DataFrame, items: DataFrame, products: DataFrame, horizon: Period, trend_days: int = 364
+    orders: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    horizon: Period,
+    half_life_days: float = 120,
 ) -> DataFrame:
     """Forecast the units of every category that sold before the horizon, beside the actual units.
 
-    The forecast is a straight line through the category's last ``trend_days``, times the weekly
-    rhythm of the whole shop. Promotions and outages are found in the shop's total, where chance
-    matters least, and are left out of both.
+    The forecast is a straight line through the category's whole history, in which a day's weight
+    halves every ``half_life_days``, times the weekly rhythm of the whole shop. Promotions and
+    outages are found in the shop's total, where chance matters least, and are left out of both.
     """
     daily = materialize(daily_category_sales(orders, items, products).drop("cents"))
     history = daily.where(F.col("sales_date") < horizon.first)
-    days = materialize(_ordinary_days(history, horizon, trend_days))
+    days = materialize(_ordinary_days(history, horizon))
 
-    # Least squares with each day weighted by its rhythm. Days on which a category sold nothing add
-    # nothing to its sums, so they need no rows.
+    # Least squares with each day weighted by its rhythm and recency. Days on which a category sold
+    # nothing add nothing to its sums, so they need no rows.
     rhythm, age, units = F.col("rhythm"), F.col("age"), F.col("units")
+    recency = F.pow(2, (age - F.lit(days.agg(F.max(age)).first()[0])) / half_life_days)
     sums = (
         skew_join(history, days, "sales_date", "left")
         .groupBy(CATEGORY)
-        .agg(F.sum(F.when(age.isNotNull(), units)).alias("y"), F.sum(age * units).alias("xy"))
+        .agg(F.sum(recency * units).alias("y"), F.sum(recency * age * units).alias("xy"))
     )
     moments = F.struct(
-        F.count("*").alias("days"),
-        F.sum(rhythm).alias("w"),
-        F.sum(rhythm * age).alias("x"),
-        F.sum(rhythm * age * age).alias("xx"),
+        F.sum(recency * rhythm).alias("w"),
+        F.sum(recency * rhythm * age).alias("x"),
+        F.sum(recency * rhythm * age * age).alias("xx"),
     )
     w, x, xx, y, xy = map(F.col, ("shop.w", "shop.x", "shop.xx", "y", "xy"))
-    enough = F.col("shop.days") >= _LEAST_DAYS_FOR_TREND
-    slope = F.when(enough, F.try_divide(w * xy - x * y, w * xx - x * x)).otherwise(0)
+    doubt = w * w * _TREND_PRIOR_DAYS**2 / 12
+    slope = F.try_divide(w * xy - x * y, w * xx - x * x + doubt)
     lines = sums.withColumn("shop", overall(days, moments)).select(
         CATEGORY, slope.alias("slope"), F.try_divide(y - slope * x, w).alias("level")
     )
@@ -69,8 +73,8 @@ def forecast_demand(
     )
 
 
-def _ordinary_days(history: DataFrame, horizon: Period, trend_days: int) -> DataFrame:
-    """The recent days to learn from, with their negative ``age`` and their weekday's ``rhythm``."""
+def _ordinary_days(history: DataFrame, horizon: Period) -> DataFrame:
+    """The days to learn from, with their negative ``age`` and their weekday's ``rhythm``."""
     sold = history.groupBy("sales_date").agg(F.sum("units").alias("total"))
     totals = every_day(sold, "sales_date").join(sold, "sales_date", "left").fillna(0)
     totals = totals.withColumns(
@@ -84,7 +88,7 @@ def _ordinary_days(history: DataFrame, horizon: Period, trend_days: int) -> Data
     by_chance = F.abs(total - usual) <= 8 * F.sqrt(usual + 1)
     is_ordinary = by_chance | total.between(usual / _UNUSUAL_FACTOR, usual * _UNUSUAL_FACTOR)
 
-    ordinary = totals.where(is_ordinary & (F.col("age") >= -trend_days))
+    ordinary = totals.where(is_ordinary)
     rhythm = F.try_divide("weekday_mean", overall(ordinary, F.avg("total")))
     return ordinary.withColumn("weekday_mean", F.avg("total").over(same_weekday)).select(
         "sales_date", "weekday", "age", rhythm.alias("rhythm")

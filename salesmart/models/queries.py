@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.defaults import CUTOFF, HORIZON
 from salesmart.models import anomalies, demand, depots, recommendations, reviews, shipping, weights
+from salesmart.models.topics import discover_topics
 from salesmart.period import Period
 from salesmart.schemas import (
     CUSTOMERS,
@@ -44,7 +45,7 @@ def review_sentiment_model(spark: SparkSession, folder: str, cutoff: date = CUTO
 
 def review_topics(spark: SparkSession, folder: str) -> DataFrame:
     """The main theme of each commented review."""
-    return reviews.discover_topics(*read_tables(spark, folder, REVIEWS))
+    return discover_topics(*read_tables(spark, folder, REVIEWS))
 
 
 def product_weight_imputation(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,9 @@
-"""Models of what reviews say: whether the writer is unhappy, and what about."""
+"""A model of whether the writer of a review is unhappy."""
 
 from __future__ import annotations
 
 from datetime import date
 
-import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +11,6 @@ from salesmart.functions.dates import wall_clock
 from salesmart.functions.text import words
 from salesmart.operators.joins import skew_join
 from salesmart.operators.rows import overall
-from salesmart.operators.sizes import shuffle_tasks
 from salesmart.schemas import COMMENT
 from salesmart.star.conformed import LOW_SCORE
 from salesmart.workspace import materialize
@@ -25,8 +20,6 @@ _CLEAR_SCORES = (1, 2, 4, 5)
 _PRIOR_REVIEWS = 5
 # Evidence is summed as whole millionths, so that equal texts get exactly equal sums.
 _SCALE = 1_000_000
-_TERMS_PER_TOPIC = 8
-_LEAST_REVIEWS_PER_STEP = 4_000
 
 
 def predict_sentiment(reviews: DataFrame, cutoff: date) -> DataFrame:
@@ -77,70 +70,5 @@ def predict_sentiment(reviews: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def discover_topics(
-    reviews: DataFrame,
-    topics: int = 8,
-    vocabulary_size: int = 20_000,
-    iterations: int = 20,
-    seed: int = 1,
-) -> DataFrame:
-    """Tag each distinct review that has words with its main theme, by latent Dirichlet allocation.
-
-    ``topic`` numbers the theme from 1, ``topic_terms`` are its most telling words, and
-    ``topic_share`` is how much of the review it explains. All three are null for a review that has
-    only words too rare or too common to tell themes apart.
-    """
-    commented = reviews.dropna(how="all", subset=COMMENT).distinct()
-    texts = commented.select(
-        "review_id", "order_id", "review_score", words(*COMMENT).alias("words")
-    )
-    texts = materialize(texts.where(F.array_size("words") > 0))
-    count = texts.count()
-    vocabulary = _vocabulary(texts, count, vocabulary_size)
-    if not vocabulary:
-        kinds = {"topic": "int", "topic_share": "double", "topic_terms": "string"}
-        return texts.drop("words").withColumns({n: F.lit(None).cast(k) for n, k in kinds.items()})
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    counted = counter.transform(texts.repartition(shuffle_tasks(texts)))
-    # Training steps take mini-batches, which together are at least as large as all reviews.
-    batch_share = min(max(_LEAST_REVIEWS_PER_STEP / count, 1 / iterations), 1.0)
-    allocation = LDA(
-        k=topics, maxIter=iterations, seed=seed, subsamplingRate=batch_share, learningOffset=1.0
-    )
-    model = allocation.fit(counted)
-    terms = _telling_terms(model.topicsMatrix().toArray(), vocabulary)
-
-    share = F.nullif(F.array_max("shares"), F.lit(0.0))
-    topic = F.array_position("shares", share).cast("int")
-    return (
-        model.transform(counted)
-        .withColumn("shares", vector_to_array("topicDistribution"))
-        .select(
-            "review_id",
-            "order_id",
-            "review_score",
-            topic.alias("topic"),
-            share.alias("topic_share"),
-            F.get(F.lit(terms), topic - 1).alias("topic_terms"),
-        )
-    )
-
-
 def _log_odds(share: Column) -> Column:
     return F.log(share / (1 - share))
-
-
-def _vocabulary(texts: DataFrame, count: int, size: int) -> list[str]:
-    """The commonest words that occur in at least five reviews, but in at most a fifth of them."""
-    uses = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = uses.where(F.col("count").between(5, count / 5))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(size)]
-
-
-def _telling_terms(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """For each column of a word-by-topic matrix, the words common there but not overall."""
-    in_topic = weights / weights.sum(axis=0)
-    everywhere = weights.sum(axis=1, keepdims=True) / weights.sum()
-    best = np.argsort(-in_topic * np.log(in_topic / everywhere), axis=0)[:_TERMS_PER_TOPIC]
-    return [" ".join(vocabulary[index] for index in indices) for indices in best.T]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 from datetime import date
 
@@ -20,7 +21,6 @@ from salesmart.workspace import materialize
 
 # A seller's record counts for half once it has this many orders; until then the average leads.
 _SELLER_PRIOR_ORDERS = 3
-_LONGEST_DAYS = 365
 
 
 @dataclass(frozen=True)
@@ -99,7 +99,7 @@ def predict_delivery_days(shipments: Shipments, cutoff: date) -> DataFrame:
     days = _days_after_purchase(DELIVERED)
     orders = _order_features(shipments, days.isNotNull() & (F.col(DELIVERED) < wall_clock(cutoff)))
     upcoming = orders.where(F.col(PURCHASED) >= wall_clock(cutoff))
-    predicted = F.least(F.greatest(F.expm1("estimate"), F.lit(0)), F.lit(_LONGEST_DAYS))
+    predicted = F.least(F.greatest(F.expm1("estimate"), F.lit(0)), F.lit(sys.float_info.max))
     return estimate(orders.where("is_example"), F.log1p(days), upcoming).select(
         "order_id", days.alias("actual_days"), predicted.alias("predicted_days")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salesmart.defaults import CUTOFF
 from salesmart.expected import with_views
 from salesmart.models import anomalies, demand, queries, recommendations, reviews, shipping, weights
+from salesmart.models.topics import discover_topics
 from salesmart.period import Period
 from salesmart.schemas import (
     CUSTOMERS,
@@ -114,7 +115,7 @@ def test_topics_recover_planted_themes(spark):
         for name, vocabulary in themes.items()
         for n in range(150)
     ] + [("rare", "none", 3, "unheard"), ("wordless", "none", 3, "123")]
-    tagged = reviews.discover_topics(frame(spark, REVIEWS, rows), topics=5).toPandas()
+    tagged = discover_topics(frame(spark, REVIEWS, rows), topics=5).toPandas()
 
     assert tagged[tagged.topic.isna()].review_id.tolist() == ["rare"]
     assert tagged.topic_terms.isna().equals(tagged.topic.isna())
@@ -124,6 +125,23 @@ def test_topics_recover_planted_themes(spark):
     assert np.mean(named) > 0.95
 
 
+def test_themes_that_fill_a_third_of_the_reviews_each_are_found(spark):
+    themes = {"late": "the parcel came late", "box": "the box was torn", "fit": "the shoes pinch"}
+    rows = [(f"{n}", name, 3, None, text) for name, text in themes.items() for n in range(100)]
+    tagged = bag(discover_topics(frame(spark, REVIEWS, rows)), "order_id", "topic")
+    assert set(tagged.values()) == {100} and {topic for _, topic in tagged} == {1, 2, 3}
+
+
+def test_no_word_of_a_large_vocabulary_is_lost(spark):
+    letters = str.maketrans("0123456789", "abcdefghij")
+    rare = [("late" if n % 2 else "torn", str(n).translate(letters)) for n in range(25_000)]
+    rows = [(word, theme, 3, None, f"{theme} {theme}ly {word}") for theme, word in rare]
+    rows += [(word, theme, 3, None, word) for theme, word in rare]
+    tagged = bag(discover_topics(frame(spark, REVIEWS, rows), iterations=3), "order_id", "topic")
+    topics = [topic for _, topic in tagged]
+    assert tagged.total() == 50_000 and None not in topics and len(set(topics)) == len(topics)
+
+
 def test_estimated_weights_beat_the_median(spark, large_tables):
     rows = queries.product_weight_imputation(spark, large_tables).toPandas()
     error = np.log(rows.estimated_weight_g / rows.known_weight_g).abs().mean()
@@ -179,12 +197,33 @@ def test_a_buyer_gets_fewer_picks_only_if_fewer_exist(spark):
     assert bag(picks, "pick_rank") == bag([(1,), (2,), (3,)])
 
 
-def test_forecast_is_near_the_total_and_beats_the_mean(spark, large_tables):
+def test_forecast_is_near_the_total(spark, large_tables):
     rows = queries.category_demand_forecast(spark, large_tables).toPandas()
     assert rows.forecast_units.sum() == pytest.approx(rows.actual_units.sum(), rel=0.1)
     assert set(rows.groupby("product_category_name", dropna=False).size()) == {28}
 
 
+def test_forecast_of_a_large_noisy_shop_beats_the_mean(spark):
+    random, start, days = np.random.default_rng(5), date(2023, 1, 2), np.arange(731)
+    usual = (1 + days / 400) * np.where(days % 7 >= 5, 0.7, 1.1) * np.where(days == 697, 12, 1)
+    expected = np.outer(130 / np.arange(1, 21), usual)
+    units = random.poisson(expected * random.gamma(25, 0.04, expected.shape))
+    history = units[:, :703]
+    assert history.sum() >= 500_000
+
+    orders = [(f"{day}", "c", "", f"{start + timedelta(day)}") for day in range(731)]
+    cells = [(f"{day}", f"{kind}", int(count)) for (kind, day), count in np.ndenumerate(units)]
+    items = frame(spark, "order_id string, product_id string, count int", cells)
+    items = items.withColumn("price", F.explode(F.array_repeat(F.lit(1.0), F.col("count"))))
+    products = frame(spark, PRODUCTS, [(f"{kind}", f"{kind}") for kind in range(20)])
+    horizon = Period(start + timedelta(703), start + timedelta(730))
+    rows = demand.forecast_demand(frame(spark, ORDERS, orders), items, products, horizon).toPandas()
+
+    means = history.mean(axis=1)[rows.product_category_name.astype(int)]
+    error = (rows.actual_units - rows.forecast_units).abs().sum()
+    assert len(rows) == 20 * 28 and error <= 0.75 * (rows.actual_units - means).abs().sum()
+
+
 def test_forecast_follows_trend_and_week_but_not_a_promotion(spark):
     start = date(2024, 1, 1)
 
