@@ -8,8 +8,10 @@ from salesmart.functions import ColumnOrName, as_column
 
 def cents_or_null(amount: ColumnOrName) -> Column:
     """An amount rounded to the nearest cent, halves away from zero; null stays null."""
-    # Spark's round takes every double through its decimal text, which costs more than summing it.
-    return (as_column(amount) * 100 + F.signum(amount) * 0.5).cast("bigint")
+    amount = as_column(amount)
+    # Only its decimal digits show that 1.005 is a half. They are costly, and whole cents skip them.
+    nearest, by_digits = F.rint(amount * 100), F.rint(F.round(amount, 2) * 100)
+    return F.when(nearest / 100 == amount, nearest).otherwise(by_digits).cast("bigint")
 
 
 def cents(amount: ColumnOrName) -> Column:

@@ -16,7 +16,7 @@ WITH stored AS (
 SELECT purchase_month,
     count(*) FILTER (NOT is_after) AS rows_before,
     count(*) FILTER (is_after) AS rows_after,
-    coalesce(sum(round(sales_amount * 100)) FILTER (NOT is_after), 0) / 100 AS sales_before,
-    coalesce(sum(round(sales_amount * 100)) FILTER (is_after), 0) / 100 AS sales_after
+    coalesce(sum((sales_amount::VARCHAR::DECIMAL(18, 2) * 100)::BIGINT) FILTER (NOT is_after), 0) / 100 AS sales_before,
+    coalesce(sum((sales_amount::VARCHAR::DECIMAL(18, 2) * 100)::BIGINT) FILTER (is_after), 0) / 100 AS sales_after
 FROM (SELECT *, false AS is_after FROM stored UNION ALL SELECT *, true FROM restated)
 GROUP BY purchase_month

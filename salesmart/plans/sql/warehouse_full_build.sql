@@ -12,5 +12,5 @@ WITH dimension_rows(table_name, row_key) AS (
 SELECT table_name, row_key, count(*) AS row_count, NULL::DOUBLE AS sales_amount
 FROM dimension_rows GROUP BY table_name, row_key
 UNION ALL
-SELECT 'fact_sales', order_id, count(*), coalesce(sum(round(sales_amount * 100)), 0) / 100
+SELECT 'fact_sales', order_id, count(*), coalesce(sum((sales_amount::VARCHAR::DECIMAL(18, 2) * 100)::BIGINT), 0) / 100
 FROM all_facts GROUP BY order_id

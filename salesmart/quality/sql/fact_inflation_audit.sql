@@ -1,6 +1,6 @@
 WITH built AS (
     SELECT order_id, count(*) AS fact_rows,
-        coalesce(sum(round(sales_amount * 100)), 0) AS fact_cents
+        coalesce(sum((sales_amount::VARCHAR::DECIMAL(18, 2) * 100)::BIGINT), 0) AS fact_cents
     FROM all_facts GROUP BY order_id
 ), sold AS (
     SELECT order_id, count(*) AS item_rows, sum(price_cents) AS cents

@@ -1,4 +1,4 @@
 SELECT *,
-    coalesce(round(price * 100), 0)::BIGINT AS price_cents,
-    coalesce(round(freight_value * 100), 0)::BIGINT AS freight_cents
+    coalesce((price::VARCHAR::DECIMAL(18, 2) * 100)::BIGINT, 0) AS price_cents,
+    coalesce((freight_value::VARCHAR::DECIMAL(18, 2) * 100)::BIGINT, 0) AS freight_cents
 FROM order_items

@@ -1 +1 @@
-SELECT *, coalesce(round(payment_value * 100), 0)::BIGINT AS payment_cents FROM order_payments
+SELECT *, coalesce((payment_value::VARCHAR::DECIMAL(18, 2) * 100)::BIGINT, 0) AS payment_cents FROM order_payments

@@ -1,5 +1,5 @@
 WITH paid AS (
-    SELECT order_id, sum(round(payment_value * 100)::BIGINT) / 100 AS total_amount
+    SELECT order_id, sum((payment_value::VARCHAR::DECIMAL(18, 2) * 100)::BIGINT) / 100 AS total_amount
     FROM order_payments GROUP BY order_id
 )
 SELECT strftime(order_purchase_timestamp, '%Y%m%d') AS date_id, order_id, order_item_id, product_id,
