@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.files import append_options
+from salesmart.files import append_options, exists
 from salesmart.landing.records import (
     BAD_VALUE,
     DECIMAL,
@@ -20,6 +21,7 @@ from salesmart.landing.records import (
     parsed,
     rejected_records,
 )
+from salesmart.operators.joins import with_key_in, without_key_in
 from salesmart.operators.rows import drop_incomplete, union_all
 from salesmart.schemas import PRODUCTS, SOURCE_SCHEMAS
 from salesmart.sources.csv_files import split_files
@@ -36,12 +38,17 @@ def load_delivery(
     quarantine: str,
     *,
     tables: Iterable[str] = tuple(SOURCE_SCHEMAS),
+    ledger: str | None = None,
     complete_products_only: bool = False,
 ) -> None:
     """Append the acceptable records to their source tables, and the rest to a quarantine folder.
 
     Absent ``tables`` are created, even if the delivery has nothing for them. The text is parsed
     once and stored by table, so each table's write reads only its own records.
+
+    With a ``ledger`` folder, which belongs to one target, each write notes the names and contents
+    of its files there and skips those noted before. A load that failed halfway can then be run
+    again.
     """
     checked = check_records(records.select("file_name", "table_name", "record", "fields"))
     if complete_products_only:
@@ -54,9 +61,15 @@ def load_delivery(
     spark = records.sparkSession
     with tidy(spark):
         stored = materialize(checked, "table_name")
-        rejected = rejected_records(stored).hint("rebalance")
-        rejected.write.options(**append_options()).parquet(quarantine, "append")
-        concurrently(spark, lambda name: target.append(name, accepted_rows(stored, name)), tables)
+        with _once(stored.where(is_rejected), ledger, "quarantine") as due:
+            rejected = rejected_records(due).hint("rebalance")
+            rejected.write.options(**append_options()).parquet(quarantine, "append")
+
+        def load(name: str) -> None:
+            with _once(stored.where(F.col("table_name") == name), ledger, name) as due:
+                target.append(name, accepted_rows(due, name))
+
+        concurrently(spark, load, tables)
 
 
 def validate_files(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -114,5 +127,20 @@ def infer_schemas(files: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def _once(records: DataFrame, ledger: str | None, step: str) -> Iterator[DataFrame]:
+    """Give the records of the files that a step has not had, and note them if it succeeds."""
+    if ledger is None:
+        yield records
+        return
+    spark, path, file = records.sparkSession, f"{ledger}/{step}", ["file_name", "table_name"]
+    content = F.sum(F.xxhash64("record", "fields").cast("decimal(28,0)")).alias("content")
+    files = records.groupBy(file).agg(content)
+    if exists(spark, path):
+        files = without_key_in(files, spark.read.schema(files.schema).parquet(path), files.columns)
+    yield with_key_in(records, files, file)
+    files.write.options(**append_options()).parquet(path, "append")
+
+
 def _matching_header(records: DataFrame) -> DataFrame:
     return records.where(F.array_size("fields") == F.array_size("header"))

@@ -34,6 +34,8 @@ DIALECT = {
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
 _RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
 _MISSHAPEN = "_misshapen"
+# The parser reserves a slot per field and fails its task beyond them, at 20,480 by default.
+_MOST_FIELDS = 2**22
 
 
 def write_csv(rows: DataFrame, folder: str) -> str:
@@ -83,6 +85,7 @@ def read_records(
     names = list(names or columns_of(table))
     schema = StructType([StructField(name, StringType()) for name in [*names, _MISSHAPEN]])
     options = {**DIALECT, "multiLine": multi_line, "columnNameOfCorruptRecord": _MISSHAPEN}
+    options["maxColumns"] = _MOST_FIELDS
     fields = F.array(*(F.coalesce(name, F.lit("")) for name in names))
     rewritten = F.array_join(F.transform(fields, _quoted_if_needed), ",")
     return (

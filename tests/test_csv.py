@@ -166,3 +166,27 @@ def test_a_strict_read_fails_on_a_bad_record(spark, tmp_path):
     (tmp_path / "payments.csv").write_text(",".join(columns_of(PAYMENTS)) + "\no,1,voucher,two,1\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
         read_csv(spark, str(tmp_path), SCHEMAS[PAYMENTS], multi_line=False).collect()
+
+
+def test_a_load_that_failed_halfway_can_be_run_again(spark, tmp_path, monkeypatch):
+    target, append = ParquetSource(spark, str(tmp_path)), ParquetSource.append
+    quarantine = str(tmp_path / "quarantine")
+
+    def load(payment):
+        bodies = {PAYMENTS: f"{payment},1,voucher,1,2.5\ntoo,short", PRODUCTS: "p,,,,,,,,"}
+        files = [(name, name, f"{','.join(columns_of(name))}\n{bodies[name]}") for name in bodies]
+        records, ledger = split_files(frame(spark, CSV_FILES, files)), f"{quarantine}/_loaded"
+        delivery.load_delivery(records, target, quarantine, tables=bodies, ledger=ledger)
+
+    def append_or_stop(self, name, rows):
+        if name == PRODUCTS:
+            raise InterruptedError(name)
+        append(self, name, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ParquetSource, "append", append_or_stop)
+        load("a")
+    load("a")
+    assert (target.read(PRODUCTS).count(), spark.read.parquet(quarantine).count()) == (1, 1)
+    load("b")
+    assert bag(target.read(PAYMENTS), "order_id") == bag("ab")
