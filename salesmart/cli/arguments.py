@@ -42,6 +42,7 @@ _GROUPS = {
         ),
     },
     "lake": {"--lake": dict(required=True, help="folder of the lake")},
+    "from_lake": {"--from-lake": dict(action="store_true", help="--source is a lake's folder")},
     "warehouse": {
         "--warehouse": dict(required=True, help="folder for the warehouse's files"),
         "--database": dict(default="default", help="catalog database of the warehouse"),

@@ -22,7 +22,7 @@ from salesmart.sources.csv_files import (
     read_records,
     write_csv,
 )
-from salesmart.sources.lake import Lake
+from salesmart.sources.lake import ORDER_INDEX, Lake
 from salesmart.star.schema import star_schema
 
 JOBS = Commands()
@@ -90,8 +90,8 @@ def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """Print the lake's folders that merges and compaction have replaced, for a retention policy."""
     lake = Lake(spark, args.lake)
-    for name in LAKE_TABLES:
-        for path in lake.folder(name).superseded():
+    for name in (*LAKE_TABLES, ORDER_INDEX):
+        for path in lake.superseded(name):
             print(path)
 
 
@@ -123,13 +123,14 @@ def _validate_csv(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @JOBS.add("load-csv", "files", "source", "quarantine")
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
-    """Append CSV files to the source tables, and set bad records aside."""
+    """Append CSV files to the source tables, once each, and set bad records aside."""
     paths = dict(args.files)
     delivery.load_delivery(
         read_delivery(spark, paths, multi_line=not args.single_line),
         source_of(spark, args),
         args.quarantine,
         tables=paths,
+        ledger=f"{args.quarantine}/_loaded",
         complete_products_only=args.complete_products_only,
     )
 

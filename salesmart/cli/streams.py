@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from salesmart.cli.arguments import Commands, source_of
 from salesmart.schemas import ITEMS, ORDER_CHANGES, ORDERS, REVIEWS
 from salesmart.sources.lake import Lake
+from salesmart.sources.tables import Source
 from salesmart.streaming.ingest import CsvLanding, LateOrderDiversion, OrderLanding
 from salesmart.streaming.job import csv_arrivals, parquet_arrivals
 from salesmart.streaming.reviews import ReviewMatch
@@ -40,24 +41,24 @@ def _late_orders(spark: SparkSession, args: Namespace) -> None:
     job.start(parquet_arrivals(spark, args.inbox, ORDERS)).awaitTermination()
 
 
-@STREAMS.add("stream-facts", "stream", "source")
+@STREAMS.add("stream-facts", "stream", "source", "from_lake")
 def _facts(spark: SparkSession, args: Namespace) -> None:
     """Append the sales facts of arriving items."""
-    job = SalesFactStream(spark, args.root, source_of(spark, args), args.interval)
+    job = SalesFactStream(spark, args.root, _tables_of(spark, args), args.interval)
     job.start(parquet_arrivals(spark, args.inbox, ITEMS)).awaitTermination()
 
 
-@STREAMS.add("stream-hourly-sales", "stream", "source")
+@STREAMS.add("stream-hourly-sales", "stream", "source", "from_lake")
 def _hourly_sales(spark: SparkSession, args: Namespace) -> None:
     """Keep totals by hour and customer state from arriving items."""
-    job = HourlySales(spark, args.root, source_of(spark, args), args.interval)
+    job = HourlySales(spark, args.root, _tables_of(spark, args), args.interval)
     job.start(parquet_arrivals(spark, args.inbox, ITEMS)).awaitTermination()
 
 
-@STREAMS.add("stream-sessions", "stream", "source")
+@STREAMS.add("stream-sessions", "stream", "source", "from_lake")
 def _sessions(spark: SparkSession, args: Namespace) -> None:
     """Keep each buyer's shopping sessions from arriving orders."""
-    job = BuyerSessions(spark, args.root, source_of(spark, args), interval=args.interval)
+    job = BuyerSessions(spark, args.root, _tables_of(spark, args), interval=args.interval)
     job.start(parquet_arrivals(spark, args.inbox, ORDERS)).awaitTermination()
 
 
@@ -81,3 +82,7 @@ def _reviews(spark: SparkSession, args: Namespace) -> None:
     job = ReviewMatch(spark, args.root, interval=args.interval)
     reviews = parquet_arrivals(spark, args.review_inbox, REVIEWS)
     job.start(parquet_arrivals(spark, args.inbox, ORDERS), reviews).awaitTermination()
+
+
+def _tables_of(spark: SparkSession, args: Namespace) -> Source:
+    return Lake(spark, args.source) if args.from_lake else source_of(spark, args)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 import secrets
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -48,6 +48,22 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Create a small text file, and fail if it is already there."""
+    system, location = file_system(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write("".join(f"{line}\n" for line in lines).encode())
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a small text file; none if it is absent."""
+    system, location = file_system(spark, path)
+    if not system.exists(location):
+        return []
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode().splitlines()
+
+
 def append_options() -> dict[str, str]:
     """Write options with which an append commits its own files only, and none before its end.
 

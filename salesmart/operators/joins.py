@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators import Keys, key_list
-from salesmart.operators.sizes import is_small, shuffle_tasks
+from salesmart.operators.sizes import shuffle_tasks
 
 ROWS_PER_TILE = 256
 
@@ -50,6 +50,18 @@ def without_key_in(
     return skew_join(rows, _keys_of(other, on), on, "left_anti", match_nulls=match_nulls)
 
 
+def new_rows(
+    batch: DataFrame, table: DataFrame, on: Keys, *, match_nulls: bool = False
+) -> DataFrame:
+    """The rows of a batch whose key a far larger table lacks. The batch is read twice.
+
+    Spark cannot broadcast the left side of an anti join. So the batch's keys filter the table
+    first, which it does during the scan if they are few enough.
+    """
+    known = with_key_in(table.select(key_list(on)), batch, on, match_nulls=match_nulls)
+    return without_key_in(batch, known, on, match_nulls=match_nulls)
+
+
 def padded(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
     """The rows, plus one that is null but for its key for each key of ``wanted`` that has none.
 
@@ -86,5 +98,4 @@ def tiled_join(
 
 
 def _keys_of(rows: DataFrame, on: Keys) -> DataFrame:
-    keys = rows.select(key_list(on))
-    return keys if is_small(keys) else keys.distinct()
+    return rows.select(key_list(on)).distinct()

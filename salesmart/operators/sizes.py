@@ -1,27 +1,8 @@
-"""What can be told about a frame's size cheaply, to choose between plans that give equal rows."""
+"""How many tasks a frame's work is divided among."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from salesmart.operators.rows import union_all
-
-HOT_KEY_ROWS = 100_000
-# How often a key of that many rows is expected to be seen by the check for hot keys.
-_SIGHTINGS = 50
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark expects from the files behind a frame. Asking runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def broadcast_limit(rows: DataFrame) -> int:
-    """The bytes up to which a frame's session broadcasts by itself; negative if it never does."""
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
@@ -29,29 +10,10 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark would broadcast a frame, so that nothing is gained by shrinking it first."""
-    return estimated_bytes(rows) <= broadcast_limit(rows)
-
-
-def has_hot_key(frames: Iterable[DataFrame], key: str) -> bool:
-    """Whether some non-null key has about ``HOT_KEY_ROWS`` rows or more in the frames together.
+def spread(rows: DataFrame) -> DataFrame:
+    """Divide rows among all cores ahead of costly work, if they come from fewer files than that.
 
-    It reads the key column, unless that is small, and shuffles next to nothing.
+    Spark sizes a scan's tasks by bytes alone, and cannot split a row group.
     """
-    keys = union_all(rows.select(key) for rows in frames).dropna()
-    if is_small(keys):
-        return False
-    sightings = keys.sample(min(_SIGHTINGS / HOT_KEY_ROWS, 1.0), seed=0).groupBy(key).count()
-    return not sightings.where(F.col("count") >= _SIGHTINGS).isEmpty()
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Divide rows among all cores ahead of costly work, if they come from fewer files than that."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.hint("rebalance") if len(rows.inputFiles()) < cores else rows
-
-
-def gathered(rows: DataFrame) -> DataFrame:
-    """Arrange the few rows that are left of a large scan for a write, in well-sized files."""
-    return rows if is_small(rows) else rows.hint("rebalance")

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import day_of
-from salesmart.operators.batches import related_rows
-from salesmart.operators.joins import skew_join
-from salesmart.operators.sizes import gathered
+from salesmart.operators.joins import skew_join, with_key_in
 from salesmart.schemas import (
     CUSTOMERS,
     ITEMS,
@@ -40,18 +38,25 @@ def order_slice(tables: Tables, condition: Column, *, stored: bool = False) -> T
     their items are read once and kept in the shared folder, as they select the other tables' rows.
     With ``stored`` those are kept too, for jobs that use them twice or whose source may change.
     """
+    return follow_orders(tables[ORDERS].where(condition), lambda name, _: tables[name], stored)
+
+
+def follow_orders(
+    orders: DataFrame, fetch: Callable[[str, DataFrame], DataFrame], stored: bool
+) -> Tables:
+    """As ``order_slice``, where ``fetch`` gives at least a table's rows for its parent's rows."""
 
     def keep(name: str, rows: DataFrame) -> DataFrame:
-        return materialize(gathered(rows)) if stored or name in RELATED_TABLES else rows
+        return materialize(rows.hint("rebalance")) if stored or name in RELATED_TABLES else rows
 
     def follow(parent: DataFrame, names: tuple[str, ...]) -> Tables:
         return concurrently(
             parent.sparkSession,
-            lambda name: keep(name, related_rows(tables[name], parent, LAKE_KEYS[name])),
+            lambda name: keep(name, with_key_in(fetch(name, parent), parent, LAKE_KEYS[name])),
             names,
         )
 
-    found = {ORDERS: keep(ORDERS, tables[ORDERS].where(condition))}
+    found = {ORDERS: keep(ORDERS, orders)}
     for parent, names in RELATED_TABLES.items():
         found.update(follow(found[parent], names))
     return found

@@ -49,10 +49,12 @@ class Period:
         """The first day after the period."""
         return self.last + timedelta(days=1)
 
+    @property
+    def months(self) -> frozenset[str]:
+        """The months with a day in the period, as ``yyyy-MM``."""
+        first, last = (12 * day.year + day.month - 1 for day in (self.first, self.last))
+        return frozenset(f"{n // 12:04d}-{n % 12 + 1:02d}" for n in range(first, last + 1))
+
     def contains(self, time: str) -> Column:
         """Whether a time column lies in the period, as a range that scans can push down."""
         return (F.col(time) >= wall_clock(self.first)) & (F.col(time) < wall_clock(self.end))
-
-    def touches(self, month: str) -> Column:
-        """Whether a ``yyyy-MM`` column names a month with a day in the period."""
-        return F.col(month).between(self.first.isoformat()[:7], self.last.isoformat()[:7])

@@ -7,26 +7,29 @@ be repeated, and one that stopped between two folders is finished by running it
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
-from salesmart.operators.batches import new_rows
-from salesmart.operators.joins import without_key_in
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salesmart.operators.joins import new_rows, without_key_in
 from salesmart.operators.slicing import first_day_rows
 from salesmart.period import Period
 from salesmart.schemas import LAKE_KEYS, LAKE_TABLES, ORDERS
-from salesmart.sources.lake import Lake
+from salesmart.sources.lake import ORDER_DETAILS, Lake
 from salesmart.sources.tables import Source
-from salesmart.workspace import concurrently, tidy
+from salesmart.workspace import concurrently, materialize, tidy
 
 log = logging.getLogger(__name__)
 
 
 def ingest(source: Source, lake: Lake, period: Period) -> None:
     """Land a period's orders and their related rows, or everything if the lake lacks a table."""
-    if lake.is_complete():
-        with tidy(lake.spark):
+    with tidy(lake.spark):
+        if lake.is_complete():
             ingest_period(source, lake, period)
-    else:
-        ingest_snapshot(source, lake)
+        else:
+            ingest_snapshot(source, lake)
 
 
 def ingest_snapshot(source: Source, lake: Lake) -> None:
@@ -37,14 +40,17 @@ def ingest_snapshot(source: Source, lake: Lake) -> None:
         rows = source.read(name)
         if lake.has(name):
             rows = without_key_in(rows, lake.read(name), LAKE_KEYS[name], match_nulls=True)
-            rows = rows.hint("rebalance")
+            rows = materialize(rows) if name == ORDERS else rows.hint("rebalance")
         lake.append(name, rows)
 
-    concurrently(lake.spark, land, LAKE_TABLES)
+    _land_all(lake, land)
 
 
 def ingest_period(source: Source, lake: Lake, period: Period) -> None:
-    """Land a period in one pass, with the same outcome as landing its days one after another."""
+    """Land a period in one pass, with the same outcome as landing its days one after another.
+
+    Of the orders and their details, only the months in which the period's ids occur are read.
+    """
     batch = dict(source.slice(period, stored=True))
     if batch[ORDERS].isEmpty():
         log.info("No orders from %s through %s; nothing to land", period.first, period.last)
@@ -52,8 +58,31 @@ def ingest_period(source: Source, lake: Lake, period: Period) -> None:
     log.info("Landing %s through %s in %s", period.first, period.last, lake.root)
     if period.first < period.last:
         batch[ORDERS] = first_day_rows(batch[ORDERS])
+    near = lake.around(batch[ORDERS])
 
     def land(name: str) -> None:
-        lake.append(name, new_rows(batch[name], lake.read(name), LAKE_KEYS[name], match_nulls=True))
+        rows = batch[name]
+        # Null counts as one id, which no month is home to; the search for it ends at the first.
+        if name == ORDERS and _has_null_id(rows) and _has_null_id(lake.read(ORDERS)):
+            rows = rows.dropna(subset="order_id")
+        rows = new_rows(rows, near.read(name), LAKE_KEYS[name])
+        if not rows.isEmpty():
+            near.append(name, rows)
+
+    _land_all(lake, land)
+
+
+def _land_all(lake: Lake, land: Callable[[str], None]) -> None:
+    """Land the tables side by side, but the orders before the details that are filed with them."""
+
+    def land_with_details(name: str) -> None:
+        land(name)
+        if name == ORDERS:
+            concurrently(lake.spark, land, ORDER_DETAILS)
+
+    first = [name for name in LAKE_TABLES if name not in ORDER_DETAILS]
+    concurrently(lake.spark, land_with_details, first)
+
 
-    concurrently(lake.spark, land, LAKE_TABLES)
+def _has_null_id(orders: DataFrame) -> bool:
+    return not orders.where(F.isnull("order_id")).isEmpty()

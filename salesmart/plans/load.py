@@ -1,22 +1,22 @@
 """From the lake to the warehouse.
 
-The dimensions are always written before the fact. A fact row therefore never lacks its dimension
-rows, and the fact table's presence means that a full build has finished.
+The dimensions are always written before the fact, so a run that stops leaves no fact without its
+customer, seller and product, and the fact table's presence means that a full build has finished.
 """
 
 from __future__ import annotations
 
 import logging
 
-from salesmart.operators.batches import new_rows
-from salesmart.operators.joins import with_key_in
+from salesmart.operators.joins import new_rows
 from salesmart.operators.slicing import first_day_rows, order_slice
 from salesmart.period import Period
-from salesmart.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PURCHASED, REVIEWS
+from salesmart.schemas import ITEMS, ORDERS, PAYMENTS, PURCHASED, REVIEWS
 from salesmart.sources.tables import Source
 from salesmart.sources.warehouse import FACT_SALES, Warehouse
 from salesmart.star.dimensions import DIMENSIONS
-from salesmart.star.facts import FACT_INPUTS, sales_facts
+from salesmart.star.facts import FACT_INPUTS, orders_with_facts, sales_facts
+from salesmart.star.schema import FACT_LINKS
 from salesmart.workspace import concurrently, materialize, tidy
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ WAREHOUSE_KEYS = {name: dimension.key for name, dimension in DIMENSIONS.items()}
 
 def load(lake: Source, warehouse: Warehouse, period: Period) -> None:
     """Add a period to the warehouse, or build it whole if it has no fact table yet."""
-    if warehouse.has(FACT_SALES):
+    if warehouse.settle(FACT_SALES):
         with tidy(warehouse.spark):
             load_period(lake, warehouse, period)
     else:
@@ -51,27 +51,34 @@ def build_warehouse(lake: Source, warehouse: Warehouse) -> None:
 def load_period(lake: Source, warehouse: Warehouse, period: Period) -> None:
     """Insert a period's new dimension keys, then the facts of its orders that have none yet.
 
-    Stored rows never change, so a repeated load adds nothing. The outcome is that of loading the
-    period's days one after another.
+    Stored rows never change, so a repeated load adds nothing. The facts are those of loading the
+    period's days one after another. Where the lake can tell in which months the period's ids occur,
+    only those months of it and of the fact are read.
+
+    A load of one day adds no times to ``dim_date`` for a day that is there already. A longer period
+    is a lookback or a backfill, which exists to find late orders, and so adds every missing time.
     """
+    lake, is_range = lake.around(lake.orders_of_period(period)), period.first < period.last
     tables = dict(lake.narrowed(period))
     for name in (ORDERS, ITEMS, PAYMENTS, REVIEWS):
         tables[name] = tables[name].select(*FACT_INPUTS[name])
-    batch = order_slice(tables, period.contains(PURCHASED), stored=True)
+    batch = dict(order_slice(tables, period.contains(PURCHASED)))
     if batch[ORDERS].isEmpty():
         log.info("No orders from %s through %s; nothing to load", period.first, period.last)
         return
     log.info("Loading %s through %s into %s", period.first, period.last, warehouse.database)
 
     def extend(name: str) -> None:
-        dimension = DIMENSIONS[name]
-        rows = dimension.build(batch[dimension.source_table])
-        warehouse.insert_new(name, rows, dimension.key, match_nulls=True)
+        dimension, table = DIMENSIONS[name], DIMENSIONS[name].source_table
+        if table != ORDERS:
+            batch[table] = materialize(batch[table].hint("rebalance"))
+        key = FACT_LINKS[name][1] if is_range else dimension.key
+        warehouse.insert_new(name, dimension.build(batch[table]), key, match_nulls=True)
 
     concurrently(warehouse.spark, extend, DIMENSIONS)
 
-    orders = new_rows(batch[ORDERS], warehouse.read(FACT_SALES), "order_id")
-    if period.first < period.last:
-        # A row without a customer gives no facts, so it does not keep out a later day's row.
-        orders = first_day_rows(with_key_in(orders, batch[CUSTOMERS], "customer_id"))
-    warehouse.append(FACT_SALES, sales_facts({**batch, ORDERS: materialize(orders)}))
+    stored = warehouse.read(FACT_SALES, lake.months)
+    orders = new_rows(orders_with_facts(batch), stored, "order_id")
+    orders = materialize(first_day_rows(orders) if is_range else orders)
+    if not orders.isEmpty():
+        warehouse.append(FACT_SALES, sales_facts({**batch, ORDERS: orders}))

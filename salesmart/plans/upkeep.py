@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import days_between, month_key
-from salesmart.operators.batches import prefiltered
-from salesmart.operators.joins import skew_join, without_key_in
+from salesmart.operators.joins import skew_join, with_key_in, without_key_in
 from salesmart.operators.rows import distinct_except, latest_changes, union_all
 from salesmart.period import Period
 from salesmart.schemas import LAKE_TABLES, MONTH, ORDERS, PURCHASED, REVIEWS, columns_of
 from salesmart.sources.lake import Lake
+from salesmart.sources.months import months_in
 from salesmart.sources.tables import Source
 from salesmart.sources.warehouse import FACT_SALES, Warehouse
 from salesmart.star.dimensions import DIM_SELLER
@@ -27,25 +27,36 @@ def merge_order_changes(lake: Lake, changes: DataFrame) -> DataFrame:
     """Replace the lake's rows of each changed order by its latest change, or insert that.
 
     Returns each changed order's ``merge_action``: inserted, updated, or kept if nothing differed.
+    Only the months that lose or gain a row are rewritten, and they take effect together.
     """
     columns = columns_of(ORDERS)
-    stored = lake.read(ORDERS)
     newest = materialize(latest_changes(changes, "order_id").select(columns))
-    lake.replace(ORDERS, union_all([without_key_in(stored, newest, "order_id"), newest]))
-
+    stored = lake.around(newest).read(ORDERS)
     old, new = (
         rows.select("order_id", F.struct(*columns).alias(name))
         for name, rows in (("old", stored), ("new", newest))
     )
     replaced = (
-        skew_join(prefiltered(old, new, "order_id"), new, "order_id")
+        skew_join(old, new, "order_id")
         .groupBy("order_id")
-        .agg(F.every(F.col("old").eqNullSafe(F.col("new"))).alias("same"))
+        .agg(
+            F.every(F.col("old").eqNullSafe(F.col("new"))).alias("same"),
+            F.count("*").alias("copies"),
+            F.collect_set(F.array(month_key(f"old.{PURCHASED}"))).alias("old_months"),
+        )
     )
+    compared = materialize(newest.join(replaced, "order_id", "left"))
+
+    changed = compared.where(~(F.col("same") & (F.col("copies") == 1)).eqNullSafe(True))
+    old_months = F.coalesce(F.flatten("old_months"), F.array())
+    if months := months_in(changed, F.explode(F.array_append(old_months, month_key(PURCHASED)))):
+        present = lake.in_months(months).read(ORDERS)
+        present = present if None in months else present.dropna(subset=PURCHASED)
+        staying = without_key_in(present, changed, "order_id")
+        lake.replace_months(months, staying.union(changed.select(columns)))
+
     action = F.when(F.col("same"), "kept").when(~F.col("same"), "updated").otherwise("inserted")
-    return newest.join(replaced, "order_id", "left").select(
-        "order_id", action.alias("merge_action")
-    )
+    return compared.select("order_id", action.alias("merge_action"))
 
 
 def merge_seller_changes(warehouse: Warehouse, changes: DataFrame) -> None:
@@ -61,20 +72,22 @@ def catch_up_reviews(lake: Lake, reviews: DataFrame) -> DataFrame:
     """
     columns = columns_of(REVIEWS)
     unseen = materialize(distinct_except(reviews.select(columns), lake.read(REVIEWS)))
+    near = lake.around(unseen)
     purchases = (
-        prefiltered(lake.read(ORDERS).select("order_id", PURCHASED), unseen, "order_id")
+        with_key_in(near.read(ORDERS).select("order_id", PURCHASED), unseen, "order_id")
         .groupBy("order_id")
         .agg(F.min(PURCHASED).alias(PURCHASED))
     )
     delay = days_between(PURCHASED, "review_answer_timestamp").alias("days_after_purchase")
     appended = materialize(skew_join(unseen, purchases, "order_id").select(*columns, delay))
-    lake.append(REVIEWS, appended)
+    near.append(REVIEWS, appended)
     return appended
 
 
 def compact_lake(lake: Lake) -> DataFrame:
     """Rewrite every table with one copy of each row, in files of Spark's advisory size.
 
+    Details that landed before their order are filed under its month on the way.
     Returns ``rows_before`` and ``rows_after`` by table, and for the orders also by purchase month.
     """
 
@@ -92,6 +105,7 @@ def compact_lake(lake: Lake) -> DataFrame:
 
     before = row_counts("rows_before")
     concurrently(lake.spark, rewrite, LAKE_TABLES)
+    lake.compact_index()
     return (
         union_all([before, row_counts("rows_after")])
         .groupBy("table_name", MONTH)

@@ -7,8 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.batches import prefiltered
-from salesmart.operators.joins import skew_join
+from salesmart.operators.joins import skew_join, with_key_in
 from salesmart.operators.rows import total, union_all
 from salesmart.operators.slicing import Tables
 from salesmart.schemas import (
@@ -101,7 +100,7 @@ def link_repairs(tables: Tables) -> DataFrame:
         in_plain = F.max(F.when(F.col("value") == F.col("plain"), F.col("value")))
         only_one = F.when(F.min("value") == F.max("value"), F.min("value"))
         meant = (
-            prefiltered(known.withColumn("plain", plain), orphans, "plain")
+            with_key_in(known.withColumn("plain", plain), orphans, "plain")
             .groupBy("plain")
             .agg(F.coalesce(in_plain, only_one).alias("known_value"))
         )

@@ -30,35 +30,31 @@ def sales_rollup(
 ) -> DataFrame:
     """Sales by year, quarter, customer state and category, with subtotals up to a grand total.
 
-    ``level`` is the number of columns grouped by. An order has one time and one state, so once its
-    items are summed it counts as one row at every level, and no distinct count is needed.
+    ``level`` is the number of columns grouped by. Items are summed by order and category first, so
+    a bulk order joins as a few rows. An order has one time and one state, so it counts once in each
+    of its categories and once in the subtotals, and no distinct count is needed.
     """
-    groups = ["year", "quarter", "customer_state"]
-    placed = with_customer(merge_by_id(orders), customers, "customer_state").select(
-        "order_id",
-        F.year(PURCHASED).alias("year"),
-        F.quarter(PURCHASED).alias("quarter"),
-        "customer_state",
-    )
+    groups = ["year", "quarter", "customer_state", CATEGORY]
     per_item = {"items": F.lit(1), "price": cents("price"), "freight": cents("freight_value")}
     sums = [F.sum(name).alias(name) for name in per_item]
-    sold = skew_join(with_category(items, products), placed, "order_id").withColumns(per_item)
-    whole, part = ["order_id", *groups], ["order_id", *groups, CATEGORY]
+    sold = with_category(items, products).withColumns(per_item).groupBy("order_id", CATEGORY)
+    is_first = F.row_number().over(Window.partitionBy("order_id").orderBy(CATEGORY)) == 1
+    placed = sold.agg(*sums).join(merge_by_id(orders), "order_id").withColumn("is_first", is_first)
     cells = (
-        sold.groupingSets([whole, part], *part)
-        .agg(*sums, (F.grouping(CATEGORY) == 1).alias("is_whole"))
-        .groupBy(*groups, CATEGORY, "is_whole")
-        .agg(*sums, F.count("*").alias("orders"))
-    )
-
-    subtotals, detail = list(range(len(groups) + 1)), [len(groups) + 1]
-    levels = F.when(F.col("is_whole"), F.lit(subtotals)).otherwise(F.lit(detail))
-    shown = [F.when(F.col("level") > n, F.col(name)).alias(name) for n, name in enumerate(groups)]
-    totals = cells.withColumn("level", F.explode(levels)).groupBy("level", *shown, CATEGORY)
-    return totals.agg(*sums, F.sum("orders").alias("orders")).select(
+        with_customer(placed, customers, "customer_state")
+        .withColumns({"year": F.year(PURCHASED), "quarter": F.quarter(PURCHASED)})
+        .groupBy(groups)
+        .agg(*sums, F.count("*").alias("in_category"), F.count_if("is_first").alias("once"))
+    )
+
+    level = F.col("level")
+    shown = [F.when(level > n, F.col(name)).alias(name) for n, name in enumerate(groups)]
+    counted = F.when(level == len(groups), F.col("in_category")).otherwise(F.col("once"))
+    totals = cells.withColumn("level", F.explode(F.lit(list(range(len(groups) + 1)))))
+    totals = totals.groupBy("level", *shown).agg(*sums, F.sum(counted).alias("orders"))
+    return totals.select(
         "level",
         *groups,
-        CATEGORY,
         "items",
         "orders",
         from_cents("price").alias("sales_amount"),

@@ -2,31 +2,63 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.files import VersionedFolder, append_options
+from salesmart.files import VersionedFolder, append_options, read_lines, write_lines
 from salesmart.functions.dates import month_key
+from salesmart.operators.joins import skew_join, with_key_in
+from salesmart.operators.rows import union_all
 from salesmart.operators.slicing import Tables
 from salesmart.period import Period
-from salesmart.schemas import LAKE_TABLES, MONTH, ORDERS, PURCHASED, SCHEMAS, columns_of
+from salesmart.schemas import (
+    ITEMS,
+    LAKE_TABLES,
+    MONTH,
+    ORDERS,
+    PAYMENTS,
+    PURCHASED,
+    REVIEWS,
+    SCHEMAS,
+    columns_of,
+)
+from salesmart.sources.months import (
+    Months,
+    arranged,
+    by_month,
+    month_folders,
+    month_of,
+    months_in,
+    within,
+)
 from salesmart.sources.tables import Source
 from salesmart.workspace import new_folder
 
+# The tables whose rows are filed under the first purchase month of their order.
+ORDER_DETAILS = (ITEMS, PAYMENTS, REVIEWS)
+# The folder that lists every purchase month which each order id has ever had in the lake.
+ORDER_INDEX = "order_months"
+_MONTHLY = (ORDERS, *ORDER_DETAILS)
+# The file in which a version names the folders of earlier versions that are still part of it.
+_INHERITED = "_INHERITED"
+
 
 @dataclass(frozen=True)
 class Lake(Source):
     """One versioned Parquet folder per table under ``root``.
 
     Loads append to the current version; merges and compaction write the next. Orders are laid out
-    by purchase month and sorted by time, so that reading a day opens one month and skips most of
-    its pages.
+    by purchase month, and their items, payments and reviews with them; those whose order the lake
+    lacks when they land are filed under no month. An id may recur in any month, so a narrow index
+    says where to look. It is written before the orders are, and so may say too much but never too
+    little. With ``months``, these four tables are read from those months and the undated rows only.
     """
 
     spark: SparkSession
     root: str
+    months: Months | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -46,49 +78,121 @@ class Lake(Source):
         return all(self.has(name) for name in LAKE_TABLES)
 
     def read(self, name: str) -> DataFrame:
-        return self._scan(name).drop(MONTH)
+        return self._scan(name, *within(self._parts(name), self.months))
+
+    def in_months(self, months: Months) -> Lake:
+        """The same lake, read from some months only."""
+        return replace(self, months=months)
 
-    def orders_of_months(self, condition: Column) -> DataFrame:
-        """The orders in the folders whose ``purchase_month`` meets a condition."""
-        return self._scan(ORDERS).where(condition).drop(MONTH)
+    def around(self, rows: DataFrame) -> Lake:
+        """Look the ids up in the index, once. The rows' own purchase months are included too."""
+        if not self.has(ORDER_INDEX):
+            return self
+        entries = with_key_in(self._index(), rows, "order_id")
+        if PURCHASED in rows.columns:
+            entries = entries.union(_entries(rows))
+        return self.in_months(months_in(entries, MONTH))
 
     def orders_of_period(self, period: Period) -> DataFrame:
-        """The orders purchased in a period, read from the folders of its months alone."""
-        return self.orders_of_months(period.touches(MONTH)).where(period.contains(PURCHASED))
+        return self.in_months(period.months).read(ORDERS).where(period.contains(PURCHASED))
+
+    def narrowed(self, period: Period) -> Tables:
+        orders = self.orders_of_period(period)
+        near = self.around(orders) if self.months is None else self
+        return {name: orders if name == ORDERS else near.read(name) for name in LAKE_TABLES}
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make rows the whole content of a table. They may be derived from its present content."""
-        with self.folder(name).new_version() as path:
-            _writer(name, rows).parquet(path)
+        self._write_version(name, rows, inherited=[])
+
+    def replace_months(self, months: Months, orders: DataFrame) -> None:
+        """Make orders the content of some months, all at once. Other months keep their files."""
+        others = [path for path in self._parts(ORDERS) if month_of(path) not in months]
+        self._write_version(ORDERS, orders, inherited=others)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if it is absent."""
+        """Add rows to a table, creating it if it is absent.
+
+        Orders are read twice, so store them first if they may change in between.
+        """
         path = self.folder(name).current()
         if path is None:
             self.replace(name, rows)
+        elif name in _MONTHLY and path in self._parts(name):
+            # Spark cannot read months beside the files of a table that was written without them.
+            self._write_version(name, rows, inherited=[path])
         else:
-            _writer(name, rows).options(**append_options()).parquet(path, "append")
-
-    def narrowed(self, period: Period) -> Tables:
-        others = {name: self.read(name) for name in LAKE_TABLES if name != ORDERS}
-        return {ORDERS: self.orders_of_period(period), **others}
-
-    def _scan(self, name: str) -> DataFrame:
-        schema = StructType(list(SCHEMAS[name]))
-        if name == ORDERS:
-            schema.add(MONTH, "string")
-        return self.spark.read.schema(schema).parquet(self.folder(name).require_current())
-
-
-def by_month(rows: DataFrame, time: str) -> DataFrame:
-    """Add ``purchase_month`` and arrange rows for a write that is partitioned by it.
-
-    Rebalancing gives a quiet month one file, and divides a busy month among many tasks.
-    """
-    monthly = rows.withColumn(MONTH, month_key(time))
-    return monthly.hint("rebalance", MONTH).sortWithinPartitions(MONTH, time)
-
-
-def _writer(name: str, rows: DataFrame) -> DataFrameWriter:
-    rows = rows.select(columns_of(name))
-    return by_month(rows, PURCHASED).write.partitionBy(MONTH) if name == ORDERS else rows.write
+            if name == ORDERS:
+                self._extend_index(rows)
+            self._writer(name, rows).options(**append_options()).parquet(path, "append")
+
+    def compact_index(self) -> None:
+        """Rewrite the index without repeated entries and in fewer files."""
+        with self.folder(ORDER_INDEX).new_version() as path:
+            self._index().distinct().hint("rebalance").write.parquet(path)
+
+    def superseded(self, name: str) -> list[str]:
+        """The folders that are no longer part of a table, for a retention policy to dispose of."""
+        unused, used = [], self._parts(name) if self.has(name) else []
+        for version in self.folder(name).superseded():
+            parts = month_folders(self.spark, version)
+            dropped = [path for path in parts if path not in used]
+            unused += [version] if dropped == parts else dropped
+        return unused
+
+    def _parts(self, name: str) -> list[str]:
+        """The folders that hold a table's current rows."""
+        folder = self.folder(name)
+        version = folder.require_current()
+        if name not in _MONTHLY:
+            return [version]
+        inherited = read_lines(self.spark, f"{version}/{_INHERITED}")
+        return [f"{folder.path}/{path}" for path in inherited] + month_folders(self.spark, version)
+
+    def _scan(self, name: str, *paths: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
+
+    def _write_version(self, name: str, rows: DataFrame, inherited: list[str]) -> None:
+        folder = self.folder(name)
+        with folder.new_version() as path:
+            self._writer(name, rows).parquet(path)
+            if name == ORDERS:
+                self._extend_index(self._scan(ORDERS, *month_folders(self.spark, path)))
+            if inherited:
+                relative = [part.removeprefix(f"{folder.path}/") for part in inherited]
+                write_lines(self.spark, f"{path}/{_INHERITED}", relative)
+
+    def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
+        rows = rows.select(columns_of(name))
+        if name not in _MONTHLY:
+            return rows.write
+        filed = by_month(rows, PURCHASED) if name == ORDERS else self._beside_their_orders(rows)
+        return filed.write.partitionBy(MONTH)
+
+    def _beside_their_orders(self, rows: DataFrame) -> DataFrame:
+        orders = _entries(self.read(ORDERS) if self.has(ORDERS) else self._scan(ORDERS))
+        if self.months is not None:
+            orders = with_key_in(orders, rows, "order_id")
+        homes = orders.groupBy("order_id").agg(F.min(MONTH).alias(MONTH))
+        return arranged(skew_join(rows, homes, "order_id", "left"), "order_id")
+
+    def _index(self) -> DataFrame:
+        path = self.folder(ORDER_INDEX).require_current()
+        return self.spark.read.schema(f"order_id string, {MONTH} string").parquet(path)
+
+    def _extend_index(self, orders: DataFrame) -> None:
+        """Enter some orders. An index that is absent is made anew from where all rows lie."""
+        if path := self.folder(ORDER_INDEX).current():
+            _entries(orders).write.options(**append_options()).parquet(path, "append")
+            return
+        filed = (
+            self._scan(name, part).select("order_id", F.lit(month_of(part)).alias(MONTH)).distinct()
+            for name in filter(self.has, _MONTHLY)
+            for part in self._parts(name)
+        )
+        with self.folder(ORDER_INDEX).new_version() as path:
+            union_all([_entries(orders), *filed]).write.parquet(path)
+
+
+def _entries(orders: DataFrame) -> DataFrame:
+    return orders.select("order_id", month_key(PURCHASED).alias(MONTH))

@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.files import append_options
 from salesmart.operators.slicing import Tables, order_slice
 from salesmart.period import Period
-from salesmart.schemas import LAKE_TABLES, PURCHASED, SCHEMAS
+from salesmart.schemas import LAKE_TABLES, ORDERS, PURCHASED, SCHEMAS
+from salesmart.sources.months import Months
 
 
 class Source(ABC):
     """A place that holds the marketplace's tables and hands them on by name."""
 
+    # The purchase months to which ``around`` has narrowed the source, if it could.
+    months: Months | None = None
+
     @abstractmethod
     def read(self, name: str) -> DataFrame:
         """A whole table, with its declared schema."""
@@ -24,6 +28,14 @@ class Source(ABC):
         """All rows of the seven tables, whatever their dates."""
         return {name: self.read(name) for name in LAKE_TABLES}
 
+    def around(self, rows: DataFrame) -> Source:
+        """A source that still has all rows of some ``order_id`` values, and may skip others."""
+        return self
+
+    def orders_of_period(self, period: Period) -> DataFrame:
+        """The orders purchased in a period."""
+        return self.narrowed(period)[ORDERS].where(period.contains(PURCHASED))
+
     def slice(self, period: Period, *, stored: bool = False) -> Tables:
         """The orders purchased in a period, with their related rows whatever the dates of those.
 

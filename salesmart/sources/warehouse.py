@@ -8,13 +8,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.files import append_options, qualified
 from salesmart.functions.dates import from_utc_instant, to_utc_instant
-from salesmart.operators.batches import new_rows
+from salesmart.operators.joins import new_rows
 from salesmart.period import Period
 from salesmart.schemas import MONTH
-from salesmart.sources.lake import by_month
+from salesmart.sources.months import Months, by_month
 from salesmart.workspace import new_folder
 
 FACT_SALES = "fact_sales"
@@ -31,6 +32,11 @@ class Warehouse:
     them, so a failed job leaves the earlier table readable, and no file is ever removed. Tables
     that another job created are read and appended to as they are, partitioned or not.
 
+    The catalog cannot switch a partitioned table, or one whose columns change type, in one
+    statement. Its complete replacement waits under the name ``NAME_pending`` while the old one is
+    retired. If the job stops just then, ``read`` finds it there, and the next write gives it its
+    name.
+
     Spark registers a table with wall-clock times in a form that only Spark reads. With
     ``hive_compatible`` times are stored as instants in UTC instead. ``read`` always gives
     wall-clock times.
@@ -52,16 +58,29 @@ class Warehouse:
 
     def has(self, name: str) -> bool:
         """Whether the catalog knows a table."""
-        return self.spark.catalog.tableExists(self.table_name(name))
+        return self._exists(name) or self._exists(_pending(name))
+
+    def settle(self, name: str) -> bool:
+        """As ``has``, for the table's writer: first finish a replacement that stopped short."""
+        if self._exists(name):
+            return True
+        if is_pending := self._exists(_pending(name)):
+            self._rename(_pending(name), name)
+        return is_pending
 
-    def read(self, name: str) -> DataFrame:
-        """A table by name, with the columns it was written with."""
-        return self._scan(name).drop(MONTH) if name in _MONTHLY else self._scan(name)
+    def read(self, name: str, months: Months | None = None) -> DataFrame:
+        """A table with the columns it was written with.
+
+        With ``months``, a partitioned table is read from those months and its undated rows only.
+        """
+        rows = _converted(self._stored(name), "timestamp", from_utc_instant)
+        if months is not None and MONTH in rows.columns:
+            rows = rows.where(F.col(MONTH).isin(*months - {None}) | F.isnull(MONTH))
+        return rows.drop(MONTH) if name in _MONTHLY else rows
 
     def read_period(self, name: str, period: Period) -> DataFrame:
         """A period's rows of a monthly table, read from the partitions of its months alone."""
-        rows = self._scan(name).where(period.contains(_MONTHLY[name]))
-        return rows.where(period.touches(MONTH)).drop(MONTH) if MONTH in rows.columns else rows
+        return self.read(name, period.months).where(period.contains(_MONTHLY[name]))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Create a table, or replace its content. The rows may be derived from that content."""
@@ -69,18 +88,25 @@ class Warehouse:
         rows = _arranged(name, rows)
         if self.hive_compatible:
             rows = _converted(rows, "timestamp_ntz", to_utc_instant)
-        if name not in _MONTHLY and self.has(name) and self._stored(name).dtypes == rows.dtypes:
+        if not self.settle(name):
+            self._rename(self._stage(name, rows, location), name)
+        elif self._can_switch_in_place(name, rows):
             rows.write.parquet(location)
+            if added := rows.drop(*self._stored(name).columns).schema:
+                self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added.toNullable().toDDL()})")
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {{path}}", path=location)
         else:
             staged = self._stage(name, rows, location)
-            if self.has(name):
-                self._retire(name)
-            self.spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
+            if self._exists(_pending(name)):
+                self._retire(_pending(name))
+            self._rename(staged, _pending(name))
+            self._retire(name)
+            self._rename(_pending(name), name)
         self.spark.catalog.refreshTable(table)
 
     def replace_month(self, name: str, month: str, rows: DataFrame) -> None:
         """Make rows the content of one ``yyyy-MM`` partition, and touch no other."""
+        self.settle(name)
         if MONTH not in self._stored(name).columns:
             raise ValueError(f"{name} is not partitioned by month; rebuild it first")
         table, location = self.table_name(name), self._new_location(name)
@@ -93,7 +119,7 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if it is absent. Columns that they lack become null."""
-        if not self.has(name):
+        if not self.settle(name):
             self.replace(name, rows)
             return
         # An insert takes its options from the table, not from the writer.
@@ -111,15 +137,30 @@ class Warehouse:
         Different rows that share a new key are all inserted. A null key is new every time, unless
         ``match_nulls`` is set.
         """
-        if self.has(name):
+        if self.settle(name):
             rows = new_rows(rows, self.read(name), key, match_nulls=match_nulls)
+            if rows.isEmpty():
+                return
         self.append(name, rows)
 
+    def _exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.table_name(name))
+
+    def _is_external(self, name: str) -> bool:
+        return self.spark.catalog.getTable(self.table_name(name)).tableType == "EXTERNAL"
+
     def _stored(self, name: str) -> DataFrame:
-        return self.spark.table(self.table_name(name))
+        is_pending = not self._exists(name) and self._exists(_pending(name))
+        return self.spark.table(self.table_name(_pending(name) if is_pending else name))
+
+    def _can_switch_in_place(self, name: str, rows: DataFrame) -> bool:
+        if name in _MONTHLY:
+            return False
+        old, new = self._stored(name).dtypes, rows.dtypes
+        return old == new or (old == new[: len(old)] and self._is_external(name))
 
-    def _scan(self, name: str) -> DataFrame:
-        return _converted(self._stored(name), "timestamp", from_utc_instant)
+    def _rename(self, old: str, new: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.table_name(old)} RENAME TO {self.table_name(new)}")
 
     def _fitted(self, name: str, rows: DataFrame) -> DataFrame:
         """Rows with the columns and types of a stored table."""
@@ -134,24 +175,26 @@ class Warehouse:
             f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} LOCATION {{path}}",
             path=qualified(self.spark, self.root),
         )
-        staged = self.table_name(f"{name}_staged_{uuid.uuid4().hex}")
-        partitions = MONTH if name in _MONTHLY else None
-        rows.write.saveAsTable(staged, format="parquet", partitionBy=partitions, path=location)
+        staged = f"{name}_staged_{uuid.uuid4().hex}"
+        table, partitions = self.table_name(staged), MONTH if name in _MONTHLY else None
+        rows.write.saveAsTable(table, format="parquet", partitionBy=partitions, path=location)
         return staged
 
     def _retire(self, name: str) -> None:
         """Free a table's name. Dropping a managed table would remove its files, so that is kept."""
-        table = self.table_name(name)
-        if self.spark.catalog.getTable(table).tableType == "EXTERNAL":
-            self.spark.sql(f"DROP TABLE {table}")
+        if self._is_external(name):
+            self.spark.sql(f"DROP TABLE {self.table_name(name)}")
         else:
-            retired = self.table_name(f"{name}_retired_{uuid.uuid4().hex}")
-            self.spark.sql(f"ALTER TABLE {table} RENAME TO {retired}")
+            self._rename(name, f"{name}_retired_{uuid.uuid4().hex}")
 
     def _new_location(self, name: str) -> str:
         return qualified(self.spark, f"{self.root}/{name}-{uuid.uuid4().hex}")
 
 
+def _pending(name: str) -> str:
+    return f"{name}_pending"
+
+
 def _arranged(name: str, rows: DataFrame) -> DataFrame:
     return by_month(rows, _MONTHLY[name]) if name in _MONTHLY else rows
 

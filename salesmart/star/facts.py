@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import day_key, days_between
 from salesmart.functions.money import cents_or_null, from_cents, money_sum
-from salesmart.operators.joins import padded, skew_join, with_key_in
-from salesmart.operators.rows import merge_by_id
-from salesmart.operators.sizes import has_hot_key
+from salesmart.operators.joins import skew_join, with_key_in
+from salesmart.operators.products import LargeKeys
+from salesmart.operators.rows import merge_by_id, union_all
 from salesmart.operators.slicing import Tables
 from salesmart.schemas import (
     CUSTOMERS,
@@ -44,23 +46,24 @@ def sales_facts(tables: Tables) -> DataFrame:
     up ``item_facts`` instead. ``date_id`` is the purchase time and ``total_amount`` one payment.
 
     The four tables that share the order id are shuffled by it once and joined in a single stage.
-    Spark cannot split a hot order there, so if there is one, each join gets shuffles of its own.
+    An order with too many facts for one task is taken out first, and joined in many pieces.
     """
     tables = {name: tables[name].select(*columns) for name, columns in FACT_INPUTS.items()}
-    orders, items, payments, reviews = (tables[name] for name in (ORDERS, ITEMS, PAYMENTS, REVIEWS))
-    placed = orders.join(tables[CUSTOMERS], "customer_id")
-    sold = items.join(tables[SELLERS], "seller_id").join(tables[PRODUCTS], "product_id")
-
-    if has_hot_key([orders, items, payments, reviews], "order_id"):
-        reviewed = skew_join(placed, padded(reviews, orders, "order_id"), "order_id")
-        paid = reviewed.join(padded(payments, orders, "order_id"), "order_id")
-        facts = skew_join(sold, paid, "order_id")
-    else:
-        facts = (
-            sold.join(placed, "order_id")
-            .join(payments, "order_id", "left")
-            .join(reviews, "order_id", "left")
-        )
+    by_order = [tables[name] for name in (ITEMS, ORDERS, PAYMENTS, REVIEWS)]
+    large = LargeKeys.of(by_order, "order_id")
+
+    def sides(chosen: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+        items, orders, *optional = map(chosen, by_order)
+        sold = items.join(tables[SELLERS], "seller_id").join(tables[PRODUCTS], "product_id")
+        return [sold, orders.join(tables[CUSTOMERS], "customer_id"), *optional]
+
+    sold, placed, payments, reviews = sides(large.others)
+    facts = (
+        sold.join(placed, "order_id")
+        .join(payments, "order_id", "left")
+        .join(reviews, "order_id", "left")
+        .unionByName(large.join(sides(large.own), required=2))
+    )
     return facts.select(
         F.col(PURCHASED).alias("date_id"),
         "order_id",
@@ -73,6 +76,14 @@ def sales_facts(tables: Tables) -> DataFrame:
     )
 
 
+def orders_with_facts(tables: Tables) -> DataFrame:
+    """The order rows that give at least one row of ``sales_facts``."""
+    sold = with_key_in(tables[ITEMS], tables[SELLERS], "seller_id")
+    sold = with_key_in(sold, tables[PRODUCTS], "product_id")
+    placed = with_key_in(tables[ORDERS], tables[CUSTOMERS], "customer_id")
+    return with_key_in(placed, sold, "order_id")
+
+
 def item_facts(
     orders: DataFrame,
     items: DataFrame,
@@ -85,12 +96,16 @@ def item_facts(
 
     Prices and freight add up. ``total_amount`` is what was paid for the whole order, so does not.
     """
-    paid = payments.groupBy("order_id").agg(
-        from_cents(F.sum(cents_or_null("payment_value"))).alias("total_amount")
-    )
-    placed = with_key_in(
-        merge_by_id(orders).join(paid, "order_id", "left"), customers, "customer_id"
+    merged = (
+        union_all([orders, payments])
+        .groupBy("order_id")
+        .agg(
+            F.min("customer_id").alias("customer_id"),
+            F.min(PURCHASED).alias(PURCHASED),
+            from_cents(F.sum(cents_or_null("payment_value"))).alias("total_amount"),
+        )
     )
+    placed = with_key_in(merged, customers, "customer_id")
     sold = with_key_in(with_key_in(items, sellers, "seller_id"), products, "product_id")
     return skew_join(sold, placed, "order_id").select(
         day_key(PURCHASED).alias("date_id"),

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.dates import day_of, days_between, month_key, wall_clock
 from salesmart.landing.records import accepted_rows, check_records, rejected_records
-from salesmart.operators.batches import new_rows
-from salesmart.operators.rows import union_all
-from salesmart.schemas import MONTH, ORDERS, PURCHASED, SCHEMAS
+from salesmart.operators.joins import new_rows
+from salesmart.operators.rows import overall, union_all
+from salesmart.schemas import ORDERS, PURCHASED, SCHEMAS
 from salesmart.sources.lake import Lake
+from salesmart.sources.months import months_in
 from salesmart.streaming.job import StreamJob
 from salesmart.streaming.tables import AppendTable, EventClock
+from salesmart.workspace import materialize
+
+# The clock trusts a day once more than this many recent orders, and this share of them, reach it.
+_SUSPECT_ORDERS = 2
+_SUSPECT_SHARE = 0.05
+# Earlier batches together count for this many orders at most among the recent ones.
+_REMEMBERED_ORDERS = 100
 
 
 class OrderLanding(StreamJob):
@@ -36,10 +44,8 @@ class OrderLanding(StreamJob):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         rows = self._settled(batch.distinct())
         if self.lake.has(ORDERS):
-            months = [month for [month] in rows.select(month_key(PURCHASED)).distinct().collect()]
-            touched = F.col(MONTH).isin(months) | (F.isnull(MONTH) & F.lit(None in months))
-            stored = self.lake.orders_of_months(touched)
-            rows = new_rows(rows, stored, rows.columns, match_nulls=True)
+            stored = self.lake.in_months(months_in(rows, month_key(PURCHASED))).read(ORDERS)
+            rows = materialize(new_rows(rows, stored, rows.columns, match_nulls=True))
         self.lake.append(ORDERS, rows)
 
 
@@ -71,10 +77,13 @@ class CsvLanding(StreamJob):
 class LateOrderDiversion(StreamJob):
     """Closes each purchase day after a grace period, and diverts its stragglers for a backfill.
 
-    A day is closed once a purchase more than ``grace_days`` after it has been seen in an earlier
-    batch. From then on its rows in ``on_time`` never change, and further ones go to ``diverted``.
-    Rows without a purchase time, or with one that is still to come, are diverted as well; a single
-    mistyped year would otherwise close every day up to it.
+    A day is closed once earlier batches have moved the clock more than ``grace_days`` past it. From
+    then on its rows in ``on_time`` never change, and further ones go to ``diverted``, as do rows
+    without a purchase time.
+
+    The clock is the latest day that a fair number of the recent orders have reached, so a few
+    mistyped years close nothing; such rows wait in the open day that they name. It follows the data
+    alone, and so a replay gives the same result on any date.
     """
 
     def __init__(
@@ -86,22 +95,17 @@ class LateOrderDiversion(StreamJob):
         self.on_time = AppendTable(spark, f"{root}/on_time", columns)
         self.diverted = AppendTable(spark, f"{root}/diverted", f"{columns}, reason string")
         self.clock = EventClock(spark, f"{root}/clock")
+        self.recent = AppendTable(spark, f"{root}/recent", "batch bigint, day date, orders double")
 
     def start(self, orders: DataFrame) -> StreamingQuery:
         """Start or resume on a stream of orders."""
-        # A stream's current time is that of its batch, and so is the same in a replay. The day of
-        # slack covers any difference between time zones.
-        is_future = F.col(PURCHASED) > F.localtimestamp() + timedelta(days=1)
-        return self._start(orders.withColumn("is_future", is_future))
+        return self._start(orders)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         rows = self._settled(batch)
-        clock, _ = self.clock.advance(batch_id, rows.where(~F.col("is_future")), PURCHASED)
-        reason = (
-            F.when(F.isnull(PURCHASED), "undated")
-            .when(F.col("is_future"), "in_future")
-            .when(self._is_closed(PURCHASED, clock), "day_closed")
-        )
+        clock, _ = self.clock.advance(batch_id, self._trusted_days(rows, batch_id), "midnight")
+        is_closed = self._is_closed(PURCHASED, clock)
+        reason = F.when(F.isnull(PURCHASED), "undated").when(is_closed, "day_closed")
         routed = rows.withColumn("reason", reason)
         self.diverted.write(batch_id, routed.where(F.isnotnull("reason")))
         self.on_time.write(batch_id, routed.where(F.isnull("reason")))
@@ -115,5 +119,24 @@ class LateOrderDiversion(StreamJob):
         )
         return counts.withColumn("is_closed", self._is_closed("purchase_date", self.clock.read()))
 
+    def _trusted_days(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch to the recent orders by day, and return the days that enough reach."""
+        by_day = rows.dropna(subset=PURCHASED).groupBy(day_of(PURCHASED).alias("day"))
+        arrived = by_day.agg(F.count_distinct("order_id").alias("orders"))
+        earlier = self.recent.read(before=batch_id).where(F.col("batch") == batch_id - 1)
+        fading = _REMEMBERED_ORDERS / F.greatest(F.sum("orders"), F.lit(_REMEMBERED_ORDERS))
+        earlier = earlier.withColumn("orders", F.col("orders") * overall(earlier, fading))
+        recent = union_all([arrived, earlier]).groupBy("day").agg(F.sum("orders").alias("orders"))
+        self.recent.write(batch_id, recent.withColumn("batch", F.lit(batch_id)))
+
+        # The calendar bounds this window.
+        recent = self.recent.read().where(F.col("batch") == batch_id)
+        all_days = Window.partitionBy("batch")
+        reached = F.sum("orders").over(all_days.orderBy(F.desc("day")))
+        share = reached / F.nullif(F.sum("orders").over(all_days), F.lit(0))
+        is_trusted = (reached > _SUSPECT_ORDERS) & (share > _SUSPECT_SHARE)
+        midnight = F.when(is_trusted, F.col("day").cast("timestamp_ntz"))
+        return recent.select(midnight.alias("midnight"))
+
     def _is_closed(self, day: str, clock: datetime) -> Column:
         return days_between(day, wall_clock(clock)) > self.grace_days

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.dates import wall_clock
-from salesmart.operators.batches import prefiltered
-from salesmart.operators.joins import skew_join, without_key_in
+from salesmart.operators.joins import with_key_in, without_key_in
+from salesmart.operators.products import LargeKeys
 from salesmart.operators.rows import union_all
 from salesmart.schemas import PURCHASED
+from salesmart.sources.months import months_between
 from salesmart.streaming.job import StreamJob
 from salesmart.streaming.tables import AppendTable
+from salesmart.workspace import materialize
 
 _ANSWERED = "review_answer_timestamp"
 _ORDER = f"order_id string, {PURCHASED} timestamp_ntz"
@@ -26,7 +28,7 @@ class ReviewMatch(StreamJob):
 
     Spark's outer join of two streams needs a watermark, which would drop late rows. Here both sides
     are kept as tables, and a pair is written by the batch that brings its second half, whichever
-    that is.
+    that is. A batch reads only the months of each table that lie within the window of its rows.
     """
 
     def __init__(
@@ -38,8 +40,10 @@ class ReviewMatch(StreamJob):
     ) -> None:
         super().__init__(spark, root, interval)
         self.window = window
-        self.orders = AppendTable(spark, f"{root}/orders", _ORDER)
-        self.reviews = AppendTable(spark, f"{root}/reviews", f"order_id string, {_REVIEW}")
+        self.orders = AppendTable(spark, f"{root}/orders", _ORDER, time=PURCHASED)
+        self.reviews = AppendTable(
+            spark, f"{root}/reviews", f"order_id string, {_REVIEW}", time=_ANSWERED
+        )
         self.pairs = AppendTable(spark, f"{root}/pairs", f"{_ORDER}, {_REVIEW}")
 
     def start(self, orders: DataFrame, reviews: DataFrame) -> StreamingQuery:
@@ -52,8 +56,14 @@ class ReviewMatch(StreamJob):
         rows = self._settled(batch)
         orders = rows.dropna(subset=PURCHASED).select("order_id", PURCHASED)
         reviews = rows.dropna(subset=_ANSWERED).drop(PURCHASED)
-        earlier_orders = prefiltered(self.orders.read(before=batch_id), reviews, "order_id")
-        earlier_reviews = prefiltered(self.reviews.read(before=batch_id), orders, "order_id")
+        purchased, answered = F.col(PURCHASED), F.col(_ANSWERED)
+
+        def partners(table: AppendTable, of: DataFrame, start: Column, end: Column) -> DataFrame:
+            near = table.read(batch_id, months_between(of, start, end))
+            return materialize(with_key_in(near, of, "order_id"))
+
+        earlier_orders = partners(self.orders, reviews, answered - self.window, answered)
+        earlier_reviews = partners(self.reviews, orders, purchased, purchased + self.window)
         pairs = [
             self._pair(orders, union_all([earlier_reviews, reviews])),
             self._pair(earlier_orders, reviews),
@@ -76,4 +86,7 @@ class ReviewMatch(StreamJob):
 
     def _pair(self, orders: DataFrame, reviews: DataFrame) -> DataFrame:
         in_time = F.col(_ANSWERED).between(F.col(PURCHASED), F.col(PURCHASED) + self.window)
-        return skew_join(orders, reviews, "order_id").where(in_time)
+        large = LargeKeys.of([orders, reviews], "order_id")
+        pairs = large.others(orders).join(large.others(reviews), "order_id")
+        split = large.join([large.own(orders), large.own(reviews)], required=2)
+        return pairs.unionByName(split).where(in_time)

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmart.functions.dates import hour_start
+from salesmart.functions.dates import hour_start, month_key
 from salesmart.functions.money import cents, from_cents
-from salesmart.operators.batches import prefiltered
+from salesmart.operators.joins import with_key_in
 from salesmart.operators.rows import union_all
-from salesmart.operators.sizes import is_small
 from salesmart.schemas import (
     CUSTOMERS,
     ITEMS,
@@ -22,6 +21,7 @@ from salesmart.schemas import (
     REVIEWS,
     SELLERS,
 )
+from salesmart.sources.months import months_in
 from salesmart.sources.tables import Source
 from salesmart.sources.warehouse import FACT_SALES
 from salesmart.star.conformed import dated_orders, with_customer
@@ -34,7 +34,8 @@ from salesmart.workspace import concurrently, materialize
 class SalesFactStream(StreamJob):
     """Appends the sales facts of each arriving item; ``source`` has the other six tables.
 
-    Each is scanned once per batch and cut down to its keys, so little but the batch is shuffled.
+    Each is cut down to the batch's keys as it is scanned. From a lake, the orders, payments and
+    reviews are read only for the months of the batch's orders.
     """
 
     def __init__(
@@ -55,11 +56,11 @@ class SalesFactStream(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         tables = {ITEMS: self._settled(batch.select(*FACT_INPUTS[ITEMS]))}
+        source = self.source.around(tables[ITEMS])
 
         def linked(name: str, parent: str = ITEMS) -> DataFrame:
-            rows = self.source.read(name).select(*FACT_INPUTS[name])
-            rows = prefiltered(rows, tables[parent], LAKE_KEYS[name])
-            return rows if is_small(rows) else materialize(rows)
+            rows = source.read(name).select(*FACT_INPUTS[name])
+            return materialize(with_key_in(rows, tables[parent], LAKE_KEYS[name]))
 
         tables |= concurrently(self.spark, linked, (ORDERS, PAYMENTS, REVIEWS, SELLERS, PRODUCTS))
         tables[CUSTOMERS] = linked(CUSTOMERS, parent=ORDERS)
@@ -70,8 +71,9 @@ class HourlySales(StreamJob):
     """Keeps ``totals`` of items, orders and sales by purchase hour and customer state.
 
     ``source`` has the orders and customers, and is read anew for every batch. An order is counted
-    when its first item arrives and is then noted in ``counted``, so no total holds a set of ids.
-    A batch is summed by order before it meets any table, so a bulk order joins as one row.
+    when its first item arrives and is then noted in ``counted``, so no total holds a set of ids. A
+    batch is summed by order before it meets any table, so a bulk order joins as one row. Of what
+    the stream remembers, it reads only the months in which its orders were purchased.
     """
 
     def __init__(
@@ -79,12 +81,15 @@ class HourlySales(StreamJob):
     ) -> None:
         super().__init__(spark, root, interval)
         self.source = source
-        self.counted = AppendTable(spark, f"{root}/counted", "order_id string")
+        self.counted = AppendTable(
+            spark, f"{root}/counted", "order_id string, hour_start timestamp_ntz", time="hour_start"
+        )
         self.totals = UpsertTable(
             spark,
             f"{root}/totals",
             "hour_start timestamp_ntz, customer_state string,"
             " items bigint, orders bigint, sales_amount double",
+            time="hour_start",
             key=["hour_start", "customer_state"],
         )
 
@@ -93,12 +98,17 @@ class HourlySales(StreamJob):
         return self._start(items.select("order_id", "price"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        sold = self._sales_by_order(batch, batch_id)
+        sold = self._sales_by_order(batch)
+        months = months_in(sold, month_key("hour_start"))
+        counted = with_key_in(self.counted.read(batch_id, months), sold, "order_id")
+        sold = sold.join(counted.select("order_id", F.lit(0).alias("orders")), "order_id", "left")
+        sold = materialize(sold.fillna({"orders": 1}))
+
         customers = self.source.read(CUSTOMERS).select("customer_id", "customer_state")
-        gains = with_customer(sold, prefiltered(customers, sold, "customer_id"), "customer_state")
-        earlier = self.totals.read(before=batch_id).withColumn("cents", cents("sales_amount"))
+        gains = with_customer(sold, with_key_in(customers, sold, "customer_id"), "customer_state")
+        earlier = with_key_in(self.totals.read(batch_id, months), sold, "hour_start")
         totals = (
-            union_all([earlier, gains])
+            union_all([earlier.withColumn("cents", cents("sales_amount")), gains])
             .groupBy(*self.totals.key)
             .agg(
                 F.sum("items").alias("items"),
@@ -110,16 +120,10 @@ class HourlySales(StreamJob):
         self.counted.write(batch_id, sold.where(F.col("orders") > 0))
         self.totals.write(batch_id, totals.where(F.col("gains") > 0))
 
-    def _sales_by_order(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """What each dated order in a batch adds to the ``items``, ``cents`` and ``orders``."""
+    def _sales_by_order(self, batch: DataFrame) -> DataFrame:
+        """Each dated order in a batch, with its ``hour_start`` and the ``items`` and ``cents``."""
         measures = F.count("*").alias("items"), F.sum(cents("price")).alias("cents")
         sold = self._settled(batch.groupBy("order_id").agg(*measures))
-        orders = self.source.read(ORDERS).select("order_id", "customer_id", PURCHASED)
-        counted = self.counted.read(before=batch_id).withColumn("orders", F.lit(0))
-        return materialize(
-            sold.join(dated_orders(prefiltered(orders, sold, "order_id")), "order_id")
-            .join(prefiltered(counted, sold, "order_id"), "order_id", "left")
-            .fillna({"orders": 1})
-            .withColumn("hour_start", hour_start(PURCHASED))
-            .drop(PURCHASED)
-        )
+        orders = self.source.around(sold).read(ORDERS).select("order_id", "customer_id", PURCHASED)
+        dated = sold.join(dated_orders(with_key_in(orders, sold, "order_id")), "order_id")
+        return materialize(dated.withColumn("hour_start", hour_start(PURCHASED)).drop(PURCHASED))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.dates import seconds_between, wall_clock
-from salesmart.operators.batches import related_rows
-from salesmart.operators.joins import skew_join
-from salesmart.operators.rows import merge_by_id
+from salesmart.operators.joins import skew_join, with_key_in
+from salesmart.operators.rows import merge_by_id, union_all
 from salesmart.schemas import BUYER, CUSTOMERS, PURCHASED
+from salesmart.sources.months import Months, months_between
 from salesmart.sources.tables import Source
 from salesmart.streaming.job import StreamJob
 from salesmart.streaming.tables import AppendTable, UpsertTable
@@ -20,10 +20,11 @@ from salesmart.workspace import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 _ORIGIN = datetime(2000, 1, 1)
+_SESSION = [BUYER, "session_start"]
 
 
-def shopping_sessions(purchases: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Group each buyer's purchases into sessions, which end at a pause of more than ``gap``.
+def with_session_start(purchases: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Add the start of each purchase's session. A pause of more than ``gap`` ends a session.
 
     Time is cut into slots as long as the gap, within which no session can end. The window that
     finds the breaks sees one row per slot, so the calendar bounds it however busy a buyer is.
@@ -38,18 +39,15 @@ def shopping_sessions(purchases: DataFrame, gap: timedelta = SESSION_GAP) -> Dat
     starts = slots.withColumn("opens", F.when(continues, None).otherwise(F.col("first"))).select(
         BUYER, "slot", F.max("opens").over(in_order).alias("session_start")
     )
-    return (
-        skew_join(slotted, starts, [BUYER, "slot"])
-        .groupBy(BUYER, "session_start")
-        .agg(F.max(PURCHASED).alias("session_end"), F.count_distinct("order_id").alias("orders"))
-    )
+    return skew_join(slotted, starts, [BUYER, "slot"]).drop("slot")
 
 
 class BuyerSessions(StreamJob):
     """Keeps ``sessions`` current, open ones included, as orders arrive.
 
-    Each batch works out anew the sessions of the buyers in it, so a late order can join two.
-    ``source`` has the customers, and is read anew for every batch.
+    Each batch works out anew the sessions that it has a purchase in, so a late order can join two.
+    It reads the purchases of the months that those sessions reach into, and no others. ``source``
+    has the customers, and is read anew for every batch.
     """
 
     def __init__(
@@ -67,13 +65,16 @@ class BuyerSessions(StreamJob):
             spark,
             f"{root}/purchases",
             f"{BUYER} string, order_id string, {PURCHASED} timestamp_ntz",
+            time=PURCHASED,
         )
-        self.sessions = UpsertTable(
+        # A row without an end says that no session starts at that time, or none any longer.
+        self.starts = UpsertTable(
             spark,
             f"{root}/sessions",
             f"{BUYER} string, session_start timestamp_ntz, session_end timestamp_ntz,"
             " orders bigint",
-            key=[BUYER],
+            time="session_start",
+            key=_SESSION,
         )
 
     def start(self, orders: DataFrame) -> StreamingQuery:
@@ -83,7 +84,32 @@ class BuyerSessions(StreamJob):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         orders = self._settled(batch.distinct())
         accounts = self.source.read(CUSTOMERS).select("customer_id", BUYER).dropna()
-        buyers = materialize(merge_by_id(related_rows(accounts, orders, "customer_id")))
-        self.purchases.write(batch_id, skew_join(orders, buyers, "customer_id"))
-        histories = related_rows(self.purchases.read(), buyers, BUYER)
-        self.sessions.write(batch_id, shopping_sessions(histories, self.gap))
+        buyers = merge_by_id(with_key_in(accounts, orders, "customer_id"))
+        arrived = materialize(skew_join(orders, buyers, "customer_id").drop("customer_id"))
+
+        members = self._sessions_around(arrived, batch_id)
+        sessions = members.groupBy(_SESSION).agg(
+            F.max(PURCHASED).alias("session_end"), F.count_distinct("order_id").alias("orders")
+        )
+        inner = members.where(F.col(PURCHASED) > F.col("session_start")).select(BUYER, PURCHASED)
+        self.starts.write(batch_id, union_all([sessions, inner.distinct().toDF(*_SESSION)]))
+        self.purchases.write(batch_id, arrived)
+
+    def sessions(self) -> DataFrame:
+        """Each session so far, with its first and last purchase time and its distinct orders."""
+        return self.starts.read().dropna(subset="session_end")
+
+    def _sessions_around(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """All purchases of the sessions that gain one. Months are added until those are whole."""
+        months = self._months_near(arrived)
+        while True:
+            earlier = with_key_in(self.purchases.read(batch_id, months), arrived, BUYER)
+            both = union_all([earlier, arrived.withColumn("is_new", F.lit(True))])
+            placed = materialize(with_session_start(both, self.gap))
+            members = with_key_in(placed, placed.where("is_new"), _SESSION)
+            if (reached := self._months_near(members)) <= months:
+                return members
+            months |= reached
+
+    def _months_near(self, purchases: DataFrame) -> Months:
+        return months_between(purchases, F.col(PURCHASED) - self.gap, F.col(PURCHASED) + self.gap)

@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from salesmart.files import VersionedFolder, children
 from salesmart.functions.dates import wall_clock
-from salesmart.operators.batches import prefiltered
-from salesmart.operators.joins import skew_join
+from salesmart.operators.joins import skew_join, with_key_in
+from salesmart.schemas import MONTH
+from salesmart.sources.months import Months, by_month, month_folders, within
 
 _BATCH = "_batch"
 _FOLDER = re.compile(r"batches-(\d+)-(\d+)")
@@ -25,13 +26,15 @@ class AppendTable:
     """All rows of all batches, in a folder per batch. A replayed batch supersedes its first try.
 
     Every ``compact_every`` folders are rewritten as one that stands for them all, and so again with
-    those. A read therefore opens few folders, and a row is rewritten few times.
+    those. A read therefore opens few folders, and a row is rewritten few times. With a ``time``
+    column, each folder is laid out by its month.
     """
 
     spark: SparkSession
     root: str
     schema: str
     compact_every: int = 32
+    time: str | None = None
 
     def __post_init__(self) -> None:
         if self.compact_every < 2:
@@ -49,9 +52,12 @@ class AppendTable:
             settled = self._current(self._scan(before=batch_id, since=batch_id - span))
             self._store(batch_id - span, batch_id - 1, settled.hint("rebalance"))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a batch, which is what a replay has to see."""
-        return self._current(self._scan(before)).drop(_BATCH)
+    def read(self, before: int | None = None, months: Months | None = None) -> DataFrame:
+        """The table now, or as it was before a batch, which is what a replay has to see.
+
+        With ``months``, the files of other months are left out.
+        """
+        return self._current(self._scan(before, months=months)).drop(_BATCH)
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -65,9 +71,12 @@ class AppendTable:
 
     def _store(self, first: int, last: int, rows: DataFrame) -> None:
         with self._folder(first, last).new_version() as path:
-            rows.write.parquet(path)
+            if self.time:
+                by_month(rows, self.time).write.partitionBy(MONTH).parquet(path)
+            else:
+                rows.write.parquet(path)
 
-    def _scan(self, before: int | None, since: int = 0) -> DataFrame:
+    def _scan(self, before: int | None, since: int = 0, months: Months | None = None) -> DataFrame:
         """Read a range of batches from the widest complete folders, working back from its end."""
         names = filter(None, map(_FOLDER.fullmatch, children(self.spark, self.root)))
         spans = [(int(name[1]), int(name[2])) for name in names]
@@ -75,7 +84,7 @@ class AppendTable:
         for first, last in sorted(spans, key=lambda span: (-span[1], span[0])):
             is_wanted = first >= since and (before is None or last < before)
             if is_wanted and (path := self._folder(first, last).current()):
-                paths.append(path)
+                paths += within(month_folders(self.spark, path), months) if self.time else [path]
                 before = first
         return self.spark.read.schema(self._stored_schema).parquet(*paths)
 
@@ -84,7 +93,8 @@ class AppendTable:
 class UpsertTable(AppendTable):
     """A table in which a batch's rows replace all earlier rows with the same ``key``.
 
-    A batch writes only the keys that it changes; the older rows are dropped when reading.
+    A batch writes only the keys that it changes; the older rows are dropped when reading. The key
+    must include any ``time``.
     """
 
     key: Sequence[str]
@@ -92,7 +102,7 @@ class UpsertTable(AppendTable):
     def find(self, condition: Column, before: int | None = None) -> DataFrame:
         """The current rows that meet a selective condition, without shuffling the other keys."""
         rows = self._scan(before)
-        versions = prefiltered(rows, rows.where(condition), self.key)
+        versions = with_key_in(rows, rows.where(condition), self.key, match_nulls=True)
         return self._current(versions).where(condition).drop(_BATCH)
 
     def _current(self, rows: DataFrame) -> DataFrame:

@@ -68,6 +68,18 @@ def local_files(rows: DataFrame) -> list[Path]:
     return [Path(urlparse(file).path) for file in rows.inputFiles()]
 
 
+@contextmanager
+def unreadable_month(month: str, *roots: str | Path) -> Iterator[list[Path]]:
+    """Corrupt a month's files on purpose for the length of a block, so that opening one fails."""
+    files = [file for root in roots for file in Path(root).rglob(f"*={month}/*.parquet")]
+    contents = [file.read_bytes() for file in files]
+    for file, content in zip(files, contents, strict=True):
+        file.write_bytes(bytes(len(content)))
+    yield files
+    for file, content in zip(files, contents, strict=True):
+        file.write_bytes(content)
+
+
 def slice_rows(tables: Mapping[str, list[Row]], first: date, last: date) -> dict[str, list[Row]]:
     """The orders of a range of days and their related rows, by brute force."""
     dated = [order for order in tables[ORDERS] if order[PURCHASED]]

@@ -34,6 +34,10 @@ def test_period_refuses_anything_else(written):
         Period.parse(written)
 
 
+def test_a_period_knows_its_months():
+    assert Period(date(2023, 11, 30), date(2024, 1, 1)).months == {"2023-11", "2023-12", "2024-01"}
+
+
 def test_period_cannot_end_before_it_starts():
     with pytest.raises(ValueError):
         Period(date(2024, 1, 2), date(2024, 1, 1))
@@ -84,6 +88,8 @@ def test_amounts_round_to_cents_before_they_are_summed(spark):
 
 def test_half_a_cent_rounds_away_from_zero(spark):
     assert evaluate(spark, "double", [0.125, -0.125, 19.99], money.cents) == [13, -13, 1_999]
+    halves = [1.005, 0.285, 1.115, -1.005, 1.00499]
+    assert evaluate(spark, "double", halves, money.cents) == [101, 29, 112, -101, 100]
 
 
 def test_labels_ignore_case_and_outer_spaces(spark):

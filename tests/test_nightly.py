@@ -30,7 +30,7 @@ from salesmart.sources.lake import Lake
 from salesmart.sources.tables import ParquetSource
 from salesmart.sources.warehouse import FACT_SALES, Warehouse
 from salesmart.star.facts import sales_facts
-from tests.support import bag, frame, slice_rows, write_tables
+from tests.support import bag, frame, slice_rows, unreadable_month, write_tables
 
 DAY = date(2024, 11, 29)
 
@@ -160,15 +160,17 @@ def test_looking_back_finds_the_orders_of_missed_nights(
     model.check_warehouse(warehouse)
 
 
-def test_an_empty_day_writes_nothing(source, started):
+def test_an_empty_or_repeated_day_writes_nothing(source, started):
     lake, warehouse, _ = started
 
     def files():
         return [*Path(lake.root).rglob("*"), *Path(warehouse.root).rglob("*")]
 
+    run_nightly(source, lake, warehouse, DAY)
     before = files()
-    run_nightly(source, lake, warehouse, date(2024, 11, 27))
-    assert files() == before
+    for day in (date(2024, 11, 27), DAY):
+        run_nightly(source, lake, warehouse, day)
+        assert files() == before
 
 
 def test_an_empty_slice_keeps_its_schemas(source):
@@ -245,3 +247,41 @@ def test_a_lost_folder_is_refilled_without_doubling_the_others(spark, source, so
     model.lake[PAYMENTS] = []
     model.ingest(source_rows)
     model.check_lake(lake)
+
+
+def shop(spark, folder, **purchases):
+    """A source in which each named order has the given purchase times and one of each detail."""
+    rows = {
+        ORDERS: [(name, "c", "", time) for name, times in purchases.items() for time in times],
+        ITEMS: [(name, "1", "p", "s") for name in purchases],
+        PAYMENTS: [(name,) for name in purchases],
+        REVIEWS: [("r", name) for name in purchases],
+        CUSTOMERS: [("c",)],
+        SELLERS: [("s",)],
+        PRODUCTS: [("p",)],
+    }
+    folder.mkdir()
+    return ParquetSource(spark, write_tables(folder, rows))
+
+
+def test_a_night_opens_no_file_of_an_unrelated_month(spark, tmp_path):
+    lake, warehouse = Lake.scratch(spark), Warehouse.scratch(spark)
+    history = {"a": ["2024-01-05"], "b": ["2024-05-05"]}
+    run_nightly(shop(spark, tmp_path / "before", **history), lake, warehouse, DAY)
+
+    today = {**history, "a": ["2024-01-05", f"{DAY} 09:00"], "c": [f"{DAY} 10:00"]}
+    with unreadable_month("2024-05", lake.root, warehouse.root) as files:
+        assert len(files) == 5
+        run_nightly(shop(spark, tmp_path / "after", **today), lake, warehouse, DAY)
+    for rows in (*map(lake.read, (ORDERS, ITEMS, PAYMENTS, REVIEWS)), warehouse.read(FACT_SALES)):
+        assert bag(rows, "order_id") == bag("abc")
+
+
+def test_a_late_order_of_a_known_day_joins_to_the_date_dimension(spark, tmp_path):
+    lake, warehouse = Lake.scratch(spark), Warehouse.scratch(spark)
+    run_nightly(shop(spark, tmp_path / "before", a=["2024-11-20 09:00"]), lake, warehouse, DAY)
+    later = shop(spark, tmp_path / "after", a=["2024-11-20 09:00"], b=["2024-11-20 10:00"])
+    run_nightly(later, lake, warehouse, DAY, lookback_days=45)
+    facts = warehouse.read(FACT_SALES)
+    assert bag(facts, "order_id") == bag("ab")
+    assert bag(facts, "date_id") == bag(warehouse.read("dim_date"), "full_date")

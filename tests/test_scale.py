@@ -6,17 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.expected import expected_sql
-from salesmart.operators import batches, joins, sizes
+from salesmart.operators import joins, products
 from salesmart.operators.rows import merge_by_id
 from salesmart.period import Period
-from salesmart.reports.queries import top_products_per_category
-from salesmart.schemas import ITEMS, LAKE_KEYS, LAKE_TABLES, ORDERS, PURCHASED
+from salesmart.reports.queries import star_sales_rollup, top_products_per_category
+from salesmart.schemas import ITEMS, LAKE_KEYS, LAKE_TABLES, ORDERS, PAYMENTS, PURCHASED, REVIEWS
 from salesmart.sources.lake import Lake
 from salesmart.sources.tables import ParquetSource
 from salesmart.star.facts import sales_facts
-from salesmart.star.queries import fact_sales
+from salesmart.star.queries import fact_sales, fact_sales_item_grain
 from salesmart.workspace import concurrently, materialize
-from tests.support import assert_matches_sql, final_plan, settings
+from tests.support import assert_matches_sql, final_plan, local_files, settings
 
 ROWS = 60_000
 
@@ -24,7 +24,7 @@ ROWS = 60_000
 @pytest.fixture
 def scaled_down_cluster(spark, monkeypatch):
     """Thresholds so low that these rows are treated as billions would be."""
-    monkeypatch.setattr(sizes, "HOT_KEY_ROWS", 5_000)
+    monkeypatch.setattr(products, "LARGE_PRODUCT", 5_000)
     scaled = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
@@ -73,17 +73,37 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(spark, scaled_dow
 def test_the_sales_fact_splits_a_hot_key(spark, scaled_down_cluster, table, key):
     tables = {name: numbered(spark, key if name == table else None) for name in LAKE_TABLES}
     facts = sales_facts(tables)
-    assert "skew=true" in final_plan(facts.select(F.bit_xor(F.xxhash64(*facts.columns))))
+    plan = final_plan(facts.select(F.bit_xor(F.xxhash64(*facts.columns))))
+    assert ("_cell" if key == "order_id" else "skew=true") in plan
     assert largest_task_share(facts) < 0.2
 
 
+@pytest.mark.parametrize("distinct_amounts", [1_000, 1])
+def test_an_order_is_split_by_the_number_of_its_facts(spark, distinct_amounts):
+    def of_one_order(count):
+        ids = dict.fromkeys(LAKE_KEYS.values(), F.lit("one"))
+        amount = (F.col("id") % distinct_amounts + 1).cast("double")
+        values = dict.fromkeys(["price", "freight_value", "payment_value"], amount)
+        return spark.range(count).withColumns({**ids, **values, PURCHASED: F.lit(None)})
+
+    sizes = {ITEMS: 1_000, PAYMENTS: 1_000, REVIEWS: 10}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        facts = sales_facts({name: of_one_order(sizes.get(name, 1)) for name in LAKE_TABLES})
+        pairs = F.sum(F.col("sales_amount") * F.col("total_amount"))
+        tasks = facts.groupBy(F.spark_partition_id()).agg(F.count("*"), pairs).collect()
+    _, counts, sums = zip(*tasks, strict=True)
+    assert (sum(counts), sum(sums)) == (10**7, 10**7 * (distinct_amounts + 1) ** 2 / 4)
+    assert max(counts) < 0.15 * 10**7
+
+
+@pytest.mark.parametrize("large", [1, 50])
 def test_the_plan_for_hot_orders_gives_the_same_facts(
-    spark, awkward_tables, nothing_is_small, monkeypatch
+    spark, awkward_tables, scaled_down_cluster, monkeypatch, large
 ):
-    monkeypatch.setattr(sizes, "HOT_KEY_ROWS", 50)
+    monkeypatch.setattr(products, "LARGE_PRODUCT", large)
     facts = fact_sales(spark, awkward_tables)
     assert_matches_sql(facts, expected_sql(fact_sales), awkward_tables)
-    assert "LeftOuter" not in final_plan(facts)
+    assert "_cell" in final_plan(facts)
 
 
 def test_without_a_hot_order_each_table_is_shuffled_by_order_once(spark, small_tables):
@@ -97,8 +117,10 @@ def test_a_day_is_read_from_one_month_with_its_range_pushed_down(spark, small_ta
     source, lake = ParquetSource(spark, small_tables), Lake.scratch(spark)
     concurrently(spark, lambda name: lake.append(name, source.read(name)), LAKE_TABLES)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = final_plan(lake.narrowed(Period.parse("2024-11-29"))[ORDERS])
-    assert re.search(r"PartitionFilters: \[.*purchase_month#\d+ <= 2024-11", plan)
+        orders = lake.narrowed(Period.parse("2024-11-29"))[ORDERS]
+        plan = final_plan(orders)
+    folders = {file.parent.name.partition("=")[2] for file in local_files(orders)}
+    assert {name for name in folders if name[0].isdigit()} == {"2024-11"}
     assert f"LessThan({PURCHASED},2024-11-30T00:00)" in plan
 
 
@@ -106,18 +128,14 @@ def test_finding_new_keys_does_not_shuffle_the_stored_table(spark, large_tables)
     stored = ParquetSource(spark, large_tables).read(ITEMS)
     batch = materialize(stored.limit(10))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
-        plan = final_plan(batches.new_rows(batch, stored, "order_id"))
+        plan = final_plan(joins.new_rows(batch, stored, "order_id"))
     assert re.search(r"BroadcastHashJoin .* LeftSemi", plan)
 
 
-def test_a_batch_too_large_to_broadcast_keeps_the_table_out_of_the_shuffle(
-    spark, large_tables, nothing_is_small
-):
-    source = ParquetSource(spark, large_tables)
-    day = source.slice(Period.parse("2024-11-29"))
-    passed = batches.prefiltered(source.read(ITEMS), day[ORDERS], "order_id")
-    assert "SortMergeJoin" not in final_plan(passed)
-    assert 0 <= passed.count() - day[ITEMS].count() < 0.03 * source.read(ITEMS).count()
+@pytest.mark.parametrize(("query", "most"), [(star_sales_rollup, 11), (fact_sales_item_grain, 12)])
+def test_no_shuffle_is_added_to_the_star_queries(spark, small_tables, query, most):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert final_plan(query(spark, small_tables)).count("Exchange hashpartitioning") <= most
 
 
 def test_top_products_are_cut_before_the_shuffle(spark, small_tables):

@@ -1,6 +1,9 @@
 """Versioned folders, the shared folder, the lake and the warehouse."""
 
+import shutil
+from contextlib import suppress
 from dataclasses import replace
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,8 +13,8 @@ from pyspark.sql import functions as F
 
 from salesmart.files import VersionedFolder
 from salesmart.period import Period
-from salesmart.schemas import ORDERS, PURCHASED, SCHEMAS, SELLERS
-from salesmart.sources.lake import Lake
+from salesmart.schemas import ITEMS, ORDERS, PURCHASED, SCHEMAS, SELLERS
+from salesmart.sources.lake import ORDER_INDEX, Lake
 from salesmart.sources.warehouse import FACT_SALES, Warehouse
 from salesmart.workspace import concurrently, materialize, shared_folder, tidy
 from tests.support import bag, failing, frame, local_files
@@ -167,3 +170,59 @@ def test_reading_an_absent_table_fails(spark):
         Lake.scratch(spark).read(ORDERS)
     with pytest.raises(PySparkException):
         Warehouse.scratch(spark).read(FACT_SALES)
+
+
+@pytest.mark.parametrize(
+    ("name", "new_schema"),
+    [
+        (FACT_SALES, "order_id string, date_id timestamp_ntz"),
+        ("widened", "order_id string, date_id timestamp_ntz, added int"),
+        ("retyped", "order_id string, date_id string"),
+    ],
+)
+def test_a_replacement_that_stops_after_any_statement_loses_no_rows(
+    spark, monkeypatch, name, new_schema
+):
+    old = frame(spark, "order_id string, date_id timestamp_ntz", [("a", "2024-01-05")])
+    new, run = frame(spark, new_schema, [("b", "2024-02-05")]), spark.sql
+    for allowed in count(1):
+        warehouse, statements = Warehouse.scratch(spark), []
+        warehouse.replace(name, old)
+
+        def run_and_stop(statement, statements=statements, allowed=allowed, **values):
+            statements.append(run(statement, **values))
+            if len(statements) == allowed:
+                raise InterruptedError(statement)
+
+        with monkeypatch.context() as patch, suppress(InterruptedError):
+            patch.setattr(spark, "sql", run_and_stop)
+            warehouse.replace(name, new)
+        found = bag(warehouse.read(name), "order_id")
+        assert found in (bag("a"), bag("b"))
+        warehouse.append(name, materialize(warehouse.read(name)))
+        assert bag(spark.table(warehouse.table_name(name)), "order_id") == found + found
+        warehouse.replace(name, new)
+        assert bag(warehouse.read(name)) == bag(new)
+        if len(statements) < allowed:
+            break
+
+
+def test_details_are_found_wherever_they_were_filed_even_without_the_index(spark, tmp_path):
+    def items(*ids):
+        return frame(spark, ITEMS, zip(ids))
+
+    lake = Lake(spark, str(tmp_path / "lake"))
+    with lake.folder(ITEMS).new_version() as without_months:
+        items("a").write.parquet(without_months)
+    lake.append(ITEMS, items("a"))
+    orders = [("a", "", "", "2024-01-05"), ("b", "", "", "2024-02-05")]
+    lake.append(ORDERS, frame(spark, ORDERS, orders))
+    lake.append(ITEMS, items("a", "b"))
+    lake.replace(ORDERS, frame(spark, ORDERS, [("a", "", "", "2024-03-05")]))
+    assert bag(lake.around(items("a")).read(ITEMS), "order_id") == bag("aaa")
+
+    shutil.copytree(lake.root, tmp_path / "copy", ignore=shutil.ignore_patterns(ORDER_INDEX))
+    copy = Lake(spark, str(tmp_path / "copy"))
+    assert bag(copy.around(items("a")).read(ITEMS), "order_id") == bag("aaab")
+    copy.append(ORDERS, frame(spark, ORDERS))
+    assert bag(copy.around(items("a")).read(ITEMS), "order_id") == bag("aaa")

@@ -10,11 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from salesmart.operators import products
 from salesmart.schemas import (
     CUSTOMERS,
     ITEMS,
+    LAKE_TABLES,
     ORDER_CHANGES,
     ORDERS,
+    PAYMENTS,
     REVIEWS,
     SCHEMAS,
     columns_of,
@@ -29,7 +32,7 @@ from salesmart.streaming.sales import HourlySales, SalesFactStream
 from salesmart.streaming.sessions import BuyerSessions
 from salesmart.streaming.status import OrderStatus, UnshippedAlerts
 from salesmart.streaming.tables import AppendTable, UpsertTable
-from tests.support import arrow_table, at, bag, frame, local_files, settings
+from tests.support import arrow_table, at, bag, frame, local_files, settings, unreadable_month
 
 
 class Inbox:
@@ -137,6 +140,15 @@ def test_each_csv_file_loads_once(spark, tmp_path):
     )
 
 
+def test_a_record_with_very_many_fields_is_quarantined(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, ITEMS), CsvLanding(spark, str(tmp_path), ITEMS)
+    # The malformed records are made up for the test.
+    inbox.deliver("\n".join(["a,1,p,s,,2,0", "," * 21_000, "," * 2_000_000, "b,1,p,s,,2,0"]))
+    run(job, inbox.stream(csv_arrivals))
+    assert bag(job.accepted.read(), "order_id") == bag("ab")
+    assert bag(job.quarantine.read(), "reason") == {("wrong_field_count",): 2}
+
+
 def test_streamed_facts_equal_the_batch_fact(spark, awkward_tables, tmp_path):
     source, inbox = ParquetSource(spark, awkward_tables), Inbox(spark, tmp_path, ITEMS)
     job, items = SalesFactStream(spark, str(tmp_path), source), source.read(ITEMS).collect()
@@ -238,12 +250,57 @@ def test_a_late_order_joins_two_sessions(spark, tmp_path):
     inbox.deliver([order("a", "c", "00:10"), order("a", "d", "01:10"), order("x", "?", "00:40")])
     inbox.deliver([order("b", "c", "01:40:01"), order("z", "e", "00:20")])
     run(job, inbox.stream())
-    assert bag(job.sessions.read()) == bag(
+    assert bag(job.sessions()) == bag(
         [session("ann", "00:10", "00:10", 1), session("ann", "01:10", "01:10", 1), *apart]
     )
     inbox.deliver([order("late", "c", "00:40"), order("a", "c", "00:10")])
     run_with_replay(job, inbox.stream())
-    assert bag(job.sessions.read()) == bag([session("ann", "00:10", "01:10", 2), *apart])
+    assert bag(job.sessions()) == bag([session("ann", "00:10", "01:10", 2), *apart])
+
+
+def test_a_session_is_followed_into_the_months_that_it_reaches_and_no_others(spark, tmp_path):
+    inbox, customers = Inbox(spark, tmp_path, ORDERS), frame(spark, CUSTOMERS, [("c", "ann")])
+    job = BuyerSessions(spark, str(tmp_path), FrameSource({CUSTOMERS: customers}))
+    times = ["2023-06-15", "2024-01-31 23:50", "2024-02-01 00:15", "2024-02-01 00:40"]
+    inbox.deliver((time, "c", "", time) for time in times[:3])
+    run(job, inbox.stream())
+    inbox.deliver([("last", "c", "", times[3])])
+    with unreadable_month("2023-06", tmp_path) as files:
+        assert files
+        run(job, inbox.stream())
+    alone, first, _, last = map(at, times)
+    assert bag(job.sessions()) == bag([("ann", alone, alone, 1), ("ann", first, last, 3)])
+
+
+@pytest.mark.parametrize(("stream", "table"), [(SalesFactStream, "facts"), (HourlySales, "totals")])
+def test_a_batch_of_items_reads_only_the_months_of_its_orders(spark, tmp_path, stream, table):
+    lake, inbox = Lake(spark, str(tmp_path / "lake")), Inbox(spark, tmp_path, ITEMS)
+    orders = [("a", "x", "", "2024-01-05"), ("b", "x", "", "2024-05-05")]
+    rows = {ORDERS: orders, PAYMENTS: [("a",), ("b",)], REVIEWS: [("r", "a"), ("r", "b")]}
+    for name in LAKE_TABLES:
+        lake.append(name, frame(spark, name, rows.get(name, [("x",)])))
+    job = stream(spark, str(tmp_path), lake)
+    inbox.deliver([("a", "1", "x", "x")])
+    run(job, inbox.stream())
+    inbox.deliver([("b", "1", "x", "x")])
+    with unreadable_month("2024-01", tmp_path) as files:
+        assert files
+        run(job, inbox.stream())
+    assert {row[0] for row in getattr(job, table).read().collect()} == {at(o[3]) for o in orders}
+
+
+def test_a_review_is_matched_without_reading_months_beyond_its_window(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(products, "LARGE_PRODUCT", 100)
+    orders, reviews = Inbox(spark, tmp_path, ORDERS), Inbox(spark, tmp_path, REVIEWS)
+    job = ReviewMatch(spark, str(tmp_path))
+    orders.deliver([("a", "c", "", "2024-01-05"), *[("a", "c", "", "2024-04-20")] * 30])
+    reviews.deliver([("old", "a", 5, None, None, None, "2024-01-06")])
+    run(job, orders.stream(), reviews.stream())
+    reviews.deliver([("new", "a", 5, None, None, None, "2024-05-05")] * 20)
+    with unreadable_month("2024-01", tmp_path) as files:
+        assert files
+        run(job, orders.stream(), reviews.stream())
+    assert bag(job.outcomes(), "review_id") == {("old",): 1, ("new",): 600}
 
 
 def test_orders_of_a_closed_day_are_diverted(spark, tmp_path):
@@ -252,15 +309,26 @@ def test_orders_of_a_closed_day_are_diverted(spark, tmp_path):
 
     inbox = Inbox(spark, tmp_path, ORDERS)
     job = LateOrderDiversion(spark, str(tmp_path), grace_days=2)
-    inbox.deliver(orders(a="2024-01-01", b="2024-01-04", typo="2924-01-01"))
+    inbox.deliver(orders(a="2024-01-01", **dict.fromkeys("bcd", "2024-01-04"), t="2924-01-01"))
     run(job, inbox.stream())
-    inbox.deliver(orders(late="2024-01-01 23:59", c="2024-01-02", d="2024-01-05", undated=None))
+    newest = dict.fromkeys("fgh", "2024-01-05")
+    inbox.deliver(orders(late="2024-01-01 23:59", e="2024-01-02", **newest, undated=None))
     run_with_replay(job, inbox.stream())
 
-    assert bag(job.on_time.read(), "order_id") == bag("abcd")
+    assert bag(job.on_time.read(), "order_id") == bag("abcdefght")
     assert bag(job.diverted.read(), "order_id", "reason") == bag(
-        [("typo", "in_future"), ("late", "day_closed"), ("undated", "undated")]
+        [("late", "day_closed"), ("undated", "undated")]
     )
     assert bag(job.days().where("is_closed")) == bag(
         [(date(2024, 1, 1), 1, 1, True), (date(2024, 1, 2), 1, 0, True)]
     )
+
+
+def test_a_mistyped_year_diverts_no_punctual_order(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, ORDERS), LateOrderDiversion(spark, str(tmp_path))
+    orders = [(f"{n}", "c", "", f"2024-03-{1 + n // 20:02d}") for n in range(400)]
+    inbox.deliver([*orders[:200], *[("typo", "c", "", "2025-03-05")] * 50])
+    inbox.deliver([("alone", "c", "", "2025-03-10")])
+    inbox.deliver(orders[200:])
+    run(job, inbox.stream())
+    assert job.diverted.read().isEmpty() and job.clock.read() == at("2024-03-20")

@@ -1,5 +1,7 @@
 """Merges, catch-ups, compaction, restatement and publishing."""
 
+from pathlib import Path
+
 import pytest
 
 from salesmart.plans import upkeep
@@ -20,7 +22,7 @@ from salesmart.sources.warehouse import FACT_SALES, Warehouse
 from salesmart.star.dimensions import DIM_SELLER
 from salesmart.star.schema import STAR_TABLES, star_schema
 from salesmart.workspace import concurrently, materialize
-from tests.support import at, bag, failing, frame, local_files
+from tests.support import at, bag, failing, frame, local_files, unreadable_month
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +56,26 @@ def test_merging_order_changes_again_keeps_everything(spark):
     )
 
 
+def test_a_merge_rewrites_only_the_months_that_lose_or_gain_a_row(spark):
+    times = {"a": "2024-01-05", "b": "2024-01-06", "c": "2024-02-05", "d": "2024-03-05", "e": None}
+    lake = Lake.scratch(spark)
+    lake.append(ORDERS, frame(spark, ORDERS, [(key, "", "", time) for key, time in times.items()]))
+    log = [(1, "2024-05-01", "a", "", "", "2024-04-05"), (2, "2024-05-01", "d", "", "", times["d"])]
+    before = set(local_files(lake.read(ORDERS)))
+
+    with unreadable_month("2024-02", lake.root):
+        upkeep.merge_order_changes(lake, frame(spark, ORDER_CHANGES, log))
+    [january] = before - set(local_files(lake.read(ORDERS)))
+    assert january.parent.name.endswith("2024-01")
+    assert list(map(Path, lake.superseded(ORDERS))) == [january.parent]
+
+    lake.append(ORDERS, frame(spark, ORDERS, [("f", "", "", times["c"])]))
+    upkeep.merge_order_changes(lake, frame(spark, ORDER_CHANGES, [(3, "2024-05-01", "c")]))
+    times |= {"a": "2024-04-05", "f": times["c"], "c": None}
+    expected = bag((name, time and at(time)) for name, time in times.items())
+    assert bag(lake.read(ORDERS), "order_id", "order_purchase_timestamp") == expected
+
+
 def test_neither_an_older_change_nor_a_daily_load_undoes_a_seller_merge(spark):
     warehouse = Warehouse.scratch(spark)
     warehouse.replace(DIM_SELLER, frame(spark, SELLERS, [("s", "1"), ("s", "2"), ("t", "3")]))
