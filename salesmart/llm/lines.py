@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,30 +36,25 @@ def remove_repeated_lines(
     all copies becomes empty. Rows that agree in id and text are one document and get one result.
     Texts and runs may have any length, and an empty table gives an empty result.
     """
-    key, lines, repeats = (unused_name(docs, stem) for stem in ("document", "lines", "repeats"))
+    key, repeats, cut = (unused_name(docs, stem) for stem in ("document", "repeats", "cut"))
     keyed = docs.withColumn(key, identity(id_col, text_col))
     found = _repeats_by_document(keyed.select(key, text_of(text_col)).toDF("document", "text"))
     rows = skew_join(keyed, found.toDF(key, repeats), key, "left")
 
-    rows = rows.withColumn(lines, _lines(text_of(text_col)))
-    visible = F.filter(repeats, lambda run: F.get(lines, run["start"]).rlike(r"\S"))
-    rows = rows.withColumn(repeats, F.coalesce(visible, F.array()))
-
-    def is_removed(run: Column, number: Column) -> Column:
-        is_maximal = (number == 0) | (F.get(repeats, number - 1)["end"] < run["end"])
-        chars = F.length(F.array_join(_between(lines, run["start"], run["end"]), ""))
-        return is_maximal & (run["end"] - run["start"] >= min_lines) & (chars >= min_chars)
+    def shortened(lines: Column) -> Column:
+        runs = _removed_runs(lines, F.coalesce(repeats, F.array()), min_chars, min_lines)
+        return _given(runs, lambda runs: _without(lines, runs))
 
-    rows = rows.withColumns(
-        {"n_lines": F.size(lines).cast("bigint"), "removed_runs": F.filter(repeats, is_removed)}
-    )
-    gap_starts = F.array_prepend(F.col("removed_runs.end"), 0)
-    gap_ends = F.array_append(F.col("removed_runs.start"), F.size(lines))
-    gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: _between(lines, start, end))
-    rows = rows.withColumn(lines, F.flatten(gaps))
-    text = F.when(F.col(text_col).isNotNull(), F.array_join(lines, "\n"))
-    rows = rows.withColumns({text_col: text, "n_removed_lines": F.col("n_lines") - F.size(lines)})
-    return rows.drop(key, lines, repeats)
+    # Behind a generator, a text is rebuilt once, not again in each filter that looks at it.
+    rows = rows.withColumn(cut, F.explode(F.array(_given(_lines(text_of(text_col)), shortened))))
+    kept, count = F.col(cut)["kept"], F.col(cut)["count"].cast("bigint")
+    results = {
+        text_col: F.when(F.col(text_col).isNotNull(), F.array_join(kept, "\n")),
+        "n_lines": count,
+        "n_removed_lines": count - F.size(kept),
+        "removed_runs": F.col(cut)["runs"],
+    }
+    return rows.withColumns(results).drop(key, repeats, cut)
 
 
 def _repeats_by_document(texts: DataFrame) -> DataFrame:
@@ -88,5 +85,30 @@ def _lines(text: Column) -> Column:
     return F.when(text != "", F.split(text, "\n")).otherwise(F.array())
 
 
-def _between(lines: str, start: Column, end: Column) -> Column:
+def _removed_runs(lines: Column, repeats: Column, min_chars: int, min_lines: int) -> Column:
+    """The repeats that are long enough and not part of the one before. Their ends never fall."""
+
+    def maximal(runs: Column) -> Column:
+        return F.filter(runs, lambda run, at: (at == 0) | (F.get(runs, at - 1)["end"] < run["end"]))
+
+    def is_long(run: Column) -> Column:
+        chars = F.length(F.array_join(_between(lines, run["start"], run["end"]), ""))
+        return (run["end"] - run["start"] >= min_lines) & (chars >= min_chars)
+
+    visible = F.filter(repeats, lambda run: F.get(lines, run["start"]).rlike(r"\S"))
+    return F.filter(_given(visible, maximal), is_long)
+
+
+def _without(lines: Column, runs: Column) -> Column:
+    starts, ends = F.array_prepend(runs["end"], 0), F.array_append(runs["start"], F.size(lines))
+    kept = F.flatten(F.zip_with(starts, ends, lambda start, end: _between(lines, start, end)))
+    return F.struct(kept.alias("kept"), F.size(lines).alias("count"), runs.alias("runs"))
+
+
+def _between(lines: Column, start: Column, end: Column) -> Column:
     return F.slice(lines, start + 1, F.greatest(end - start, F.lit(0)))
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once rather than for each element of some array."""
+    return F.transform(F.array(value), use)[0]

@@ -10,7 +10,7 @@ from salesmart.llm.lines import remove_repeated_lines
 from salesmart.llm.queries import deduplicated_lines
 from salesmart.llm.suffixes import earlier_repeats, suffix_array
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows, with_clashing_columns
-from tests.support import bag, frame
+from tests.support import bag, final_plan, frame
 
 
 def without_repeats(texts, min_chars=25, min_lines=1):
@@ -103,5 +103,10 @@ def test_short_runs_can_be_spared_and_an_id_can_have_two_texts(spark):
     assert bag(found) == bag([("a\nb\nc\nd",), ("a\nb\nx", (3, 6)), ("y", (1, 4))])
 
 
+def test_a_filter_on_the_result_does_not_split_the_text_again(spark):
+    cleaned = remove_repeated_lines(documents(spark, [(1, "a"), (2, "a")]), min_chars=1)
+    assert final_plan(cleaned.where("text != '' or n_removed_lines = 0")).count("split(") == 1
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
