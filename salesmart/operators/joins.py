@@ -50,6 +50,13 @@ def without_key_in(
     return skew_join(rows, _keys_of(other, on), on, "left_anti", match_nulls=match_nulls)
 
 
+def related_rows(
+    table: DataFrame, batch: DataFrame, on: Keys, *, match_nulls: bool = False
+) -> DataFrame:
+    """As ``with_key_in``, for a batch so much smaller that its keys need no shuffle to merge."""
+    return skew_join(table, batch.select(key_list(on)), on, "left_semi", match_nulls=match_nulls)
+
+
 def new_rows(
     batch: DataFrame, table: DataFrame, on: Keys, *, match_nulls: bool = False
 ) -> DataFrame:
@@ -58,7 +65,7 @@ def new_rows(
     Spark cannot broadcast the left side of an anti join. So the batch's keys filter the table
     first, which it does during the scan if they are few enough.
     """
-    known = with_key_in(table.select(key_list(on)), batch, on, match_nulls=match_nulls)
+    known = related_rows(table.select(key_list(on)), batch, on, match_nulls=match_nulls)
     return without_key_in(batch, known, on, match_nulls=match_nulls)
 
 

@@ -3,19 +3,18 @@
 Adaptive execution judges skew by bytes read, so it cannot see that a thousand rows on each of two
 sides make a million. Here each key's rows are counted, and a key with a large product is cut into a
 grid with one axis per table: a row has one place on its own axis, and goes to every cell there.
-
-Everything is one lazy plan. If no key is large, Spark drops the grid's branch before it is scanned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from salesmart.operators.rows import union_all
 from salesmart.operators.sizes import shuffle_tasks
@@ -26,64 +25,76 @@ _SHARES_PER_TASK = 4
 _COPIES_AT_ONCE = 1024
 
 
-@dataclass(frozen=True)
-class LargeKeys:
-    """The values of ``key`` with a large product, each with its ``_grid``: the places per axis."""
-
-    key: str
-    grids: DataFrame
-
-    @classmethod
-    def of(cls, tables: Sequence[DataFrame], key: str) -> LargeKeys:
-        """Count the tables' rows by key. Only the key column is read.
-
-        At most four keys per task can each exceed a quarter of a task's fair share of all rows, so
-        the others need no grid. That bounds the broadcast, and grows with the cluster.
-        """
-        axes = range(len(tables))
-        keys = union_all(tables[axis].select(key, F.lit(axis).alias("axis")) for axis in axes)
-        sizes = F.array(*(F.count_if(F.col("axis") == axis) for axis in axes)).alias("sizes")
-        product = reduce(mul, (F.greatest(F.col("sizes")[axis], F.lit(1.0)) for axis in axes))
-        counted = keys.dropna().groupBy(key).agg(sizes).withColumn("product", product)
-
-        shares = _SHARES_PER_TASK * shuffle_tasks(keys)
-        large = counted.where(F.col("product") > LARGE_PRODUCT).orderBy(F.desc("product"), key)
-        cells = F.least(F.col("product") / LARGE_PRODUCT, F.lit(shares)) + _LEAST_CELLS
-        exponent = F.least(F.log(cells) / F.log("product"), F.lit(1.0))
-        grid = F.transform("sizes", lambda size: F.round(size**exponent).cast("int"))
-        return cls(key, F.broadcast(large.limit(shares).select(key, grid.alias("_grid"))))
-
-    def others(self, rows: DataFrame) -> DataFrame:
-        """The rows of the keys that are not large, which a plain join can take."""
-        return rows.join(self.grids, self.key, "left").where(F.isnull("_grid")).drop("_grid")
-
-    def own(self, rows: DataFrame) -> DataFrame:
-        """The rows of the large keys, with their grids, as ``join`` takes them."""
-        return rows.join(self.grids, self.key)
-
-    def join(self, tables: Sequence[DataFrame], required: int) -> DataFrame:
-        """Join the ``own`` rows of the tables, in the order in which they were counted.
-
-        The first ``required`` are joined inner and the rest left outer. Required tables may have
-        been filtered or joined to others meanwhile. Identical rows are joined once and multiplied
-        out at the end, so that they too are spread by content alone, the same way in a retried
-        task.
-        """
-        tasks, cell = shuffle_tasks(tables[0]), [self.key, "_grid", "_cell"]
-        joined, copies = None, F.lit(1)
-        for axis, rows in enumerate(tables):
-            # A stated number of partitions keeps Spark from merging cells for their small input.
-            dealt = _dealt(rows, axis, len(tables)).repartition(tasks, *cell).hint("merge")
-            how = "inner" if axis < required else "left"
-            joined = dealt if joined is None else joined.join(dealt, cell, how)
-            copies *= F.coalesce(f"_copies_{axis}", (F.col("_grid")[axis] == 0).cast("bigint"))
-
-        columns = joined.drop(*cell[1:], *(f"_copies_{n}" for n in range(len(tables)))).columns
-        remaining = F.explode(F.sequence(copies, F.lit(1), F.lit(-_COPIES_AT_ONCE))).alias("_left")
-        batches = joined.where(copies > 0).select(*columns, remaining)
-        batch = F.sequence(F.lit(1), F.least("_left", F.lit(_COPIES_AT_ONCE)))
-        spread = batches.repartition(tasks, *batches.columns)
-        return spread.select(*columns, F.explode(batch)).select(columns)
+def product_join(
+    tables: Sequence[DataFrame],
+    key: str,
+    required: int,
+    prepare: Callable[..., Sequence[DataFrame]] = lambda *tables: tables,
+) -> DataFrame:
+    """Join the first ``required`` tables inner, and the others to them left outer.
+
+    The large keys are found first, from the key columns alone, and only their rows go to the grid.
+    All other rows are shuffled once and joined in one stage. ``prepare`` takes either share of the
+    tables, and may filter the required ones or join them to others.
+    """
+    grids = _grids(tables, key)
+    if grids is None:
+        return _joined(prepare(*tables), [key], required)
+    small = (rows.join(grids, key, "left_anti") for rows in tables)
+    large = (rows.join(grids, key) for rows in tables)
+    on_grids = _joined_on_grids(prepare(*large), key, required)
+    return _joined(prepare(*small), [key], required).unionByName(on_grids)
+
+
+def _joined(tables: Sequence[DataFrame], keys: list[str], required: int) -> DataFrame:
+    joined = tables[0]
+    for number, rows in enumerate(tables[1:], start=1):
+        joined = joined.join(rows, keys, "inner" if number < required else "left")
+    return joined
+
+
+def _grids(tables: Sequence[DataFrame], key: str) -> DataFrame | None:
+    """The keys with a large product, if any, each with its ``_grid``: the places per axis.
+
+    At most four keys per task can each exceed a quarter of a task's fair share of all rows, so the
+    others need no grid. That bounds what is collected and broadcast, and grows with the cluster.
+    """
+    axes = range(len(tables))
+    keys = union_all(tables[axis].select(key, F.lit(axis).alias("axis")) for axis in axes)
+    sizes = [F.count_if(F.col("axis") == axis) for axis in axes]
+    product = reduce(mul, (F.greatest(size, F.lit(1.0)) for size in sizes)).alias("product")
+    counted = keys.dropna().groupBy(key).agg(F.array(*sizes), product)
+
+    shares, grids = _SHARES_PER_TASK * shuffle_tasks(keys), []
+    large = counted.where(F.col("product") > LARGE_PRODUCT).orderBy(F.desc("product"), key)
+    for value, counts, rows in large.take(shares):
+        exponent = min(math.log(min(rows / LARGE_PRODUCT, shares) + _LEAST_CELLS, rows), 1)
+        grids.append((value, [round(count**exponent) for count in counts]))
+    if not grids:
+        return None
+    schema = StructType([keys.schema[key]]).add("_grid", ArrayType(IntegerType()))
+    return F.broadcast(keys.sparkSession.createDataFrame(grids, schema))
+
+
+def _joined_on_grids(tables: Sequence[DataFrame], key: str, required: int) -> DataFrame:
+    """Identical rows are joined once and multiplied out at the end.
+
+    So they too are spread by their content alone, and go the same way in a retried task.
+    """
+    tasks, cell, axes = shuffle_tasks(tables[0]), [key, "_grid", "_cell"], range(len(tables))
+    # A stated number of partitions keeps Spark from merging cells because their input is small.
+    dealt = (_dealt(tables[axis], axis, len(axes)).repartition(tasks, *cell) for axis in axes)
+    joined = _joined([rows.hint("merge") for rows in dealt], cell, required)
+
+    # A missing partner stands for one row of nulls, unless the key has partners in other cells.
+    lacking = [(F.col("_grid")[axis] == 0).cast("bigint") for axis in axes]
+    copies = reduce(mul, (F.coalesce(f"_copies_{axis}", lacking[axis]) for axis in axes))
+    columns = joined.drop(*cell[1:], *(f"_copies_{axis}" for axis in axes)).columns
+    remaining = F.explode(F.sequence(copies, F.lit(1), F.lit(-_COPIES_AT_ONCE))).alias("_left")
+    batches = joined.where(copies > 0).select(*columns, remaining)
+    batch = F.sequence(F.lit(1), F.least("_left", F.lit(_COPIES_AT_ONCE)))
+    spread = batches.repartition(tasks, *batches.columns)
+    return spread.select(*columns, F.explode(batch)).select(columns)
 
 
 def _dealt(rows: DataFrame, axis: int, axes: int) -> DataFrame:

@@ -12,10 +12,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import new_rows, without_key_in
-from salesmart.operators.slicing import first_day_rows
+from salesmart.operators.joins import related_rows, without_key_in
+from salesmart.operators.slicing import RELATED_TABLES, first_day_rows
 from salesmart.period import Period
-from salesmart.schemas import LAKE_KEYS, LAKE_TABLES, ORDERS
+from salesmart.schemas import ITEMS, LAKE_KEYS, LAKE_TABLES, ORDERS
 from salesmart.sources.lake import ORDER_DETAILS, Lake
 from salesmart.sources.tables import Source
 from salesmart.workspace import concurrently, materialize, tidy
@@ -51,7 +51,7 @@ def ingest_period(source: Source, lake: Lake, period: Period) -> None:
 
     Of the orders and their details, only the months in which the period's ids occur are read.
     """
-    batch = dict(source.slice(period, stored=True))
+    batch = dict(source.slice(period))
     if batch[ORDERS].isEmpty():
         log.info("No orders from %s through %s; nothing to land", period.first, period.last)
         return
@@ -60,14 +60,21 @@ def ingest_period(source: Source, lake: Lake, period: Period) -> None:
         batch[ORDERS] = first_day_rows(batch[ORDERS])
     near = lake.around(batch[ORDERS])
 
-    def land(name: str) -> None:
-        rows = batch[name]
+    def unknown_rows(name: str) -> DataFrame | None:
+        rows, key = batch[name], LAKE_KEYS[name]
         # Null counts as one id, which no month is home to; the search for it ends at the first.
         if name == ORDERS and _has_null_id(rows) and _has_null_id(lake.read(ORDERS)):
-            rows = rows.dropna(subset="order_id")
-        rows = new_rows(rows, near.read(name), LAKE_KEYS[name])
-        if not rows.isEmpty():
-            near.append(name, rows)
+            rows = rows.dropna(subset=key)
+        parent = batch[ITEMS if name in RELATED_TABLES[ITEMS] else ORDERS]
+        known = related_rows(near.read(name), parent, key)
+        rows = materialize(without_key_in(rows, known, key).hint("rebalance"))
+        return None if rows.isEmpty() else rows
+
+    due = concurrently(lake.spark, unknown_rows, LAKE_TABLES)
+
+    def land(name: str) -> None:
+        if due[name] is not None:
+            near.append(name, due[name])
 
     _land_all(lake, land)
 

@@ -7,11 +7,23 @@ customer, seller and product, and the fact table's presence means that a full bu
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 
 from salesmart.operators.joins import new_rows
 from salesmart.operators.slicing import first_day_rows, order_slice
 from salesmart.period import Period
-from salesmart.schemas import ITEMS, ORDERS, PAYMENTS, PURCHASED, REVIEWS
+from salesmart.schemas import (
+    CUSTOMERS,
+    ITEMS,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    PURCHASED,
+    REVIEWS,
+    SELLERS,
+)
 from salesmart.sources.tables import Source
 from salesmart.sources.warehouse import FACT_SALES, Warehouse
 from salesmart.star.dimensions import DIMENSIONS
@@ -44,8 +56,8 @@ def build_warehouse(lake: Source, warehouse: Warehouse) -> None:
         dimension = DIMENSIONS[name]
         warehouse.replace(name, dimension.build(tables[dimension.source_table]))
 
-    concurrently(warehouse.spark, rebuild, DIMENSIONS)
-    warehouse.replace(FACT_SALES, sales_facts(tables))
+    facts = _beside_dimensions(warehouse, rebuild, lambda: sales_facts(tables))
+    warehouse.replace(FACT_SALES, facts)
 
 
 def load_period(lake: Source, warehouse: Warehouse, period: Period) -> None:
@@ -68,17 +80,32 @@ def load_period(lake: Source, warehouse: Warehouse, period: Period) -> None:
         return
     log.info("Loading %s through %s into %s", period.first, period.last, warehouse.database)
 
+    def store(name: str) -> DataFrame:
+        return materialize(batch[name].hint("rebalance"))
+
     def extend(name: str) -> None:
-        dimension, table = DIMENSIONS[name], DIMENSIONS[name].source_table
-        if table != ORDERS:
-            batch[table] = materialize(batch[table].hint("rebalance"))
+        dimension = DIMENSIONS[name]
+        rows = dimension.build(batch[dimension.source_table])
         key = FACT_LINKS[name][1] if is_range else dimension.key
-        warehouse.insert_new(name, dimension.build(batch[table]), key, match_nulls=True)
+        warehouse.insert_new(name, rows, key, match_nulls=True)
+
+    def new_facts() -> DataFrame | None:
+        orders = new_rows(batch[ORDERS], warehouse.read(FACT_SALES, lake.months), "order_id")
+        orders = orders_with_facts({**batch, ORDERS: orders})
+        orders = materialize(first_day_rows(orders) if is_range else orders)
+        return None if orders.isEmpty() else sales_facts({**batch, ORDERS: orders})
+
+    batch |= concurrently(warehouse.spark, store, (CUSTOMERS, SELLERS, PRODUCTS))
+    if (facts := _beside_dimensions(warehouse, extend, new_facts)) is not None:
+        warehouse.append(FACT_SALES, facts)
+
+
+def _beside_dimensions(
+    warehouse: Warehouse, write: Callable[[str], None], prepare: Callable[[], DataFrame | None]
+) -> DataFrame | None:
+    """Write every dimension, and meanwhile prepare the facts that are to follow them."""
 
-    concurrently(warehouse.spark, extend, DIMENSIONS)
+    def job(name: str) -> DataFrame | None:
+        return prepare() if name == FACT_SALES else write(name)
 
-    stored = warehouse.read(FACT_SALES, lake.months)
-    orders = new_rows(orders_with_facts(batch), stored, "order_id")
-    orders = materialize(first_day_rows(orders) if is_range else orders)
-    if not orders.isEmpty():
-        warehouse.append(FACT_SALES, sales_facts({**batch, ORDERS: orders}))
+    return concurrently(warehouse.spark, job, WAREHOUSE_KEYS)[FACT_SALES]

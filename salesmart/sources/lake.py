@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.files import VersionedFolder, append_options, read_lines, write_lines
 from salesmart.functions.dates import month_key
-from salesmart.operators.joins import skew_join, with_key_in
+from salesmart.operators.joins import related_rows, skew_join
 from salesmart.operators.rows import union_all
 from salesmart.operators.slicing import Tables
 from salesmart.period import Period
@@ -88,7 +88,7 @@ class Lake(Source):
         """Look the ids up in the index, once. The rows' own purchase months are included too."""
         if not self.has(ORDER_INDEX):
             return self
-        entries = with_key_in(self._index(), rows, "order_id")
+        entries = related_rows(self._index(), rows, "order_id")
         if PURCHASED in rows.columns:
             entries = entries.union(_entries(rows))
         return self.in_months(months_in(entries, MONTH))
@@ -170,10 +170,13 @@ class Lake(Source):
         return filed.write.partitionBy(MONTH)
 
     def _beside_their_orders(self, rows: DataFrame) -> DataFrame:
-        orders = _entries(self.read(ORDERS) if self.has(ORDERS) else self._scan(ORDERS))
-        if self.months is not None:
-            orders = with_key_in(orders, rows, "order_id")
-        homes = orders.groupBy("order_id").agg(F.min(MONTH).alias(MONTH))
+        if not self.has(ORDER_INDEX):
+            return rows.withColumn(MONTH, F.lit(None).cast("string"))
+        if self.months is None:
+            entries = self._index()
+        else:
+            entries = related_rows(_entries(self.read(ORDERS)), rows, "order_id")
+        homes = entries.groupBy("order_id").agg(F.min(MONTH).alias(MONTH))
         return arranged(skew_join(rows, homes, "order_id", "left"), "order_id")
 
     def _index(self) -> DataFrame:

@@ -16,7 +16,7 @@ from salesmart.operators.joins import new_rows
 from salesmart.period import Period
 from salesmart.schemas import MONTH
 from salesmart.sources.months import Months, by_month
-from salesmart.workspace import new_folder
+from salesmart.workspace import materialize, new_folder, tidy
 
 FACT_SALES = "fact_sales"
 
@@ -137,11 +137,13 @@ class Warehouse:
         Different rows that share a new key are all inserted. A null key is new every time, unless
         ``match_nulls`` is set.
         """
-        if self.settle(name):
-            rows = new_rows(rows, self.read(name), key, match_nulls=match_nulls)
-            if rows.isEmpty():
-                return
-        self.append(name, rows)
+        if not self.settle(name):
+            self.append(name, rows)
+            return
+        with tidy(self.spark):
+            rows = materialize(new_rows(rows, self.read(name), key, match_nulls=match_nulls))
+            if not rows.isEmpty():
+                self.append(name, rows)
 
     def _exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.table_name(name))

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import day_key, days_between
 from salesmart.functions.money import cents_or_null, from_cents, money_sum
-from salesmart.operators.joins import skew_join, with_key_in
-from salesmart.operators.products import LargeKeys
+from salesmart.operators.joins import related_rows, skew_join, with_key_in
+from salesmart.operators.products import product_join
 from salesmart.operators.rows import merge_by_id, union_all
 from salesmart.operators.slicing import Tables
 from salesmart.schemas import (
@@ -49,21 +47,13 @@ def sales_facts(tables: Tables) -> DataFrame:
     An order with too many facts for one task is taken out first, and joined in many pieces.
     """
     tables = {name: tables[name].select(*columns) for name, columns in FACT_INPUTS.items()}
-    by_order = [tables[name] for name in (ITEMS, ORDERS, PAYMENTS, REVIEWS)]
-    large = LargeKeys.of(by_order, "order_id")
 
-    def sides(chosen: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
-        items, orders, *optional = map(chosen, by_order)
+    def linked(items: DataFrame, orders: DataFrame, *optional: DataFrame) -> list[DataFrame]:
         sold = items.join(tables[SELLERS], "seller_id").join(tables[PRODUCTS], "product_id")
         return [sold, orders.join(tables[CUSTOMERS], "customer_id"), *optional]
 
-    sold, placed, payments, reviews = sides(large.others)
-    facts = (
-        sold.join(placed, "order_id")
-        .join(payments, "order_id", "left")
-        .join(reviews, "order_id", "left")
-        .unionByName(large.join(sides(large.own), required=2))
-    )
+    by_order = [tables[name] for name in (ITEMS, ORDERS, PAYMENTS, REVIEWS)]
+    facts = product_join(by_order, "order_id", required=2, prepare=linked)
     return facts.select(
         F.col(PURCHASED).alias("date_id"),
         "order_id",
@@ -77,11 +67,11 @@ def sales_facts(tables: Tables) -> DataFrame:
 
 
 def orders_with_facts(tables: Tables) -> DataFrame:
-    """The order rows that give at least one row of ``sales_facts``."""
-    sold = with_key_in(tables[ITEMS], tables[SELLERS], "seller_id")
-    sold = with_key_in(sold, tables[PRODUCTS], "product_id")
-    placed = with_key_in(tables[ORDERS], tables[CUSTOMERS], "customer_id")
-    return with_key_in(placed, sold, "order_id")
+    """The order rows of a batch that give at least one row of ``sales_facts``."""
+    sold = related_rows(tables[ITEMS], tables[SELLERS], "seller_id")
+    sold = related_rows(sold, tables[PRODUCTS], "product_id")
+    placed = related_rows(tables[ORDERS], tables[CUSTOMERS], "customer_id")
+    return related_rows(placed, sold, "order_id")
 
 
 def item_facts(

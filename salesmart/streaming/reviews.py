@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.dates import wall_clock
 from salesmart.operators.joins import with_key_in, without_key_in
-from salesmart.operators.products import LargeKeys
+from salesmart.operators.products import product_join
 from salesmart.operators.rows import union_all
 from salesmart.schemas import PURCHASED
 from salesmart.sources.months import months_between
@@ -86,7 +86,4 @@ class ReviewMatch(StreamJob):
 
     def _pair(self, orders: DataFrame, reviews: DataFrame) -> DataFrame:
         in_time = F.col(_ANSWERED).between(F.col(PURCHASED), F.col(PURCHASED) + self.window)
-        large = LargeKeys.of([orders, reviews], "order_id")
-        pairs = large.others(orders).join(large.others(reviews), "order_id")
-        split = large.join([large.own(orders), large.own(reviews)], required=2)
-        return pairs.unionByName(split).where(in_time)
+        return product_join([orders, reviews], "order_id", required=2).where(in_time)
