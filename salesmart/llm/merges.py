@@ -1,6 +1,6 @@
 """Byte pair merges for many pieces of text at once.
 
-Pieces of similar length are padded into one matrix of token ids. In each round every row merges its
+Pieces of similar length are padded into one matrix of token ids. In each step every row merges its
 leftmost pair of least rank and closes the gap, so the matrix gets one column narrower, and rows
 that have nothing left to merge leave it.
 """
@@ -95,7 +95,7 @@ def merge_pieces(
 def _finished_rows(
     pieces: np.ndarray, ids: np.ndarray, pairs: PairTable
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per round, the pieces that are done and their rows.
+    """Per step, the pieces that are done and their rows.
 
     The last column is always padding, and serves as the neighbour of both ends of a row.
     """
