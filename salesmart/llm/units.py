@@ -70,9 +70,18 @@ def sum_unit_values(texts: DataFrame, kinds: Sequence[UnitValues], max_sent: int
     At most ``max_sent`` units of each kind are collected and sent to the tasks.
     """
     rare = [f"rare_{number}" for number in range(len(kinds))]
+    summers, fields = [], []
     for kind, column in zip(kinds, rare, strict=True):
-        texts = _with_common_sums(texts, kind, column, max_sent)
-    rows = materialize(texts.drop("text").withColumn("row", F.monotonically_increasing_id()))
+        summers.append(_common_sums(kind, column, max_sent))
+        fields += [f"{name} double" for name in kind.names]
+        fields.append(f"{column} array<{dict(kind.table.dtypes)['unit']}>")
+
+    # One function serves all kinds, since each further one would take a Python worker of its own.
+    def all_sums(chunk: pa.Array) -> Computed:
+        return {name: values for summer in summers for name, values in summer(chunk).items()}
+
+    summed = with_computed(texts, F.col("text"), ", ".join(fields), all_sums)
+    rows = materialize(summed.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
     names = [name for kind in kinds for name in kind.names]
     rare_uses = (rows.select("row", F.explode(column).alias("unit")) for column in rare)
@@ -99,8 +108,8 @@ def _merged(counts: list[pa.Table]) -> pa.Table:
     return pa.table({"unit": sums["unit"], **{name: sums[f"{name}_sum"] for name in _COUNTS}})
 
 
-def _with_common_sums(texts: DataFrame, kind: UnitValues, rare: str, max_sent: int) -> DataFrame:
-    """Add the sums over the most used units, and list the uses of all others as ``rare``."""
+def _common_sums(kind: UnitValues, rare: str, max_sent: int) -> Callable[[pa.Array], Computed]:
+    """A function that sums over the most used units, and lists the uses of others as ``rare``."""
     common, split = _most_used(kind.table, max_sent).toArrow(), kind.split
     index = pd.Index(units := common["unit"].to_numpy(), dtype=units.dtype)
     # A unit that is not found has the position -1, and so reads the zero at the end.
@@ -115,9 +124,7 @@ def _with_common_sums(texts: DataFrame, kind: UnitValues, rare: str, max_sent: i
         others = pieces.distinct.take(pieces.codes[is_rare])
         return {**sums, rare: lists_of(others, pieces.total(is_rare))}
 
-    unit_type = kind.table.schema["unit"].dataType.simpleString()
-    schema = ", ".join([*(f"{name} double" for name in values), f"{rare} array<{unit_type}>"])
-    return with_computed(texts, F.col("text"), schema, common_sums)
+    return common_sums
 
 
 def _most_used(table: DataFrame, limit: int) -> DataFrame:
