@@ -56,12 +56,12 @@ def ingest_period(source: Source, lake: Lake, period: Period) -> None:
         log.info("No orders from %s through %s; nothing to land", period.first, period.last)
         return
     log.info("Landing %s through %s in %s", period.first, period.last, lake.root)
-    if period.first < period.last:
-        batch[ORDERS] = first_day_rows(batch[ORDERS])
     near = lake.around(batch[ORDERS])
 
     def unknown_rows(name: str) -> DataFrame | None:
         rows, key = batch[name], LAKE_KEYS[name]
+        if name == ORDERS and period.first < period.last:
+            rows = first_day_rows(rows)
         # Null counts as one id, which no month is home to; the search for it ends at the first.
         if name == ORDERS and _has_null_id(rows) and _has_null_id(lake.read(ORDERS)):
             rows = rows.dropna(subset=key)

@@ -183,23 +183,23 @@ def test_a_run_that_stops_anywhere_is_finished_by_the_next(
 ):
     lake, warehouse, model = started
 
-    def stop_at(store, names):
-        append = store.append
+    def stop_at(store, method, names):
+        write = getattr(store, method)
 
-        def append_or_stop(self, name, rows):
+        def write_or_stop(self, name, *arguments, **options):
             if name in names:
                 raise InterruptedError(name)
-            append(self, name, rows)
+            write(self, name, *arguments, **options)
 
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(store, "append", append_or_stop)
+            patch.setattr(store, method, write_or_stop)
             run_nightly(source, lake, warehouse, DAY)
 
     facts_before = bag(warehouse.read(FACT_SALES))
-    stop_at(Lake, {ITEMS, CUSTOMERS, PRODUCTS})
-    stop_at(Warehouse, {"dim_product"})
+    stop_at(Lake, "append", {ITEMS, CUSTOMERS, PRODUCTS})
+    stop_at(Warehouse, "insert_new", {"dim_product"})
     assert bag(warehouse.read(FACT_SALES)) == facts_before
-    stop_at(Warehouse, {FACT_SALES})
+    stop_at(Warehouse, "append", {FACT_SALES})
     run_nightly(source, lake, warehouse, DAY)
 
     model.run(source_rows, DAY)
