@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 _VERSION = re.compile(r"v\d{8}")
@@ -18,7 +18,7 @@ _WITHDRAWN = "_WITHDRAWN"
 
 def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a path."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -39,7 +39,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     system, location = file_system(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    entries = system.listStatus(location)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    # The listing leaves the JVM as one text, instead of by several calls for each entry.
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -131,3 +135,7 @@ class VersionedFolder:
             complete = exists(self.spark, f"{version}/{_COMPLETE}")
             if complete and not exists(self.spark, f"{version}/{_WITHDRAWN}"):
                 yield version
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)

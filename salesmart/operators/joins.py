@@ -32,7 +32,7 @@ def skew_join(
         if how in ("inner", "left_semi"):
             rows = rows.dropna(subset=keys)
     theirs = {key: f"_their_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(theirs[key])) for key in keys]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{theirs[key]}`" for key in keys) or "true")
     return rows.join(other.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 

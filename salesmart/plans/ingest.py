@@ -7,7 +7,7 @@ be repeated, and one that stopped between two folders is finished by running it
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ from salesmart.workspace import concurrently, materialize, tidy
 
 log = logging.getLogger(__name__)
 
+# These land side by side. The details follow the orders, under whose months they are filed.
+_INDEPENDENT = [name for name in LAKE_TABLES if name not in ORDER_DETAILS]
+
 
 def ingest(source: Source, lake: Lake, period: Period) -> None:
     """Land a period's orders and their related rows, or everything if the lake lacks a table."""
@@ -42,8 +45,10 @@ def ingest_snapshot(source: Source, lake: Lake) -> None:
             rows = without_key_in(rows, lake.read(name), LAKE_KEYS[name], match_nulls=True)
             rows = materialize(rows) if name == ORDERS else rows.hint("rebalance")
         lake.append(name, rows)
+        if name == ORDERS:
+            concurrently(lake.spark, land, ORDER_DETAILS)
 
-    _land_all(lake, land)
+    concurrently(lake.spark, land, _INDEPENDENT)
 
 
 def ingest_period(source: Source, lake: Lake, period: Period) -> None:
@@ -51,14 +56,13 @@ def ingest_period(source: Source, lake: Lake, period: Period) -> None:
 
     Of the orders and their details, only the months in which the period's ids occur are read.
     """
-    batch = dict(source.slice(period))
+    batch = source.slice(period)
     if batch[ORDERS].isEmpty():
         log.info("No orders from %s through %s; nothing to land", period.first, period.last)
         return
     log.info("Landing %s through %s in %s", period.first, period.last, lake.root)
-    near = lake.around(batch[ORDERS])
 
-    def unknown_rows(name: str) -> DataFrame | None:
+    def unknown_rows(near: Lake, name: str) -> DataFrame | None:
         rows, key = batch[name], LAKE_KEYS[name]
         if name == ORDERS and period.first < period.last:
             rows = first_day_rows(rows)
@@ -70,25 +74,19 @@ def ingest_period(source: Source, lake: Lake, period: Period) -> None:
         rows = materialize(without_key_in(rows, known, key).hint("rebalance"))
         return None if rows.isEmpty() else rows
 
-    due = concurrently(lake.spark, unknown_rows, LAKE_TABLES)
-
     def land(name: str) -> None:
-        if due[name] is not None:
-            near.append(name, due[name])
+        near = lake.around(batch[ORDERS]) if name == ORDERS else lake
+        details = ORDER_DETAILS if name == ORDERS else ()
+        due = concurrently(lake.spark, partial(unknown_rows, near), (name, *details))
 
-    _land_all(lake, land)
+        def append(table: str) -> None:
+            if due[table] is not None:
+                near.append(table, due[table])
 
+        append(name)
+        concurrently(lake.spark, append, details)
 
-def _land_all(lake: Lake, land: Callable[[str], None]) -> None:
-    """Land the tables side by side, but the orders before the details that are filed with them."""
-
-    def land_with_details(name: str) -> None:
-        land(name)
-        if name == ORDERS:
-            concurrently(lake.spark, land, ORDER_DETAILS)
-
-    first = [name for name in LAKE_TABLES if name not in ORDER_DETAILS]
-    concurrently(lake.spark, land_with_details, first)
+    concurrently(lake.spark, land, _INDEPENDENT)
 
 
 def _has_null_id(orders: DataFrame) -> bool:

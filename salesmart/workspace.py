@@ -57,7 +57,8 @@ def materialize(
     path = new_folder(spark, "rows")
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     _intermediates.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+    stored = spark.read.load(path, "parquet", rows.schema)
+    return stored.select(rows.columns) if partition_by else stored
 
 
 @contextmanager
