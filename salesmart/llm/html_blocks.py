@@ -7,6 +7,8 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
+from salesmart.llm.html_roles import ARTICLE, NO_MARK, Role, role_of
+
 # HTML elements that end a block of text, that have no end tag, and whose content is never shown.
 _BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -17,18 +19,6 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta source tra
 _UNSEEN_TAGS = frozenset("audio button canvas object select svg template video".split())
 # Elements that a sibling of the same name closes.
 _SIBLING_TAGS = frozenset("a dd dt li td th".split())
-# Elements, and words in a class, id or role, that mark a page's furniture. What lies at the side
-# stays furniture, while a frame is sometimes wrapped around a whole page, article included.
-_SIDE_TAGS = frozenset("aside dialog footer menu nav".split())
-_SIDE_WORDS = frozenset("comment comments complementary related replies responses teaser".split())
-_FRAME_WORDS = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs consent contentinfo cookie
-    cookies copyright footer form header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo share sidebar social sponsor sponsored subscribe widget""".split()
-)
-# Elements and words that mark the article itself, and the wider area that it lies in.
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-_AREA_WORDS = frozenset("content main".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -37,10 +27,7 @@ _MARKUP = re.compile(
         | [!?/][^>]*+>? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*))?""")
-_WORD = re.compile("[a-z]+")
 
-NO_MARK, AREA, ARTICLE = range(3)
 BLOCK_TYPE = """struct<
     text: string, words: int, link_density: double, tag: string, mark: int, furniture: boolean
 >"""
@@ -58,13 +45,17 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element, with the properties that it has or inherits."""
+    """An open element, with the properties that it has or inherits.
+
+    ``box`` numbers the innermost box around it, from 1 in page order.
+    """
 
     tag: str = ""
     block_tag: str = ""
     mark: int = NO_MARK
     in_side: bool = False
     in_frame: bool = False
+    box: int = 0
     unseen: bool = False
 
 
@@ -92,6 +83,8 @@ class _Page:
         self._stack, self._open = [_Element()], Counter[str]()
         self._parts: list[str] = []
         self._linked_chars, self._after_break = 0, False
+        self._boxes = 0
+        self._boxes_before_headline: int | None = None
 
     def add_text(self, raw: str) -> None:
         if raw and not self._stack[-1].unseen:
@@ -111,8 +104,11 @@ class _Page:
         if tag in _SIBLING_TAGS and tag in (self._stack[-1].block_tag, "a"):
             self.close(tag)
         if tag not in _VOID_TAGS and not (tag in _UNSEEN_TAGS and attributes.endswith("/")):
-            self._stack.append(_child(self._stack[-1], tag, attributes))
+            self._stack.append(element := self._child(tag, attributes))
             self._open[tag] += 1
+            is_headline = tag == "h1" and not (element.in_side or element.in_frame)
+            if is_headline and self._boxes_before_headline is None:
+                self._boxes_before_headline = self._boxes
 
     def close(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -129,23 +125,23 @@ class _Page:
         if self._parts and (words := "".join(self._parts).split()):
             around, text = self._stack[-1], " ".join(words)
             density = self._linked_chars / (len(text) - len(words) + 1)
-            context = around.block_tag, around.mark, around.in_side or around.in_frame
+            in_box = around.box > (self._boxes_before_headline or 0)
+            context = around.block_tag, around.mark, around.in_side or around.in_frame or in_box
             self.blocks.append(Block(text, len(words), density, *context))
         self._parts, self._linked_chars, self._after_break = [], 0, False
 
-
-def _child(parent: _Element, tag: str, attributes: str) -> _Element:
-    given = dict(_ATTRIBUTE.findall(attributes.lower()))
-    hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
-    unseen = parent.unseen or hidden or tag in _UNSEEN_TAGS
-    if tag not in _BLOCK_TAGS or tag == "body":
-        return _Element(tag, parent.block_tag, parent.mark, parent.in_side, parent.in_frame, unseen)
-
-    names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-    words = {tag, *_WORD.findall(names)}
-    if parent.mark == ARTICLE:
-        words.discard("header")
-    mark = ARTICLE if words & _ARTICLE_WORDS else AREA if words & _AREA_WORDS else NO_MARK
-    in_side = parent.in_side or tag in _SIDE_TAGS or bool(words & _SIDE_WORDS)
-    in_frame = tag not in ("article", "main") and (parent.in_frame or bool(words & _FRAME_WORDS))
-    return _Element(tag, tag, max(parent.mark, mark), in_side, in_frame, unseen)
+    def _child(self, tag: str, attributes: str) -> _Element:
+        parent, is_block = self._stack[-1], tag in _BLOCK_TAGS and tag != "body"
+        in_article = parent.mark == ARTICLE or self._open["main"] > 0
+        role, mark = role_of(tag, attributes, is_block, in_article)
+        starts_afresh = tag in ("article", "main")
+        self._boxes += role is Role.BOX
+        return _Element(
+            tag,
+            tag if is_block else parent.block_tag,
+            max(parent.mark, mark),
+            in_side=role is Role.SIDE or parent.in_side,
+            in_frame=not starts_afresh and (role is Role.FRAME or parent.in_frame),
+            box=0 if starts_afresh else self._boxes if role is Role.BOX else parent.box,
+            unseen=role is Role.UNSEEN or parent.unseen or tag in _UNSEEN_TAGS,
+        )

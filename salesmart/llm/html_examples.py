@@ -21,6 +21,9 @@ _ARTICLES = (
     "<h1>{5}</h1><p>{30}:<ul><li>{4}<li>{2}<li>{9}.</ul><blockquote>{14}.</blockquote><p>{22}.",
     "<h1>{12}</h1><p>{400}",
     "<h1>{1}</h1><p>{4} <a>{5}</a>.<p>{35}.<pre>{8}</pre><p><a>{3}</a> {40}.<p>{12}.",
+    "<h2>{6}</h2><div>{50}.</div><div>{4}.</div><div>{21}.<br><br>{2}.<br><br>{33}.</div>",
+    """<h1>{4}</h1><p>{28}.<figure><figcaption>{5}</figcaption></figure><p>{16}:
+    <table><tr><th>{1}<th>{2}<tr><td>{1}<td>{3}</table><p>{42}.""",
 )
 _MENU = "<ul><li><a>{1}</a><li><a>{2}</a><li><a>{1}</a></ul>"
 _TEASERS = "<ul><li><a>{8}</a><li><a>{11}</a> {2}</ul>"

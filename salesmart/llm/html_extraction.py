@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from salesmart.llm.chunks import Computed, with_computed
 from salesmart.llm.columns import text_of, unused_name
 from salesmart.llm.decision_tree import Tree, decide, grow_tree
-from salesmart.llm.html_blocks import BLOCK_TYPE, NO_MARK, blocks_of
+from salesmart.llm.html_blocks import BLOCK_TYPE, blocks_of
+from salesmart.llm.html_roles import HEADINGS, NO_MARK
 
-_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _PROSE = ("p", "blockquote", "pre", "li", "dd")
 
 
@@ -76,7 +76,7 @@ def _features(page: Column, number: Column) -> dict[str, Column]:
         "furniture": block["furniture"],
         "outranked": block["mark"] < page["mark"],
         "mark": block["mark"],
-        "is_heading": block["tag"].isin(*_HEADINGS),
+        "is_heading": block["tag"].isin(*HEADINGS),
         "is_prose": block["tag"].isin(*_PROSE),
     }
     for whose, step in (("own", 0), ("previous", -1), ("next", 1)):

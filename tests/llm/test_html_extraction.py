@@ -40,6 +40,33 @@ LAYOUTS = [
     f"<div>{MENU}</div><div>{STORY}</div><div>{MENU}</div><div>&copy; 2020 Example</div>",
     STORY,
 ]
+# Pages whose names mislead: they describe a state, spell a heading, or wrap everything.
+MISLEADING = {
+    "state of the article": f'<article class="post has-comments tag-social">{STORY}</article>',
+    "state of the layout": f"""<div class="page-with-sidebar comments-open"><div class="post">
+    {STORY}</div><div class="sidebar"><p>{OPINION}</div></div>""",
+    "form around the page": f"""<form id="page">{MENU}<div id="content">{STORY}</div>
+    <div class="widget"><h1>About us</h1><p>{OPINION}</div></form>""",
+    "widget around the article": f"""<header><h1>Site</h1><p>{OPINION}</header>
+    <div class="widget blog"><div class="post">{STORY}<form><p>{OPINION}</form></div></div>""",
+    "camel case": f"""<div id="mainContent">{STORY}<div class="userComments"><p>{OPINION}</div>
+    <div class="cookieBanner"><p>{OPINION}</div></div>""",
+    "custom elements": f"""<main><cookie-notice><p>{OPINION}</p></cookie-notice>{STORY}
+    <site-footer><p>{OPINION}</p></site-footer></main>""",
+    "inline adverts": f"""<article>{STORY}<p><span class="sponsored">{OPINION}</span>
+    <p><ins class="ad">{OPINION}</ins><p style="visibility: hidden">{OPINION}</article>""",
+    "heading anchor": "<article>" + STORY.replace("<h1>", '<h1 id="a-new-menu">') + "</article>",
+    "item property": f"""<div><p>{OPINION}</div><div itemprop="articleBody">{STORY}</div>
+    <div><p>{OPINION}</div>""",
+    "title in a header": "<main><header>" + STORY.replace("</h1>", "</h1></header>") + "</main>",
+}
+# The same article in other elements than paragraphs.
+SHAPES = {
+    "divisions": "<h1>{}</h1><div>{}</div><div>{}</div><div>{}</div>",
+    "breaks": "<h2>{}</h2>{}<br><br>{}<br><br>{}",
+    "table": "<h1>{}</h1><p>{}<table><tr><td>{}</table><p>{}",
+    "caption": "<h1>{}</h1><p>{}<figure><img><figcaption>{}</figcaption></figure><p>{}",
+}
 FRAGMENTS = '<|>|</|p|a|li|br|="| |x|&|<!--|<a>|script'.split("|")
 PAGES = "page_id bigint, html string"
 
@@ -91,6 +118,16 @@ def test_unseen_layouts_give_the_article_alone(spark, tree):
     assert "Exchange" not in final_plan(found)
 
 
+def test_misleading_names_and_other_shapes_give_the_article_alone(spark, tree):
+    pages = dict(MISLEADING)
+    for name, shape in SHAPES.items():
+        story = shape.format(*map(html.escape, PARAGRAPHS))
+        pages[name] = f"{MENU}<div>{OPINION}</div><article>{story}</article><div>Since 1999</div>"
+    found = extract_main_text(frame(spark, "name string, html string", pages.items()), tree)
+    texts = {row.name: row.text.split("\n") for row in found.collect()}
+    assert {name: text for name, text in texts.items() if text != PARAGRAPHS} == {}
+
+
 def test_odd_rows(spark, tree):
     long_page = "<article>" + "<div><b>" * 20_000 + f"<p>{OPINION} 😀</i>" * 20_000
     rows = [(1, None), (1, None), (None, ""), (2, f"<nav>{MENU}"), (3, long_page)]
