@@ -7,6 +7,7 @@ output can be traced back to its input.
 
 from __future__ import annotations
 
+import string
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Mapping
@@ -23,10 +24,32 @@ _LOOK_ALIKES = (
 # How digits are spoken in English.
 _DIGIT_NAMES = "zero one two three four five six seven eight nine".split()
 _DIGITS = {name: str(digit) for digit, name in enumerate(_DIGIT_NAMES)} | {"oh": "0"}
+# How digits, "@" and "." are spoken in Spanish, French and German.
+_FOREIGN_DIGIT_NAMES = (
+    "cero uno dos tres cuatro cinco seis siete ocho nueve",
+    "zéro un deux trois quatre cinq six sept huit neuf",
+    "null eins zwei drei vier fünf sechs sieben acht neun",
+)
+_FOREIGN_AT, _FOREIGN_DOT = "(?:arroba|arobase|ät)", "(?:punto|point|punkt)"
+_FOREIGN_DIGITS = {
+    name: str(digit) for names in _FOREIGN_DIGIT_NAMES for digit, name in enumerate(names.split())
+}
+# How the characters of identifiers are escaped in HTML, and their signs in URLs.
+_ESCAPES = {
+    **{f"&#{ord(c)};": c for c in f"{string.ascii_letters}{string.digits}@.+-_"},
+    **{f"&#x{ord(c):x};": c for c in f"{string.ascii_letters}{string.digits}@.+-_"},
+    **{"&commat;": "@", "&period;": ".", "&plus;": "+", "%40": "@", "%2e": ".", "%2b": "+"},
+}
 
 _DIGIT = "|".join(_DIGITS)
+_FOREIGN_DIGIT = f"(?:{'|'.join(_FOREIGN_DIGITS)})"
+# Alone, "un" or "null" is an ordinary word. It is a digit beside another.
+_NEXT_FOREIGN_DIGIT = rf"(?:[ -]| {_FOREIGN_DOT} ){_FOREIGN_DIGIT}\b"
+_FOREIGN_PAIR = rf"\b{_FOREIGN_DIGIT}{_NEXT_FOREIGN_DIGIT}"
+_ESCAPE = f"({'|'.join(_ESCAPES)})"
 _OPEN, _CLOSE = r"[\[({<] ?", r" ?[\])}>]"
-_DOT = rf"(?: ?{_OPEN}(?:dot|\.){_CLOSE} ?| dot )"
+_DOT = rf"(?: ?{_OPEN}(?:dot|{_FOREIGN_DOT}|\.){_CLOSE} ?| dot |_dot_|-dot-)"
+_SPOKEN_AT = rf" ?{_OPEN}{_FOREIGN_AT}{_CLOSE} ?| {_FOREIGN_AT} "
 _DOMAIN_PART = "[a-z0-9.-]{1,255}"
 # A bare "at" is ordinary English, unless a telltale name precedes it or a disguised dot follows.
 _BARE_AT = (
@@ -74,7 +97,14 @@ _INVISIBLE = (
 )
 TRANSDUCERS = (
     Transducer(_INVISIBLE, "", _INVISIBLE),
-    Transducer(rf"\b({_DIGIT})\b(?:[ -](?=(?:{_DIGIT})\b))?", _DIGITS, rf"\b(?:{_DIGIT})\b"),
+    Transducer(_ESCAPE, _ESCAPES, _ESCAPE),
+    Transducer(rf"\bmás (?={_FOREIGN_PAIR})", "+", _FOREIGN_PAIR),
+    Transducer(
+        rf"\b({_DIGIT}|{_FOREIGN_DIGIT}(?:(?={_NEXT_FOREIGN_DIGIT})|(?<={_FOREIGN_PAIR})))\b"
+        rf"(?:[ -](?=(?:{_DIGIT})\b|{_FOREIGN_DIGIT}(?<={_FOREIGN_PAIR})))?",
+        _DIGITS | _FOREIGN_DIGITS,
+        rf"\b(?:{_DIGIT})\b|{_FOREIGN_PAIR}",
+    ),
     Transducer(r"\bplus ?(?=[0-9])", "+", r"\bplus"),
     Transducer(r" dash (?=[0-9])(?<=[0-9] dash )", "-", " dash "),
     Transducer(
@@ -82,7 +112,15 @@ TRANSDUCERS = (
         "@",
         rf"(?:at|@){_CLOSE}| @ | at [a-z0-9.-]+\.[a-z]",
     ),
+    Transducer(rf"[_-]at[_-](?={_DOMAIN_PART}{_DOT})", "@", _DOT),
+    Transducer(_SPOKEN_AT, "@", _SPOKEN_AT),
     Transducer(_DOT, ".", _DOT),
+    # "Point" is an ordinary word too, except between digits or in an address that lacks its dots.
+    Transducer(
+        rf" {_FOREIGN_DOT} (?:(?=[0-9])(?<=[0-9] \w+ )|(?<=@[a-z0-9-]{{1,63}} \w+ ))",
+        ".",
+        f" {_FOREIGN_DOT} ",
+    ),
 )
 # Only a text that matches this can be changed by the cascade. The range holds Latin letters.
 CLUES = "(?i)" + "|".join([r"(?-i:[^\x00-\x7f\xc0-\x{17e}])", *(t.clue for t in TRANSDUCERS)])

@@ -33,6 +33,18 @@ DISGUISES = [
     ("email", "jane＠example．com"),
     ("email", "jane@ex\N{CYRILLIC SMALL LETTER A}mple.c\N{GREEK SMALL LETTER OMICRON}m"),
     ("email", "jane\N{ZERO WIDTH SPACE}@exam\N{SOFT HYPHEN}ple.com"),
+    ("email", "&#106;ane&#x40;example&period;com"),
+    ("email", "jane%40example%2Ecom"),
+    ("email", "jane_at_example_dot_com"),
+    ("email", "juana arroba example punto com"),
+    ("email", "jeanne (arobase) example (point) org"),
+    ("email", "johanna ät example Punkt net"),
+    ("ip", "eins neun zwei punkt null punkt zwei punkt fünf"),
+    ("card", "quatre un un un 1111 1111 un-un-un-un"),
+    ("phone", "más uno dos cero dos cinco cinco cinco cero uno cuatro tres"),
+    ("phone", "plus un deux zéro deux cinq cinq cinq zéro un six trois"),
+    ("phone", "plus one two oh two five five five zero one six six"),
+    ("ip", "one nine two dot zero dot two dot one six six"),
     ("ip", "192[.]0[.]2[.]1"),
     ("ip", "one nine two dot zero dot two dot one seven"),
     ("card", "four one one one 1111 1111 one-one-one-one"),
@@ -43,11 +55,14 @@ DISGUISES = [
 INNOCENT = [
     "Meet me at example.com at one, or look at the dot on the map.",
     "One plus two is three, and 3 @ 4.50 is 13.50.",
+    "We stay at some point in the stay-at-home.org house, see created_at_time.value.",
+    "Un point de vue: écrivez à jane@example.com point final, ou +1 202 555 0143 un jour.",
     "Привет, мир. Version 1.2.3 is out.",
 ]
 HOMOGLYPHS = homoglyph_table()
 FRAGMENTS = "a|b.c|@|.|-|_| |+|(|1|25|256|007|4111|1111|\n".split("|")
 TRICKS = "one|TWO| at | dot |[at]|( . )|plus | dash |а|²|ſ|é|\N{ZERO WIDTH SPACE}".split("|")
+TRICKS += "un |dos|más |Fünf| punto | arroba |&#64;|%2E|_at_|_dot_".split("|")
 
 
 def is_valid(kind, match):
@@ -112,7 +127,8 @@ def test_a_plain_span_stays_inside_a_disguised_one(spark):
 
 
 def test_odd_rows_and_texts_that_invite_backtracking(spark):
-    traps = [unit * 200_000 for unit in ("a", "9", "9 ", "@a", "+1", "one ", "a at ", "0.")]
+    units = ("a", "9", "9 ", "@a", "+1", "one ", "a at ", "0.", "un ", "1 point ", "-at-")
+    traps = [unit * 200_000 for unit in units]
     rows = [*enumerate(ODD_TEXTS), (0, None), *((None, f"{trap}; x@y.org") for trap in traps)]
     docs = with_clashing_columns(documents(spark, rows), "spans", "_redacted")
     found = find_personal_data(docs)
