@@ -6,15 +6,20 @@ the corpus tables. All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.files import VersionedFolder
 from salesmart.llm.bpe import Tokenizer
 from salesmart.llm.decontamination import find_contamination
 from salesmart.llm.lines import remove_repeated_lines
 from salesmart.llm.quality_rules import NgramModel, apply_quality_rules
 from salesmart.llm.simhash import drop_near_duplicates
 from salesmart.llm.tables import on_all_cores, read_table
+from salesmart.session import build_session
 from salesmart.workspace import new_folder, tidy
 
 
@@ -66,22 +71,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``.
 
-    Each stage's result is written as Parquet under ``spark.checkpoint.dir`` and read from there by
-    the next, so a lost executor costs part of one stage at most. A stage's working files are
-    removed when its result is written.
+    Each stage's result is written as Parquet and read from there by the next, so a lost executor
+    costs part of one stage at most. A stage's working files are removed when its result is written.
+
+    The results go to a new folder under ``spark.checkpoint.dir``, or to ``root``. A run that
+    stopped is resumed by giving its ``root`` again: stages that it finished are not repeated. So
+    take a new root whenever the tables have changed.
     """
+    root = root or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = new_folder(spark, name)
-        with tidy(spark):
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        result = VersionedFolder(spark, f"{root}/{name}")
+        if result.current() is None:
+            with tidy(spark), result.new_version() as path:
+                stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(result.require_current())
     return docs
 
 
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage kept, and where."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="folder of NAME.parquet tables")
+    parser.add_argument("--root", required=True, help="shared folder for the stages' results")
+    args = parser.parse_args(argv)
+    spark = spark or build_session()
+    run(spark, args.tables, args.root)
+    for name, _ in STAGES:
+        path = VersionedFolder(spark, f"{args.root}/{name}").require_current()
+        print(name, spark.read.parquet(path).count(), path)
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """The documents with their other columns set aside, where no operator can replace one."""
     others = (F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name != "text")
@@ -91,3 +114,7 @@ def _packed(docs: DataFrame) -> DataFrame:
 def _unpacked(rows: DataFrame, like: DataFrame) -> DataFrame:
     columns = (F.col(name) if name == "text" else F.col("others")[name] for name in like.columns)
     return rows.select(*columns).toDF(*like.columns)
+
+
+if __name__ == "__main__":
+    main()
