@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 import corpus_pipeline
 from salesmart.llm.bpe import Tokenizer
 from tests.llm.support import ODD_TEXTS, junk, labelled_corpus, prose, with_clashing_columns
-from tests.support import arrow_table, bag, frame
+from tests.support import arrow_table, bag, failing, frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 CHANCE = random.Random(9)
@@ -53,6 +53,28 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, folder):
     assert all(row.n_tokens == len(row.token_ids) for row in found)
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(
+    spark, folder, tmp_path, monkeypatch, capsys
+):
+    def few(spark, docs, folder):
+        return docs.where("doc_id < 10")
+
+    def even(spark, docs, folder):
+        return docs.where("doc_id % 2 = 0")
+
+    def broken(spark, docs, folder):
+        return failing(docs)
+
+    arguments = ["--tables", folder, "--root", str(tmp_path)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("few", few), ("even", broken)])
+    with pytest.raises(Exception, match="made to fail"):
+        corpus_pipeline.main(arguments, spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("few", broken), ("even", even)])
+    corpus_pipeline.main(arguments, spark)
+    kept = [line.split()[:2] for line in capsys.readouterr().out.splitlines()]
+    assert kept == [["few", "10"], ["even", "5"]]
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [
