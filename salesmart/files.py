@@ -46,6 +46,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it is already there."""
+    system, location = file_system(spark, path)
+    system.mkdirs(location)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if it is already there."""
     system, location = file_system(spark, path)

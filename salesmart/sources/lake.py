@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.files import VersionedFolder, append_options, read_lines, write_lines
 from salesmart.functions.dates import month_key
-from salesmart.operators.joins import related_rows, skew_join
+from salesmart.operators.joins import related_rows, skew_join, without_key_in
 from salesmart.operators.rows import union_all
 from salesmart.operators.slicing import Tables
 from salesmart.period import Period
 from salesmart.schemas import (
     ITEMS,
+    LAKE_KEYS,
     LAKE_TABLES,
     MONTH,
     ORDERS,
@@ -34,7 +36,7 @@ from salesmart.sources.months import (
     within,
 )
 from salesmart.sources.tables import Source
-from salesmart.workspace import new_folder
+from salesmart.workspace import materialize, new_folder
 
 # The tables whose rows are filed under the first purchase month of their order.
 ORDER_DETAILS = (ITEMS, PAYMENTS, REVIEWS)
@@ -110,6 +112,24 @@ class Lake(Source):
         others = [path for path in self._parts(ORDERS) if month_of(path) not in months]
         self._write_version(ORDERS, orders, inherited=others)
 
+    def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Put rows in the place of all stored rows of some keys, null included, all at once.
+
+        Only the folders that lose a row are rewritten.
+        """
+        key, parts = LAKE_KEYS[name], self._parts(name)
+        folder = F.regexp_extract("_metadata.file_path", r"(/v\d{8}(/[^/]+)?)/[^/]+$", 1)
+        filed = self._scan(name, *parts).select(key, folder.alias("folder"))
+        found = related_rows(filed, keys, key, match_nulls=True).select("folder").distinct()
+        endings = tuple(unquote(ending) for [ending] in found.collect())
+        losing = [part for part in parts if part.endswith(endings)]
+        if not losing:
+            self.append(name, materialize(rows.hint("rebalance")))
+            return
+        staying = without_key_in(self._scan(name, *losing), keys, key, match_nulls=True)
+        untouched = [part for part in parts if part not in losing]
+        self._write_version(name, staying.unionByName(rows), inherited=untouched)
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if it is absent.
 

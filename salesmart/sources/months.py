@@ -16,8 +16,11 @@ from salesmart.schemas import MONTH
 # Months as yyyy-MM, with None for rows that have none. The calendar bounds the size of such a set.
 Months = frozenset[str | None]
 
+# What folders and the catalog call the partition of rows without a month.
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
 _PREFIX = f"{MONTH}="
-_UNDATED = f"{_PREFIX}__HIVE_DEFAULT_PARTITION__"
+_UNDATED = f"{_PREFIX}{NO_MONTH}"
 
 
 def by_month(rows: DataFrame, time: str) -> DataFrame:

@@ -10,12 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.files import append_options, qualified
+from salesmart.files import append_options, create_folder, qualified
 from salesmart.functions.dates import from_utc_instant, to_utc_instant
 from salesmart.operators.joins import new_rows
 from salesmart.period import Period
 from salesmart.schemas import MONTH
-from salesmart.sources.months import Months, by_month
+from salesmart.sources.months import NO_MONTH, Months, by_month
 from salesmart.workspace import materialize, new_folder, tidy
 
 FACT_SALES = "fact_sales"
@@ -106,15 +106,22 @@ class Warehouse:
 
     def replace_month(self, name: str, month: str, rows: DataFrame) -> None:
         """Make rows the content of one ``yyyy-MM`` partition, and touch no other."""
+        self.replace_months(name, frozenset({month}), rows)
+
+    def replace_months(self, name: str, months: Months, rows: DataFrame) -> None:
+        """Make rows of some months their whole content. They are switched to one after another."""
         self.settle(name)
         if MONTH not in self._stored(name).columns:
             raise ValueError(f"{name} is not partitioned by month; rebuild it first")
         table, location = self.table_name(name), self._new_location(name)
-        self._fitted(name, rows).drop(MONTH).write.parquet(location)
+        self._fitted(name, rows).write.parquet(location, partitionBy=MONTH)
         partition = f"PARTITION ({MONTH} = {{month}})"
-        for change in (f"ADD IF NOT EXISTS {partition}", f"{partition} SET"):
-            statement = f"ALTER TABLE {table} {change} LOCATION {{path}}"
-            self.spark.sql(statement, month=month, path=location)
+        for month in sorted(month or NO_MONTH for month in months):
+            path = f"{location}/{MONTH}={month}"
+            create_folder(self.spark, path)
+            for change in (f"ADD IF NOT EXISTS {partition}", f"{partition} SET"):
+                statement = f"ALTER TABLE {table} {change} LOCATION {{path}}"
+                self.spark.sql(statement, month=month, path=path)
         self.spark.catalog.refreshTable(table)
 
     def append(self, name: str, rows: DataFrame) -> None:
