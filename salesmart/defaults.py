@@ -9,3 +9,4 @@ RUN_MONTH = "2024-11"
 # Models learn from what happened before this day, and are applied from it on.
 CUTOFF = date(2024, 9, 1)
 HORIZON = Period(date(2024, 12, 4), date(2024, 12, 31))
+BUYER_HORIZON = Period(CUTOFF, date(2024, 12, 31))

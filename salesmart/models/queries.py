@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.defaults import CUTOFF, HORIZON
+from salesmart.defaults import BUYER_HORIZON, CUTOFF, HORIZON
 from salesmart.models import anomalies, demand, depots, recommendations, reviews, shipping, weights
+from salesmart.models.buyers import forecast_buyer_value
 from salesmart.models.topics import discover_topics
 from salesmart.period import Period
 from salesmart.schemas import (
@@ -66,6 +67,13 @@ def category_demand_forecast(
     return demand.forecast_demand(*read_tables(spark, folder, ORDERS, ITEMS, PRODUCTS), horizon)
 
 
+def buyer_value_forecast(
+    spark: SparkSession, folder: str, horizon: Period = BUYER_HORIZON
+) -> DataFrame:
+    """Each earlier buyer's chance of ordering in the horizon, and expected and actual spend."""
+    return forecast_buyer_value(*read_tables(spark, folder, ORDERS, ITEMS, CUSTOMERS), horizon)
+
+
 def depot_placement(spark: SparkSession, folder: str) -> DataFrame:
     """Twelve depots, and the one that serves each zip prefix."""
     return depots.place_depots(*read_tables(spark, folder, CUSTOMERS, GEOLOCATION))

@@ -7,10 +7,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.defaults import CUTOFF
+from salesmart.defaults import BUYER_HORIZON, CUTOFF
 from salesmart.expected import with_views
 from salesmart.models import anomalies, demand, queries, recommendations, reviews, shipping, weights
+from salesmart.models.buyers import forecast_buyer_value
 from salesmart.models.topics import discover_topics
+from salesmart.operators.rows import merge_by_id
 from salesmart.period import Period
 from salesmart.schemas import (
     CUSTOMERS,
@@ -293,3 +295,32 @@ def test_planted_oddities_lead_the_review_queue(spark):
 def test_awkward_rows_still_get_finite_answers(spark, awkward_tables, query, column):
     values = [row[column] for row in query(spark, awkward_tables).collect()]
     assert values and all(0 <= value < np.inf for value in values)
+
+
+def test_buyer_forecast_beats_a_constant_and_finds_the_big_spenders(spark, large_tables):
+    buyers = queries.buyer_value_forecast(spark, large_tables).toPandas()
+    returned, spend = buyers.ordered_again.astype(float), buyers.actual_spend.sum()
+    assert ((buyers.order_probability - returned) ** 2).mean() <= 0.87 * returned.var(ddof=0)
+    assert buyers.expected_spend.sum() == pytest.approx(spend, rel=0.25)
+    assert buyers.nlargest(len(buyers) // 5, "expected_spend").actual_spend.sum() >= 0.6 * spend
+
+
+def test_buyer_forecast_reports_what_happened_and_does_not_learn_from_it(spark, awkward_tables):
+    found = sorted(queries.buyer_value_forecast(spark, awkward_tables).collect())
+    statement = """
+        SELECT customer_unique_id, bool_or(later),
+            coalesce(sum(price_cents) FILTER (later), 0) / 100
+        FROM (
+            SELECT *, order_purchase_timestamp::DATE BETWEEN '2024-09-01' AND '2024-12-31' AS later
+            FROM orders_with_buyer LEFT JOIN items_in_cents USING (order_id)
+        )
+        GROUP BY 1 HAVING min(order_purchase_timestamp) < '2024-09-01'
+    """
+    expected = duck(awkward_tables).sql(with_views(statement)).fetchall()
+    assert found and bag(row[:3] for row in found) == bag(expected)
+    assert all(0 <= probability <= 1 and 0 <= spend < np.inf for *_, probability, spend in found)
+
+    orders, items, customers = read_tables(spark, awkward_tables, ORDERS, ITEMS, CUSTOMERS)
+    past = merge_by_id(orders).where(F.to_date(PURCHASED) < CUTOFF)
+    blind = sorted(forecast_buyer_value(past, items, customers, BUYER_HORIZON).collect())
+    assert np.allclose([row[3:] for row in blind], [row[3:] for row in found], rtol=1e-4)
