@@ -15,6 +15,7 @@ PACKAGES = (
     "star",
     "plans",
     "landing",
+    "exports",
     "quality",
     "reports",
     "graphs",

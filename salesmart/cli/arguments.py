@@ -10,12 +10,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.exports.pseudonyms import MIN_BUYERS
 from salesmart.schemas import SCHEMAS, SOURCE_SCHEMAS
 from salesmart.sources.database import Database
 from salesmart.sources.tables import ParquetSource
 from salesmart.sources.warehouse import Warehouse
 
 PASSWORD_VARIABLE = "SALESMART_DB_PASSWORD"
+SECRET_VARIABLE = "SALESMART_EXPORT_SECRET"
 
 Job = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -67,6 +69,14 @@ _GROUPS = {
     },
     "products": {"path": dict(help="product CSV files")},
     "export": {"--export": dict(required=True, help="folder whose earlier export is replaced")},
+    "areas": {"--min-buyers": dict(type=int, default=MIN_BUYERS, help="fewest buyers in an area")},
+    "curated": {"--curated": dict(required=True, help="folder of the trusted layer")},
+    "load_id": {"--load-id": dict(required=True, help="name under which the items load once")},
+    "batch": {
+        "path": dict(help="the batch's Parquet files"),
+        "--number": dict(type=int, required=True, help="number under which it is stored once"),
+        "--root": dict(required=True, help="folder of the table and its quarantine"),
+    },
     "query": {
         "name": dict(help="see the list command"),
         "--tables": dict(required=True, help="folder of NAME.parquet tables"),

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import os
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.catalog import ready_made_queries
-from salesmart.cli.arguments import Commands, source_of, warehouse_of
+from salesmart.cli.arguments import SECRET_VARIABLE, Commands, source_of, warehouse_of
+from salesmart.exports.documents import order_documents, write_documents
+from salesmart.exports.pseudonyms import export_pseudonymised
 from salesmart.landing import delivery
 from salesmart.plans import upkeep
+from salesmart.plans.curate import CuratedLayer
 from salesmart.plans.load import build_warehouse
 from salesmart.plans.nightly import backfill, run_nightly
 from salesmart.plans.publish import Releases
+from salesmart.plans.resync import resync
+from salesmart.plans.surrogates import KeyedStar
 from salesmart.quality.reconcile import compare_tables, missed_orders
 from salesmart.schemas import LAKE_TABLES, ORDER_CHANGES, ORDERS, PRODUCTS, REVIEWS, SELLER_CHANGES
 from salesmart.sources.csv_files import (
@@ -22,6 +28,7 @@ from salesmart.sources.csv_files import (
     read_records,
     write_csv,
 )
+from salesmart.sources.evolving import EvolvingTable
 from salesmart.sources.lake import ORDER_INDEX, Lake
 from salesmart.star.schema import star_schema
 
@@ -48,6 +55,34 @@ def _missed_days(spark: SparkSession, args: Namespace) -> DataFrame:
     return missed_orders(source_of(spark, args).read(ORDERS), Lake(spark, args.lake).read(ORDERS))
 
 
+@JOBS.add("resync", "source", "lake", "warehouse")
+def _resync(spark: SparkSession, args: Namespace) -> None:
+    """Carry added, altered and deleted source rows of any age into lake and warehouse."""
+    resync(source_of(spark, args), Lake(spark, args.lake), warehouse_of(spark, args))
+
+
+@JOBS.add("curate", "lake", "curated")
+def _curate(spark: SparkSession, args: Namespace) -> None:
+    """Build tables with unique keys and whole references, and print their folder."""
+    layer = CuratedLayer(spark, args.curated)
+    layer.build(Lake(spark, args.lake))
+    print(layer.tables().folder)
+
+
+@JOBS.add("load-keyed", "source", "warehouse", "load_id")
+def _load_keyed(spark: SparkSession, args: Namespace) -> None:
+    """Add a source's items to the star with integer keys."""
+    KeyedStar(warehouse_of(spark, args)).load(args.load_id, source_of(spark, args).snapshot())
+
+
+@JOBS.add("append-batch", "batch")
+def _append_batch(spark: SparkSession, args: Namespace) -> None:
+    """Append a batch to a table whose columns may change; fail if it had to be quarantined."""
+    table = EvolvingTable(spark, args.root)
+    if not table.offer(args.number, spark.read.parquet(args.path)):
+        raise SystemExit(f"Batch {args.number} is quarantined: {table.refused(args.number)[1]}")
+
+
 @JOBS.add("rebuild", "lake", "warehouse")
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Replace the star schema with one built from the whole lake."""
@@ -148,6 +183,21 @@ def _export_csv(spark: SparkSession, args: Namespace) -> None:
     print(write_csv(source_of(spark, args).read(args.name), args.export))
 
 
+@JOBS.add("export-pseudonymised", "lake", "export", "areas")
+def _export_pseudonymised(spark: SparkSession, args: Namespace) -> None:
+    """Write the lake under pseudonyms keyed by $SALESMART_EXPORT_SECRET, and print the path."""
+    if not (secret := os.environ.get(SECRET_VARIABLE)):
+        raise SystemExit(f"Set {SECRET_VARIABLE} to the secret from which pseudonyms are made")
+    tables = Lake(spark, args.lake).snapshot()
+    print(export_pseudonymised(tables, args.export, secret, args.min_buyers))
+
+
+@JOBS.add("export-orders", "lake", "export")
+def _export_orders(spark: SparkSession, args: Namespace) -> None:
+    """Write each order of the lake as one nested JSON document, and print the files' path."""
+    print(write_documents(order_documents(Lake(spark, args.lake).snapshot()), args.export))
+
+
 @JOBS.add("query", "query", "output")
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of Parquet tables."""

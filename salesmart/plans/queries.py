@@ -17,6 +17,7 @@ from salesmart.operators.joins import skew_join
 from salesmart.operators.rows import union_all
 from salesmart.period import Period
 from salesmart.plans import summaries, upkeep
+from salesmart.plans.curate import CuratedLayer
 from salesmart.plans.ingest import ingest
 from salesmart.plans.load import build_warehouse
 from salesmart.plans.nightly import run_nightly
@@ -26,7 +27,7 @@ from salesmart.sources.tables import ParquetSource, read_tables
 from salesmart.sources.warehouse import FACT_SALES, Warehouse
 from salesmart.star.dimensions import DIM_SELLER, seller_dimension
 from salesmart.star.facts import sales_facts
-from salesmart.workspace import materialize
+from salesmart.workspace import materialize, new_folder
 
 
 def etl_first_run(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -43,6 +44,13 @@ def lake_first_ingest(spark: SparkSession, folder: str, run_date: date = RUN_DAT
     return summaries.lake_contents(lake.snapshot())
 
 
+def lake_curated_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Curate the folder as a raw lake, and count kept and quarantined rows by key and outcome."""
+    layer = CuratedLayer(spark, new_folder(spark, "curated"))
+    layer.build(ParquetSource(spark, folder))
+    return layer.outcomes()
+
+
 def warehouse_full_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build the star schema with the folder as its lake, and count its rows by table and key."""
     warehouse = Warehouse.scratch(spark)

@@ -7,6 +7,7 @@ import pytest
 
 from salesmart.catalog import ready_made_queries
 from salesmart.cli import main
+from salesmart.cli.arguments import SECRET_VARIABLE
 from salesmart.cli.streams import STREAMS
 from salesmart.schemas import (
     CUSTOMERS,
@@ -23,7 +24,7 @@ from salesmart.schemas import (
 from salesmart.sources.csv_files import read_csv
 from salesmart.sources.tables import ParquetSource
 from salesmart.streaming.status import OrderStatus
-from tests.support import bag, frame
+from tests.support import bag, frame, write_tables
 
 
 def test_csv_files_reach_the_warehouse_night_by_night(spark, tmp_path):
@@ -57,6 +58,47 @@ def test_csv_files_reach_the_warehouse_night_by_night(spark, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "missed"))) == bag([(date(2024, 1, 1), 2, 1)])
 
 
+def test_a_resynchronised_lake_is_curated_and_exported(spark, tmp_path, capsys, monkeypatch):
+    def run(*arguments):
+        main([str(argument) for argument in arguments], spark)
+        return capsys.readouterr().out.strip()
+
+    source, lake = ("--source", tmp_path), ("--lake", tmp_path / "lake")
+    warehouse = "--warehouse", tmp_path / "warehouse", "--database", "resynchronised"
+    rows = {CUSTOMERS: [("c", "b", "01001")], SELLERS: [("s",)], PRODUCTS: [("p",)]}
+    rows[ORDERS] = [("o", "c", None, "2024-01-31 23:30:00")]
+    for command, price in (("nightly", 1.0), ("resync", 2.0)):
+        write_tables(tmp_path, {**rows, ITEMS: [("o", "1", "p", "s", None, price)]})
+        run(command, *source, *lake, *warehouse)
+    run("load-keyed", *source, *warehouse, "--load-id", "all")
+    assert bag(spark.table("resynchronised.fact_sales"), "sales_amount") == bag([(2,)])
+    assert bag(spark.table("resynchronised.keyed_fact_items"), "seller_key") == bag([(1,)])
+
+    curated = run("curate", *lake, "--curated", tmp_path / "curated")
+    assert bag(ParquetSource(spark, curated).read(ITEMS), "price") == bag([(2,)])
+    documents = run("export-orders", *lake, "--export", tmp_path / "documents")
+    assert spark.read.json(documents).first()["items"][0].price == 2
+
+    export = "export-pseudonymised", *lake, "--export", tmp_path / "outside", "--min-buyers", 1
+    monkeypatch.delenv(SECRET_VARIABLE, raising=False)
+    with pytest.raises(SystemExit, match=SECRET_VARIABLE):
+        run(*export)
+    # This secret is made up for the test.
+    monkeypatch.setenv(SECRET_VARIABLE, "made-up")
+    assert spark.read.parquet(f"{run(*export)}/{CUSTOMERS}.parquet").first().area == "01001"
+
+
+def test_a_quarantined_batch_fails_its_command(spark, tmp_path):
+    def offer(number, rows):
+        path, root = str(tmp_path / number), str(tmp_path / "table")
+        rows.write.parquet(path)
+        main(["append-batch", path, "--number", number, "--root", root], spark)
+
+    offer("1", frame(spark, "n int", [(1,)]))
+    with pytest.raises(SystemExit, match="n changes from int to string"):
+        offer("2", frame(spark, "n string", [("two",)]))
+
+
 def test_an_export_can_be_validated_and_cleaned(spark, small_tables, tmp_path, capsys):
     main(["export-csv", PRODUCTS, "--source", small_tables, "--export", f"{tmp_path}/all"], spark)
     exported = capsys.readouterr().out.strip()
