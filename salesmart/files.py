@@ -9,7 +9,7 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _VERSION = re.compile(r"v\d{8}")
 _COMPLETE = "_COMPLETE"
@@ -74,6 +74,15 @@ def read_lines(spark: SparkSession, path: str) -> list[str]:
         return stream.readAllBytes().decode().splitlines()
 
 
+def compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer that uses Zstandard, unless the session names a codec.
+
+    Ids are most of these tables' bytes, and Spark's default, Snappy, cannot shrink random text.
+    """
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    return rows.write.option("compression", codec)
+
+
 def append_options() -> dict[str, str]:
     """Write options with which an append commits its own files only, and none before its end.
 

@@ -1,7 +1,7 @@
 """Carry what changed in the source after its day's load into the lake and the warehouse.
 
-No change log is needed, and no order is too old. Source and lake are scanned whole, but only a
-checksum per key is shuffled, and only the months that hold a changed row are rewritten.
+No change log is needed, and no order is too old. Source and lake are scanned whole, but only
+checksums are shuffled, and only the months that hold a changed row are rewritten.
 """
 
 from __future__ import annotations
@@ -9,14 +9,15 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.files import create_marker, exists
+from salesmart.files import compact_writer, create_marker, exists
 from salesmart.functions.dates import month_key
 from salesmart.operators import Keys, key_list
 from salesmart.operators.joins import related_rows, without_key_in
 from salesmart.operators.rows import union_all
+from salesmart.operators.sieve import Sieve, rows_of_keys, rows_of_other_keys
 from salesmart.operators.slicing import Tables
 from salesmart.schemas import CUSTOMERS, ITEMS, LAKE_KEYS, MONTH, ORDERS, PRODUCTS, SELLERS
 from salesmart.sources.lake import ORDER_DETAILS, Lake
@@ -34,6 +35,8 @@ log = logging.getLogger(__name__)
 _JOURNAL = "resync_orders"
 _APPLIED = "_APPLIED"
 _REFERRERS = {CUSTOMERS: ORDERS, SELLERS: ITEMS, PRODUCTS: ITEMS}
+# Tables are first compared in this many groups of keys.
+_GROUPS = 4_096
 
 
 def resync(source: Source, lake: Lake, warehouse: Warehouse) -> None:
@@ -48,9 +51,9 @@ def resync(source: Source, lake: Lake, warehouse: Warehouse) -> None:
     def compare(name: str) -> DataFrame:
         return differing_keys(lake.read(name), source.read(name), LAKE_KEYS[name])
 
-    def apply(name: str) -> None:
-        rows = related_rows(source.read(name), changed[name], LAKE_KEYS[name], match_nulls=True)
-        lake.replace_keys(name, changed[name], rows)
+    def apply(target: Lake, name: str) -> None:
+        rows = rows_of_keys(source.read(name), changed[name], LAKE_KEYS[name])
+        target.replace_keys(name, changed[name], rows)
 
     def unapplied() -> list[DataFrame]:
         path = journal.current()
@@ -62,9 +65,10 @@ def resync(source: Source, lake: Lake, warehouse: Warehouse) -> None:
             log.info("The source differs from the lake in %s", ", ".join(changed))
             affected = union_all([*unapplied(), *_affected_orders(lake, changed)]).distinct()
             with journal.new_version() as path:
-                affected.write.parquet(path)
-            concurrently(spark, apply, changed.keys() - ORDER_DETAILS)
-            concurrently(spark, apply, changed.keys() & ORDER_DETAILS)
+                compact_writer(affected).parquet(path)
+            concurrently(spark, partial(apply, lake), changed.keys() - ORDER_DETAILS)
+            if details := changed.keys() & ORDER_DETAILS:
+                concurrently(spark, partial(apply, lake.for_filing()), details)
         for orders in unapplied():
             concurrently(spark, partial(_update_dimension, lake, warehouse), DIMENSIONS)
             _replace_facts(lake, warehouse, orders)
@@ -75,6 +79,7 @@ def differing_keys(old: DataFrame, new: DataFrame, by: Keys) -> DataFrame:
     """The keys, null included, whose rows differ in any value or copy, and their ``rows_gained``.
 
     A key's rows are compared by the sum of their 64-bit hashes, which misses one change in 2**64.
+    Whole groups of keys are compared first, so the keys of a group that agrees are not shuffled.
     """
     keys = key_list(by)
     # A hash skips nulls, so a value that moves to the next column would not show without the flags.
@@ -83,12 +88,26 @@ def differing_keys(old: DataFrame, new: DataFrame, by: Keys) -> DataFrame:
         rows.select(*keys, F.lit(sign).alias("_sign"), (digest * sign).alias("_digest"))
         for rows, sign in ((old, -1), (new, 1))
     )
-    sums = signed.groupBy(keys).sum("_sign", "_digest").toDF(*keys, "rows_gained", "_sum")
-    return materialize(sums.where((F.col("rows_gained") != 0) | (F.col("_sum") != 0)).drop("_sum"))
 
+    def differing(rows: DataFrame, *columns: Column | str) -> DataFrame:
+        sums = F.sum("_sign").alias("rows_gained"), F.sum("_digest").alias("_sum")
+        differs = (F.col("rows_gained") != 0) | (F.col("_sum") != 0)
+        return rows.groupBy(*columns).agg(*sums).where(differs).drop("_sum")
 
-def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each distinct row whose ``copies_before`` and ``copies_after`` differ; null equals null."""
+    group = F.pmod(F.xxhash64(*keys), F.lit(_GROUPS))
+    groups = differing(signed, group.alias("_group")).select("_group")
+    doubtful = signed.join(F.broadcast(groups), group == F.col("_group"), "left_semi")
+    return materialize(differing(doubtful, *keys), compact=True)
+
+
+def changed_rows(before: DataFrame, after: DataFrame, by: Keys | None = None) -> DataFrame:
+    """Each distinct row whose ``copies_before`` and ``copies_after`` differ; null equals null.
+
+    With ``by``, the rows of keys that are not among the ``differing_keys`` are not shuffled.
+    """
+    if by:
+        sieve = Sieve.of(differing_keys(before, after, by), by)
+        before, after = sieve.caught(before), sieve.caught(after)
     both = before.withColumn("_after", F.lit(False)).union(after.withColumn("_after", F.lit(True)))
     counted = both.groupBy(before.columns).agg(
         F.count_if(~F.col("_after")).alias("copies_before"),
@@ -129,19 +148,19 @@ def _replace_facts(lake: Lake, warehouse: Warehouse, orders: DataFrame) -> None:
 
     def of_orders(name: str) -> DataFrame:
         rows = near.read(name).select(*FACT_INPUTS[name])
-        return materialize(related_rows(rows, orders, "order_id"))
+        return materialize(rows_of_keys(rows, orders, "order_id"), compact=True)
 
     def dated(facts: DataFrame) -> DataFrame:
         return facts.withColumn(MONTH, month_key("date_id"))
 
     tables = {name: near.read(name) for name in _REFERRERS}
     tables |= concurrently(lake.spark, of_orders, (ORDERS, *ORDER_DETAILS))
-    fresh = dated(materialize(sales_facts(tables)))
-    stale = dated(related_rows(warehouse.read(FACT_SALES, near.months), orders, "order_id"))
+    fresh = dated(materialize(sales_facts(tables), compact=True))
+    stale = dated(rows_of_keys(warehouse.read(FACT_SALES, near.months), orders, "order_id"))
     differing = differing_keys(stale, fresh, place)
     if months := months_in(differing, MONTH):
         present = warehouse.read(FACT_SALES, months)
         present = present if None in months else present.dropna(subset="date_id")
-        staying = without_key_in(dated(present), differing, place, match_nulls=True)
+        staying = rows_of_other_keys(dated(present), differing, place)
         arriving = related_rows(fresh, differing, place, match_nulls=True)
         warehouse.replace_months(FACT_SALES, months, staying.unionByName(arriving).drop(MONTH))

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.files import VersionedFolder, append_options, read_lines, write_lines
+from salesmart.files import VersionedFolder, append_options, compact_writer, read_lines, write_lines
 from salesmart.functions.dates import month_key
-from salesmart.operators.joins import related_rows, skew_join, without_key_in
+from salesmart.operators.joins import related_rows, skew_join
 from salesmart.operators.rows import union_all
+from salesmart.operators.sieve import rows_of_keys, rows_of_other_keys
 from salesmart.operators.slicing import Tables
 from salesmart.period import Period
 from salesmart.schemas import (
@@ -61,6 +62,7 @@ class Lake(Source):
     spark: SparkSession
     root: str
     months: Months | None = None
+    homes: DataFrame | None = field(default=None, compare=False, repr=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -86,6 +88,12 @@ class Lake(Source):
         """The same lake, read from some months only."""
         return replace(self, months=months)
 
+    def for_filing(self) -> Lake:
+        """The same lake, with the months of its present orders found once for several tables."""
+        if not self.has(ORDER_INDEX):
+            return self
+        return replace(self, homes=materialize(_homes(self._index()), compact=True))
+
     def around(self, rows: DataFrame) -> Lake:
         """Look the ids up in the index, once. The rows' own purchase months are included too."""
         if not self.has(ORDER_INDEX):
@@ -120,13 +128,13 @@ class Lake(Source):
         key, parts = LAKE_KEYS[name], self._parts(name)
         folder = F.regexp_extract("_metadata.file_path", r"(/v\d{8}(/[^/]+)?)/[^/]+$", 1)
         filed = self._scan(name, *parts).select(key, folder.alias("folder"))
-        found = related_rows(filed, keys, key, match_nulls=True).select("folder").distinct()
+        found = rows_of_keys(filed, keys, key).select("folder").distinct()
         endings = tuple(unquote(ending) for [ending] in found.collect())
         losing = [part for part in parts if part.endswith(endings)]
         if not losing:
-            self.append(name, materialize(rows.hint("rebalance")))
+            self.append(name, materialize(rows.hint("rebalance"), compact=True))
             return
-        staying = without_key_in(self._scan(name, *losing), keys, key, match_nulls=True)
+        staying = rows_of_other_keys(self._scan(name, *losing), keys, key)
         untouched = [part for part in parts if part not in losing]
         self._write_version(name, staying.unionByName(rows), inherited=untouched)
 
@@ -149,7 +157,7 @@ class Lake(Source):
     def compact_index(self) -> None:
         """Rewrite the index without repeated entries and in fewer files."""
         with self.folder(ORDER_INDEX).new_version() as path:
-            self._index().distinct().hint("rebalance").write.parquet(path)
+            compact_writer(self._index().distinct().hint("rebalance")).parquet(path)
 
     def superseded(self, name: str) -> list[str]:
         """The folders that are no longer part of a table, for a retention policy to dispose of."""
@@ -185,18 +193,19 @@ class Lake(Source):
     def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(columns_of(name))
         if name not in _MONTHLY:
-            return rows.write
+            return compact_writer(rows)
         filed = by_month(rows, PURCHASED) if name == ORDERS else self._beside_their_orders(rows)
-        return filed.write.partitionBy(MONTH)
+        return compact_writer(filed).partitionBy(MONTH)
 
     def _beside_their_orders(self, rows: DataFrame) -> DataFrame:
         if not self.has(ORDER_INDEX):
             return rows.withColumn(MONTH, F.lit(None).cast("string"))
-        if self.months is None:
-            entries = self._index()
+        if self.homes is not None:
+            homes = self.homes
+        elif self.months is None:
+            homes = _homes(self._index())
         else:
-            entries = related_rows(_entries(self.read(ORDERS)), rows, "order_id")
-        homes = entries.groupBy("order_id").agg(F.min(MONTH).alias(MONTH))
+            homes = _homes(related_rows(_entries(self.read(ORDERS)), rows, "order_id"))
         return arranged(skew_join(rows, homes, "order_id", "left"), "order_id")
 
     def _index(self) -> DataFrame:
@@ -206,7 +215,7 @@ class Lake(Source):
     def _extend_index(self, orders: DataFrame) -> None:
         """Enter some orders. An index that is absent is made anew from where all rows lie."""
         if path := self.folder(ORDER_INDEX).current():
-            _entries(orders).write.options(**append_options()).parquet(path, "append")
+            compact_writer(_entries(orders)).options(**append_options()).parquet(path, "append")
             return
         filed = (
             self._scan(name, part).select("order_id", F.lit(month_of(part)).alias(MONTH)).distinct()
@@ -214,7 +223,12 @@ class Lake(Source):
             for part in self._parts(name)
         )
         with self.folder(ORDER_INDEX).new_version() as path:
-            union_all([_entries(orders), *filed]).write.parquet(path)
+            compact_writer(union_all([_entries(orders), *filed])).parquet(path)
+
+
+def _homes(entries: DataFrame) -> DataFrame:
+    """The month under which each order's details are filed."""
+    return entries.groupBy("order_id").agg(F.min(MONTH).alias(MONTH))
 
 
 def _entries(orders: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.files import append_options, create_folder, qualified
+from salesmart.files import append_options, compact_writer, create_folder, qualified
 from salesmart.functions.dates import from_utc_instant, to_utc_instant
 from salesmart.operators.joins import new_rows
 from salesmart.period import Period
@@ -91,7 +91,7 @@ class Warehouse:
         if not self.settle(name):
             self._rename(self._stage(name, rows, location), name)
         elif self._can_switch_in_place(name, rows):
-            rows.write.parquet(location)
+            self._writer(rows).parquet(location)
             if added := rows.drop(*self._stored(name).columns).schema:
                 self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added.toNullable().toDDL()})")
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {{path}}", path=location)
@@ -114,7 +114,7 @@ class Warehouse:
         if MONTH not in self._stored(name).columns:
             raise ValueError(f"{name} is not partitioned by month; rebuild it first")
         table, location = self.table_name(name), self._new_location(name)
-        self._fitted(name, rows).write.parquet(location, partitionBy=MONTH)
+        self._writer(self._fitted(name, rows)).parquet(location, partitionBy=MONTH)
         partition = f"PARTITION ({MONTH} = {{month}})"
         for month in sorted(month or NO_MONTH for month in months):
             path = f"{location}/{MONTH}={month}"
@@ -152,6 +152,10 @@ class Warehouse:
             if not rows.isEmpty():
                 self.append(name, rows)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Older versions of Hive cannot read Zstandard."""
+        return rows.write if self.hive_compatible else compact_writer(rows)
+
     def _exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.table_name(name))
 
@@ -186,7 +190,7 @@ class Warehouse:
         )
         staged = f"{name}_staged_{uuid.uuid4().hex}"
         table, partitions = self.table_name(staged), MONTH if name in _MONTHLY else None
-        rows.write.saveAsTable(table, format="parquet", partitionBy=partitions, path=location)
+        self._writer(rows).saveAsTable(table, "parquet", partitionBy=partitions, path=location)
         return staged
 
     def _retire(self, name: str) -> None:

@@ -13,7 +13,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.files import file_system
+from salesmart.files import compact_writer, file_system
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -45,17 +45,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(
-    rows: DataFrame, *partition_by: str, session: SparkSession | None = None
+    rows: DataFrame, *partition_by: str, session: SparkSession | None = None, compact: bool = False
 ) -> DataFrame:
     """Compute rows once into the shared folder, and read them from there.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, a written
     table also has its true size, so Spark broadcasts it exactly when it is small enough, and
     later reads skip the columns they do not need. The rows may be read back in another ``session``.
+    ``compact`` spends some time on smaller files, which pays for whole tables of ids.
     """
     spark = session or rows.sparkSession
     path = new_folder(spark, "rows")
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    writer = compact_writer(rows) if compact else rows.write
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     _intermediates.get([]).append(path)
     stored = spark.read.load(path, "parquet", rows.schema)
     return stored.select(rows.columns) if partition_by else stored

@@ -8,12 +8,13 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, TimestampNTZType
@@ -143,6 +144,45 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_values(rows: DataFrame) -> Counter:
+    """Run a query, and count by column name the values that went through its shuffles."""
+    execution = rows.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    counts, waiting = Counter(), [execution.executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        name, children = node.nodeName(), node.children()
+        waiting += [children.apply(number) for number in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif name == "Exchange":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            counts.update(dict.fromkeys(node.schema().fieldNames(), written))
+    return counts
+
+
+@contextmanager
+def shuffles_of_writes() -> Iterator[Counter]:
+    """Add up the ``shuffled_values`` of all that a block writes as Parquet files."""
+    counts, found, write = Counter(), [], DataFrameWriter.parquet
+
+    def counted(writer: DataFrameWriter, *args: object, **options: object) -> None:
+        found.append(shuffled_values(writer._df))
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", counted):
+        yield counts
+    counts.update(sum(found, Counter()))
+
+
+def codecs(folder: str | Path) -> set[str]:
+    """How the Parquet files under a folder are compressed."""
+    files = [pq.read_metadata(file) for file in Path(folder).rglob("part-*.parquet")]
+    return {file.row_group(0).column(0).compression for file in files if file.num_row_groups}
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]
     return exact, [value for value in row if isinstance(value, float)]
