@@ -11,7 +11,8 @@ from salesmart.operators.joins import skew_join
 from salesmart.operators.rows import union_all
 from salesmart.workspace import materialize
 
-_ITERATIONS_PER_WRITE = 2
+# The iterations between two writes share their shuffles of the stakes.
+_ITERATIONS_PER_WRITE = 4
 
 
 def bought_together(baskets: Baskets, least_baskets: int = 3) -> DataFrame:
@@ -67,30 +68,43 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
 
     A link weighs as many baskets as hold both its products. No basket is expanded into links: its
     products pay into one pool and each receives that pool, so an iteration is linear in the items.
+    Products and pools go by numbers meanwhile, which are far cheaper to shuffle than their ids.
     """
     linked = baskets.products.where(F.col("link_weight") > 0).select("product_id", "link_weight")
-    start, stakes = 1 / max(linked.count(), 1), materialize(_stakes(baskets.members, linked))
+    linked = _numbered(linked, "product")
+    start = 1 / max(linked.count(), 1)
+    # Numbers pack so tightly on disk that Spark would broadcast stakes that are large in memory.
+    stakes = materialize(_stakes(baskets.members, linked), compact=True).dropna().hint("merge")
 
-    scores = linked.select("product_id", F.lit(start).alias("score"))
+    scores = linked.select("product", F.lit(start).alias("score"))
     paid = F.sum(F.col("score") / F.col("link_weight")).alias("paid")
     score = ((1 - damping) * start + damping * F.sum(F.col("paid") * F.col("times"))).alias("score")
     for iteration in range(1, iterations + 1):
-        pools = skew_join(stakes, scores, "product_id").groupBy("pool").agg(paid)
-        scores = skew_join(stakes, pools, "pool").groupBy("product_id").agg(score)
+        pools = skew_join(stakes, scores, "product").groupBy("pool").agg(paid)
+        scores = skew_join(stakes, pools, "pool").groupBy("product").agg(score)
         if iteration % _ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
+    scores = linked.join(scores, "product").select("product_id", "score")
     return _neighbour_counts(baskets).join(scores, "product_id")
 
 
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Give each row its own number, 0 or more, and store them so that all readers agree."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()), compact=True)
+
+
 def _stakes(members: DataFrame, linked: DataFrame) -> DataFrame:
-    """Each ``pool`` that a product pays into, and how many ``times`` it receives that pool.
+    """Each ``pool`` that a ``product`` pays into, and how many ``times`` it receives that pool.
 
     A product's own payment comes back with each of its baskets. A private pool, which it receives
-    minus that many times, takes them away again.
+    minus that many times, takes them away again. Private pools have the negative numbers.
     """
-    shared = members.select("product_id", F.concat(F.lit("order "), "order_id"), F.lit(1))
-    own = members.groupBy("product_id", F.concat(F.lit("own "), "product_id")).agg(-F.count("*"))
-    return skew_join(shared.union(own).toDF("product_id", "pool", "times"), linked, "product_id")
+    pools = _numbered(members.select("order_id").distinct(), "pool")
+    shared = skew_join(members, pools, "order_id").withColumn("times", F.lit(1))
+    own = members.groupBy("product_id").agg((-F.count("*")).alias("times"))
+    stakes = skew_join(union_all([shared, own]), linked, "product_id")
+    pool = F.coalesce("pool", -1 - F.col("product")).alias("pool")
+    return stakes.select("product", pool, "times", "link_weight")
 
 
 def _neighbour_counts(baskets: Baskets) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import pytest
 
+from salesmart.graphs.baskets import Baskets
+from salesmart.graphs.products import copurchase_rank
 from salesmart.operators import sieve
 from salesmart.plans.resync import changed_rows, differing_keys
 from salesmart.schemas import ITEMS, LAKE_TABLES, SCHEMAS
@@ -43,3 +45,13 @@ def test_comparing_tables_shuffles_little_but_what_differs(tables):
     changes = changed_rows(before, after, by="order_id")
     assert bag(changes) == bag(changed_rows(before, after))
     assert shuffled_values(changes)["price"] == 1
+
+
+def test_further_iterations_of_the_rank_shuffle_no_ids(tables):
+    baskets = Baskets.of(tables[ITEMS].withColumn("order_id", F.substring("order_id", 1, 2)))
+    ids = []
+    for iterations in (1, 2):
+        with shuffles_of_writes() as shuffled:
+            ranks = copurchase_rank(baskets, iterations)
+        ids.append((shuffled + shuffled_values(ranks))["product_id"])
+    assert ids[0] == ids[1]
