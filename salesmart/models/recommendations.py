@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import wall_clock
 from salesmart.operators.joins import skew_join
 from salesmart.operators.ordered import OrderedGroups
 from salesmart.operators.rows import overall, union_all
+from salesmart.operators.sizes import shuffle_tasks
 from salesmart.schemas import BUYER, PURCHASED
 from salesmart.star.conformed import buyer_orders
 from salesmart.workspace import materialize
@@ -20,6 +21,8 @@ _PRIOR_BUYERS = 20
 # A cue's suggestions are looked up in pages of this many, and the pages listed in runs.
 _PAGE = 16
 _RUN = 4_096
+# One task merges the offers for about this many purchases, divided by the number of picks.
+_PICKS_PER_TASK = 500_000
 
 
 def recommend_products(
@@ -49,8 +52,11 @@ def recommend_products(
     depths = owned.groupBy(BUYER).agg((F.count("*") + picks).alias("depth"))
     cues = union_all([skew_join(owned.toDF(BUYER, "cue"), depths, BUYER), depths])
     offered = _first_suggestions(cues, suggestions)
+    # A task makes many times the offers that it reads, so they are shuffled before they are merged.
+    tasks = max(shuffle_tasks(owned), owned.count() * picks // _PICKS_PER_TASK)
     candidates = (
         union_all([offered, owned.withColumn("is_owned", F.lit(True))])
+        .repartition(tasks, BUYER, "product_id")
         .groupBy(BUYER, "product_id")
         .agg(F.max("strength").alias("strength"), F.count("is_owned").alias("owned"))
         .where(F.col("owned") == 0)
@@ -64,16 +70,25 @@ def _first_suggestions(cues: DataFrame, suggestions: DataFrame) -> DataFrame:
     """Each row of ``cues`` with the suggestions of its cue, down to its ``depth``."""
     lengths = suggestions.groupBy("cue").agg(F.count("*").alias("length"))
     last_page, run = F.floor((F.least("depth", "length") - 1) / _PAGE), F.col("run")
+    tasks = F.lit(shuffle_tasks(cues))
     wanted = (
-        skew_join(cues, lengths, "cue", match_nulls=True)
+        _looked_up(cues, lengths, ["cue"], tasks)
         .withColumn("run", F.explode(F.sequence(F.lit(0), last_page, F.lit(_RUN))))
         .withColumn("page", F.explode(F.sequence(run, F.least(run + _RUN - 1, last_page))))
     )
     pages = suggestions.withColumn("page", F.floor(F.col("place") / _PAGE))
-    found = skew_join(wanted, pages, ["cue", "page"], match_nulls=True)
+    found = _looked_up(wanted, pages, ["cue", "page"], F.ceil(tasks / (F.col("page") + 1)))
     return found.where(F.col("place") < F.col("depth"))
 
 
+def _looked_up(cues: DataFrame, answers: DataFrame, keys: list[str], lanes: Column) -> DataFrame:
+    """Join cues to their answers. The null cue, which everyone has, is divided among ``lanes``."""
+    lanes = F.when(F.isnull("cue"), lanes).otherwise(1).cast("bigint")
+    cues = cues.withColumn("lane", F.pmod(F.xxhash64(BUYER), lanes))
+    answers = answers.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return skew_join(cues, answers, [*keys, "lane"], match_nulls=True).drop("lane")
+
+
 def _ranked_suggestions(histories: OrderedGroups) -> DataFrame:
     """Each ``cue`` and suggested ``product_id``, with its ``strength`` and its ``place`` from 0."""
     owned = histories.rows

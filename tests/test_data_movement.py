@@ -4,11 +4,12 @@ import pytest
 
 from salesmart.graphs.baskets import Baskets
 from salesmart.graphs.products import copurchase_rank
+from salesmart.models import recommendations
 from salesmart.operators import sieve
 from salesmart.plans.resync import changed_rows, differing_keys
-from salesmart.schemas import ITEMS, LAKE_TABLES, SCHEMAS
+from salesmart.schemas import BUYER, CUSTOMERS, ITEMS, LAKE_TABLES, SCHEMAS
 from salesmart.sources.tables import ParquetSource
-from tests.support import bag, frame, shuffled_values, shuffles_of_writes, write_tables
+from tests.support import bag, frame, settings, shuffled_values, shuffles_of_writes, write_tables
 
 pytestmark = pytest.mark.usefixtures("nothing_is_small")
 
@@ -55,3 +56,12 @@ def test_further_iterations_of_the_rank_shuffle_no_ids(tables):
             ranks = copurchase_rank(baskets, iterations)
         ids.append((shuffled + shuffled_values(ranks))["product_id"])
     assert ids[0] == ids[1]
+
+
+def test_the_cue_that_every_buyer_has_is_divided_among_tasks(spark, tables):
+    cues = tables[CUSTOMERS].select(BUYER, F.expr("string(null) AS cue"), F.lit(2).alias("depth"))
+    best = frame(spark, "cue string, place bigint", [(None, place) for place in range(3)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        offers = recommendations._first_suggestions(cues, best)
+        tasks = bag(offers.select(F.spark_partition_id()))
+    assert tasks.total() == 2 * ROWS and max(tasks.values()) < 1.2 * ROWS
