@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import day_of
 from salesmart.operators.joins import skew_join, with_key_in
+from salesmart.operators.rows import distinct_except
+from salesmart.operators.sieve import rows_of_other_keys
 from salesmart.schemas import (
     CUSTOMERS,
     ITEMS,
@@ -31,13 +34,18 @@ RELATED_TABLES = {
 }
 
 
-def order_slice(tables: Tables, condition: Column, *, stored: bool = False) -> Tables:
+def order_slice(
+    tables: Tables, condition: Column, *, stored: bool = False, large: bool = False
+) -> Tables:
     """The orders that meet a condition, and the rows of the other six tables linked to them.
 
     Ids match exactly and nulls link nothing. Repeated rows stay, but never multiply. The orders and
     their items are read once and kept in the shared folder, as they select the other tables' rows.
     With ``stored`` those are kept too, for jobs that use them twice or whose source may change.
+    Otherwise a ``large`` slice, one of most orders, is not copied: only the keys outside it are.
     """
+    if large and not stored:
+        return _large_slice(tables, tables[ORDERS].where(condition))
     return follow_orders(tables[ORDERS].where(condition), lambda name, _: tables[name], stored)
 
 
@@ -62,6 +70,18 @@ def follow_orders(
     return found
 
 
+def _large_slice(tables: Tables, orders: DataFrame) -> Tables:
+    def linked(parent: DataFrame, name: str) -> DataFrame:
+        rows, key = tables[name], LAKE_KEYS[name]
+        outside = distinct_except(rows.select(key), parent.dropna(subset=key))
+        return rows_of_other_keys(rows, materialize(outside, compact=True), key)
+
+    found = {ORDERS: orders}
+    for parent, names in RELATED_TABLES.items():
+        found |= concurrently(orders.sparkSession, partial(linked, found[parent]), names)
+    return found
+
+
 def first_day_rows(orders: DataFrame) -> DataFrame:
     """The order rows that were purchased on the first day on which their id occurs.
 

@@ -10,6 +10,7 @@ from salesmart.functions.money import cents_or_null, from_cents, money_sum
 from salesmart.operators.joins import related_rows, skew_join, with_key_in
 from salesmart.operators.products import product_join
 from salesmart.operators.rows import merge_by_id, union_all
+from salesmart.operators.sieve import Sieve
 from salesmart.operators.slicing import Tables
 from salesmart.schemas import (
     CUSTOMERS,
@@ -45,12 +46,22 @@ def sales_facts(tables: Tables) -> DataFrame:
 
     The four tables that share the order id are shuffled by it once and joined in a single stage.
     An order with too many facts for one task is taken out first, and joined in many pieces.
+    Orders and items are shuffled by customer or product only where that is unknown or repeated.
     """
     tables = {name: tables[name].select(*columns) for name, columns in FACT_INPUTS.items()}
+    irregular = {
+        name: _irregular_links(tables[referrer], tables[name], *FACT_INPUTS[name])
+        for name, referrer in ((CUSTOMERS, ORDERS), (PRODUCTS, ITEMS))
+    }
+
+    def joined(rows: DataFrame, name: str) -> DataFrame:
+        doubtful, regular = irregular[name].split(rows)
+        partners = irregular[name].caught(tables[name])
+        return regular.unionByName(doubtful.join(partners, *FACT_INPUTS[name]))
 
     def linked(items: DataFrame, orders: DataFrame, *optional: DataFrame) -> list[DataFrame]:
-        sold = items.join(tables[SELLERS], "seller_id").join(tables[PRODUCTS], "product_id")
-        return [sold, orders.join(tables[CUSTOMERS], "customer_id"), *optional]
+        sold = joined(items, PRODUCTS).join(tables[SELLERS], "seller_id")
+        return [sold, joined(orders, CUSTOMERS), *optional]
 
     by_order = [tables[name] for name in (ITEMS, ORDERS, PAYMENTS, REVIEWS)]
     facts = product_join(by_order, "order_id", required=2, prepare=linked)
@@ -66,6 +77,13 @@ def sales_facts(tables: Tables) -> DataFrame:
     )
 
 
+def _irregular_links(rows: DataFrame, table: DataFrame, key: str) -> Sieve:
+    """A sieve for the keys that a table lacks or repeats. A join to it changes no other row."""
+    ends = rows.select(key, F.lit(0).alias("rows")).union(table.select(key, F.lit(1)))
+    counted = ends.groupBy(key).agg(F.sum("rows").alias("rows"))
+    return Sieve.of(counted.where(F.col("rows") != 1), key)
+
+
 def orders_with_facts(tables: Tables) -> DataFrame:
     """The order rows of a batch that give at least one row of ``sales_facts``."""
     sold = related_rows(tables[ITEMS], tables[SELLERS], "seller_id")

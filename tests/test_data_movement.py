@@ -6,10 +6,21 @@ from salesmart.graphs.baskets import Baskets
 from salesmart.graphs.products import copurchase_rank
 from salesmart.models import recommendations
 from salesmart.operators import sieve
+from salesmart.operators.slicing import order_slice
+from salesmart.period import Period
 from salesmart.plans.resync import changed_rows, differing_keys
-from salesmart.schemas import BUYER, CUSTOMERS, ITEMS, LAKE_TABLES, SCHEMAS
+from salesmart.schemas import BUYER, CUSTOMERS, ITEMS, LAKE_TABLES, PURCHASED, SCHEMAS
 from salesmart.sources.tables import ParquetSource
-from tests.support import bag, frame, settings, shuffled_values, shuffles_of_writes, write_tables
+from salesmart.star.facts import sales_facts
+from tests.support import (
+    bag,
+    frame,
+    settings,
+    shuffled_values,
+    shuffles_of_writes,
+    slice_rows,
+    write_tables,
+)
 
 pytestmark = pytest.mark.usefixtures("nothing_is_small")
 
@@ -65,3 +76,23 @@ def test_the_cue_that_every_buyer_has_is_divided_among_tasks(spark, tables):
         offers = recommendations._first_suggestions(cues, best)
         tasks = bag(offers.select(F.spark_partition_id()))
     assert tasks.total() == 2 * ROWS and max(tasks.values()) < 1.2 * ROWS
+
+
+def test_a_large_slice_has_the_rows_of_any_other(spark, awkward_tables):
+    given, period = ParquetSource(spark, awkward_tables).snapshot(), Period.parse("2024")
+    rows = {name: table.collect() for name, table in given.items()}
+    found = order_slice(given, period.contains(PURCHASED), large=True)
+    for name, expected in slice_rows(rows, period.first, period.last).items():
+        assert expected and bag(found[name]) == bag(expected)
+
+
+def test_a_large_slice_does_not_shuffle_its_rows(tables):
+    with shuffles_of_writes() as shuffled:
+        items = order_slice(tables, F.col("order_id") != "7", large=True)[ITEMS]
+    assert (shuffled + shuffled_values(items))["price"] == 1
+    assert items.count() == ROWS - 1
+
+
+def test_items_and_orders_are_shuffled_once_for_their_facts(tables):
+    shuffled = shuffled_values(sales_facts(tables))
+    assert shuffled["price"] == shuffled[PURCHASED] == ROWS
