@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.files import VersionedFolder
+from salesmart.files import VersionedFolder, compact_writer
 from salesmart.operators.slicing import Tables
 from salesmart.quality.links import audit_star_joins
 from salesmart.sources.warehouse import FACT_SALES
@@ -38,10 +38,12 @@ class Releases:
     def publish(self, star: Tables) -> None:
         """Write the five tables out of sight, audit what was written, and only then show them."""
         published = self._folder.current()
+
+        def write(name: str) -> None:
+            compact_writer(star[name]).parquet(f"{path}/{name}")
+
         with self._folder.new_version() as path:
-            concurrently(
-                self.spark, lambda name: star[name].write.parquet(f"{path}/{name}"), STAR_TABLES
-            )
+            concurrently(self.spark, write, STAR_TABLES)
             candidate = self._tables(path)
             problems = _broken_links(candidate)
             if published:

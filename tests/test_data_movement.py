@@ -8,12 +8,15 @@ from salesmart.models import recommendations
 from salesmart.operators import sieve
 from salesmart.operators.slicing import order_slice
 from salesmart.period import Period
+from salesmart.plans.publish import Releases
 from salesmart.plans.resync import changed_rows, differing_keys
 from salesmart.schemas import BUYER, CUSTOMERS, ITEMS, LAKE_TABLES, PURCHASED, SCHEMAS
 from salesmart.sources.tables import ParquetSource
 from salesmart.star.facts import sales_facts
+from salesmart.star.schema import star_schema
 from tests.support import (
     bag,
+    codecs,
     frame,
     settings,
     shuffled_values,
@@ -96,3 +99,8 @@ def test_a_large_slice_does_not_shuffle_its_rows(tables):
 def test_items_and_orders_are_shuffled_once_for_their_facts(tables):
     shuffled = shuffled_values(sales_facts(tables))
     assert shuffled["price"] == shuffled[PURCHASED] == ROWS
+
+
+def test_a_release_is_stored_compactly(spark, tables, tmp_path):
+    Releases(spark, str(tmp_path)).publish(star_schema(tables))
+    assert codecs(tmp_path) == {"ZSTD"}
