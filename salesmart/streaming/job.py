@@ -62,4 +62,4 @@ class StreamJob(ABC):
 
     def _settled(self, batch: DataFrame) -> DataFrame:
         """A batch computed once and read in the job's own session, where plans can adapt."""
-        return materialize(batch, session=self.spark)
+        return materialize(batch, session=self.spark, compact=True)

@@ -10,6 +10,7 @@ from salesmart.functions.dates import hour_start, month_key
 from salesmart.functions.money import cents, from_cents
 from salesmart.operators.joins import with_key_in
 from salesmart.operators.rows import union_all
+from salesmart.operators.sieve import Sieve
 from salesmart.schemas import (
     CUSTOMERS,
     ITEMS,
@@ -34,7 +35,7 @@ from salesmart.workspace import concurrently, materialize
 class SalesFactStream(StreamJob):
     """Appends the sales facts of each arriving item; ``source`` has the other six tables.
 
-    Each is cut down to the batch's keys as it is scanned. From a lake, the orders, payments and
+    Each is sieved for the batch's keys as it is scanned. From a lake, the orders, payments and
     reviews are read only for the months of the batch's orders.
     """
 
@@ -58,12 +59,13 @@ class SalesFactStream(StreamJob):
         tables = {ITEMS: self._settled(batch.select(*FACT_INPUTS[ITEMS]))}
         source = self.source.around(tables[ITEMS])
 
-        def linked(name: str, parent: str = ITEMS) -> DataFrame:
-            rows = source.read(name).select(*FACT_INPUTS[name])
-            return materialize(with_key_in(rows, tables[parent], LAKE_KEYS[name]))
+        def sieve(key: str, parent: str = ITEMS) -> Sieve:
+            return Sieve.of(tables[parent], key).stored()
 
-        tables |= concurrently(self.spark, linked, (ORDERS, PAYMENTS, REVIEWS, SELLERS, PRODUCTS))
-        tables[CUSTOMERS] = linked(CUSTOMERS, parent=ORDERS)
+        sieves = concurrently(self.spark, sieve, ("order_id", "seller_id", "product_id"))
+        for name in (ORDERS, PAYMENTS, REVIEWS, SELLERS, PRODUCTS):
+            tables[name] = sieves[LAKE_KEYS[name]].caught(source.read(name))
+        tables[CUSTOMERS] = sieve("customer_id", parent=ORDERS).caught(source.read(CUSTOMERS))
         self.facts.write(batch_id, sales_facts(tables))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesmart.files import VersionedFolder, children
+from salesmart.files import VersionedFolder, children, compact_writer
 from salesmart.functions.dates import wall_clock
 from salesmart.operators.joins import skew_join, with_key_in
 from salesmart.schemas import MONTH
@@ -72,9 +72,9 @@ class AppendTable:
     def _store(self, first: int, last: int, rows: DataFrame) -> None:
         with self._folder(first, last).new_version() as path:
             if self.time:
-                by_month(rows, self.time).write.partitionBy(MONTH).parquet(path)
+                compact_writer(by_month(rows, self.time)).partitionBy(MONTH).parquet(path)
             else:
-                rows.write.parquet(path)
+                compact_writer(rows).parquet(path)
 
     def _scan(self, before: int | None, since: int = 0, months: Months | None = None) -> DataFrame:
         """Read a range of batches from the widest complete folders, working back from its end."""

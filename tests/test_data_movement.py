@@ -11,9 +11,10 @@ from salesmart.period import Period
 from salesmart.plans.publish import Releases
 from salesmart.plans.resync import changed_rows, differing_keys
 from salesmart.schemas import BUYER, CUSTOMERS, ITEMS, LAKE_TABLES, PURCHASED, SCHEMAS
-from salesmart.sources.tables import ParquetSource
+from salesmart.sources.tables import FrameSource, ParquetSource
 from salesmart.star.facts import sales_facts
 from salesmart.star.schema import star_schema
+from salesmart.streaming.sales import SalesFactStream
 from tests.support import (
     bag,
     codecs,
@@ -104,3 +105,10 @@ def test_items_and_orders_are_shuffled_once_for_their_facts(tables):
 def test_a_release_is_stored_compactly(spark, tables, tmp_path):
     Releases(spark, str(tmp_path)).publish(star_schema(tables))
     assert codecs(tmp_path) == {"ZSTD"}
+
+
+def test_a_batch_of_items_shuffles_only_its_own_payments(spark, tables, tmp_path):
+    job = SalesFactStream(spark, str(tmp_path), FrameSource(tables))
+    with shuffles_of_writes() as shuffled:
+        job.handle(tables[ITEMS].where("price < 10"), 0)
+    assert shuffled["payment_value"] == job.facts.read().count() == 10
