@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from salesmart.files import VersionedFolder
-from salesmart.operators.joins import skew_join, with_key_in
+from salesmart.operators.joins import skew_join
 from salesmart.operators.rows import merge_by_id, union_all
+from salesmart.operators.sieve import reduce_repeats
 from salesmart.operators.slicing import Tables
 from salesmart.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PURCHASED, REVIEWS, SCHEMAS
 
@@ -43,21 +44,24 @@ def order_documents(tables: Tables) -> DataFrame:
     than null. Rows without an order are dropped before lists are gathered, so a hot null or stray
     id costs no memory. One document must fit in a task, as it must in whatever reads its line.
     """
-    orders, accounts = merge_by_id(tables[ORDERS]), merge_by_id(tables[CUSTOMERS])
+    orders, accounts = _merged(tables[ORDERS]), _merged(tables[CUSTOMERS])
     customers = accounts.select("customer_id", F.struct("*").alias("customer"))
-    elements = union_all(
-        tables[table].select("order_id", F.struct("*").alias(name)) for name, table in LISTS.items()
-    )
-    lists = (
-        with_key_in(elements, tables[ORDERS], "order_id")
-        .groupBy("order_id")
-        .agg(*(F.collect_list(name).alias(name) for name in LISTS))
-    )
-    rows = skew_join(orders, customers, "customer_id", "left").join(lists, "order_id", "left")
-    rows = rows.withColumns({name: F.coalesce(name, F.array()) for name in LISTS})
+    rows = skew_join(orders, customers, "customer_id", "left")
+    known = tables[ORDERS].select("order_id").distinct()
+    for name, table in LISTS.items():
+        # The filter, the list and the join to its order all use this one shuffle.
+        elements, columns = tables[table].repartition("order_id"), tables[table].columns
+        elements = elements.join(known.hint("shuffle_hash"), "order_id")
+        lists = elements.groupBy("order_id").agg(F.collect_list(F.struct(*columns)).alias(name))
+        rows = rows.join(lists, "order_id", "left").withColumn(name, F.coalesce(name, F.array()))
     return rows.select(DOCUMENT.names)
 
 
+def _merged(rows: DataFrame) -> DataFrame:
+    key = rows.columns[0]
+    return reduce_repeats(rows.dropna(subset=key), key, merge_by_id)
+
+
 def write_documents(documents: DataFrame, folder: str) -> str:
     """Replace a folder's export by UTF-8 JSON lines that keep every value; returns their path."""
     with VersionedFolder(documents.sparkSession, folder).new_version() as path:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from salesmart.exports.documents import order_documents
 from salesmart.graphs.baskets import Baskets
 from salesmart.graphs.products import copurchase_rank
 from salesmart.models import recommendations
@@ -112,3 +113,8 @@ def test_a_batch_of_items_shuffles_only_its_own_payments(spark, tables, tmp_path
     with shuffles_of_writes() as shuffled:
         job.handle(tables[ITEMS].where("price < 10"), 0)
     assert shuffled["payment_value"] == job.facts.read().count() == 10
+
+
+def test_the_elements_of_documents_are_shuffled_once(tables):
+    shuffled = shuffled_values(order_documents(tables))
+    assert shuffled["price"] + shuffled["items"] == ROWS
