@@ -8,9 +8,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.files import VersionedFolder
+from salesmart.files import VersionedFolder, compact_writer
 from salesmart.operators.joins import skew_join
-from salesmart.operators.rows import union_all
+from salesmart.operators.rows import distinct_except, union_all
+from salesmart.operators.sieve import Sieve
 from salesmart.schemas import (
     CUSTOMERS,
     ITEMS,
@@ -98,7 +99,7 @@ class CuratedLayer:
         kept, rejected = split_trusted(rows, [LAKE_KEYS[name], *_POSITIONS.get(name, [])], parents)
         curated.append(name, kept)
         quarantine = _quarantine(version, name)
-        rejected.hint("rebalance").write.parquet(quarantine)
+        compact_writer(rejected.hint("rebalance")).parquet(quarantine)
         stored = union_all([curated.read(name), self.spark.read.parquet(quarantine)]).count()
         if stored != (given := rows.count()):
             raise RuntimeError(f"{name} has {given} rows, but {stored} were kept or quarantined")
@@ -113,8 +114,28 @@ def split_trusted(
     order. The outcomes are ``null_key``, a ``conflict`` with the survivor, a further ``copy`` of
     it, and ``orphan``: a column named in ``parents`` matches no value of that table's unique key.
 
-    Survivors come from an aggregate, and only keys with several rows are joined back to them.
+    Repeated keys and broken references are sought in their columns alone. A row that is clear of
+    both is kept without being shuffled.
     """
+    sieves = [Sieve.of_repeats(rows, key)]
+    for reference, parent in parents.items():
+        sieves.append(Sieve.of(distinct_except(rows.select(reference), parent), reference))
+    stored = concurrently(rows.sparkSession, lambda n: sieves[n].stored(), range(len(sieves)))
+    marked, is_doubtful = rows, _nulls([*key, *parents]) > 0
+    for number, sieve in stored.items():
+        marked = sieve.mark(marked, f"_caught_{number}")
+        is_doubtful |= F.col(f"_caught_{number}")
+
+    doubtful = materialize(marked.where(is_doubtful).select(rows.columns), compact=True)
+    referred = {name: Sieve.of(doubtful, name).caught(parent) for name, parent in parents.items()}
+    kept, rejected = _judged(doubtful, key, referred)
+    return marked.where(~is_doubtful).select(rows.columns).union(kept), rejected
+
+
+def _judged(
+    rows: DataFrame, key: list[str], parents: dict[str, DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Survivors come from an aggregate, and only keys with several rows are joined back to them."""
     row = F.struct(*rows.columns)
     keyed = rows.where(_nulls(key) == 0)
     best = F.max(F.struct(-_nulls(rows.columns), row.alias("row")))["row"]
@@ -125,7 +146,7 @@ def split_trusted(
         linked = F.col("_linked") & F.col("_found").isNotNull()
         survivors = skew_join(survivors, known, reference, "left")
         survivors = survivors.withColumn("_linked", linked).drop("_found")
-    survivors = materialize(survivors)
+    survivors = materialize(survivors, compact=True)
 
     contested = survivors.where(F.col("_rows") > 1).select(*key, row.alias("_survivor"))
     outcome = F.when(row == F.col("_survivor"), "copy").otherwise("conflict").alias(OUTCOME)

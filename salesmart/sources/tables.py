@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.files import append_options
+from salesmart.files import append_options, compact_writer
 from salesmart.operators.slicing import Tables, order_slice
 from salesmart.period import Period
 from salesmart.schemas import LAKE_TABLES, ORDERS, PURCHASED, SCHEMAS
@@ -60,7 +60,7 @@ class ParquetSource(Source):
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if it is absent."""
-        rows.write.options(**append_options()).parquet(self._path(name), "append")
+        compact_writer(rows).options(**append_options()).parquet(self._path(name), "append")
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

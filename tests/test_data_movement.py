@@ -9,9 +9,10 @@ from salesmart.models import recommendations
 from salesmart.operators import sieve
 from salesmart.operators.slicing import order_slice
 from salesmart.period import Period
+from salesmart.plans.curate import split_trusted
 from salesmart.plans.publish import Releases
 from salesmart.plans.resync import changed_rows, differing_keys
-from salesmart.schemas import BUYER, CUSTOMERS, ITEMS, LAKE_TABLES, PURCHASED, SCHEMAS
+from salesmart.schemas import BUYER, CUSTOMERS, ITEMS, LAKE_TABLES, ORDERS, PURCHASED, SCHEMAS
 from salesmart.sources.tables import FrameSource, ParquetSource
 from salesmart.star.facts import sales_facts
 from salesmart.star.schema import star_schema
@@ -118,3 +119,11 @@ def test_a_batch_of_items_shuffles_only_its_own_payments(spark, tables, tmp_path
 def test_the_elements_of_documents_are_shuffled_once(tables):
     shuffled = shuffled_values(order_documents(tables))
     assert shuffled["price"] + shuffled["items"] == ROWS
+
+
+def test_curating_does_not_shuffle_sound_rows(tables):
+    parents = {"order_id": tables[ORDERS].where("order_id != '7'")}
+    with shuffles_of_writes() as shuffled:
+        kept, rejected = split_trusted(tables[ITEMS], ["order_id", "order_item_id"], parents)
+    assert (shuffled + shuffled_values(kept))["price"] < 10
+    assert kept.count() == ROWS - 1 and bag(rejected, "order_id", "outcome") == {("7", "orphan"): 1}
