@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.files import VersionedFolder
+from salesmart.files import VersionedFolder, compact_writer
 from salesmart.operators.joins import padded, skew_join
 from salesmart.operators.rows import union_all
 from salesmart.operators.slicing import Tables
@@ -39,7 +39,7 @@ def export_pseudonymised(
     def write(name: str) -> None:
         rows = with_area(tables[name], min_buyers) if name == CUSTOMERS else tables[name]
         hidden = {column: pseudonyms[column] for column in IDS if column in rows.columns}
-        rows.drop(*_LEFT_OUT).withColumns(hidden).write.parquet(f"{path}/{name}.parquet")
+        compact_writer(rows.drop(*_LEFT_OUT).withColumns(hidden)).parquet(f"{path}/{name}.parquet")
 
     with tidy(spark), VersionedFolder(spark, folder).new_version() as path:
         concurrently(spark, write, LAKE_TABLES)
@@ -54,13 +54,16 @@ def exported_sales(spark: SparkSession, path: str) -> DataFrame:
     items, orders, customers = (
         spark.read.parquet(f"{path}/{name}.parquet") for name in (ITEMS, ORDERS, CUSTOMERS)
     )
-    rows = items.select("order_id", "order_item_id", "product_id", "seller_id", "price")
-    for key, other in (
-        ("order_id", orders.select("order_id", "customer_id")),
-        ("customer_id", customers.select("customer_id", BUYER, "area")),
-    ):
-        rows = skew_join(rows, padded(other.dropna(subset=key), rows, key), key, match_nulls=True)
-    return rows
+    items = items.select("order_id", "order_item_id", "product_id", "seller_id", "price")
+    orders = orders.select("order_id", "customer_id").dropna(subset="order_id")
+    customers = customers.select("customer_id", BUYER, "area").dropna(subset="customer_id")
+    # The row that stands in for a missing order has the null customer.
+    nobody = spark.range(1).select(F.lit(None).cast("string").alias("customer_id"))
+    customers = padded(customers, union_all([orders, nobody]), "customer_id")
+    # Orders meet their customers first, so that the far larger items are shuffled only once.
+    orders = padded(orders, items, "order_id")
+    placed = skew_join(orders, customers, "customer_id", match_nulls=True)
+    return skew_join(items, placed, "order_id", match_nulls=True)
 
 
 def pseudonym(text: Column, secret: str) -> Column:

@@ -3,6 +3,7 @@
 import pytest
 
 from salesmart.exports.documents import order_documents
+from salesmart.exports.pseudonyms import export_pseudonymised, exported_sales
 from salesmart.graphs.baskets import Baskets
 from salesmart.graphs.products import copurchase_rank
 from salesmart.models import recommendations
@@ -127,3 +128,10 @@ def test_curating_does_not_shuffle_sound_rows(tables):
         kept, rejected = split_trusted(tables[ITEMS], ["order_id", "order_item_id"], parents)
     assert (shuffled + shuffled_values(kept))["price"] < 10
     assert kept.count() == ROWS - 1 and bag(rejected, "order_id", "outcome") == {("7", "orphan"): 1}
+
+
+def test_exported_items_are_compact_and_shuffled_once(spark, tables, tmp_path):
+    # The secret is made up for the test.
+    path = export_pseudonymised(tables, str(tmp_path), "made-up")
+    assert shuffled_values(exported_sales(spark, path))["price"] == ROWS
+    assert codecs(tmp_path) == {"ZSTD"}
