@@ -13,9 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import new_rows, related_rows, skew_join, without_key_in
+from salesmart.operators.joins import skew_join, without_key_in
 from salesmart.operators.ordered import OrderedGroups
-from salesmart.operators.rows import merge_by_id, union_all
+from salesmart.operators.rows import distinct_except, merge_by_id, union_all
+from salesmart.operators.sieve import Sieve, reduce_repeats
 from salesmart.operators.slicing import Tables
 from salesmart.schemas import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, PURCHASED, SELLERS
 from salesmart.sources.warehouse import Warehouse
@@ -53,9 +54,10 @@ class KeyedStar:
         The other tables describe the items, and their repeated ids are merged. Facts are appended
         once per ``load_id``, so a load that stopped or has ended may be run again.
         """
-        orders = merge_by_id(tables[ORDERS].select("order_id", "customer_id", PURCHASED))
+        orders = tables[ORDERS].select("order_id", "customer_id", PURCHASED)
+        orders = reduce_repeats(orders.dropna(subset="order_id"), "order_id", merge_by_id)
         with tidy(self.warehouse.spark):
-            sales = materialize(skew_join(tables[ITEMS], orders, "order_id", "left"))
+            sales = materialize(skew_join(tables[ITEMS], orders, "order_id", "left"), compact=True)
 
             def extend(dimension: KeyedDimension) -> None:
                 self._extend(dimension, sales, tables[dimension.source_table])
@@ -91,17 +93,18 @@ class KeyedStar:
             unknown = self.warehouse.spark.range(1).toDF(key).withColumn(PLACEHOLDER, F.lit(False))
             self.warehouse.replace(table, union_all([unknown, source.limit(0)]))
         stored = self.warehouse.read(table)
-        ids = materialize(new_rows(sales.select(id_column).dropna().distinct(), stored, id_column))
+        ids = materialize(distinct_except(sales.select(id_column).dropna(), stored), compact=True)
         first_key = stored.agg(F.max(key)).first()[0] + 1
         numbered = OrderedGroups.of(ids, [], id_column).with_position(key).rows
         waiting = stored.where(PLACEHOLDER).select(id_column, key)
 
         wanted = union_all([ids, waiting])
-        described = merge_by_id(related_rows(source, wanted, id_column))
+        described = merge_by_id(Sieve.of(wanted, id_column).caught(source))
         members = union_all([numbered.withColumn(key, F.col(key) + first_key), waiting])
         members = members.join(described.withColumn(PLACEHOLDER, F.lit(False)), id_column, "left")
         is_new = F.col(key) >= first_key
-        due = materialize(members.fillna({PLACEHOLDER: True}).where(is_new | ~F.col(PLACEHOLDER)))
+        due = members.fillna({PLACEHOLDER: True}).where(is_new | ~F.col(PLACEHOLDER))
+        due = materialize(due, compact=True)
         if not due.where(~is_new).isEmpty():
             self.warehouse.replace(table, without_key_in(stored, due, key).unionByName(due))
         elif not due.isEmpty():

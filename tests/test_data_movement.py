@@ -13,8 +13,10 @@ from salesmart.period import Period
 from salesmart.plans.curate import split_trusted
 from salesmart.plans.publish import Releases
 from salesmart.plans.resync import changed_rows, differing_keys
+from salesmart.plans.surrogates import KeyedStar
 from salesmart.schemas import BUYER, CUSTOMERS, ITEMS, LAKE_TABLES, ORDERS, PURCHASED, SCHEMAS
 from salesmart.sources.tables import FrameSource, ParquetSource
+from salesmart.sources.warehouse import Warehouse
 from salesmart.star.facts import sales_facts
 from salesmart.star.schema import star_schema
 from salesmart.streaming.sales import SalesFactStream
@@ -135,3 +137,11 @@ def test_exported_items_are_compact_and_shuffled_once(spark, tables, tmp_path):
     path = export_pseudonymised(tables, str(tmp_path), "made-up")
     assert shuffled_values(exported_sales(spark, path))["price"] == ROWS
     assert codecs(tmp_path) == {"ZSTD"}
+
+
+def test_a_small_keyed_load_shuffles_only_its_own_customers(spark, tables):
+    star = KeyedStar(Warehouse.scratch(spark))
+    with shuffles_of_writes() as shuffled:
+        star.load("small", {**tables, ITEMS: tables[ITEMS].where("price < 10")})
+    assert shuffled["customer_city"] <= 10
+    assert star.sales().where("customer_city = customer_id").count() == 10
