@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import related_rows, without_key_in
+from salesmart.operators.rows import distinct_except
+from salesmart.operators.sieve import rows_of_keys
 from salesmart.operators.slicing import RELATED_TABLES, first_day_rows
 from salesmart.period import Period
 from salesmart.schemas import ITEMS, LAKE_KEYS, LAKE_TABLES, ORDERS
@@ -39,16 +41,18 @@ def ingest_snapshot(source: Source, lake: Lake) -> None:
     """Land all source rows: absent tables whole, and the rows with new keys in the others."""
     log.info("Taking a full snapshot into %s", lake.root)
 
-    def land(name: str) -> None:
-        rows = source.read(name)
+    def land(target: Lake, name: str) -> None:
+        rows, key = source.read(name), LAKE_KEYS[name]
         if lake.has(name):
-            rows = without_key_in(rows, lake.read(name), LAKE_KEYS[name], match_nulls=True)
-            rows = materialize(rows) if name == ORDERS else rows.hint("rebalance")
-        lake.append(name, rows)
+            unknown = distinct_except(rows.select(key), lake.read(name))
+            rows = rows_of_keys(rows, materialize(unknown, compact=True), key)
+            rows = materialize(rows, compact=True) if name == ORDERS else rows.hint("rebalance")
+        target.append(name, rows)
         if name == ORDERS:
-            concurrently(lake.spark, land, ORDER_DETAILS)
+            concurrently(lake.spark, partial(land, lake.for_filing()), ORDER_DETAILS)
 
-    concurrently(lake.spark, land, _INDEPENDENT)
+    with tidy(lake.spark):
+        concurrently(lake.spark, partial(land, lake), _INDEPENDENT)
 
 
 def ingest_period(source: Source, lake: Lake, period: Period) -> None:

@@ -11,10 +11,12 @@ from salesmart.operators import sieve
 from salesmart.operators.slicing import order_slice
 from salesmart.period import Period
 from salesmart.plans.curate import split_trusted
+from salesmart.plans.ingest import ingest_snapshot
 from salesmart.plans.publish import Releases
 from salesmart.plans.resync import changed_rows, differing_keys
 from salesmart.plans.surrogates import KeyedStar
 from salesmart.schemas import BUYER, CUSTOMERS, ITEMS, LAKE_TABLES, ORDERS, PURCHASED, SCHEMAS
+from salesmart.sources.lake import Lake
 from salesmart.sources.tables import FrameSource, ParquetSource
 from salesmart.sources.warehouse import Warehouse
 from salesmart.star.facts import sales_facts
@@ -145,3 +147,12 @@ def test_a_small_keyed_load_shuffles_only_its_own_customers(spark, tables):
         star.load("small", {**tables, ITEMS: tables[ITEMS].where("price < 10")})
     assert shuffled["customer_city"] <= 10
     assert star.sales().where("customer_city = customer_id").count() == 10
+
+
+def test_a_snapshot_does_not_shuffle_rows_that_the_lake_holds(spark, tables, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    lake.append(ITEMS, tables[ITEMS].where("order_id != '7'"))
+    with shuffles_of_writes() as shuffled:
+        ingest_snapshot(FrameSource(tables), lake)
+    assert shuffled["price"] < 10 and lake.read(ITEMS).count() == ROWS
+    assert codecs(tmp_path) == {"ZSTD"}
