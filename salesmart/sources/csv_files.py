@@ -36,6 +36,9 @@ _RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
 _MISSHAPEN = "_misshapen"
 # The parser reserves a slot per field and fails its task beyond them, at 20,480 by default.
 _MOST_FIELDS = 2**22
+# Reserving that many costs far more than parsing a file below this size, which cannot fill them.
+_SMALL_FILE_BYTES = 120_000
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|lzo|snappy|zst|zstd)$"
 
 
 def write_csv(rows: DataFrame, folder: str) -> str:
@@ -85,20 +88,21 @@ def read_records(
     names = list(names or columns_of(table))
     schema = StructType([StructField(name, StringType()) for name in [*names, _MISSHAPEN]])
     options = {**DIALECT, "multiLine": multi_line, "columnNameOfCorruptRecord": _MISSHAPEN}
-    options["maxColumns"] = _MOST_FIELDS
     fields = F.array(*(F.coalesce(name, F.lit("")) for name in names))
     rewritten = F.array_join(F.transform(fields, _quoted_if_needed), ",")
-    return (
-        reader.schema(schema)
-        .options(**options)
-        .csv(path)
-        .select(
+
+    def records(files: Column, most_fields: int) -> DataFrame:
+        rows = reader.schema(schema).options(**options, maxColumns=most_fields).csv(path)
+        return rows.where(files).select(
             *_origin(table),
             F.lit(names).alias("header"),
             F.coalesce(_MISSHAPEN, rewritten).alias("record"),
             F.when(F.col(_MISSHAPEN).isNull(), fields).alias("fields"),
         )
-    )
+
+    is_plain = ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    is_small = is_plain & (F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
+    return records(is_small, _SMALL_FILE_BYTES + 1).union(records(~is_small, _MOST_FIELDS))
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:

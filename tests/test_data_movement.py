@@ -1,6 +1,9 @@
 """Jobs move whole rows no more often than they must, when no table is small."""
 
+import gzip
+
 import pytest
+from pyspark.sql.streaming import DataStreamReader
 
 from salesmart.exports.documents import order_documents
 from salesmart.exports.pseudonyms import export_pseudonymised, exported_sales
@@ -21,6 +24,8 @@ from salesmart.sources.tables import FrameSource, ParquetSource
 from salesmart.sources.warehouse import Warehouse
 from salesmart.star.facts import sales_facts
 from salesmart.star.schema import star_schema
+from salesmart.streaming.ingest import CsvLanding
+from salesmart.streaming.job import csv_arrivals
 from salesmart.streaming.sales import SalesFactStream
 from tests.support import (
     bag,
@@ -156,3 +161,23 @@ def test_a_snapshot_does_not_shuffle_rows_that_the_lake_holds(spark, tables, tmp
         ingest_snapshot(FrameSource(tables), lake)
     assert shuffled["price"] < 10 and lake.read(ITEMS).count() == ROWS
     assert codecs(tmp_path) == {"ZSTD"}
+
+
+def test_small_csv_files_get_a_small_parser_and_none_is_lost(spark, tmp_path, monkeypatch):
+    widths, options = [], DataStreamReader.options
+
+    def noted(reader, **given):
+        widths.append(given["maxColumns"])
+        return options(reader, **given)
+
+    monkeypatch.setattr(DataStreamReader, "options", noted)
+    (inbox := tmp_path / "inbox").mkdir()
+    # The malformed records are made up for the test.
+    for name, size in {"a.csv": 119_999, "b.csv": 120_000, "c.csv.gz": 500_000}.items():
+        content = f"header\n{name[0]},1,p,s,,2,0\n".ljust(size, ",").encode()
+        (inbox / name).write_bytes(gzip.compress(content) if name.endswith("gz") else content)
+    job = CsvLanding(spark, str(tmp_path), ITEMS)
+    job.start(csv_arrivals(spark, str(inbox), ITEMS)).awaitTermination()
+    assert bag(job.accepted.read(), "order_id") == bag("abc")
+    assert bag(job.quarantine.read(), "reason") == {("wrong_field_count",): 3}
+    assert min(widths) < 2**17
