@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import days_between, month_key
 from salesmart.operators.joins import skew_join, with_key_in, without_key_in
 from salesmart.operators.rows import distinct_except, latest_changes, union_all
+from salesmart.operators.sieve import reduce_repeats
 from salesmart.period import Period
 from salesmart.schemas import LAKE_TABLES, MONTH, ORDERS, PURCHASED, REVIEWS, columns_of
-from salesmart.sources.lake import Lake
+from salesmart.sources.lake import ORDER_DETAILS, Lake
 from salesmart.sources.months import months_in
 from salesmart.sources.tables import Source
 from salesmart.sources.warehouse import FACT_SALES, Warehouse
 from salesmart.star.dimensions import DIM_SELLER
 from salesmart.star.facts import sales_facts
 from salesmart.star.history import with_newest_addresses
-from salesmart.workspace import concurrently, materialize
+from salesmart.workspace import concurrently, materialize, tidy
 
 
 def merge_order_changes(lake: Lake, changes: DataFrame) -> DataFrame:
@@ -101,10 +102,14 @@ def compact_lake(lake: Lake) -> DataFrame:
         )
 
     def rewrite(name: str) -> None:
-        lake.replace(name, lake.read(name).distinct().hint("rebalance"))
+        rows = reduce_repeats(lake.read(name), columns_of(name), DataFrame.distinct)
+        # The lake itself rebalances the tables that it lays out by month.
+        target.replace(name, rows if name in (ORDERS, *ORDER_DETAILS) else rows.hint("rebalance"))
 
     before = row_counts("rows_before")
-    concurrently(lake.spark, rewrite, LAKE_TABLES)
+    with tidy(lake.spark):
+        target = lake.for_filing()
+        concurrently(lake.spark, rewrite, LAKE_TABLES)
     lake.compact_index()
     return (
         union_all([before, row_counts("rows_after")])

@@ -18,6 +18,7 @@ from salesmart.plans.ingest import ingest_snapshot
 from salesmart.plans.publish import Releases
 from salesmart.plans.resync import changed_rows, differing_keys
 from salesmart.plans.surrogates import KeyedStar
+from salesmart.plans.upkeep import compact_lake
 from salesmart.schemas import BUYER, CUSTOMERS, ITEMS, LAKE_TABLES, ORDERS, PURCHASED, SCHEMAS
 from salesmart.sources.lake import Lake
 from salesmart.sources.tables import FrameSource, ParquetSource
@@ -181,3 +182,11 @@ def test_small_csv_files_get_a_small_parser_and_none_is_lost(spark, tmp_path, mo
     assert bag(job.accepted.read(), "order_id") == bag("abc")
     assert bag(job.quarantine.read(), "reason") == {("wrong_field_count",): 3}
     assert min(widths) < 2**17
+
+
+def test_compaction_shuffles_rows_only_to_file_them(spark, tables):
+    lake = Lake.scratch(spark)
+    ingest_snapshot(FrameSource(tables), lake)
+    with shuffles_of_writes() as shuffled:
+        compact_lake(lake)
+    assert (shuffled["order_status"], shuffled["price"]) == (ROWS, 2 * ROWS)
