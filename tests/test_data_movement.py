@@ -1,6 +1,7 @@
 """Jobs move whole rows no more often than they must, when no table is small."""
 
 import gzip
+from datetime import date
 
 import pytest
 from pyspark.sql.streaming import DataStreamReader
@@ -15,6 +16,7 @@ from salesmart.operators.slicing import order_slice
 from salesmart.period import Period
 from salesmart.plans.curate import split_trusted
 from salesmart.plans.ingest import ingest_snapshot
+from salesmart.plans.nightly import run_nightly
 from salesmart.plans.publish import Releases
 from salesmart.plans.resync import changed_rows, differing_keys
 from salesmart.plans.surrogates import KeyedStar
@@ -190,3 +192,9 @@ def test_compaction_shuffles_rows_only_to_file_them(spark, tables):
     with shuffles_of_writes() as shuffled:
         compact_lake(lake)
     assert (shuffled["order_status"], shuffled["price"]) == (ROWS, 2 * ROWS)
+
+
+def test_a_first_run_stores_lake_and_warehouse_compactly(spark, tables):
+    lake, warehouse = Lake.scratch(spark), Warehouse.scratch(spark)
+    run_nightly(FrameSource(tables), lake, warehouse, date(2024, 1, 1))
+    assert codecs(lake.root) == codecs(warehouse.root) == {"ZSTD"}
