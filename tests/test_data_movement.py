@@ -4,6 +4,7 @@ import gzip
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from salesmart.exports.documents import order_documents
@@ -21,7 +22,16 @@ from salesmart.plans.publish import Releases
 from salesmart.plans.resync import changed_rows, differing_keys
 from salesmart.plans.surrogates import KeyedStar
 from salesmart.plans.upkeep import compact_lake
-from salesmart.schemas import BUYER, CUSTOMERS, ITEMS, LAKE_TABLES, ORDERS, PURCHASED, SCHEMAS
+from salesmart.schemas import (
+    BUYER,
+    CUSTOMERS,
+    ITEMS,
+    LAKE_TABLES,
+    ORDERS,
+    PURCHASED,
+    SCHEMAS,
+    SELLERS,
+)
 from salesmart.sources.lake import Lake
 from salesmart.sources.tables import FrameSource, ParquetSource
 from salesmart.sources.warehouse import Warehouse
@@ -113,7 +123,9 @@ def test_a_large_slice_does_not_shuffle_its_rows(tables):
 
 
 def test_items_and_orders_are_shuffled_once_for_their_facts(tables):
-    shuffled = shuffled_values(sales_facts(tables))
+    """Only sellers that are too many to broadcast cost the items a second shuffle."""
+    assert shuffled_values(sales_facts(tables))["price"] == 2 * ROWS
+    shuffled = shuffled_values(sales_facts({**tables, SELLERS: F.broadcast(tables[SELLERS])}))
     assert shuffled["price"] == shuffled[PURCHASED] == ROWS
 
 
