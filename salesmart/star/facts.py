@@ -78,10 +78,10 @@ def sales_facts(tables: Tables) -> DataFrame:
 
 
 def _irregular_links(rows: DataFrame, table: DataFrame, key: str) -> Sieve:
-    """A sieve for the keys that a table lacks or repeats. A join to it changes no other row."""
+    """A sieve for null and the keys that a table lacks or repeats. A join changes no other row."""
     ends = rows.select(key, F.lit(0).alias("rows")).union(table.select(key, F.lit(1)))
     counted = ends.groupBy(key).agg(F.sum("rows").alias("rows"))
-    return Sieve.of(counted.where(F.col("rows") != 1), key)
+    return Sieve.of(counted.where((F.col("rows") != 1) | F.isnull(key)), key)
 
 
 def orders_with_facts(tables: Tables) -> DataFrame:

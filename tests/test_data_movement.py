@@ -210,3 +210,11 @@ def test_a_first_run_stores_lake_and_warehouse_compactly(spark, tables):
     lake, warehouse = Lake.scratch(spark), Warehouse.scratch(spark)
     run_nightly(FrameSource(tables), lake, warehouse, date(2024, 1, 1))
     assert codecs(lake.root) == codecs(warehouse.root) == {"ZSTD"}
+
+
+@pytest.mark.parametrize("key", ["customer_id", "product_id"])
+def test_a_single_null_id_matches_nothing(tables, key):
+    nulled = {
+        name: rows.replace("7", None, key) for name, rows in tables.items() if key in rows.columns
+    }
+    assert sales_facts({**tables, **nulled}).count() == ROWS - 1
