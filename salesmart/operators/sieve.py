@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import Keys, key_list
 from salesmart.operators.joins import related_rows, without_key_in
+from salesmart.operators.sizes import fits_broadcast
 from salesmart.workspace import materialize
 
 _WORDS = 2**19
@@ -62,6 +63,17 @@ class Sieve:
         return self.split(rows)[0]
 
 
+def sieved(table: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
+    """At least the rows with one of a batch's keys, for a join that must not shuffle the table.
+
+    Keys that Spark broadcasts need no sieve, and keys of another type would hash differently.
+    """
+    keys = batch.select(key_list(on))
+    if fits_broadcast(keys) or keys.dtypes != table.select(keys.columns).dtypes:
+        return table
+    return Sieve.of(keys, on).caught(table)
+
+
 def rows_of_keys(table: DataFrame, few: DataFrame, on: Keys) -> DataFrame:
     """The rows whose key, null included, is among a few. Hardly any others are shuffled."""
     return related_rows(Sieve.of(few, on).caught(table), few, on, match_nulls=True)

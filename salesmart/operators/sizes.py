@@ -1,4 +1,4 @@
-"""How many tasks a frame's work is divided among."""
+"""How large a frame is, and how many tasks its work is divided among."""
 
 from __future__ import annotations
 
@@ -10,6 +10,12 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, by its estimate of their size, would broadcast rows in a join. No job runs."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Divide rows among all cores ahead of costly work, if they come from fewer files than that.
 

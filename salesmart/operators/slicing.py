@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import day_of
 from salesmart.operators.joins import skew_join, with_key_in
 from salesmart.operators.rows import distinct_except
-from salesmart.operators.sieve import rows_of_other_keys
+from salesmart.operators.sieve import rows_of_other_keys, sieved
 from salesmart.schemas import (
     CUSTOMERS,
     ITEMS,
@@ -55,18 +55,16 @@ def follow_orders(
     """As ``order_slice``, where ``fetch`` gives at least a table's rows for its parent's rows."""
 
     def keep(name: str, rows: DataFrame) -> DataFrame:
-        return materialize(rows.hint("rebalance")) if stored or name in RELATED_TABLES else rows
+        is_kept = stored or name in RELATED_TABLES
+        return materialize(rows.hint("rebalance"), compact=True) if is_kept else rows
 
-    def follow(parent: DataFrame, names: tuple[str, ...]) -> Tables:
-        return concurrently(
-            parent.sparkSession,
-            lambda name: keep(name, with_key_in(fetch(name, parent), parent, LAKE_KEYS[name])),
-            names,
-        )
+    def follow(parent: DataFrame, name: str) -> DataFrame:
+        key = LAKE_KEYS[name]
+        return keep(name, with_key_in(sieved(fetch(name, parent), parent, key), parent, key))
 
     found = {ORDERS: keep(ORDERS, orders)}
     for parent, names in RELATED_TABLES.items():
-        found.update(follow(found[parent], names))
+        found |= concurrently(orders.sparkSession, partial(follow, found[parent]), names)
     return found
 
 

@@ -68,6 +68,13 @@ def tables(spark, tmp_path_factory):
     return ParquetSource(spark, write_tables(tmp_path_factory.mktemp("linked"), rows)).snapshot()
 
 
+@pytest.fixture(scope="module")
+def one_later(tables):
+    """The same tables, with order 7 purchased a month after the others."""
+    time = F.expr(f"if(order_id = '7', timestamp_ntz'2024-02-01', {PURCHASED})")
+    return {**tables, ORDERS: tables[ORDERS].withColumn(PURCHASED, time)}
+
+
 @pytest.mark.parametrize("words", [1, sieve._WORDS])
 def test_rows_are_picked_exactly_however_full_the_sieve_is(spark, monkeypatch, words):
     monkeypatch.setattr(sieve, "_WORDS", words)
@@ -218,3 +225,15 @@ def test_a_single_null_id_matches_nothing(tables, key):
         name: rows.replace("7", None, key) for name, rows in tables.items() if key in rows.columns
     }
     assert sales_facts({**tables, **nulled}).count() == ROWS - 1
+
+
+def test_a_day_too_large_to_broadcast_shuffles_only_its_own_rows(one_later):
+    with shuffles_of_writes() as shuffled:
+        day = FrameSource(one_later).slice(Period.parse("2024-02-01"), stored=True)
+    assert max(shuffled.values()) < ROWS / 10
+    assert [rows.count() for rows in day.values()] == [1] * len(LAKE_TABLES)
+
+
+def test_keys_of_another_type_lose_no_row_to_the_sieve(spark):
+    table, batch = frame(spark, "id bigint", [(1,)]), frame(spark, "id int", [(1,)])
+    assert bag(sieve.sieved(table, batch, "id")) == {(1,): 1}
