@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import day_of
 from salesmart.operators.joins import skew_join, with_key_in
-from salesmart.operators.rows import distinct_except
+from salesmart.operators.rows import distinct_except, union_all
 from salesmart.operators.sieve import rows_of_other_keys, sieved
 from salesmart.schemas import (
     CUSTOMERS,
@@ -69,14 +69,18 @@ def follow_orders(
 
 
 def _large_slice(tables: Tables, orders: DataFrame) -> Tables:
-    def linked(parent: DataFrame, name: str) -> DataFrame:
-        rows, key = tables[name], LAKE_KEYS[name]
-        outside = distinct_except(rows.select(key), parent.dropna(subset=key))
-        return rows_of_other_keys(rows, materialize(outside, compact=True), key)
+    def unlinked(parent: str, key: str) -> DataFrame:
+        """The values of a key that the parent lacks, found once for all tables with that key."""
+        sharing = (name for name in RELATED_TABLES[parent] if LAKE_KEYS[name] == key)
+        values = union_all(tables[name].select(key) for name in sharing)
+        return materialize(distinct_except(values, found[parent].dropna(subset=key)), compact=True)
 
     found = {ORDERS: orders}
     for parent, names in RELATED_TABLES.items():
-        found |= concurrently(orders.sparkSession, partial(linked, found[parent]), names)
+        keys = {name: LAKE_KEYS[name] for name in names}
+        outside = concurrently(orders.sparkSession, partial(unlinked, parent), set(keys.values()))
+        for name, key in keys.items():
+            found[name] = rows_of_other_keys(tables[name], outside[key], key)
     return found
 
 

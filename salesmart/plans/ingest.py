@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.joins import related_rows, without_key_in
 from salesmart.operators.rows import distinct_except
-from salesmart.operators.sieve import rows_of_keys
+from salesmart.operators.sieve import rows_of_keys, sieved
 from salesmart.operators.slicing import RELATED_TABLES, first_day_rows
 from salesmart.period import Period
 from salesmart.schemas import ITEMS, LAKE_KEYS, LAKE_TABLES, ORDERS
@@ -74,7 +74,7 @@ def ingest_period(source: Source, lake: Lake, period: Period) -> None:
         if name == ORDERS and _has_null_id(rows) and _has_null_id(lake.read(ORDERS)):
             rows = rows.dropna(subset=key)
         parent = batch[ITEMS if name in RELATED_TABLES[ITEMS] else ORDERS]
-        known = related_rows(near.read(name), parent, key)
+        known = related_rows(sieved(near.read(name), parent, key), parent, key)
         rows = materialize(without_key_in(rows, known, key).hint("rebalance"))
         return None if rows.isEmpty() else rows
 

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from salesmart.operators.joins import new_rows
+from salesmart.operators.sieve import sieved
 from salesmart.operators.slicing import first_day_rows, order_slice
 from salesmart.period import Period
 from salesmart.schemas import (
@@ -90,7 +91,8 @@ def load_period(lake: Source, warehouse: Warehouse, period: Period) -> None:
         warehouse.insert_new(name, rows, key, match_nulls=True)
 
     def new_facts() -> DataFrame | None:
-        orders = new_rows(batch[ORDERS], warehouse.read(FACT_SALES, lake.months), "order_id")
+        stored = sieved(warehouse.read(FACT_SALES, lake.months), batch[ORDERS], "order_id")
+        orders = new_rows(batch[ORDERS], stored, "order_id")
         orders = orders_with_facts({**batch, ORDERS: orders})
         orders = materialize(first_day_rows(orders) if is_range else orders)
         return None if orders.isEmpty() else sales_facts({**batch, ORDERS: orders})

@@ -12,7 +12,7 @@ from salesmart.files import VersionedFolder, append_options, compact_writer, rea
 from salesmart.functions.dates import month_key
 from salesmart.operators.joins import related_rows, skew_join
 from salesmart.operators.rows import union_all
-from salesmart.operators.sieve import rows_of_keys, rows_of_other_keys
+from salesmart.operators.sieve import rows_of_keys, rows_of_other_keys, sieved
 from salesmart.operators.slicing import Tables
 from salesmart.period import Period
 from salesmart.schemas import (
@@ -98,7 +98,7 @@ class Lake(Source):
         """Look the ids up in the index, once. The rows' own purchase months are included too."""
         if not self.has(ORDER_INDEX):
             return self
-        entries = related_rows(self._index(), rows, "order_id")
+        entries = _entries_for(self._index(), rows)
         if PURCHASED in rows.columns:
             entries = entries.union(_entries(rows))
         return self.in_months(months_in(entries, MONTH))
@@ -205,7 +205,7 @@ class Lake(Source):
         elif self.months is None:
             homes = _homes(self._index())
         else:
-            homes = _homes(related_rows(_entries(self.read(ORDERS)), rows, "order_id"))
+            homes = _homes(_entries_for(_entries(self.read(ORDERS)), rows))
         return arranged(skew_join(rows, homes, "order_id", "left"), "order_id")
 
     def _index(self) -> DataFrame:
@@ -233,3 +233,7 @@ def _homes(entries: DataFrame) -> DataFrame:
 
 def _entries(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", month_key(PURCHASED).alias(MONTH))
+
+
+def _entries_for(entries: DataFrame, rows: DataFrame) -> DataFrame:
+    return related_rows(sieved(entries, rows, "order_id"), rows, "order_id")

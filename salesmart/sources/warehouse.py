@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from salesmart.files import append_options, compact_writer, create_folder, qualified
 from salesmart.functions.dates import from_utc_instant, to_utc_instant
 from salesmart.operators.joins import new_rows
+from salesmart.operators.sieve import sieved
 from salesmart.period import Period
 from salesmart.schemas import MONTH
 from salesmart.sources.months import NO_MONTH, Months, by_month
@@ -148,7 +149,8 @@ class Warehouse:
             self.append(name, rows)
             return
         with tidy(self.spark):
-            rows = materialize(new_rows(rows, self.read(name), key, match_nulls=match_nulls))
+            stored = sieved(self.read(name), rows, key)
+            rows = materialize(new_rows(rows, stored, key, match_nulls=match_nulls))
             if not rows.isEmpty():
                 self.append(name, rows)
 

@@ -17,7 +17,7 @@ from salesmart.operators.slicing import order_slice
 from salesmart.period import Period
 from salesmart.plans.curate import split_trusted
 from salesmart.plans.ingest import ingest_snapshot
-from salesmart.plans.nightly import run_nightly
+from salesmart.plans.nightly import backfill, run_nightly
 from salesmart.plans.publish import Releases
 from salesmart.plans.resync import changed_rows, differing_keys
 from salesmart.plans.surrogates import KeyedStar
@@ -237,3 +237,20 @@ def test_a_day_too_large_to_broadcast_shuffles_only_its_own_rows(one_later):
 def test_keys_of_another_type_lose_no_row_to_the_sieve(spark):
     table, batch = frame(spark, "id bigint", [(1,)]), frame(spark, "id int", [(1,)])
     assert bag(sieve.sieved(table, batch, "id")) == {(1,): 1}
+
+
+def test_a_backfill_does_not_shuffle_the_stored_keys(spark, one_later):
+    lake, warehouse = Lake.scratch(spark), Warehouse.scratch(spark)
+    earlier = {name: rows.where(rows[0] != "7") for name, rows in one_later.items()}
+    first, last = date(2024, 1, 31), date(2024, 2, 1)
+    run_nightly(FrameSource(earlier), lake, warehouse, first)
+    with shuffles_of_writes() as shuffled:
+        report = backfill(FrameSource(one_later), lake, warehouse, first, last)
+    assert max(shuffled.values()) < ROWS / 2
+    assert bag(report) == bag([(first, 0, 0, 0.0), (last, 1, 1, 7.0)])
+
+
+def test_a_large_slice_shuffles_the_ids_of_its_orders_once(tables):
+    with shuffles_of_writes() as shuffled:
+        order_slice(tables, F.lit(True), large=True)
+    assert shuffled["order_id"] == 4 * ROWS
