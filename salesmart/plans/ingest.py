@@ -75,7 +75,7 @@ def ingest_period(source: Source, lake: Lake, period: Period) -> None:
             rows = rows.dropna(subset=key)
         parent = batch[ITEMS if name in RELATED_TABLES[ITEMS] else ORDERS]
         known = related_rows(sieved(near.read(name), parent, key), parent, key)
-        rows = materialize(without_key_in(rows, known, key).hint("rebalance"))
+        rows = materialize(without_key_in(rows, known, key).hint("rebalance"), compact=True)
         return None if rows.isEmpty() else rows
 
     def land(name: str) -> None:

@@ -20,12 +20,14 @@ from salesmart.plans.ingest import ingest_snapshot
 from salesmart.plans.nightly import backfill, run_nightly
 from salesmart.plans.publish import Releases
 from salesmart.plans.resync import changed_rows, differing_keys
+from salesmart.plans.summaries import growth, key_counts
 from salesmart.plans.surrogates import KeyedStar
 from salesmart.plans.upkeep import compact_lake
 from salesmart.schemas import (
     BUYER,
     CUSTOMERS,
     ITEMS,
+    LAKE_KEYS,
     LAKE_TABLES,
     ORDERS,
     PURCHASED,
@@ -40,6 +42,7 @@ from salesmart.star.schema import star_schema
 from salesmart.streaming.ingest import CsvLanding
 from salesmart.streaming.job import csv_arrivals
 from salesmart.streaming.sales import SalesFactStream
+from salesmart.workspace import materialize
 from tests.support import (
     bag,
     codecs,
@@ -254,3 +257,19 @@ def test_a_large_slice_shuffles_the_ids_of_its_orders_once(tables):
     with shuffles_of_writes() as shuffled:
         order_slice(tables, F.lit(True), large=True)
     assert shuffled["order_id"] == 4 * ROWS
+
+
+def test_comparing_key_counts_shuffles_each_side_once(tables):
+    before = materialize(key_counts(tables))
+    shuffled = shuffled_values(growth(before, key_counts(tables)))
+    keys = sum(shuffled[name] for name in {"row_key", *LAKE_KEYS.values()})
+    assert keys == 2 * ROWS * len(tables)
+
+
+def test_growth_counts_null_new_and_lost_keys(spark):
+    def counts(*keys):
+        return key_counts({ORDERS: frame(spark, ORDERS, [(key,) for key in keys])})
+
+    report = growth(counts(None, "", "lost"), counts(None, None, None, "", "new", "new"))
+    expected = [(None, 1, 2), ("", 1, 0), ("lost", 1, -1), ("new", 0, 2)]
+    assert bag(report) == bag((ORDERS, *row) for row in expected)
