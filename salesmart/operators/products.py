@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from salesmart.operators.rows import union_all
-from salesmart.operators.sizes import shuffle_tasks
+from salesmart.operators.sieve import Sieve
+from salesmart.operators.sizes import fits_broadcast, shuffle_tasks
 
 LARGE_PRODUCT = 100_000
 _LEAST_CELLS = 16
@@ -58,15 +59,22 @@ def _grids(tables: Sequence[DataFrame], key: str) -> DataFrame | None:
 
     At most four keys per task can each exceed a quarter of a task's fair share of all rows, so the
     others need no grid. That bounds what is collected and broadcast, and grows with the cluster.
+
+    Many keys are first counted by a short hash, which is less to shuffle. Keys that share a hash
+    only raise its product, so every large key is among those that are then counted exactly.
     """
     axes = range(len(tables))
     keys = union_all(tables[axis].select(key, F.lit(axis).alias("axis")) for axis in axes)
     sizes = [F.count_if(F.col("axis") == axis) for axis in axes]
     product = reduce(mul, (F.greatest(size, F.lit(1.0)) for size in sizes)).alias("product")
-    counted = keys.dropna().groupBy(key).agg(F.array(*sizes), product)
+    keys, is_large = keys.dropna(), F.col("product") > LARGE_PRODUCT
+    if not fits_broadcast(keys):
+        keys = keys.withColumn("_hash", F.hash(key))
+        keys = Sieve.of(keys.groupBy("_hash").agg(product).where(is_large), "_hash").caught(keys)
+    counted = keys.groupBy(key).agg(F.array(*sizes), product)
 
     shares, grids = _SHARES_PER_TASK * shuffle_tasks(keys), []
-    large = counted.where(F.col("product") > LARGE_PRODUCT).orderBy(F.desc("product"), key)
+    large = counted.where(is_large).orderBy(F.desc("product"), key)
     for value, counts, rows in large.take(shares):
         exponent = min(math.log(min(rows / LARGE_PRODUCT, shares) + _LEAST_CELLS, rows), 1)
         grids.append((value, [round(count**exponent) for count in counts]))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import calendar_parts, day_key, day_of
 from salesmart.operators.joins import skew_join
 from salesmart.operators.rows import every_day, merge_by_id
+from salesmart.operators.sieve import reduce_repeats
+from salesmart.operators.sizes import fits_broadcast
 from salesmart.schemas import CATEGORY, CUSTOMERS, ORDERS, PRODUCTS, PURCHASED, SELLERS, columns_of
 from salesmart.star.conformed import ZIP_PREFIX, zip_locations
 
@@ -23,17 +25,24 @@ PRODUCT_ATTRIBUTES = ("product_id", CATEGORY, "product_name_lenght", "product_de
 
 def customer_dimension(customers: DataFrame) -> DataFrame:
     """The distinct customer accounts with their buyers and addresses."""
-    return customers.select(columns_of(CUSTOMERS)).distinct()
+    return _distinct(customers.select(columns_of(CUSTOMERS)))
 
 
 def seller_dimension(sellers: DataFrame) -> DataFrame:
     """The distinct sellers with their addresses."""
-    return sellers.select(columns_of(SELLERS)).distinct()
+    return _distinct(sellers.select(columns_of(SELLERS)))
 
 
 def product_dimension(products: DataFrame) -> DataFrame:
     """The distinct product listings; photos, weight and size play no part."""
-    return products.select(*PRODUCT_ATTRIBUTES).distinct()
+    return _distinct(products.select(*PRODUCT_ATTRIBUTES))
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    """One copy of each row. Of a large table, only hashes and the repeated rows are shuffled."""
+    if fits_broadcast(rows):
+        return rows.distinct()
+    return reduce_repeats(rows, rows.columns, lambda repeated: repeated.distinct())
 
 
 def with_calendar(rows: DataFrame, time: str) -> DataFrame:

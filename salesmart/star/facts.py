@@ -11,6 +11,7 @@ from salesmart.operators.joins import related_rows, skew_join, with_key_in
 from salesmart.operators.products import product_join
 from salesmart.operators.rows import merge_by_id, union_all
 from salesmart.operators.sieve import Sieve
+from salesmart.operators.sizes import estimated_bytes, fits_broadcast
 from salesmart.operators.slicing import Tables
 from salesmart.schemas import (
     CUSTOMERS,
@@ -35,6 +36,8 @@ FACT_INPUTS = {
     SELLERS: ("seller_id",),
     PRODUCTS: ("product_id",),
 }
+# With fewer items per seller, the ids that a sieve shuffles weigh nearly as much as the items.
+_ITEMS_PER_SELLER = 4
 
 
 def sales_facts(tables: Tables) -> DataFrame:
@@ -47,20 +50,26 @@ def sales_facts(tables: Tables) -> DataFrame:
     The four tables that share the order id are shuffled by it once and joined in a single stage.
     An order with too many facts for one task is taken out first, and joined in many pieces.
     Orders and items are shuffled by customer or product only where that is unknown or repeated.
+    The same goes for sellers that are too many to broadcast, but far fewer than their items.
     """
     tables = {name: tables[name].select(*columns) for name, columns in FACT_INPUTS.items()}
+    links = {CUSTOMERS: ORDERS, PRODUCTS: ITEMS}
+    if _sieving_sellers_pays(tables[ITEMS], tables[SELLERS]):
+        links[SELLERS] = ITEMS
     irregular = {
         name: _irregular_links(tables[referrer], tables[name], *FACT_INPUTS[name])
-        for name, referrer in ((CUSTOMERS, ORDERS), (PRODUCTS, ITEMS))
+        for name, referrer in links.items()
     }
 
     def joined(rows: DataFrame, name: str) -> DataFrame:
+        if name not in irregular:
+            return rows.join(tables[name], *FACT_INPUTS[name])
         doubtful, regular = irregular[name].split(rows)
         partners = irregular[name].caught(tables[name])
         return regular.unionByName(doubtful.join(partners, *FACT_INPUTS[name]))
 
     def linked(items: DataFrame, orders: DataFrame, *optional: DataFrame) -> list[DataFrame]:
-        sold = joined(items, PRODUCTS).join(tables[SELLERS], "seller_id")
+        sold = joined(joined(items, PRODUCTS), SELLERS)
         return [sold, joined(orders, CUSTOMERS), *optional]
 
     by_order = [tables[name] for name in (ITEMS, ORDERS, PAYMENTS, REVIEWS)]
@@ -77,6 +86,11 @@ def sales_facts(tables: Tables) -> DataFrame:
     )
 
 
+def _sieving_sellers_pays(items: DataFrame, sellers: DataFrame) -> bool:
+    mentions = estimated_bytes(items.select("seller_id"))
+    return not fits_broadcast(sellers) and mentions > _ITEMS_PER_SELLER * estimated_bytes(sellers)
+
+
 def _irregular_links(rows: DataFrame, table: DataFrame, key: str) -> Sieve:
     """A sieve for null and the keys that a table lacks or repeats. A join changes no other row."""
     ends = rows.select(key, F.lit(0).alias("rows")).union(table.select(key, F.lit(1)))

@@ -37,6 +37,7 @@ from salesmart.schemas import (
 from salesmart.sources.lake import Lake
 from salesmart.sources.tables import FrameSource, ParquetSource
 from salesmart.sources.warehouse import Warehouse
+from salesmart.star.dimensions import customer_dimension
 from salesmart.star.facts import sales_facts
 from salesmart.star.schema import star_schema
 from salesmart.streaming.ingest import CsvLanding
@@ -273,3 +274,33 @@ def test_growth_counts_null_new_and_lost_keys(spark):
     report = growth(counts(None, "", "lost"), counts(None, None, None, "", "new", "new"))
     expected = [(None, 1, 2), ("", 1, 0), ("lost", 1, -1), ("new", 0, 2)]
     assert bag(report) == bag((ORDERS, *row) for row in expected)
+
+
+def test_a_dimension_shuffles_only_its_repeated_rows(tables):
+    customers = tables[CUSTOMERS].replace("7", None)
+    dimension = customer_dimension(customers.union(customers.where("customer_id IS NULL")))
+    assert shuffled_values(dimension)["customer_city"] < 10
+    assert bag(dimension) == bag(customers)
+
+
+def test_looking_for_large_orders_does_not_shuffle_the_ids_of_others(tables, monkeypatch):
+    found, take = [], type(tables[ORDERS]).take
+
+    def counted(rows, number):
+        found.append(shuffled_values(rows)["order_id"])
+        return take(rows, number)
+
+    monkeypatch.setattr(type(tables[ORDERS]), "take", counted)
+    sales_facts(tables)
+    assert found == [0]
+
+
+def test_the_items_of_busy_sellers_are_shuffled_once_for_their_facts(spark, tables):
+    """Of a hundred sellers, one is unknown, one null and one listed twice."""
+    seller = F.expr("string(nullif(int(price) % 100, 1))")
+    items = materialize(tables[ITEMS].withColumn("seller_id", seller))
+    ids = [(None,), ("2",), *((str(number),) for number in range(2, 100))]
+    sellers = materialize(frame(spark, SELLERS, ids).coalesce(1))
+    facts = sales_facts({**tables, ITEMS: items, SELLERS: sellers})
+    assert shuffled_values(facts)["price"] < 1.1 * ROWS
+    assert bag(facts, "seller_id") == bag(ids[1:] * 10)
